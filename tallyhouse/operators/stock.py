@@ -64,6 +64,19 @@ class Stock:
         """The snapshot's rows for one day."""
         return self.during(DateSpan(day, day)).daily_rows()
 
+    def on_hand_at(self, points: DataFrame) -> DataFrame:
+        """`quantity_on_hand` for each distinct `product_id` and `snapshot_date` of `points` that the snapshot has.
+
+        The points are sorted in among the intervals. A range join would pair each with all of them.
+        """
+        asked = points.selectExpr("product_id", "snapshot_date", "true AS asked").distinct()
+        starts = self.intervals.selectExpr("product_id", "valid_from AS snapshot_date", "false AS asked", "quantity_on_hand")
+        in_order = Window.partitionBy("product_id").orderBy("snapshot_date", "asked")
+        filled = starts.unionByName(asked.where(within("snapshot_date", self.days)), allowMissingColumns=True).withColumn(
+            "quantity_on_hand", _running(F.last("quantity_on_hand", ignorenulls=True), in_order)
+        )
+        return filled.where("asked AND quantity_on_hand IS NOT NULL").drop("asked")
+
     def by_year(self) -> DataFrame:
         """The intervals cut at year ends, each with its `year`."""
         pieces = self.intervals.selectExpr("*", "explode(sequence(year(valid_from), year(valid_to))) AS year")

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that Spark computes while `rows` is written, without a second pass.
 
     Write the returned rows with no shuffle in between. Spark counts each partition of a job's last
