@@ -33,8 +33,10 @@ def iso_date(column: str) -> Column:
 
 def day_first_date(column: str) -> Column:
     """Text such as `04/03/2016` or `4/3/2016` as a date."""
-    year_first = f"concat_ws('-', reverse(split(trim({column}), '/')))"
-    return _cast_if_formed(column, _DAY_FIRST_DATE_FORM, year_first, "date")
+    year = f"substring_index(rtrim({column}), '/', -1)"
+    month = f"substring_index(substring_index({column}, '/', 2), '/', -1)"
+    day = f"substring_index(ltrim({column}), '/', 1)"
+    return _cast_if_formed(column, _DAY_FIRST_DATE_FORM, f"concat({year}, '-', {month}, '-', {day})", "date")
 
 
 def integer(column: str, kind: str = "int") -> Column:

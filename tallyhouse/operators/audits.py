@@ -70,11 +70,6 @@ def date_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def text_range(staged: DataFrame, column: str) -> DataFrame:
-    """The smallest and largest value of a text column in code point order."""
-    return staged.agg(F.min(column).alias("min_value"), F.max(column).alias("max_value"))
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each `table_name`."""
     return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())

@@ -5,12 +5,12 @@ Valid rows that are equal after conversion are *repeats* and count once. Valid r
 but share a key have a *conflicting key*; nothing says which is right, so all are rejected.
 
 Rows are compared in an aggregate rather than a window. Each task reduces a key to one row before
-the shuffle, so a key that is null or repeated on a third of the table costs nothing extra.
+the shuffle, so a key that is null or repeated on a third of the table makes no large task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,96 +18,72 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conversions import converted
 from tallyhouse.functions.rows import fingerprint
 from tallyhouse.model import Table
-from tallyhouse.operators.combining import join_lookup, union_all
+from tallyhouse.operators.combining import estimated_bytes, join_lookup
+from tallyhouse.sources.scratch import materialize
 
 CONFLICTING_KEY = "conflicting key"
 
-# Up to this many keys are fetched by value, which lets the scan skip row groups.
-_KEYS_BY_VALUE = 1_000
-
-
-def _with_conversions(staged: DataFrame, table: Table) -> DataFrame:
-    return staged.withColumns({f"typed_{name}": converted(table, name) for name in table.converted})
-
+# Below this size, shuffling a whole table is quicker than finding out which rows need it.
+SPLIT_FROM_BYTES = 1 << 20
 
-def _flaws(table: Table) -> dict[str, str]:
-    """Each reason for which a row is invalid, with its test on `_with_conversions`."""
-    missing = {f"missing {name}": f"{name} IS NULL" for name in table.never_null}
-    unreadable = {f"unreadable {name}": f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in table.converted}
-    return missing | unreadable
-
-
-def _screened(staged: DataFrame, table: Table) -> DataFrame:
-    """The typed columns, whether the row is `valid`, and its `fingerprint` if so."""
-    typed = [f"typed_{name} AS {name}" if name in table.converted else name for name in table.columns]
-    rows = _with_conversions(staged, table).selectExpr(*typed, f"NOT ({' OR '.join(_flaws(table).values())}) AS valid")
-    return rows.withColumn("fingerprint", F.when(F.col("valid"), fingerprint(table.columns)))
+# Up to this many keys are fetched by value, which lets the scan skip row groups.
+KEYS_BY_VALUE = 1_000
 
 
-def _by_key(staged: DataFrame, table: Table, carried: Mapping[str, str]) -> DataFrame:
-    """One row per key, with the `carried` expressions taken from its valid rows.
+def accepted_rows(staged: DataFrame, table: Table) -> DataFrame:
+    """The typed rows that a load accepts, in one pass.
 
-    `accepted` is true if those agree, false if they conflict and null if there are none. Invalid
-    rows are blanked rather than filtered, as Spark would push a filter below the conversions and
-    so run them twice.
+    Columns that the caller leaves unused are not shuffled. For whole rows, `Screening` is faster.
     """
-    blanked = (f"IF(valid, {sql}, NULL) AS {name}" for name, sql in carried.items())
-    return (
-        _screened(staged, table)
-        .selectExpr(*table.key, "fingerprint", *blanked)
-        .groupBy(*table.key)
-        .agg(
-            F.expr("min(fingerprint) = max(fingerprint) AS accepted"),
-            F.expr("count(*) AS staged_rows"),
-            F.expr("count(fingerprint) AS valid_rows"),
-            *(F.expr(f"max({name}) AS {name}") for name in carried),
-        )
-    )
+    return _accepted_with_copies(staged, table).drop("copies")
 
 
-def _attributes(table: Table) -> list[str]:
-    return [name for name in table.columns if name not in table.key]
-
-
-def accepted_rows(staged: DataFrame, table: Table) -> DataFrame:
-    """The typed rows that a load accepts. Columns that the caller leaves unused are not shuffled."""
-    keys = _by_key(staged, table, {name: name for name in _attributes(table)})
-    return keys.where("accepted").selectExpr(*table.columns)
-
+def valid_rows(staged: DataFrame, table: Table) -> DataFrame:
+    """The typed valid rows with their `fingerprint`, repeats and conflicts included. Works on streams."""
+    # Spark would push a filter below the conversions and so run them twice.
+    kept = _typed(staged, table).selectExpr("*", "explode(IF(valid, array(0), NULL)) AS kept")
+    return kept.drop("valid", "kept")
 
-def judged_keys(staged: DataFrame, table: Table) -> DataFrame:
-    """Per key: `accepted`, `staged_rows`, `valid_rows`, and the other columns packed in `attributes`."""
-    return _by_key(staged, table, {"attributes": f"struct({', '.join(_attributes(table))})"})
 
+class Screening:
+    """The whole accepted and rejected rows of a staging table.
 
-def unpack_accepted(judged: DataFrame, table: Table) -> DataFrame:
-    """The accepted rows of `judged_keys`. Faster than `accepted_rows` if all columns are needed."""
-    columns = (name if name in table.key else f"attributes.{name}" for name in table.columns)
-    return judged.where("accepted").selectExpr(*columns)
+    Nearly every row is alone with its key. A pass over the key column finds the others, and only
+    they are compared. As long as their keys can be broadcast, the rest go from scan to output with
+    no shuffle, and keep the booking order that lets readers skip row groups.
+    """
 
+    def __init__(self, staged: DataFrame, table: Table):
+        self._staged, self._table = staged, table
+        self._lone, self._shared = None, staged
+        if estimated_bytes(staged) >= SPLIT_FROM_BYTES:
+            counts = staged.select(*table.key).dropna().groupBy(*table.key).count()
+            shared_keys = materialize(counts.where("count > 1").drop("count"), "shared-keys")
+            self._lone = join_lookup(staged, shared_keys, table.key, "left_anti")
+            self._shared = materialize(join_lookup(staged, shared_keys, table.key, "left_semi"), "shared-rows")
 
-def valid_rows(staged: DataFrame, table: Table) -> DataFrame:
-    """The typed valid rows with their `fingerprint`, repeats and conflicts included. Works on streams."""
-    return _screened(staged, table).where("valid").drop("valid")
+    def accepted(self) -> DataFrame:
+        """The typed accepted rows."""
+        return self.accepted_with_copies().drop("copies")
 
+    def accepted_with_copies(self) -> DataFrame:
+        """The typed accepted rows, each with the number of `copies` that were staged."""
+        compared = _accepted_with_copies(self._shared, self._table)
+        if self._lone is None:
+            return compared
+        return valid_rows(self._lone, self._table).selectExpr(*self._table.columns, "1L AS copies").unionByName(compared)
 
-def rejected_rows(staged: DataFrame, table: Table, refused_keys: DataFrame | None = None) -> DataFrame:
-    """Every copy of every rejected row, as it was staged, with its `reject_reason`.
+    def rejected(self) -> DataFrame:
+        """Every copy of every rejected row, as it was staged, with its `reject_reason`."""
+        invalid = _with_flaws(self._staged, self._table).where("reject_reason != ''")
+        conflicts = _by_key(self._shared, self._table).where("NOT accepted").select(*self._table.key)
+        return invalid.unionByName(refused_rows(self._shared, self._table, conflicts, CONFLICTING_KEY))
 
-    `refused_keys` names accepted keys that the caller turns down too, each with a `key_reason`.
-    """
-    conflicts = _by_key(staged, table, {}).where("NOT accepted")
-    bad_keys = conflicts.selectExpr(*table.key, f"'{CONFLICTING_KEY}' AS key_reason")
-    if refused_keys is not None:
-        bad_keys = bad_keys.unionByName(refused_keys)
 
-    reasons = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in _flaws(table).items())
-    rows = _with_conversions(staged, table).selectExpr(*table.columns, f"concat_ws(', ', {reasons}) AS flaws")
-    return (
-        join_lookup(rows, bad_keys, table.key, "left")
-        .selectExpr(*table.columns, "IF(flaws = '', key_reason, flaws) AS reject_reason")
-        .where("reject_reason IS NOT NULL")
-    )
+def refused_rows(staged: DataFrame, table: Table, keys: DataFrame, reason: str) -> DataFrame:
+    """The valid rows with one of `keys`, as they were staged, with `reason` as their `reject_reason`."""
+    rows = _with_flaws(join_lookup(staged, keys, table.key, "left_semi"), table)
+    return rows.where("reject_reason = ''").withColumn("reject_reason", F.lit(reason))
 
 
 def accepted_rows_where(staged: DataFrame, table: Table, condition: Column) -> DataFrame:
@@ -118,12 +94,12 @@ def accepted_rows_where(staged: DataFrame, table: Table, condition: Column) -> D
     """
     (key,) = table.key
     keys = staged.where(condition).select(key).dropna().distinct()
-    values = [row[key] for row in keys.take(_KEYS_BY_VALUE + 1)]
-    if len(values) <= _KEYS_BY_VALUE:
+    values = [row[key] for row in keys.take(KEYS_BY_VALUE + 1)]
+    if len(values) <= KEYS_BY_VALUE:
         related = staged.where(F.col(key).isin(values))
     else:
         related = join_lookup(staged, keys, table.key, "left_semi")
-    return unpack_accepted(judged_keys(related, table), table).where(condition)
+    return accepted_rows(related, table).where(condition)
 
 
 def first_accepted_rows(staged: DataFrame, table: Table, n: int) -> DataFrame:
@@ -133,35 +109,54 @@ def first_accepted_rows(staged: DataFrame, table: Table, n: int) -> DataFrame:
     are accepted.
     """
     (key,) = table.key
-    bound = staged.select(key).dropna().orderBy(key).limit(n + _KEYS_BY_VALUE).agg(F.max(key)).first()[0]
-    start = staged.where(F.col(key) <= F.lit(bound))
-    enough = _by_key(start, table, {}).where("accepted").count() >= n
-    return unpack_accepted(judged_keys(start if enough else staged, table), table).orderBy(key).limit(n)
+    bound = staged.select(key).dropna().orderBy(key).limit(n + KEYS_BY_VALUE).agg(F.max(key)).first()[0]
+    start = accepted_rows(staged.where(F.col(key) <= F.lit(bound)), table)
+    return (start if start.count() >= n else accepted_rows(staged, table)).orderBy(key).limit(n)
 
 
-def money_texts(staged: Mapping[Table, DataFrame]) -> DataFrame:
-    """Every distinct money text by table and column, with its `amount`; null if it breaks a load."""
-    return union_all(
-        _distinct_texts(rows, table, _of_type(table, "decimal"), "amount", "decimal(14,2)")
-        for table, rows in staged.items()
-    )
+def _with_conversions(staged: DataFrame, table: Table) -> DataFrame:
+    return staged.withColumns({f"typed_{name}": converted(table, name) for name in table.converted})
 
 
-def date_texts(staged: Mapping[Table, DataFrame]) -> DataFrame:
-    """Every distinct date text by table and column, with its `parsed_date`; null if it breaks a load."""
-    return union_all(
-        _distinct_texts(rows, table, _of_type(table, "date"), "parsed_date", "date") for table, rows in staged.items()
-    )
+def _flaws(table: Table) -> dict[str, str]:
+    """Each reason for which a row is invalid, with its test on `_with_conversions`."""
+    missing = {f"missing {name}": f"{name} IS NULL" for name in table.never_null}
+    unreadable = {f"unreadable {name}": f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in table.converted}
+    return missing | unreadable
 
 
-def _of_type(table: Table, family: str) -> list[str]:
-    return [name for name, kind in table.columns.items() if kind.startswith(family)]
+def _with_flaws(staged: DataFrame, table: Table) -> DataFrame:
+    """The staged columns and all of a row's flaws as `reject_reason`, which is empty if it is valid."""
+    reasons = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in _flaws(table).items())
+    return _with_conversions(staged, table).selectExpr(*table.columns, f"concat_ws(', ', {reasons}) AS reject_reason")
+
+
+def _typed(staged: DataFrame, table: Table) -> DataFrame:
+    """The typed columns, whether the row is `valid`, and its `fingerprint`."""
+    columns = [f"typed_{name} AS {name}" if name in table.converted else name for name in table.columns]
+    valid = f"NOT ({' OR '.join(_flaws(table).values())}) AS valid"
+    return _with_conversions(staged, table).selectExpr(*columns, valid).withColumn("fingerprint", fingerprint(table.columns))
+
+
+def _by_key(staged: DataFrame, table: Table, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per key, with the number of valid `copies` and the `carried` columns taken from them.
+
+    `accepted` is true if those agree, false if they conflict and null if there are none. Invalid
+    rows are blanked rather than filtered, for the reason given in `valid_rows`.
+    """
+    blanked = (f"IF(valid, {name}, NULL) AS {name}" for name in ("fingerprint", *carried))
+    return (
+        _typed(staged, table)
+        .selectExpr(*table.key, *blanked)
+        .groupBy(*table.key)
+        .agg(
+            F.expr("min(fingerprint) = max(fingerprint) AS accepted"),
+            F.expr("count(fingerprint) AS copies"),
+            *(F.expr(f"max({name}) AS {name}") for name in carried),
+        )
+    )
 
 
-def _distinct_texts(staged: DataFrame, table: Table, columns: Sequence[str], result: str, kind: str) -> DataFrame:
-    """Texts are counted first, so each is converted once however many rows hold it."""
-    texts = staged.unpivot([], list(columns), "column_name", "raw_text").where("raw_text IS NOT NULL")
-    counted = texts.groupBy("column_name", "raw_text").agg(F.expr("count(*) AS row_count"))
-    value = F.coalesce(*(F.when(F.col("column_name") == name, converted(table, name, "raw_text")) for name in columns))
-    table_name = F.lit(table.staging_name).alias("table_name")
-    return counted.select(table_name, "column_name", "raw_text", value.cast(kind).alias(result), "row_count")
+def _accepted_with_copies(staged: DataFrame, table: Table) -> DataFrame:
+    attributes = [name for name in table.columns if name not in table.key]
+    return _by_key(staged, table, attributes).where("accepted").selectExpr(*table.columns, "copies")

@@ -44,13 +44,19 @@ def salted_join(
     salts = F.expr(f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) AS salts")
     busy = F.broadcast(materialize(busiest.limit(_SALTED_KEYS).select(*key, salts), "busy-keys"))
 
-    # The partition id spreads identical rows too, and is the same when a task is retried.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "salts")
+    # Null keys match nothing, so they may go anywhere. The partition id spreads identical rows
+    # too, and unlike a random number it is the same when a task is retried.
+    choices = f"CASE WHEN {' OR '.join(f'{name} IS NULL' for name in key)} THEN {_MOST_SALTS} ELSE salts END"
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr(choices))
     rows = rows.join(busy, key, "left").withColumn("salt", F.coalesce(spread, F.lit(0)))
     lookup = lookup.join(busy, key, "left").withColumn("salt", F.expr("explode(sequence(0, nvl(salts, 1) - 1))"))
     return rows.drop("salts").join(lookup.drop("salts"), [*key, "salt"], how).drop("salt")
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate of a frame's size. For a scan it is the size of the files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _fits_broadcast(frame: DataFrame) -> bool:
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

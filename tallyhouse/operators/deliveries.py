@@ -1,27 +1,35 @@
-"""Later deliveries of order lines: which version of a line goes into the sales fact."""
+"""Later deliveries of order lines: which version of a line goes into the sales fact.
+
+`versions` are the accepted rows of the deliveries: at most one per `row_id` and `delivery_no`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model import SALES_UPDATES
-from tallyhouse.operators.cleaning import judged_keys, unpack_accepted
-
+from tallyhouse.operators.combining import join_lookup
 
-def accepted_versions(staged_updates: DataFrame) -> DataFrame:
-    """Each delivery cleaned on its own: at most one row per `row_id` and `delivery_no`."""
-    return unpack_accepted(judged_keys(staged_updates, SALES_UPDATES), SALES_UPDATES)
 
+def key_owners(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per version, whether its `row_id` `is_new` to `sales` and whether it `is_owner` of that key.
 
-def earliest_versions(versions: DataFrame) -> DataFrame:
-    """For each line, the version with the lowest delivery number."""
-    return _one_version(versions, "min_by")
+    A key belongs to the stored row, or else to the earliest delivery that brings it.
+    """
+    firsts = versions.groupBy("row_id").agg(F.min("delivery_no").alias("first_no"))
+    stored = sales.selectExpr("row_id", "delivery_no AS stored_no", "true AS stored")
+    owners = firsts.join(stored, "row_id", "left").selectExpr(
+        "row_id", "stored IS NULL AS is_new", "IF(stored, stored_no, first_no) AS owner_no"
+    )
+    claims = join_lookup(versions.select("row_id", "delivery_no"), owners, ["row_id"])
+    return claims.selectExpr("row_id", "delivery_no", "is_new", "delivery_no <=> owner_no AS is_owner")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """For each line, the version with the highest delivery number."""
-    return _one_version(versions, "max_by")
+    others = ", ".join(name for name in versions.columns if name != "row_id")
+    latest = versions.groupBy("row_id").agg(F.expr(f"max_by(struct({others}), delivery_no) AS version"))
+    return latest.select("row_id", "version.*")
 
 
 def superseding_versions(sales: DataFrame, versions: DataFrame) -> DataFrame:
@@ -37,9 +45,3 @@ def with_updates(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """`sales` as it stands once `versions` are merged in."""
     changes = superseding_versions(sales, versions)
     return sales.join(changes, "row_id", "left_anti").unionByName(changes, allowMissingColumns=True)
-
-
-def _one_version(versions: DataFrame, choose: str) -> DataFrame:
-    others = ", ".join(name for name in versions.columns if name != "row_id")
-    chosen = versions.groupBy("row_id").agg(F.expr(f"{choose}(struct({others}), delivery_no) AS version"))
-    return chosen.select("row_id", "version.*")

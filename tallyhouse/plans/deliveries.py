@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.model import CALENDAR, SALES, SALES_UPDATES
 from tallyhouse.operators.calendar import with_date_keys
-from tallyhouse.operators.cleaning import rejected_rows
-from tallyhouse.operators.deliveries import accepted_versions, earliest_versions, superseding_versions
+from tallyhouse.operators.cleaning import Screening, refused_rows
+from tallyhouse.operators.deliveries import key_owners, superseding_versions
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Release, Warehouse
@@ -24,25 +24,16 @@ def append_sales_lines(staged_updates: DataFrame, warehouse: Warehouse) -> None:
 
     Versions that lose are quarantined along with the rejected rows.
     """
+    screening = Screening(staged_updates, SALES_UPDATES)
+    versions = screening.accepted()
     with warehouse.release() as release:
-        versions = materialize(accepted_versions(staged_updates), "sales-versions")
-        stored = _stored_sales(release, versions).selectExpr("row_id", "delivery_no AS stored_no", "true AS stored")
-        firsts = versions.groupBy("row_id").min("delivery_no").toDF("row_id", "first_no")
-        owners = materialize(
-            firsts.join(stored, "row_id", "left").selectExpr(
-                "row_id", "stored IS NULL AS is_new", "IF(stored, stored_no, first_no) AS owner_no"
-            ),
-            "key-owners",
-        )
-        judged = versions.join(owners, "row_id")
-        new = judged.where("is_new AND delivery_no = owner_no").selectExpr(*SALES_UPDATES.columns)
-        taken = judged.where("delivery_no IS DISTINCT FROM owner_no").selectExpr(*SALES_UPDATES.key, f"'{KEY_TAKEN}' AS key_reason")
+        owners = materialize(key_owners(_stored_sales(release, versions), versions), "key-owners")
+        new = versions.join(owners.where("is_new AND is_owner"), list(SALES_UPDATES.key), "left_semi").select(versions.columns)
+        losers = owners.where("NOT is_owner").select(*SALES_UPDATES.key)
+        refused = screening.rejected().unionByName(refused_rows(staged_updates, SALES_UPDATES, losers, KEY_TAKEN))
         side_by_side(
             release.spark,
-            [
-                lambda: release.append(SALES.name, _keyed_like_stored(release, new)),
-                lambda: _quarantine(release, rejected_rows(staged_updates, SALES_UPDATES, taken)),
-            ],
+            [lambda: release.append(SALES.name, _keyed_like_stored(release, new)), lambda: _quarantine(release, refused)],
         )
 
 
@@ -51,22 +42,23 @@ def merge_sales_updates(staged_updates: DataFrame, warehouse: Warehouse) -> None
 
     Deliveries may come in any order, since a line is never replaced by an older version.
     """
+    screening = Screening(staged_updates, SALES_UPDATES)
+    versions = screening.accepted()
     with warehouse.release() as release:
-        versions = accepted_versions(staged_updates)
         changes = _keyed_like_stored(release, superseding_versions(_stored_sales(release, versions), versions))
         side_by_side(
             release.spark,
             [
                 lambda: release.upsert(SALES.name, changes, SALES.key),
-                lambda: _quarantine(release, rejected_rows(staged_updates, SALES_UPDATES)),
+                lambda: _quarantine(release, screening.rejected()),
             ],
         )
 
 
 def _stored_sales(release: Release, versions: DataFrame) -> DataFrame:
     """The stored fact, which may be absent, with a `delivery_no` that is null for the first load."""
-    none = versions.limit(0)
-    return release.read(SALES.name).unionByName(none, allowMissingColumns=True) if SALES.name in release else none
+    stored = release.read(SALES.name) if SALES.name in release else versions.limit(0)
+    return stored if "delivery_no" in stored.columns else stored.selectExpr("*", "int(NULL) AS delivery_no")
 
 
 def _keyed_like_stored(release: Release, lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.errors import DataQualityError
 from tallyhouse.model import Table
 from tallyhouse.operators.calendar import with_date_keys
-from tallyhouse.operators.cleaning import judged_keys, rejected_rows, unpack_accepted
+from tallyhouse.operators.cleaning import Screening
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import measured
 from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
@@ -63,23 +63,23 @@ def load_table(
 
 def write_load(release: Release, staged: DataFrame, table: Table, calendar: DataFrame | None = None) -> LoadCounts:
     """Add a load to a release, with date keys if a calendar is given, and account for every row."""
-    judged, keys = measured(
-        judged_keys(staged, table),
-        staged_rows="nvl(sum(staged_rows), 0)",
-        accepted_rows="count_if(accepted)",
-        repeated_rows="nvl(sum(IF(accepted, valid_rows - 1, 0)), 0)",
-    )
-    accepted = unpack_accepted(judged, table)
-    if calendar is not None:
-        accepted = with_date_keys(accepted, calendar, table.date_keys)
-
-    def quarantine() -> dict[str, int]:
-        rejected, figures = measured(rejected_rows(staged, table), rejected_rows="count(*)")
-        release.replace(table.quarantine_name, rejected)
+    screening = Screening(staged, table)
+
+    def write_accepted() -> dict[str, int]:
+        rows = screening.accepted_with_copies()
+        if calendar is not None:
+            rows = with_date_keys(rows, calendar, table.date_keys)
+        rows, figures = measured(rows, accepted_rows="count(*)", repeated_rows="nvl(sum(copies - 1), 0)")
+        release.replace(table.name, rows.drop("copies"))
         return figures.get
 
-    _, rejections = side_by_side(release.spark, [lambda: release.replace(table.name, accepted), quarantine])
-    counts = LoadCounts(**keys.get, **rejections)
+    def write_rejected() -> dict[str, int]:
+        rows, figures = measured(screening.rejected(), rejected_rows="count(*)")
+        release.replace(table.quarantine_name, rows)
+        return figures.get
+
+    accepted, rejected, staged_rows = side_by_side(release.spark, [write_accepted, write_rejected, staged.count])
+    counts = LoadCounts(staged_rows, **accepted, **rejected)
     counts.require_balanced(table)
     release.note(table.name, **asdict(counts))
     return counts

@@ -144,7 +144,7 @@ class StagedStar(Star):
         if table in (CALENDAR, SNAPSHOT):
             return super().whole(table, condition)
         if condition is None:
-            return cleaning.unpack_accepted(cleaning.judged_keys(self.staging.read(table), table), table)
+            return cleaning.Screening(self.staging.read(table), table).accepted()
         return cleaning.accepted_rows_where(self.staging.read(table), table, condition)
 
     def preview(self, table: Table, n: int = 10) -> DataFrame:

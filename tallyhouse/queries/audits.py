@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import CALENDAR_DAYS, PRODUCTS, PURCHASES, RECEIPTS, SALES, TRADING_DAYS
-from tallyhouse.operators import audits, identity, sales
+from tallyhouse.operators import audits, identity, profiling, sales
 from tallyhouse.operators.calendar import build_dim_date, with_date_keys
 from tallyhouse.operators.inventory import snapshot_days
 from tallyhouse.operators.stock import STOCK_INPUTS, derive_stock
@@ -120,7 +120,7 @@ def date_ranges(spark: SparkSession, source: str) -> DataFrame:
 
 def raw_text_range(spark: SparkSession, source: str) -> DataFrame:
     """The smallest and largest order date text in staging, a first look at its format."""
-    return audits.text_range(Staging(spark, source).read(SALES), "order_date")
+    return profiling.text_range(Staging(spark, source).read(SALES), "order_date")
 
 
 def key_violations(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import CALENDAR, CUSTOMERS, PRODUCTS, PURCHASES, RECEIPTS, SALES, SUPPLIERS, TRADING_DAYS, Table
-from tallyhouse.operators import calendar, cleaning
+from tallyhouse.operators import calendar, profiling
 from tallyhouse.plans import build, calendar_links
 from tallyhouse.plans.loads import load_table, write_load
 from tallyhouse.plans.star import open_star
@@ -57,13 +57,13 @@ def preview_sales(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
 def clean_currency(spark: SparkSession, source: str) -> DataFrame:
     """Every money text in staging with its amount, which is null where the text would be rejected."""
     staging = Staging(spark, source)
-    return cleaning.money_texts({table: staging.read(table) for table in (PRODUCTS, PURCHASES, SALES)})
+    return profiling.money_texts({table: staging.read(table) for table in (PRODUCTS, PURCHASES, SALES)})
 
 
 def parse_dates(spark: SparkSession, source: str) -> DataFrame:
     """Every date text in staging with its date, which is null where the text would be rejected."""
     staging = Staging(spark, source)
-    return cleaning.date_texts({table: staging.read(table) for table in (PURCHASES, RECEIPTS, SALES)})
+    return profiling.date_texts({table: staging.read(table) for table in (PURCHASES, RECEIPTS, SALES)})
 
 
 def sales_date_keys(spark: SparkSession, source: str) -> DataFrame:

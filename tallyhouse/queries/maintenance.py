@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import CALENDAR_DAYS, SALES, SALES_UPDATES, TRADING_DAYS
-from tallyhouse.operators.deliveries import accepted_versions, with_updates
+from tallyhouse.operators.deliveries import with_updates
 from tallyhouse.operators.stock import STOCK_INPUTS, derive_stock
 from tallyhouse.plans import deliveries, snapshot
 from tallyhouse.plans.loads import load_table
@@ -55,7 +55,7 @@ def restate_inventory_snapshot(spark: SparkSession, source: str, target: str | N
     """The snapshot rows that change when corrected and late order lines are carried into it."""
     staging, warehouse = Staging(spark, source), Warehouse.at(spark, target)
     star = StagedStar(staging).reusing({**STOCK_INPUTS, SALES: ("row_id", *STOCK_INPUTS[SALES])})
-    corrected = with_updates(star.sales, accepted_versions(staging.read(SALES_UPDATES)))
+    corrected = with_updates(star.sales, star.table(SALES_UPDATES).select(*star.sales.columns, "delivery_no"))
     _, stock = side_by_side(
         spark,
         [

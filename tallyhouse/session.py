@@ -15,7 +15,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates several hundred classes, and jobs share most of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
