@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import within
 from tallyhouse.operators.stock import LENGTH, STOCKED_OUT, Stock, expand
 
 _ACTIVE = "cumulative_received_qty != 0 OR cumulative_sold_qty != 0"
@@ -107,7 +108,7 @@ def monthly_stock_rollforward(stock: Stock, products: DataFrame) -> DataFrame:
         "*", "inline(array(struct(valid_from AS day, 1 AS sign), struct(valid_to + 1 AS day, -1 AS sign)))"
     )
     moved = (
-        steps.where(F.col("day") <= stock.days.last)
+        steps.where(within("day", stock.days))
         .groupBy("category", F.trunc("day", "month").alias("month"))
         .agg(
             F.expr("sum(sign * cumulative_received_qty) AS received"),
@@ -118,7 +119,7 @@ def monthly_stock_rollforward(stock: Stock, products: DataFrame) -> DataFrame:
     balances = moved.withColumns(
         {
             "closing_units": F.sum(F.expr("received - sold")).over(in_order),
-            "quiet_until": F.coalesce(F.date_sub(F.lead("month").over(in_order), 1), F.lit(stock.days.last)),
+            "quiet_until": F.coalesce(F.date_sub(F.lead("month").over(in_order), 1), F.expr(f"DATE'{stock.days.last}'")),
         }
     )
     return balances.selectExpr("*", "explode(sequence(month, quiet_until, INTERVAL 1 MONTH)) AS month_start").selectExpr(

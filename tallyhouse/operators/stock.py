@@ -8,7 +8,7 @@ grid of products and days to join or sort.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,12 +41,14 @@ class Stock:
         intervals: `product_id`, `valid_from`, `valid_to` and the three quantities. The intervals
             of each product cover every one of `days` exactly once.
         days: The days of the snapshot.
+        calendar: The days that it could have had, if there were movements before and after them.
         ids_trimmed: Whether product ids lost their outer spaces before they were matched.
     """
 
     intervals: DataFrame
     days: DateSpan
-    ids_trimmed: bool = True
+    calendar: DateSpan
+    ids_trimmed: bool
 
     def daily_rows(self) -> DataFrame:
         """The snapshot: one row per product and day."""
@@ -58,7 +60,7 @@ class Stock:
         first, last = f"DATE'{days.first}'", f"DATE'{days.last}'"
         overlapping = self.intervals.where(f"valid_from <= {last} AND valid_to >= {first} AND {first} <= {last}")
         bounds = {"valid_from": F.expr(f"greatest(valid_from, {first})"), "valid_to": F.expr(f"least(valid_to, {last})")}
-        return Stock(overlapping.withColumns(bounds), days, self.ids_trimmed)
+        return replace(self, intervals=overlapping.withColumns(bounds), days=days)
 
     def on(self, day: date) -> DataFrame:
         """The snapshot's rows for one day."""
@@ -119,7 +121,7 @@ def derive_stock(
     """
     openings = products.selectExpr(_product_id(trim_ids), "0L AS received", "0L AS sold")
     intervals, moved = _running_balances(openings, movements(receipts, sales, trim_ids=trim_ids), calendar)
-    return Stock(intervals, calendar, trim_ids).during(moved)
+    return Stock(intervals, calendar, calendar, trim_ids).during(moved)
 
 
 def continue_stock(stock: Stock, receipts: DataFrame, sales: DataFrame, until: date) -> Stock:
@@ -133,7 +135,7 @@ def continue_stock(stock: Stock, receipts: DataFrame, sales: DataFrame, until: d
     )
     moves = movements(receipts, sales, trim_ids=stock.ids_trimmed).where(F.col("day") >= later.first)
     intervals, moved = _running_balances(openings, moves, later)
-    return Stock(intervals, later, stock.ids_trimmed).during(DateSpan(later.first, moved.last))
+    return Stock(intervals, later, later, stock.ids_trimmed).during(DateSpan(later.first, moved.last))
 
 
 def stock_differences(old: Stock, new: Stock) -> DataFrame:

@@ -7,6 +7,7 @@ out what has changed never joins daily rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from math import ceil
@@ -40,14 +41,14 @@ _PATCH_SHARE = 0.1
 def stored_stock(tables: TableSet) -> Stock:
     """The published snapshot as intervals."""
     notes = tables.notes(INTERVALS)
-    days = DateSpan(date.fromisoformat(notes["first_day"]), date.fromisoformat(notes["last_day"]))
-    return Stock(tables.read(INTERVALS), days, notes["ids_trimmed"])
+    days, calendar = (DateSpan(*map(date.fromisoformat, notes[name])) for name in ("days", "calendar"))
+    return Stock(tables.read(INTERVALS), days, calendar, notes["ids_trimmed"])
 
 
 def write_snapshot(release: Release, stock: Stock) -> None:
     """Add the snapshot to a release, in place of any earlier one."""
     _write(release, release.replace, stock.intervals)
-    _note_days(release, stock, stock.days)
+    _describe(release, stock)
 
 
 def store_snapshot(stock: Stock, warehouse: Warehouse) -> None:
@@ -65,7 +66,7 @@ def reload_snapshot(stock: Stock, warehouse: Warehouse) -> DataFrame:
     with warehouse.release() as release:
         old = stored_stock(release)
         _write(release, release.reload, stock.intervals)
-        _note_days(release, stock, stock.days)
+        _describe(release, stock)
 
     changed = stock_differences(old, stock).groupBy("product_id").agg(F.expr(f"sum({LENGTH}) AS changed_days"))
     for side, version in (("old", old), ("new", stock)):
@@ -90,7 +91,9 @@ def extend_snapshot(
             added = derive_stock(products, receipts, sales, calendar, trim_ids=stored.ids_trimmed)
         if added.days:
             _write(release, release.append, added.intervals)
-            _note_days(release, stored, DateSpan((stored.days or added.days).first, added.days.last))
+            stored = replace(stored, days=DateSpan((stored.days or added.days).first, added.days.last))
+        longest = DateSpan(stored.calendar.first, max(stored.calendar.last, calendar.last))
+        _describe(release, replace(stored, calendar=longest))
     return added.daily_rows()
 
 
@@ -110,7 +113,7 @@ def restate_snapshot(stock: Stock, warehouse: Warehouse) -> DataFrame:
             restated = materialize(restated, "restated-products")
             side_by_side(release.spark, [partial(release.drop_rows, name, restated) for name in (SNAPSHOT.name, INTERVALS)])
             _write(release, release.append, stock.intervals.join(restated, "product_id", "left_semi"))
-            _note_days(release, stock, stock.days)
+        _describe(release, stock)
 
     present = differences.where("new IS NOT NULL")
     return expand(
@@ -132,5 +135,6 @@ def _write_daily_rows(put, intervals: DataFrame) -> None:
     put(SNAPSHOT.name, expand(in_order))
 
 
-def _note_days(release: Release, stock: Stock, days: DateSpan) -> None:
-    release.note(INTERVALS, first_day=days.first.isoformat(), last_day=days.last.isoformat(), ids_trimmed=stock.ids_trimmed)
+def _describe(release: Release, stock: Stock) -> None:
+    days, calendar = ([str(span.first), str(span.last)] for span in (stock.days, stock.calendar))
+    release.note(INTERVALS, days=days, calendar=calendar, ids_trimmed=stock.ids_trimmed)

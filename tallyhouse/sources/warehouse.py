@@ -173,7 +173,7 @@ class Warehouse:
 
     def work_in_progress(self) -> Warehouse:
         """A second listing under the same root, for finished tables that await publishing."""
-        return Warehouse(self.spark, self.root, _FINISHED)
+        return type(self)(self.spark, self.root, _FINISHED)
 
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
