@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import join_lookup
 
-CUBE_ATTRIBUTES = ("year", "region", "segment", "category")
 CUSTOMER_ATTRIBUTES = ("customer_name", "segment", "region", "city", "state", "country")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "sub_category")
 
@@ -60,26 +59,6 @@ def sales_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     return ranked.select("order_id", "product_name", "category", "quantity", "sales")
 
 
-def sales_cube(sales: DataFrame) -> DataFrame:
-    """Lines, orders, units and revenue for every subset of year, region, segment and category.
-
-    `grouped_by` names the subset, which tells a null value from an attribute that is summed over.
-    """
-    names = ", ".join(f"IF(grouping({name}) = 0, '{name}', NULL)" for name in CUBE_ATTRIBUTES)
-    cube = (
-        sales.withColumn("year", F.year("order_date"))
-        .cube(*CUBE_ATTRIBUTES)
-        .agg(
-            F.expr(f"nvl(nullif(concat_ws(',', {names}), ''), 'total') AS grouped_by"),
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr("sum(actual_qty_sold) AS units_sold"),
-            F.expr("sum(sales) AS total_sales"),
-        )
-    )
-    return cube.select("grouped_by", *CUBE_ATTRIBUTES, "line_count", "order_count", "units_sold", "total_sales")
-
-
 def approx_distinct_buyers(sales: DataFrame) -> DataFrame:
     """Per order year and the line's category: its lines, and estimates of its customers and orders."""
 

@@ -102,7 +102,7 @@ def duplicate_drilldown(
     pair = {"order_id": order_id, "product_id": product_id}
     wanted = [F.col(name) == value for name, value in pair.items() if value is not None]
     lines = star.whole(SALES, reduce(operator.and_, wanted) if wanted else None)
-    findings = audits.duplicates(lines if wanted else star.sales, list(pair))
+    findings = audits.duplicates(lines, list(pair))
     return with_date_keys(audits.rows_behind(findings, lines), star.calendar, SALES.date_keys)
 
 
@@ -148,7 +148,7 @@ def row_counts(spark: SparkSession, source: str) -> DataFrame:
 def sales_attribute_drift(spark: SparkSession, source: str) -> DataFrame:
     """Where attributes copied onto order lines disagree with the dimensions."""
     star = open_star(spark, source)
-    return sales.sales_attribute_drift(star.sales, star.customers, star.products)
+    return sales.sales_attribute_drift(star.whole(SALES), star.customers, star.products)
 
 
 def product_identity_groups(spark: SparkSession, source: str) -> DataFrame:

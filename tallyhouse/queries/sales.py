@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SALES
-from tallyhouse.operators import purchasing, sales
+from tallyhouse.operators import cube, purchasing, sales
 from tallyhouse.operators.calendar import with_date_keys
 from tallyhouse.plans import publishing
 from tallyhouse.plans.star import open_star
@@ -69,7 +69,7 @@ def order_lookup(spark: SparkSession, source: str, order_id: str = "SO-000000042
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, units and orders for every combination of year, region, segment and category."""
-    return sales.sales_cube(open_star(spark, source).sales)
+    return cube.sales_cube(open_star(spark, source).sales)
 
 
 def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:

@@ -16,4 +16,8 @@ def start_sales_upsert(staged_updates: DataFrame, warehouse: Warehouse, every: s
     Conflicting keys are judged within a batch, so a delivery must be in one: move its folder into
     the landing folder in one step, and read that without a limit on the batch size.
     """
-    return start_stream(staged_updates, "sales_upsert", warehouse, lambda batch: merge_sales_updates(batch, warehouse), every)
+
+    def merge(deliveries: DataFrame, _batch: int) -> None:
+        merge_sales_updates(deliveries, warehouse)
+
+    return start_stream(staged_updates, "sales_upsert", warehouse, merge, every)

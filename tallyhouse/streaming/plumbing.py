@@ -13,7 +13,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 # The state holds a key for every row ever seen, which is too much for the executors' heaps.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -27,19 +30,20 @@ def read_landing(spark: SparkSession, folder: str, table: Table, max_batch_bytes
 
 
 def start_stream(
-    rows: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame], None], every: str | None
+    rows: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Call `store` with each batch's new or updated rows.
+    """Call `store` with each batch's rows and number.
 
     Progress is kept beside the warehouse's tables, so a restart continues where the stream
-    stopped. It may then repeat one batch, so `store` must be idempotent.
+    stopped. It may then repeat one batch, so `store` must be idempotent. If the stream has state,
+    `store` must read the rows to their end once, which is what saves it.
 
     Args:
         every: The interval between batches, such as `"5 minutes"`. Without it the stream takes
             what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch)).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
     with _defaults(rows.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 

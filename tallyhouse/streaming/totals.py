@@ -3,20 +3,20 @@
 Invalid rows are dropped and repeats count once, across batches. Differing rows that share a key
 all count, because the first is already in the totals when the second arrives. Rows are booked
 months late and some are dated far ahead, so there is no watermark.
-
-A batch stores the new totals of the groups that it touched, not increments, so repeating it after
-a stop does no harm.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES
 from tallyhouse.operators.cleaning import valid_rows
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Release, Warehouse
 from tallyhouse.streaming.plumbing import start_stream
 
 DAILY_SALES = "daily_sales"
@@ -25,24 +25,20 @@ STOCK_BALANCE = "stock_balance"
 
 def start_daily_sales(staged_sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `daily_sales` current: lines, units and revenue per order date and the line's category."""
-    totals = (
-        valid_rows(staged_sales, SALES)
-        .where("order_date IS NOT NULL")
-        .select("row_id", "fingerprint", "order_date", "category", "actual_qty_sold", "sales")
-        .dropDuplicates(["row_id", "fingerprint"])
-        .groupBy("order_date", "category")
-        .agg(
+    key = ["order_date", "category"]
+    lines = valid_rows(staged_sales, SALES).select("row_id", "fingerprint", *key, "actual_qty_sold", "sales")
+
+    def store(new_lines: DataFrame, batch: int) -> None:
+        growth = new_lines.groupBy(key).agg(
             F.expr("count(*) AS line_count"),
             F.expr("sum(actual_qty_sold) AS units_sold"),
             F.expr("sum(sales) AS total_sales"),
         )
-    )
-
-    def store(updated: DataFrame) -> None:
+        growth = materialize(growth.where("order_date IS NOT NULL"), "batch-totals")
         with warehouse.release() as release:
-            release.upsert(DAILY_SALES, updated, ["order_date", "category"])
+            _add_once(release, DAILY_SALES, batch, growth, key)
 
-    return start_stream(totals, DAILY_SALES, warehouse, store, every)
+    return start_stream(_first_arrivals(lines), DAILY_SALES, warehouse, store, every)
 
 
 def start_stock_balance(
@@ -50,33 +46,57 @@ def start_stock_balance(
 ) -> StreamingQuery:
     """Keep `stock_balance` current: units received, sold and on hand per product, and a stockout flag.
 
-    Only products of the warehouse's `dim_product` are stored. Others are still counted, so a
-    product that is listed later appears with its full totals when it next moves.
+    A movement counts if its product is in the warehouse's `dim_product` when it first arrives.
     """
-    receipts = valid_rows(staged_receipts, RECEIPTS).selectExpr(
-        "receipt_id", "fingerprint", "product_id", "received_quantity"
+    shared = ("fingerprint", "trim(product_id) AS product_id")
+    receipts = valid_rows(staged_receipts, RECEIPTS).selectExpr("receipt_id", *shared, "received_quantity")
+    sales = valid_rows(staged_sales, SALES).selectExpr("row_id", *shared, "actual_qty_sold")
+    derived = (
+        "received_qty - sold_qty AS quantity_on_hand",
+        "received_qty <= sold_qty AND greatest(received_qty, sold_qty) > 0 AS stocked_out",
     )
-    sales = valid_rows(staged_sales, SALES).selectExpr("row_id", "fingerprint", "product_id", "actual_qty_sold")
-    balances = (
-        receipts.unionByName(sales, allowMissingColumns=True)
-        .dropDuplicates(["receipt_id", "row_id", "fingerprint"])
-        .groupBy(F.trim("product_id").alias("product_id"))
-        .agg(F.expr("nvl(sum(received_quantity), 0) AS received_qty"), F.expr("nvl(sum(actual_qty_sold), 0) AS sold_qty"))
-        .selectExpr(
-            "*",
-            "received_qty - sold_qty AS quantity_on_hand",
-            "received_qty <= sold_qty AND greatest(received_qty, sold_qty) > 0 AS stocked_out",
+
+    def store(new_movements: DataFrame, batch: int) -> None:
+        growth = new_movements.groupBy("product_id").agg(
+            F.expr("nvl(sum(received_quantity), 0) AS received_qty"),
+            F.expr("nvl(sum(actual_qty_sold), 0) AS sold_qty"),
         )
-    )
+        growth = materialize(growth, "batch-totals")
+        with warehouse.release() as release:
+            listed = release.read(PRODUCTS.name).selectExpr("trim(product_id) AS product_id")
+            known = growth.join(listed, "product_id", "left_semi")
+            _add_once(release, STOCK_BALANCE, batch, known, ["product_id"], derived)
 
-    def store(updated: DataFrame) -> None:
-        # The state is saved only if the batch is read to its end, which a join need not do.
-        updated.persist().count()
-        try:
-            with warehouse.release() as release:
-                listed = release.read(PRODUCTS.name).selectExpr("trim(product_id) AS product_id")
-                release.upsert(STOCK_BALANCE, updated.join(listed, "product_id", "left_semi"), ["product_id"])
-        finally:
-            updated.unpersist()
-
-    return start_stream(balances, STOCK_BALANCE, warehouse, store, every)
+    movements = receipts.unionByName(sales, allowMissingColumns=True)
+    return start_stream(_first_arrivals(movements), STOCK_BALANCE, warehouse, store, every)
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. In a stream the current time is fixed for each batch, also when a batch is
+    run again, so it tells the batches apart.
+    """
+    stamped = rows.withColumn("seen", F.current_timestamp())
+    arrivals = stamped.groupBy(*rows.columns).agg(F.min("seen").alias("first_seen"))
+    return arrivals.where("first_seen = current_timestamp()").drop("first_seen")
+
+
+def _add_once(
+    release: Release, name: str, batch: int, growth: DataFrame, key: Sequence[str], derived: Sequence[str] = ()
+) -> None:
+    """Add a batch's totals to the stored ones, and recompute the `derived` columns of those rows.
+
+    The batch number is published with the table, so a batch that is run again adds nothing.
+    """
+    totals = growth
+    if name in release:
+        if release.notes(name)["batch"] >= batch:
+            return
+        stored = release.read(name).selectExpr(*growth.columns, "false AS grew")
+        sums = (F.expr(f"CAST(sum({column}) AS {kind}) AS {column}") for column, kind in growth.dtypes if column not in key)
+        both = stored.unionByName(growth.selectExpr("*", "true AS grew"))
+        totals = both.groupBy(*key).agg(*sums, F.expr("max(grew) AS grew")).where("grew")
+    release.upsert(name, totals.selectExpr(*growth.columns, *derived), key)
+    release.note(name, batch=batch)
