@@ -101,7 +101,9 @@ def load(spark, staging, warehouse, table, strict, keep_stored):
 @_command
 def build(spark, staging, warehouse, first_day, last_day, calendar_end, strict, resume):
     """Build the whole star schema from staging."""
-    return build_warehouse(staging, warehouse, DateSpan(first_day, last_day), calendar_end, strict=strict, resume=resume)
+    return build_warehouse(
+        staging, warehouse, DateSpan(first_day, last_day), calendar_end, strict=strict, resume=resume
+    )
 
 
 @_command

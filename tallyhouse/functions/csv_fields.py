@@ -15,7 +15,8 @@ _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 def csv_fields(line: str) -> Column:
     """A line's fields without their quotes, empty ones as null. Null if its quotes break the rules."""
     written = f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                       WHEN {line} RLIKE r'{_RECORD}' THEN regexp_extract_all(concat(',', {line}), r',({_FIELD})') END"""
+                       WHEN {line} RLIKE r'{_RECORD}'
+                       THEN regexp_extract_all(concat(',', {line}), r',({_FIELD})') END"""
     unquoted = """CASE WHEN field IN ('', '""') THEN NULL
                        WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
                        ELSE field END"""

@@ -17,3 +17,9 @@ def fingerprint(columns: Iterable[str]) -> Column:
     """
     flagged = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
     return F.expr(f"xxhash64({flagged})")
+
+
+def one_row_each(select_lists: Iterable[str]) -> str:
+    """SQL that turns a row into one row per select list. The lists must name the same columns."""
+    structs = ", ".join(f"struct({columns})" for columns in select_lists)
+    return f"inline(array({structs}))"

@@ -63,7 +63,8 @@ def detect_movement_anomalies(
         f"""CASE WHEN misdated THEN 'implausible date'
                  WHEN movement_type = 'receipt' AND quantity < 0 THEN 'negative receipt'
                  WHEN score >= {threshold} THEN 'unusually large'
-                 WHEN score <= {-threshold} AND abs(quantity / exp(centre)) <= {_LOST_DIGIT} THEN 'unusually small' END AS reason""",
+                 WHEN score <= {-threshold} AND abs(quantity / exp(centre)) <= {_LOST_DIGIT} THEN 'unusually small'
+            END AS reason""",
         """IF(movement_type = 'receipt', 1, -1)
            * IF(misdated, -bigint(quantity), quantity - bigint(round(exp(centre)))) AS stock_error""",
         "target_stock_qty",
@@ -100,14 +101,17 @@ def _movements(receipts: DataFrame, sales: DataFrame) -> DataFrame:
 def _usual_quantities(moves: DataFrame, listed: DataFrame) -> DataFrame:
     """The `centre` and `spread` of log quantities per movement type and product."""
     # In hundredths, the logarithm of an integer takes about 2,000 values, which bounds a histogram.
-    histogram = moves.groupBy("movement_type", "product_id", F.expr("rint(100 * ln(abs(double(quantity)))) / 100 AS size")).count()
+    size = F.expr("rint(100 * ln(abs(double(quantity)))) / 100 AS size")
+    histogram = moves.groupBy("movement_type", "product_id", size).count()
     own = (
         histogram.groupBy("movement_type", "product_id")
         .agg(F.expr("sum(count) AS moves"), F.expr("percentile(size, array(0.5, 0.9), count) AS at"))
-        .selectExpr("movement_type", "product_id", "moves", "at[0] AS centre", f"(at[1] - at[0]) / {_UPPER_DECILE} AS spread")
+        .selectExpr("* EXCEPT (at)", "at[0] AS centre", f"(at[1] - at[0]) / {_UPPER_DECILE} AS spread")
     )
     own = materialize(own.join(listed, "product_id"), "usual-quantities")
-    peers = own.groupBy("movement_type", "category").agg(F.expr("avg(centre) AS peer_centre"), F.expr("avg(spread) AS peer_spread"))
+    peers = own.groupBy("movement_type", "category").agg(
+        F.expr("avg(centre) AS peer_centre"), F.expr("avg(spread) AS peer_spread")
+    )
 
     def blended(figure: str, own_figure: str) -> str:
         return f"(moves * {own_figure} + {_CATEGORY_WEIGHT} * peer_{figure}) / (moves + {_CATEGORY_WEIGHT})"

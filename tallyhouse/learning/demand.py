@@ -55,7 +55,9 @@ def forecast_demand(products: DataFrame, sales: DataFrame, cutoff: date = FORECA
     examples = materialize(examples, "demand-examples")
     if past.get["rows"] >= _FEWEST_EXAMPLES and past.get["varied"]:
         examples = VectorAssembler(inputCols=list(_RATES), outputCol="features").transform(examples)
-        blend = LinearRegression(labelCol="actual_units", weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal")
+        blend = LinearRegression(
+            labelCol="actual_units", weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal"
+        )
         predicted = blend.fit(examples.where("origin < 0")).transform(examples)
     else:
         predicted = examples.withColumn("prediction", F.col("live_long_rate"))
@@ -79,13 +81,17 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
 
 def _monthly_demand(products: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     """Units and lines per product and month with sales. A product without any has one row of nulls."""
-    lines = sales.selectExpr("trim(product_id) AS product_id", f"{month_number('order_date', cutoff)} AS month", "actual_qty_sold")
+    lines = sales.selectExpr(
+        "trim(product_id) AS product_id", f"{month_number('order_date', cutoff)} AS month", "actual_qty_sold"
+    )
     totals = (
         lines.where(f"month > {min(_ORIGINS) - _LONG_RUN} AND month <= {max(_MONTHS_AHEAD)}")
         .groupBy("product_id", "month")
         .agg(F.expr("nvl(sum(actual_qty_sold), 0) AS units"), F.expr("count(*) AS lines"))
     )
-    monthly, history = measured(catalogue(products).join(totals, "product_id", "left"), first_month="least(min(month), 0)")
+    monthly, history = measured(
+        catalogue(products).join(totals, "product_id", "left"), first_month="least(min(month), 0)"
+    )
     monthly = materialize(monthly, "monthly-demand")
     first_month = history.get["first_month"]
     origins = [origin for origin in _ORIGINS if origin >= first_month]
@@ -111,7 +117,9 @@ def _examples(monthly: DataFrame) -> DataFrame:
         **{f"units_{ahead}": f"sum(IF(month = origin + {ahead}, units, 0))" for ahead in _MONTHS_AHEAD},
         **{f"season_{ahead}": f"max({season(f'origin + {ahead}')})" for ahead in _MONTHS_AHEAD},
     }
-    histories = monthly.groupBy("product_id", "origin").agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
+    histories = monthly.groupBy("product_id", "origin").agg(
+        *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())
+    )
 
     # Orders come at random, so the faster a product used to sell, the more its silence says.
     alive = f"1 / (1 + {_DISCONTINUATION_ODDS}D * silence * exp(least(silence * lines / age, 30))) AS alive"

@@ -17,8 +17,8 @@ _SEASON_SMOOTHING = 100
 
 def catalogue(products: DataFrame) -> DataFrame:
     """One row of attributes per trimmed product id, from its least padded row, categories in lower case."""
-    attributes = "struct(nvl(lower(trim(category)), '') AS category, lead_time_days, reorder_point_qty, target_stock_qty)"
-    chosen = F.expr(f"min_by({attributes}, struct(length(product_id), product_id)) AS attributes")
+    attributes = "nvl(lower(trim(category)), '') AS category, lead_time_days, reorder_point_qty, target_stock_qty"
+    chosen = F.expr(f"min_by(struct({attributes}), struct(length(product_id), product_id)) AS attributes")
     return products.groupBy(F.trim("product_id").alias("product_id")).agg(chosen).select("product_id", "attributes.*")
 
 
@@ -45,11 +45,10 @@ def with_seasons(monthly: DataFrame, months_known: int) -> DataFrame:
     """
     months = 12 * min(_SEASON_YEARS, months_known // 12)
     volume = "greatest(units, 0)"
-    factors = ", ".join(
-        f"(sum(IF(pmod(month, 12) = {index}, {volume}, 0)) + {_SEASON_SMOOTHING}) / (sum({volume}) / 12 + {_SEASON_SMOOTHING})"
-        for index in range(12)
-    )
-    seasons = monthly.where(f"month > {-months} AND month <= 0").groupBy("category").agg(F.expr(f"array({factors}) AS seasons"))
+    mean = f"(sum({volume}) / 12 + {_SEASON_SMOOTHING})"
+    factors = (f"(sum(IF(pmod(month, 12) = {n}, {volume}, 0)) + {_SEASON_SMOOTHING}) / {mean}" for n in range(12))
+    history = monthly.where(f"month > {-months} AND month <= 0")
+    seasons = history.groupBy("category").agg(F.expr(f"array({', '.join(factors)}) AS seasons"))
     return join_lookup(monthly, seasons, ["category"], "left")
 
 

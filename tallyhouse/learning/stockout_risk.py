@@ -61,7 +61,7 @@ def predict_stockout_risk(stock: Stock, products: DataFrame, cutoff: date = RISK
     examples = materialize(examples, "stockout-examples")
     if past.get["rarer"] >= _FEWEST_EXAMPLES:
         examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-        training = examples.where("month < 0 AND stocked_out IS NOT NULL").selectExpr("features", "double(stocked_out) AS label")
+        training = examples.where("month < 0").selectExpr("features", "double(stocked_out) AS label").dropna()
         logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=8, tol=0.05)
         predicted = logistic.fit(training).transform(examples)
     else:
@@ -84,8 +84,8 @@ def risk_accuracy(risks: DataFrame) -> DataFrame:
 
 def _examples(stock: Stock, products: DataFrame, cutoff: date) -> DataFrame:
     """Features of each product in stock at each month end, and the outcome of the month after."""
-    days = DateSpan(month_start(cutoff, -_TRAINING_MONTHS - _LOOKBACK_MONTHS), month_start(cutoff, 2) - timedelta(days=1))
-    recent = stock.during(days)
+    outcome_end = month_start(cutoff, 2) - timedelta(days=1)
+    recent = stock.during(DateSpan(month_start(cutoff, -_TRAINING_MONTHS - _LOOKBACK_MONTHS), outcome_end))
     months = f"sequence({month_number('valid_from', cutoff)}, {month_number('valid_to', cutoff)})"
     month_ends = (
         recent.intervals.selectExpr("*", f"explode({months}) AS month")
@@ -113,7 +113,9 @@ def _examples(stock: Stock, products: DataFrame, cutoff: date) -> DataFrame:
     monthly = materialize(trailing.join(catalogue(products), "product_id"), "monthly-stock")
     first = recent.days.first
     whole_months = max(0, (cutoff.year - first.year) * 12 + cutoff.month - first.month)
-    in_stock = with_seasons(monthly, whole_months).where(f"quantity_on_hand > 0 AND month BETWEEN {-_TRAINING_MONTHS} AND 0")
+    in_stock = with_seasons(monthly, whole_months).where(
+        f"quantity_on_hand > 0 AND month BETWEEN {-_TRAINING_MONTHS} AND 0"
+    )
     return in_stock.selectExpr(
         "product_id",
         "month",

@@ -7,13 +7,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DataQualityError
+from tallyhouse.functions.rows import one_row_each
 from tallyhouse.model import FOREIGN_KEYS, SNAPSHOT, ForeignKey, Table
 from tallyhouse.operators.combining import join_lookup, union_all
 from tallyhouse.operators.stock import LENGTH, QUANTITIES, Stock
 
+# Per check: when a row lacks a key that it should have, and the columns that show the row.
+_SALES_KEY_CHECKS = {
+    "missing_order_date_key": ("order_date_key IS NULL", "row_id", "order_date"),
+    "missing_ship_date_key": ("actual_ship_date IS NOT NULL AND ship_date_key IS NULL", "row_id", "actual_ship_date"),
+}
+_RECEIPT_KEY_CHECKS = {"missing_receipt_date_key": ("receipt_date_key IS NULL", "receipt_id", "receipt_date")}
+
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The distinct keys of `child` that `parent` lacks. A null key is one of them."""
@@ -31,7 +40,7 @@ def rows_behind(findings: DataFrame, rows: DataFrame) -> DataFrame:
     return join_lookup(rows, repeated, repeated.columns, "left_semi").selectExpr(*rows.columns)
 
 
-def lines_without_date_key(sales: DataFrame, receipts: DataFrame) -> dict[str, DataFrame]:
+def rows_without_date_key(sales: DataFrame, receipts: DataFrame) -> dict[str, DataFrame]:
     """By check, the id and date of each row that has no calendar key. Unshipped lines need none."""
     return {
         name: facts.where(condition).select(*columns)
@@ -40,15 +49,8 @@ def lines_without_date_key(sales: DataFrame, receipts: DataFrame) -> dict[str, D
     }
 
 
-_SALES_KEY_CHECKS = {
-    "missing_order_date_key": ("order_date_key IS NULL", "row_id", "order_date"),
-    "missing_ship_date_key": ("actual_ship_date IS NOT NULL AND ship_date_key IS NULL", "row_id", "actual_ship_date"),
-}
-_RECEIPT_KEY_CHECKS = {"missing_receipt_date_key": ("receipt_date_key IS NULL", "receipt_id", "receipt_date")}
-
-
 def missing_date_keys(sales: DataFrame, receipts: DataFrame) -> DataFrame:
-    """One row that counts the findings of `lines_without_date_key`, in one pass over each fact."""
+    """One row that counts the findings of `rows_without_date_key`, in one pass over each fact."""
     in_sales, in_receipts = (
         facts.selectExpr(*(f"{condition} AS {name}" for name, (condition, *_) in checks.items()))
         for facts, checks in ((sales, _SALES_KEY_CHECKS), (receipts, _RECEIPT_KEY_CHECKS))
@@ -59,44 +61,44 @@ def missing_date_keys(sales: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def date_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The first and last date in every column of the given frames, by table name."""
+
+    def bounds(table: str, name: str) -> str:
+        return f"'{table}' AS table_name, '{name}' AS column_name, min({name}) AS min_date, max({name}) AS max_date"
+
     return union_all(
-        rows.selectExpr(
-            _rows(
-                f"'{table}' AS table_name, '{name}' AS column_name, min({name}) AS min_date, max({name}) AS max_date"
-                for name in rows.columns
-            )
-        )
-        for table, rows in tables.items()
+        rows.selectExpr(one_row_each(bounds(table, name) for name in rows.columns)) for table, rows in tables.items()
     )
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each `table_name`."""
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())
+    return control_totals(tables, {}, "bigint").select("table_name", "row_count")
 
 
 def control_totals(tables: Mapping[str, DataFrame], values: Mapping[str, str | None], kind: str) -> DataFrame:
     """Per `table_name`: `row_count`, and the `null_values` and `total` of its value column, if it has one."""
-    return union_all(
-        rows.selectExpr(f"{values.get(name) or 'bigint(NULL)'} AS value").selectExpr(
+
+    def totals(name: str) -> DataFrame:
+        value = values.get(name) or "bigint(NULL)"
+        return tables[name].selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS row_count",
-            "count(*) - count(value) AS null_values",
-            f"CAST(sum(value) AS {kind}) AS total",
+            f"count(*) - count({value}) AS null_values",
+            f"CAST(sum({value}) AS {kind}) AS total",
         )
-        for name, rows in tables.items()
-    )
+
+    return union_all(map(totals, tables))
 
 
-def key_violations(rows: DataFrame, table_name: str, unique: Sequence[str], never_null: Sequence[str] = ()) -> DataFrame:
+def key_violations(rows: DataFrame, table: str, unique: Sequence[str], never_null: Sequence[str] = ()) -> DataFrame:
     """Counts of nulls in each `never_null` column, and of non-null `unique` values that repeat."""
     per_key = rows.groupBy(*unique).agg(
         F.expr("count(*) AS copies"), *(F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in never_null)
     )
     repeated = " AND ".join(["copies > 1", *(f"{name} IS NOT NULL" for name in unique)])
-    findings = [_violation(table_name, name, "not_null", f"sum(null_{name})") for name in never_null]
-    findings.append(_violation(table_name, ",".join(unique), "unique", f"count_if({repeated})"))
-    return per_key.selectExpr(_rows(findings))
+    findings = [_violation(table, name, "not_null", f"sum(null_{name})") for name in never_null]
+    findings.append(_violation(table, ",".join(unique), "unique", f"count_if({repeated})"))
+    return per_key.selectExpr(one_row_each(findings))
 
 
 def snapshot_key_violations(stock: Stock) -> DataFrame:
@@ -104,63 +106,64 @@ def snapshot_key_violations(stock: Stock) -> DataFrame:
 
     A product and day repeat exactly where two of the product's intervals overlap.
     """
-    dated = dict.fromkeys(("snapshot_date", "date_key"), LENGTH)
-    sources = dated | {name: name for name in ("product_id", *QUANTITIES)}
-    nulls = stock.intervals.selectExpr(
-        _rows(
-            _violation(SNAPSHOT.name, name, "not_null", f"sum(IF({source} IS NULL, nvl({LENGTH}, 1), 0))")
-            for name, source in sources.items()
-        )
+    sources = {"snapshot_date": LENGTH, "date_key": LENGTH, **{name: name for name in ("product_id", *QUANTITIES)}}
+    null_counts = (
+        _violation(SNAPSHOT.name, name, "not_null", f"sum(IF({source} IS NULL, nvl({LENGTH}, 1), 0))")
+        for name, source in sources.items()
     )
+    nulls = stock.intervals.selectExpr(one_row_each(null_counts))
 
     edges = stock.intervals.dropna(subset=["product_id", "valid_from", "valid_to"]).selectExpr(
-        "product_id", _rows(["valid_from AS day, 1 AS step", "valid_to + 1 AS day, -1 AS step"])
-    )
-    in_order = Window.partitionBy("product_id").orderBy("day")
-    cover = edges.select(
-        F.sum("step").over(in_order).alias("copies"), F.datediff(F.lead("day").over(in_order), "day").alias("days")
+        "product_id", one_row_each(["valid_from AS day, 1 AS step", "valid_to + 1 AS day, -1 AS step"])
     )
+    in_order = "OVER (PARTITION BY product_id ORDER BY day)"
+    cover = edges.selectExpr(f"sum(step) {in_order} AS copies", f"datediff(lead(day) {in_order}, day) AS days")
     repeats = _violation(SNAPSHOT.name, ",".join(SNAPSHOT.key), "unique", "sum(IF(copies > 1, days, 0))")
-    return nulls.unionByName(cover.selectExpr(_rows([repeats])))
+    return nulls.unionByName(cover.selectExpr(one_row_each([repeats])))
+
+
+def snapshot_keys(stock: Stock) -> DataFrame:
+    """The snapshot as a child for `foreign_key_violations`: each product and each day with its `row_count`."""
+    products = stock.intervals.selectExpr("product_id", f"bigint({LENGTH}) AS row_count")
+    return products.unionByName(stock.daily_total("1", "row_count"), allowMissingColumns=True)
 
 
-def foreign_key_violations(tables: Mapping[Table, DataFrame], relations: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+def foreign_key_violations(
+    tables: Mapping[Table, DataFrame], relations: Sequence[ForeignKey] = FOREIGN_KEYS
+) -> DataFrame:
     """Per relation, the number of child rows whose key is not null and has no parent.
 
     All relations are checked in one join, with keys as text, so each child is read once however
-    many relations it has. To add or drop a constraint, pass other `relations`.
+    many relations it has. A child row with a `row_count` stands for that many. To add or drop a
+    constraint, pass other `relations`.
     """
-    children = dict.fromkeys(relation.child for relation in relations)
-    parents = dict.fromkeys(relation.parent for relation in relations)
-    uses = union_all(
-        tables[child].selectExpr(
-            _rows(
-                f"{number} AS relation, string({relation.column}) AS key"
-                for number, relation in enumerate(relations)
-                if relation.child is child
-            )
-        )
-        for child in children
-    )
-    parent_names = F.lit([relation.parent.name for relation in relations])
-    used = uses.dropna().groupBy("relation", "key").count().withColumn("parent", parent_names[F.col("relation")])
-    known = union_all(
-        tables[parent].selectExpr(f"'{parent.name}' AS parent", f"string({parent.key[0]}) AS key") for parent in parents
-    )
-    dangling = used.join(known, ["parent", "key"], "left_anti").select("relation", "count")
-    zeros = uses.sparkSession.range(0, len(relations), 1, 1).selectExpr("int(id) AS relation", "0L AS count")
-    names = F.lit([relation.name for relation in relations])
-    return (
-        dangling.unionByName(zeros)
-        .groupBy(names[F.col("relation")].alias("constraint_name"))
-        .agg(F.sum("count").alias("violations"))
-    )
+
+    def uses(child: Table) -> DataFrame:
+        weight = "row_count" if "row_count" in tables[child].columns else "1L"
+        own = ((number, relation.column) for number, relation in enumerate(relations) if relation.child is child)
+        keys = one_row_each(f"{number} AS relation, string({column}) AS key" for number, column in own)
+        return tables[child].selectExpr(keys, f"{weight} AS rows").where("key IS NOT NULL")
+
+    def keys_of(parent: Table) -> DataFrame:
+        return tables[parent].selectExpr(f"'{parent.name}' AS parent", f"string({parent.key[0]}) AS key")
+
+    names = F.lit([relation.name for relation in relations])[F.col("relation")]
+    parents = F.lit([relation.parent.name for relation in relations])[F.col("relation")]
+    used = union_all(map(uses, dict.fromkeys(relation.child for relation in relations)))
+    known = union_all(map(keys_of, dict.fromkeys(relation.parent for relation in relations)))
+
+    per_key = used.groupBy("relation", "key").agg(F.expr("sum(rows) AS rows")).withColumn("parent", parents)
+    dangling = per_key.join(known, ["parent", "key"], "left_anti").select("relation", "rows")
+    zeros = used.sparkSession.range(0, len(relations), 1, 1).selectExpr("int(id) AS relation", "0L AS rows")
+    return dangling.unionByName(zeros).groupBy(names.alias("constraint_name")).agg(F.expr("sum(rows) AS violations"))
 
 
-def _rows(select_lists) -> str:
-    """SQL that makes one output row of each select list."""
-    return f"inline(array({', '.join(f'struct({columns})' for columns in select_lists)}))"
+def require_foreign_keys(violations: DataFrame) -> None:
+    """Raise if the result of `foreign_key_violations` is not all zeros."""
+    violated = dict(violations.where("violations > 0").collect())
+    if violated:
+        raise DataQualityError(f"rows without a parent, by foreign key: {violated}")
 
 
-def _violation(table_name: str, column_name: str, rule: str, count: str) -> str:
-    return f"'{table_name}' AS table_name, '{column_name}' AS column_name, '{rule}' AS rule, nvl({count}, 0) AS violations"
+def _violation(table: str, column: str, rule: str, count: str) -> str:
+    return f"'{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, nvl({count}, 0) AS violations"

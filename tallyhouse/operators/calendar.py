@@ -36,7 +36,8 @@ def build_dim_date(spark: SparkSession, days: DateSpan) -> DataFrame:
 def missing_days(calendar: DataFrame, days: DateSpan) -> DataFrame:
     """Calendar rows for those of `days` that the calendar lacks."""
     wanted = build_dim_date(calendar.sparkSession, days)
-    return wanted.join(F.broadcast(calendar.select("full_date")), "full_date", "left_anti").selectExpr(*CALENDAR.columns)
+    present = F.broadcast(calendar.select("full_date"))
+    return wanted.join(present, "full_date", "left_anti").selectExpr(*CALENDAR.columns)
 
 
 def extend_dim_date(calendar: DataFrame, days: DateSpan) -> DataFrame:

@@ -71,7 +71,8 @@ class Screening:
         compared = _accepted_with_copies(self._shared, self._table)
         if self._lone is None:
             return compared
-        return valid_rows(self._lone, self._table).selectExpr(*self._table.columns, "1L AS copies").unionByName(compared)
+        lone = valid_rows(self._lone, self._table).selectExpr(*self._table.columns, "1L AS copies")
+        return lone.unionByName(compared)
 
     def rejected(self) -> DataFrame:
         """Every copy of every rejected row, as it was staged, with its `reject_reason`."""
@@ -80,6 +81,14 @@ class Screening:
         return invalid.unionByName(refused_rows(self._shared, self._table, conflicts, CONFLICTING_KEY))
 
 
+def rejection_reasons(staged: DataFrame, table: Table) -> DataFrame:
+    """The `row_count` for each `reject_reason` that a load would give."""
+    invalid = _with_flaws(staged, table).selectExpr("reject_reason", "1L AS copies")
+    conflicts = _by_key(staged, table).where("NOT accepted")
+    reasons = invalid.unionByName(conflicts.selectExpr(f"'{CONFLICTING_KEY}' AS reject_reason", "copies"))
+    return reasons.groupBy("reject_reason").agg(F.expr("sum(copies) AS row_count")).where("reject_reason != ''")
+
+
 def refused_rows(staged: DataFrame, table: Table, keys: DataFrame, reason: str) -> DataFrame:
     """The valid rows with one of `keys`, as they were staged, with `reason` as their `reject_reason`."""
     rows = _with_flaws(join_lookup(staged, keys, table.key, "left_semi"), table)
@@ -135,7 +144,8 @@ def _typed(staged: DataFrame, table: Table) -> DataFrame:
     """The typed columns, whether the row is `valid`, and its `fingerprint`."""
     columns = [f"typed_{name} AS {name}" if name in table.converted else name for name in table.columns]
     valid = f"NOT ({' OR '.join(_flaws(table).values())}) AS valid"
-    return _with_conversions(staged, table).selectExpr(*columns, valid).withColumn("fingerprint", fingerprint(table.columns))
+    typed = _with_conversions(staged, table).selectExpr(*columns, valid)
+    return typed.withColumn("fingerprint", fingerprint(table.columns))
 
 
 def _by_key(staged: DataFrame, table: Table, carried: Sequence[str] = ()) -> DataFrame:

@@ -36,7 +36,9 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
     # However many lines an order has, it brings at most one row per cell to the window.
     order_cells = _totals(lines, ["order_id"], additive)
-    differs = " + ".join(f"IF({name} <=> first({name}) OVER (PARTITION BY order_id), 0, {bit})" for name, bit in _BITS.items())
+    differs = " + ".join(
+        f"IF({name} <=> first({name}) OVER (PARTITION BY order_id), 0, {bit})" for name, bit in _BITS.items()
+    )
     marked = order_cells.selectExpr("*", f"{differs} AS differs").selectExpr(
         "*", "bit_or(differs) OVER (PARTITION BY order_id) AS varying", "0 AS summed_over"
     )

@@ -38,7 +38,8 @@ def superseding_versions(sales: DataFrame, versions: DataFrame) -> DataFrame:
     if "delivery_no" not in sales.columns:
         return latest
     applied = sales.where("delivery_no IS NOT NULL").selectExpr("row_id", "delivery_no AS applied_no")
-    return latest.join(applied, "row_id", "left").where("applied_no IS NULL OR applied_no < delivery_no").drop("applied_no")
+    compared = latest.join(applied, "row_id", "left")
+    return compared.where("applied_no IS NULL OR applied_no < delivery_no").drop("applied_no")
 
 
 def with_updates(sales: DataFrame, versions: DataFrame) -> DataFrame:

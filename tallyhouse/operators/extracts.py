@@ -55,13 +55,15 @@ def parse_records(lines: DataFrame) -> DataFrame:
     # per file is the header and any others are records.
     only_one = F.row_number().over(Window.partitionBy("file_name").orderBy("like_header")) == 1
     alike = records.where("like_header").withColumn("is_header", only_one)
-    return records.where("NOT like_header").withColumn("is_header", F.lit(False)).unionByName(alike).drop("like_header")
+    others = records.where("NOT like_header").withColumn("is_header", F.lit(False))
+    return others.unionByName(alike.where("is_header OR line_text IS DISTINCT FROM ''")).drop("like_header")
 
 
 def staged_rows(records: DataFrame, table: Table) -> DataFrame:
     """The well-formed records of one table in its staging schema."""
-    columns = (f"CAST(fields[{index}] AS {kind}) AS {name}" for index, (name, kind) in enumerate(table.staging_columns.items()))
-    return records.where(f"staging_table = '{table.staging_name}' AND reject_reason IS NULL AND NOT is_header").selectExpr(*columns)
+    own = records.where(f"staging_table = '{table.staging_name}' AND reject_reason IS NULL AND NOT is_header")
+    columns = enumerate(table.staging_columns.items())
+    return own.selectExpr(*(f"CAST(fields[{index}] AS {kind}) AS {name}" for index, (name, kind) in columns))
 
 
 def malformed_records(records: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import within
+from tallyhouse.functions.rows import one_row_each
 from tallyhouse.operators.stock import LENGTH, STOCKED_OUT, Stock, expand
 
+OVERSOLD = "quantity_on_hand < 0"
 _ACTIVE = "cumulative_received_qty != 0 OR cumulative_sold_qty != 0"
 
 
@@ -45,12 +47,12 @@ def snapshot_days(stock: Stock) -> DataFrame:
 
 def negative_inventory(stock: Stock) -> DataFrame:
     """The rows on which more had been sold than received, by date and product."""
-    return expand(stock.intervals.where("quantity_on_hand < 0")).orderBy("snapshot_date", "product_id")
+    return stock.daily_rows(OVERSOLD).orderBy("snapshot_date", "product_id")
 
 
 def zero_stock_rows(stock: Stock) -> DataFrame:
     """The rows with exactly nothing on hand, including the days before a product first moves."""
-    return expand(stock.intervals.where("quantity_on_hand = 0"))
+    return stock.daily_rows("quantity_on_hand = 0")
 
 
 def latest_inventory(stock: Stock) -> DataFrame:
@@ -59,27 +61,8 @@ def latest_inventory(stock: Stock) -> DataFrame:
 
 
 def inventory_by_day(stock: Stock) -> DataFrame:
-    """Units on hand over all products for each day, negative balances netted off.
-
-    A balance joins the total on its first day and leaves it after its last. The running sum of
-    those steps has one row per day, however many products there are.
-    """
-    steps = stock.by_year().selectExpr(
-        "year",
-        """inline(array(struct(valid_from AS day, quantity_on_hand AS step),
-                        struct(valid_to + 1 AS day, -quantity_on_hand AS step)))""",
-    )
-    in_order = Window.partitionBy("year").orderBy("day")
-    totals = (
-        steps.groupBy("year", "day")
-        .agg(F.sum("step").alias("step"))
-        .select(
-            F.col("day").alias("valid_from"),
-            F.date_sub(F.lead("day").over(in_order), 1).alias("valid_to"),
-            F.sum("step").over(in_order).alias("total_inventory_units"),
-        )
-    )
-    return expand(totals.where("valid_to IS NOT NULL")).drop("date_key").orderBy("snapshot_date")
+    """Units on hand over all products for each day, negative balances netted off."""
+    return stock.daily_total("quantity_on_hand", "total_inventory_units").drop("date_key").orderBy("snapshot_date")
 
 
 def stockout_spells(stock: Stock) -> DataFrame:
@@ -105,7 +88,7 @@ def monthly_stock_rollforward(stock: Stock, products: DataFrame) -> DataFrame:
     # An interval adds its running totals in its first month and the next interval takes them back,
     # which leaves each month's own movements.
     steps = stock.intervals.join(products.select("product_id", "category"), "product_id").selectExpr(
-        "*", "inline(array(struct(valid_from AS day, 1 AS sign), struct(valid_to + 1 AS day, -1 AS sign)))"
+        "*", one_row_each(["valid_from AS day, 1 AS sign", "valid_to + 1 AS day, -1 AS sign"])
     )
     moved = (
         steps.where(within("day", stock.days))
@@ -115,14 +98,14 @@ def monthly_stock_rollforward(stock: Stock, products: DataFrame) -> DataFrame:
             F.expr("sum(sign * cumulative_sold_qty) AS sold"),
         )
     )
-    in_order = Window.partitionBy("category").orderBy("month")
-    balances = moved.withColumns(
-        {
-            "closing_units": F.sum(F.expr("received - sold")).over(in_order),
-            "quiet_until": F.coalesce(F.date_sub(F.lead("month").over(in_order), 1), F.expr(f"DATE'{stock.days.last}'")),
-        }
+    in_order = "OVER (PARTITION BY category ORDER BY month)"
+    balances = moved.selectExpr(
+        "*",
+        f"sum(received - sold) {in_order} AS closing_units",
+        f"nvl(lead(month) {in_order} - 1, DATE'{stock.days.last}') AS quiet_until",
     )
-    return balances.selectExpr("*", "explode(sequence(month, quiet_until, INTERVAL 1 MONTH)) AS month_start").selectExpr(
+    months = balances.selectExpr("*", "explode(sequence(month, quiet_until, INTERVAL 1 MONTH)) AS month_start")
+    return months.selectExpr(
         "category",
         "month_start",
         "closing_units - IF(month_start = month, received - sold, 0) AS opening_units",

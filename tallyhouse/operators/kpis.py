@@ -34,7 +34,9 @@ def inventory_on_hand(products: DataFrame, receipts: DataFrame, sales: DataFrame
     once per line and each line once per receipt, so totals and counts give it without the pairs.
     For the physical stock see `inventory_on_hand_net`.
     """
-    received = receipts.groupBy("product_id").agg(F.expr("count(*) AS receipts"), F.expr("sum(received_quantity) AS received"))
+    received = receipts.groupBy("product_id").agg(
+        F.expr("count(*) AS receipts"), F.expr("sum(received_quantity) AS received")
+    )
     sold = sales.groupBy("product_id").agg(F.expr("count(*) AS lines"), F.expr("sum(actual_qty_sold) AS sold"))
     paired = "CAST(lines AS decimal(19,0)) * received - CAST(receipts AS decimal(19,0)) * sold"
     return (
@@ -50,7 +52,9 @@ def inventory_on_hand_net(products: DataFrame, receipts: DataFrame, sales: DataF
     """Physical stock per trimmed product id: all units received minus all units sold, whatever their dates."""
     listed = products.selectExpr("trim(product_id) AS product_id", "0L AS net", "true AS known")
     moved = movements(receipts, sales).selectExpr("product_id", "bigint(received) - sold AS net", "false AS known")
-    totals = moved.unionByName(listed).groupBy("product_id").agg(F.expr("sum(net) AS inventory_on_hand"), F.expr("max(known) AS known"))
+    totals = moved.unionByName(listed).groupBy("product_id").agg(
+        F.expr("sum(net) AS inventory_on_hand"), F.expr("max(known) AS known")
+    )
     return totals.where("known").drop("known").orderBy(F.desc("inventory_on_hand"), "product_id")
 
 
@@ -178,7 +182,11 @@ def stock_percentiles(stock: Stock, products: DataFrame, percents: Sequence[int]
         _with_category(stock.by_year(), products)
         .groupBy(*group, "quantity_on_hand")
         .agg(F.expr(f"sum({LENGTH}) AS days"))
-        .selectExpr(f"struct({', '.join(group)}, shiftright(quantity_on_hand, 16) AS position) AS band", "quantity_on_hand", "days")
+        .selectExpr(
+            f"struct({', '.join(group)}, shiftright(quantity_on_hand, 16) AS position) AS band",
+            "quantity_on_hand",
+            "days",
+        )
     )
     whole_group = Window.partitionBy(*(f"band.{name}" for name in group))
     bands = (

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import one_row_each
 from tallyhouse.operators.combining import join_lookup
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "segment", "region", "city", "state", "country")
@@ -48,7 +49,8 @@ def sales_by_year_category(sales: DataFrame, calendar: DataFrame, products: Data
     years = F.broadcast(calendar.selectExpr("full_date AS order_date", "year_num"))
     per_product = sales.join(years, "order_date").groupBy("product_id", "year_num").agg(F.sum("sales").alias("sales"))
     categorised = per_product.join(products.select("product_id", "category"), "product_id")
-    return _revenue(categorised, "year_num", "category").orderBy("year_num", F.desc_nulls_first("total_sales"), "category")
+    totals = _revenue(categorised, "year_num", "category")
+    return totals.orderBy("year_num", F.desc_nulls_first("total_sales"), "category")
 
 
 def sales_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,16 +63,13 @@ def sales_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def approx_distinct_buyers(sales: DataFrame) -> DataFrame:
     """Per order year and the line's category: its lines, and estimates of its customers and orders."""
-
-    def estimate(column: str, name: str):
-        # The sketch would skip empty text, so it is given a hash.
-        return F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), {_SKETCH_LOG_BUCKETS})) AS {name}")
-
-    return (
-        sales.where("order_date IS NOT NULL")
-        .groupBy(F.year("order_date").alias("year"), "category")
-        .agg(F.expr("count(*) AS line_count"), estimate("customer_id", "approx_customers"), estimate("order_id", "approx_orders"))
+    # A sketch would skip empty text, so it is given a hash.
+    estimates = (
+        F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), {_SKETCH_LOG_BUCKETS})) AS {name}")
+        for column, name in (("customer_id", "approx_customers"), ("order_id", "approx_orders"))
     )
+    groups = sales.where("order_date IS NOT NULL").groupBy(F.year("order_date").alias("year"), "category")
+    return groups.agg(F.expr("count(*) AS line_count"), *estimates)
 
 
 def sales_attribute_drift(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -86,19 +85,18 @@ def _revenue(sales: DataFrame, *group: str) -> DataFrame:
 def _drift(sales: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     listed = dimension.selectExpr(key, *(f"{name} AS listed_{name}" for name in attributes))
     compared = join_lookup(sales.select(key, "sales", *attributes), listed, [key])
-    findings = ", ".join(
-        f"""struct('{name}' AS attribute,
-                   count_if({name} IS DISTINCT FROM listed_{name}) AS differing,
-                   sum(IF({name} IS DISTINCT FROM listed_{name}, sales, NULL)) AS amount)"""
-        for name in attributes
+    differs = {name: f"{name} IS DISTINCT FROM listed_{name}" for name in attributes}
+    per_id = compared.groupBy(key).agg(
+        F.expr("count(*) AS lines"),
+        *(F.expr(f"count_if({test}) AS lines_{name}") for name, test in differs.items()),
+        *(F.expr(f"sum(IF({test}, sales, NULL)) AS sales_{name}") for name, test in differs.items()),
     )
-    per_id = compared.groupBy(key).agg(F.expr("count(*) AS lines"), F.expr(f"array({findings}) AS findings"))
-    totals = ", ".join(
-        f"""struct('{name}' AS attribute,
-                   nvl(sum(lines), 0) AS compared_lines,
-                   nvl(sum(findings[{index}].differing), 0) AS differing_lines,
-                   count_if(findings[{index}].differing > 0) AS affected_ids,
-                   CAST(nvl(sum(findings[{index}].amount), 0) AS decimal(22,2)) AS differing_sales)"""
-        for index, name in enumerate(attributes)
+    totals = (
+        f"""'{name}' AS attribute,
+            nvl(sum(lines), 0) AS compared_lines,
+            nvl(sum(lines_{name}), 0) AS differing_lines,
+            count_if(lines_{name} > 0) AS affected_ids,
+            CAST(nvl(sum(sales_{name}), 0) AS decimal(22,2)) AS differing_sales"""
+        for name in attributes
     )
-    return per_id.selectExpr(f"inline(array({totals}))")
+    return per_id.selectExpr(one_row_each(totals))

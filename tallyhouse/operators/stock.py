@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, within
+from tallyhouse.functions.rows import one_row_each
 from tallyhouse.model import NO_DAYS, PRODUCTS, RECEIPTS, SALES, DateSpan
 from tallyhouse.sources.scratch import materialize, measured
 
@@ -32,6 +34,9 @@ STOCK_INPUTS = {
 LENGTH = "(datediff(valid_to, valid_from) + 1)"
 STOCKED_OUT = "(quantity_on_hand <= 0 AND greatest(cumulative_received_qty, cumulative_sold_qty) > 0)"
 
+_FEWEST_ROWS_PER_TASK = 100_000
+_MOST_ROWS_PER_TASK = 25_000_000
+
 
 @dataclass(frozen=True)
 class Stock:
@@ -50,34 +55,39 @@ class Stock:
     calendar: DateSpan
     ids_trimmed: bool
 
-    def daily_rows(self) -> DataFrame:
-        """The snapshot: one row per product and day."""
-        return expand(self.intervals)
+    def daily_rows(self, condition: str = "true") -> DataFrame:
+        """The snapshot's rows, or those that meet an SQL condition on product and quantities."""
+        return expand_evenly(self.intervals.where(condition))
 
     def during(self, days: DateSpan) -> Stock:
         """The same balances on those of `days` that the snapshot has."""
         days = days & self.days
         first, last = f"DATE'{days.first}'", f"DATE'{days.last}'"
         overlapping = self.intervals.where(f"valid_from <= {last} AND valid_to >= {first} AND {first} <= {last}")
-        bounds = {"valid_from": F.expr(f"greatest(valid_from, {first})"), "valid_to": F.expr(f"least(valid_to, {last})")}
-        return replace(self, intervals=overlapping.withColumns(bounds), days=days)
+        clipped = overlapping.selectExpr(
+            "product_id",
+            f"greatest(valid_from, {first}) AS valid_from",
+            f"least(valid_to, {last}) AS valid_to",
+            *QUANTITIES,
+        )
+        return replace(self, intervals=clipped, days=days)
 
     def on(self, day: date) -> DataFrame:
         """The snapshot's rows for one day."""
-        return self.during(DateSpan(day, day)).daily_rows()
+        return expand(self.during(DateSpan(day, day)).intervals)
 
     def on_hand_at(self, points: DataFrame) -> DataFrame:
         """`quantity_on_hand` for each distinct `product_id` and `snapshot_date` of `points` that the snapshot has.
 
         The points are sorted in among the intervals. A range join would pair each with all of them.
         """
-        asked = points.selectExpr("product_id", "snapshot_date", "true AS asked").distinct()
-        starts = self.intervals.selectExpr("product_id", "valid_from AS snapshot_date", "false AS asked", "quantity_on_hand")
-        in_order = Window.partitionBy("product_id").orderBy("snapshot_date", "asked")
-        filled = starts.unionByName(asked.where(within("snapshot_date", self.days)), allowMissingColumns=True).withColumn(
-            "quantity_on_hand", _running(F.last("quantity_on_hand", ignorenulls=True), in_order)
+        asked = points.where(within("snapshot_date", self.days)).selectExpr("product_id", "snapshot_date", "1 AS asked")
+        starts = self.intervals.selectExpr("product_id", "valid_from AS snapshot_date", "quantity_on_hand AS balance")
+        so_far = "PARTITION BY product_id ORDER BY snapshot_date, asked NULLS FIRST ROWS UNBOUNDED PRECEDING"
+        filled = starts.unionByName(asked.distinct(), allowMissingColumns=True).selectExpr(
+            "product_id", "snapshot_date", "asked", f"last(balance, true) OVER ({so_far}) AS quantity_on_hand"
         )
-        return filled.where("asked AND quantity_on_hand IS NOT NULL").drop("asked")
+        return filled.dropna().drop("asked")
 
     def by_year(self) -> DataFrame:
         """The intervals cut at year ends, each with its `year`."""
@@ -90,6 +100,23 @@ class Stock:
             *QUANTITIES,
         )
 
+    def daily_total(self, value: str, name: str) -> DataFrame:
+        """Per `snapshot_date` and `date_key`, the total of an SQL value over the day's rows.
+
+        An interval joins the total on its first day and leaves it after its last. The running sum
+        of those steps has one row per day, however many products there are.
+        """
+        joins, leaves = f"valid_from AS day, {value} AS step", f"valid_to + 1 AS day, -({value}) AS step"
+        steps = self.by_year().selectExpr("year", one_row_each([joins, leaves]))
+        daily = steps.groupBy("year", "day").agg(F.expr("sum(step) AS step"))
+        in_order = "PARTITION BY year ORDER BY day"
+        totals = daily.selectExpr(
+            "day AS valid_from",
+            f"lead(day) OVER ({in_order}) - 1 AS valid_to",
+            f"sum(step) OVER ({in_order}) AS {name}",
+        )
+        return expand(totals.where("valid_to IS NOT NULL"))
+
 
 def expand(intervals: DataFrame) -> DataFrame:
     """One row per day of each interval: `snapshot_date`, `date_key`, then its other columns."""
@@ -99,14 +126,26 @@ def expand(intervals: DataFrame) -> DataFrame:
     return dated.select("snapshot_date", date_key("snapshot_date").alias("date_key"), *others)
 
 
+def expand_evenly(intervals: DataFrame) -> DataFrame:
+    """`expand` for many products, in tasks that are sized by the rows they make.
+
+    An idle product is one small interval but a row on every day, so a split of intervals that
+    Spark thinks modest can hold billions of rows.
+    """
+    rows = intervals.selectExpr(f"nvl(sum({LENGTH}), 0)").first()[0]
+    cores = intervals.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(rows / _MOST_ROWS_PER_TASK), min(cores, rows // _FEWEST_ROWS_PER_TASK))
+    return expand(intervals.repartition(tasks, "product_id") if tasks > 1 else intervals)
+
+
 def movements(receipts: DataFrame, sales: DataFrame, *, trim_ids: bool = True) -> DataFrame:
     """Receipts and order lines as `product_id`, `day`, `received` and `sold`.
 
     Stock falls on the day of the order, by the units that actually left.
     """
-    product_id = _product_id(trim_ids)
-    incoming = receipts.selectExpr(product_id, "receipt_date AS day", "nvl(received_quantity, 0) AS received", "0 AS sold")
-    outgoing = sales.selectExpr(product_id, "order_date AS day", "0 AS received", "nvl(actual_qty_sold, 0) AS sold")
+    product = _product_id(trim_ids)
+    incoming = receipts.selectExpr(product, "receipt_date AS day", "nvl(received_quantity, 0) AS received", "0 AS sold")
+    outgoing = sales.selectExpr(product, "order_date AS day", "0 AS received", "nvl(actual_qty_sold, 0) AS sold")
     return incoming.unionByName(outgoing)
 
 
@@ -133,7 +172,7 @@ def continue_stock(stock: Stock, receipts: DataFrame, sales: DataFrame, until: d
     openings = stock.on(stock.days.last).selectExpr(
         "product_id", "cumulative_received_qty AS received", "cumulative_sold_qty AS sold"
     )
-    moves = movements(receipts, sales, trim_ids=stock.ids_trimmed).where(F.col("day") >= later.first)
+    moves = movements(receipts, sales, trim_ids=stock.ids_trimmed).where(f"day >= DATE'{later.first}'")
     intervals, moved = _running_balances(openings, moves, later)
     return Stock(intervals, later, later, stock.ids_trimmed).during(DateSpan(later.first, moved.last))
 
@@ -145,7 +184,7 @@ def stock_differences(old: Stock, new: Stock) -> DataFrame:
     structs `old` and `new`. A struct is null where that version has no row.
     """
 
-    def starts(stock: Stock, side: str) -> DataFrame:
+    def changes(stock: Stock, side: str) -> DataFrame:
         after_last_day = f"IF(valid_to = DATE'{stock.days.last}', valid_to + 1, NULL)"
         return stock.intervals.selectExpr(
             "product_id",
@@ -153,13 +192,13 @@ def stock_differences(old: Stock, new: Stock) -> DataFrame:
             f"struct(valid_to, struct({', '.join(QUANTITIES)}) AS balance) AS {side}",
         ).where("day IS NOT NULL")
 
-    in_order = Window.partitionBy("product_id").orderBy("day")
-    both = starts(old, "old").unionByName(starts(new, "new"), allowMissingColumns=True)
-    overlaid = both.select(
+    in_order = "PARTITION BY product_id ORDER BY day"
+    both = changes(old, "old").unionByName(changes(new, "new"), allowMissingColumns=True)
+    overlaid = both.selectExpr(
         "product_id",
-        F.col("day").alias("valid_from"),
-        F.date_sub(F.lead("day").over(in_order), 1).alias("valid_to"),
-        *(_running(F.last(side, ignorenulls=True), in_order).alias(side) for side in ("old", "new")),
+        "day AS valid_from",
+        f"lead(day) OVER ({in_order}) - 1 AS valid_to",
+        *(f"last({side}, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {side}" for side in ("old", "new")),
     )
     in_force = (f"IF({side}.valid_to >= valid_from, {side}.balance, NULL) AS {side}" for side in ("old", "new"))
     stretches = overlaid.where("valid_from <= valid_to").selectExpr("product_id", "valid_from", "valid_to", *in_force)
@@ -170,43 +209,39 @@ def _product_id(trim_ids: bool) -> str:
     return "trim(product_id) AS product_id" if trim_ids else "product_id"
 
 
-def _running(aggregate: Column, in_order) -> Column:
-    return aggregate.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
 def _running_balances(openings: DataFrame, moves: DataFrame, calendar: DateSpan) -> tuple[DataFrame, DateSpan]:
     """Intervals over all of `calendar` for the products of `openings`, and the span of `moves`.
 
     Movements are totalled per day before the window, so the busiest product brings no more rows
     to it than there are days. An opening row sorts first and marks its product as known, which
-    saves a join with the dimension.
+    saves a join with the dimension. Movements outside the calendar share a row that sorts last.
     """
     first, last = f"DATE'{calendar.first}'", f"DATE'{calendar.last}'"
-    daily = moves.groupBy("product_id", F.when(within("day", calendar), F.col("day")).alias("valid_from")).agg(
+    daily = moves.groupBy("product_id", F.expr(f"IF(day BETWEEN {first} AND {last}, day, NULL) AS valid_from")).agg(
         F.expr("sum(received) AS received"),
         F.expr("sum(sold) AS sold"),
         F.expr("min(day) AS earliest"),
         F.expr("max(day) AS latest"),
     )
-    opened = openings.selectExpr("*", f"{first} AS valid_from", "true AS known")
-    in_order = Window.partitionBy("product_id").orderBy(F.asc_nulls_last("valid_from"), F.asc_nulls_last("known"))
-    balances = daily.unionByName(opened, allowMissingColumns=True).withColumns(
-        {
-            "next_change": F.lead("valid_from").over(in_order),
-            "known": _running(F.max("known"), in_order),
-            "received": _running(F.sum("received"), in_order),
-            "sold": _running(F.sum("sold"), in_order),
-        }
+    opened = openings.selectExpr("*", f"{first} AS valid_from", "true AS opening")
+    in_order = "PARTITION BY product_id ORDER BY valid_from NULLS LAST, opening NULLS LAST"
+    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+    balances = daily.unionByName(opened, allowMissingColumns=True).selectExpr(
+        "*",
+        f"nvl(lead(valid_from) OVER ({in_order}) - 1, {last}) AS valid_to",
+        f"max(opening) OVER ({so_far}) AS known",
+        f"sum(received) OVER ({so_far}) AS cumulative_received_qty",
+        f"sum(sold) OVER ({so_far}) AS cumulative_sold_qty",
     )
     balances, moved = measured(balances, earliest="min(earliest)", latest="max(latest)")
-    intervals = balances.where("known").selectExpr(
+    intervals = balances.where("known AND valid_from <= valid_to").selectExpr(
         "product_id",
         "valid_from",
-        f"nvl(next_change - 1, {last}) AS valid_to",
-        "received AS cumulative_received_qty",
-        "sold AS cumulative_sold_qty",
-        "received - sold AS quantity_on_hand",
+        "valid_to",
+        "cumulative_received_qty",
+        "cumulative_sold_qty",
+        "cumulative_received_qty - cumulative_sold_qty AS quantity_on_hand",
     )
-    intervals = materialize(intervals.where("valid_from <= valid_to"), "stock-intervals")
+    intervals = materialize(intervals, "stock-intervals")
     span = moved.get
-    return intervals, DateSpan(span["earliest"], span["latest"]) if span.get("earliest") else NO_DAYS
+    return intervals, DateSpan(span["earliest"], span["latest"]) if span["earliest"] else NO_DAYS

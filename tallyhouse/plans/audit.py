@@ -4,16 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.model import (
-    CALENDAR,
-    LOADED_TABLES,
-    PRODUCTS,
-    PURCHASES,
-    RECEIPTS,
-    SALES,
-    SNAPSHOT,
-    STAR_TABLES,
-)
+from tallyhouse.model import CALENDAR, LOADED_TABLES, PRODUCTS, PURCHASES, RECEIPTS, SALES, SNAPSHOT
 from tallyhouse.operators import audits, inventory
 from tallyhouse.operators.combining import union_all
 from tallyhouse.plans.star import Star
@@ -82,13 +73,14 @@ def key_violations(staging: Staging, star: Star) -> DataFrame:
 
 def foreign_key_violations(star: Star) -> DataFrame:
     """The number of rows that break each of the model's foreign keys."""
-    return audits.foreign_key_violations({table: star.dated(table) for table in STAR_TABLES})
+    tables = {table: star.dated(table) for table in (*LOADED_TABLES, CALENDAR)}
+    return audits.foreign_key_violations({**tables, SNAPSHOT: audits.snapshot_keys(star.stock)})
 
 
 def _findings(staging: Staging, star: Star) -> dict[str, DataFrame]:
     stock = star.stock
     return {
-        "negative_inventory": inventory.negative_inventory(stock),
+        "negative_inventory": stock.daily_rows(inventory.OVERSOLD),
         "orphan_sales_customers": audits.orphans(star.sales, star.customers, "customer_id"),
         "orphan_sales_products": audits.orphans(star.sales, star.products, "product_id"),
         "orphan_purchase_suppliers": audits.orphans(star.purchases, star.suppliers, "supplier_id"),
@@ -103,5 +95,5 @@ def _findings(staging: Staging, star: Star) -> dict[str, DataFrame]:
         "duplicate_purchases": audits.duplicates(staging.read(PURCHASES), ["purchase_order_id", "product_id"]),
         "duplicate_receipts": audits.duplicates(staging.read(RECEIPTS), ["receipt_id", "product_id"]),
         "duplicate_products": audits.duplicates(staging.read(PRODUCTS), ["product_id", "supplier_id"]),
-        **audits.lines_without_date_key(star.dated(SALES), star.dated(RECEIPTS)),
+        **audits.rows_without_date_key(star.dated(SALES), star.dated(RECEIPTS)),
     }

@@ -7,9 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.errors import DataQualityError
 from tallyhouse.model import (
     CALENDAR,
     CALENDAR_END,
@@ -23,12 +21,14 @@ from tallyhouse.model import (
     DateSpan,
     Table,
 )
-from tallyhouse.operators.audits import foreign_key_violations
+from tallyhouse.operators.audits import require_foreign_keys
 from tallyhouse.operators.calendar import build_dim_date, extend_dim_date
 from tallyhouse.operators.combining import union_all
 from tallyhouse.operators.stock import derive_stock
+from tallyhouse.plans.audit import foreign_key_violations
 from tallyhouse.plans.loads import LoadCounts, write_load
 from tallyhouse.plans.snapshot import write_snapshot
+from tallyhouse.plans.star import StoredStar
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
@@ -96,27 +96,18 @@ def build_warehouse(
 
     with warehouse.release() as release:
         release.adopt(progress.tables())
-        _check_foreign_keys(release, strict)
-    return _summary(release, reused)
-
-
-def _check_foreign_keys(release: Release, strict: bool) -> None:
-    release.replace(FOREIGN_KEY_FINDINGS, foreign_key_violations({table: release.read(table.name) for table in STAR_TABLES}))
-    if strict:
-        violated = release.read(FOREIGN_KEY_FINDINGS).where("violations > 0").collect()
-        if violated:
-            raise DataQualityError(f"violated foreign keys: {', '.join(sorted(row.constraint_name for row in violated))}")
-
-
-def _summary(tables: TableSet, reused: set[Table]) -> DataFrame:
-    def line(table: Table) -> DataFrame:
-        notes = tables.notes(table.name)
-        return tables.read(table.name).select(
-            F.lit(table.name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"bigint({notes.get(name, 'NULL')}) AS {name}") for name in ("staged_rows", "rejected_rows", "repeated_rows")),
-            F.expr(f"nvl(sum({table.units}), 0) AS units" if table.units else "bigint(NULL) AS units"),
-            F.lit(table in reused).alias("reused"),
-        )
-
-    return union_all(map(line, STAR_TABLES))
+        release.replace(FOREIGN_KEY_FINDINGS, foreign_key_violations(StoredStar(release)))
+        if strict:
+            require_foreign_keys(release.read(FOREIGN_KEY_FINDINGS))
+    return union_all(_summary(release, table, table in reused) for table in STAR_TABLES)
+
+
+def _summary(tables: TableSet, table: Table, reused: bool) -> DataFrame:
+    notes = tables.notes(table.name)
+    return tables.read(table.name).selectExpr(
+        f"'{table.name}' AS table_name",
+        "count(*) AS row_count",
+        *(f"bigint({notes.get(name, 'NULL')}) AS {name}" for name in ("staged_rows", "rejected_rows", "repeated_rows")),
+        f"nvl(sum({table.units}), 0) AS units" if table.units else "bigint(NULL) AS units",
+        f"{reused} AS reused",
+    )

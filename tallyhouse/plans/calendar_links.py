@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import DataQualityError
+from tallyhouse.functions.rows import one_row_each
 from tallyhouse.model import CALENDAR, CALENDAR_END, FOREIGN_KEYS, RECEIPTS, SALES, Table
-from tallyhouse.operators.audits import foreign_key_violations
+from tallyhouse.operators.audits import foreign_key_violations, require_foreign_keys
 from tallyhouse.operators.calendar import build_dim_date, calendar_span, with_date_keys
 from tallyhouse.operators.combining import union_all
 from tallyhouse.session import side_by_side
@@ -49,20 +50,18 @@ def _fill_keys(release: Release, table: Table) -> None:
 def _require_known_keys(release: Release) -> None:
     relations = [relation for relation in FOREIGN_KEYS if relation.parent is CALENDAR and relation.child in _FACTS]
     tables = {table: release.read(table.name) for table in (*_FACTS, CALENDAR)}
-    violated = foreign_key_violations(tables, relations).where("violations > 0").collect()
-    if violated:
-        raise DataQualityError(f"date keys that the calendar lacks: {dict(violated)}")
+    require_foreign_keys(foreign_key_violations(tables, relations))
 
 
 def _coverage(facts: DataFrame, table: Table, former_end: date) -> DataFrame:
-    figures = ", ".join(
-        f"""struct('{key}' AS key_column,
-                   count({key}) AS keyed_rows,
-                   count_if({key} IS NOT NULL AND {day} > DATE'{former_end}') AS keyed_by_extension,
-                   count_if({key} IS NULL AND {day} IS NULL) AS undated_rows,
-                   count_if({key} IS NULL AND {day} IS NOT NULL) AS uncovered_rows,
-                   min({key}) AS min_key,
-                   max({key}) AS max_key)"""
+    figures = (
+        f"""'{key}' AS key_column,
+            count({key}) AS keyed_rows,
+            count_if({key} IS NOT NULL AND {day} > DATE'{former_end}') AS keyed_by_extension,
+            count_if({key} IS NULL AND {day} IS NULL) AS undated_rows,
+            count_if({key} IS NULL AND {day} IS NOT NULL) AS uncovered_rows,
+            min({key}) AS min_key,
+            max({key}) AS max_key"""
         for key, day in table.date_keys.items()
     )
-    return facts.selectExpr(f"inline(array({figures}))")
+    return facts.selectExpr(one_row_each(figures))

@@ -28,12 +28,16 @@ def append_sales_lines(staged_updates: DataFrame, warehouse: Warehouse) -> None:
     versions = screening.accepted()
     with warehouse.release() as release:
         owners = materialize(key_owners(_stored_sales(release, versions), versions), "key-owners")
-        new = versions.join(owners.where("is_new AND is_owner"), list(SALES_UPDATES.key), "left_semi").select(versions.columns)
+        winners = owners.where("is_new AND is_owner")
+        new = versions.join(winners, list(SALES_UPDATES.key), "left_semi").selectExpr(*versions.columns)
         losers = owners.where("NOT is_owner").select(*SALES_UPDATES.key)
         refused = screening.rejected().unionByName(refused_rows(staged_updates, SALES_UPDATES, losers, KEY_TAKEN))
         side_by_side(
             release.spark,
-            [lambda: release.append(SALES.name, _keyed_like_stored(release, new)), lambda: _quarantine(release, refused)],
+            [
+                lambda: release.append(SALES.name, _keyed_like_stored(release, new)),
+                lambda: _quarantine(release, refused),
+            ],
         )
 
 

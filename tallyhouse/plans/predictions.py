@@ -26,7 +26,9 @@ def publish_stockout_risk(star: Star, target: Warehouse, cutoff: date = RISK_CUT
     return _publish("stockout_risk", predict_stockout_risk(star.stock, star.products, cutoff), risk_accuracy, target)
 
 
-def _publish(name: str, predictions: DataFrame, accuracy: Callable[[DataFrame], DataFrame], target: Warehouse) -> DataFrame:
+def _publish(
+    name: str, predictions: DataFrame, accuracy: Callable[[DataFrame], DataFrame], target: Warehouse
+) -> DataFrame:
     with target.release() as release:
         release.replace(name, predictions)
         release.replace(f"{name}_accuracy", accuracy(release.read(name)))

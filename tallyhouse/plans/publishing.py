@@ -52,7 +52,8 @@ def publish_sales_reports(star: Star, target: Warehouse) -> DataFrame:
         "customer_segments": (reports.distinct_values(customers, "segment"), None),
         "products_per_category": (reports.products_per_category(products), None),
     }
-    return _publish(tables, target, "decimal(22,2)").selectExpr("table_name AS report", "row_count", "total AS total_sales")
+    totals = _publish(tables, target, "decimal(22,2)")
+    return totals.selectExpr("table_name AS report", "row_count", "total AS total_sales")
 
 
 def publish_inventory_kpis(
@@ -66,6 +67,7 @@ def publish_inventory_kpis(
     """
     star = star.reusing(_KPI_COLUMNS)
     stock, sales, products = star.stock, star.sales, star.products
+    overstock = kpis.overstock_days_of_inventory(stock, sales, products, year)
     long_stockouts = kpis.long_stockout_products(stock, products, threshold)
     tables = {
         "zero_stock_rows": (inventory.zero_stock_rows(stock), "quantity_on_hand"),
@@ -75,7 +77,7 @@ def publish_inventory_kpis(
         "stockout_by_year": (kpis.stockout_by_year(stock, products), "avg_stockout_days"),
         "stockout_by_category_year": (kpis.stockout_by_category_year(stock, products), "avg_stockout_days"),
         "long_stockout_products": (long_stockouts, long_stockouts.columns[-1]),
-        "overstock_days_of_inventory": (kpis.overstock_days_of_inventory(stock, sales, products, year), "days_of_inventory"),
+        "overstock_days_of_inventory": (overstock, "days_of_inventory"),
         "inventory_turnover": (kpis.inventory_turnover(stock), "turnover_ratio"),
     }
     totals = _publish(tables, target, "decimal(38,2)")

@@ -7,32 +7,23 @@ out what has changed never joins daily rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
 from tallyhouse.model import SNAPSHOT, DateSpan
-from tallyhouse.operators.stock import (
-    LENGTH,
-    Stock,
-    continue_stock,
-    derive_stock,
-    expand,
-    stock_differences,
-)
+from tallyhouse.operators.stock import LENGTH, Stock, continue_stock, derive_stock, expand_evenly, stock_differences
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize, measured
 from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
 
 INTERVALS = "stock_intervals"
 
-_DAILY_ROWS_PER_FILE = 25_000_000
-
 # If more than this share of the products is restated, writing all rows anew from the intervals
 # is cheaper than reading the stored files to keep the others.
 _PATCH_SHARE = 0.1
@@ -47,7 +38,7 @@ def stored_stock(tables: TableSet) -> Stock:
 
 def write_snapshot(release: Release, stock: Stock) -> None:
     """Add the snapshot to a release, in place of any earlier one."""
-    _write(release, release.replace, stock.intervals)
+    _write(stock, release.replace)
     _describe(release, stock)
 
 
@@ -65,7 +56,7 @@ def reload_snapshot(stock: Stock, warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.release() as release:
         old = stored_stock(release)
-        _write(release, release.reload, stock.intervals)
+        _write(stock, release.reload)
         _describe(release, stock)
 
     changed = stock_differences(old, stock).groupBy("product_id").agg(F.expr(f"sum({LENGTH}) AS changed_days"))
@@ -90,7 +81,7 @@ def extend_snapshot(
         else:
             added = derive_stock(products, receipts, sales, calendar, trim_ids=stored.ids_trimmed)
         if added.days:
-            _write(release, release.append, added.intervals)
+            _write(added, release.append)
             stored = replace(stored, days=DateSpan((stored.days or added.days).first, added.days.last))
         longest = DateSpan(stored.calendar.first, max(stored.calendar.last, calendar.last))
         _describe(release, replace(stored, calendar=longest))
@@ -108,31 +99,36 @@ def restate_snapshot(stock: Stock, warehouse: Warehouse) -> DataFrame:
         restated = differences.select("product_id").distinct()
         changed, products = side_by_side(release.spark, [restated.count, stock.on(stock.days.last).count])
         if changed > products * _PATCH_SHARE:
-            write_snapshot(release, stock)
+            _write(stock, release.replace)
         elif changed:
-            restated = materialize(restated, "restated-products")
-            side_by_side(release.spark, [partial(release.drop_rows, name, restated) for name in (SNAPSHOT.name, INTERVALS)])
-            _write(release, release.append, stock.intervals.join(restated, "product_id", "left_semi"))
+            _patch(release, stock, materialize(restated, "restated-products"))
         _describe(release, stock)
 
-    present = differences.where("new IS NOT NULL")
-    return expand(
-        present.selectExpr("product_id", "valid_from", "valid_to", "new.*", "old.quantity_on_hand AS previous_on_hand")
+    present = differences.where("new IS NOT NULL").selectExpr(
+        "product_id", "valid_from", "valid_to", "new.*", "old.quantity_on_hand AS previous_on_hand"
     )
+    return expand_evenly(present)
 
 
-def _write(release: Release, put, intervals: DataFrame) -> None:
-    """Write intervals and their daily rows with `put`, one of the release's ways to write."""
-    side_by_side(release.spark, [partial(put, INTERVALS, intervals), partial(_write_daily_rows, put, intervals)])
+def _patch(release: Release, stock: Stock, products: DataFrame) -> None:
+    """Replace all stored rows of some products."""
+    side_by_side(release.spark, [partial(release.drop_rows, name, products) for name in (SNAPSHOT.name, INTERVALS)])
+    _write(replace(stock, intervals=stock.intervals.join(products, "product_id", "left_semi")), release.append)
 
 
-def _write_daily_rows(put, intervals: DataFrame) -> None:
-    # An idle product is one interval but a row on every day, so tasks are sized by their output.
-    rows = intervals.selectExpr(f"nvl(sum({LENGTH}), 0)").first()[0]
-    cores = intervals.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, ceil(rows / _DAILY_ROWS_PER_FILE), min(cores, rows // 100_000))
-    in_order = intervals.repartition(tasks, "product_id").sortWithinPartitions("product_id", "valid_from")
-    put(SNAPSHOT.name, expand(in_order))
+def _write(stock: Stock, put: Callable[[str, DataFrame], None]) -> None:
+    """Write intervals and daily rows with `put`, and check for nulls and for one row per product and day."""
+    intervals, written = measured(
+        stock.intervals,
+        rows=f"nvl(sum({LENGTH}), 0)",
+        products=f"count_if(valid_to = DATE'{stock.days.last}')",
+        incomplete=f"count(*) - count({', '.join(stock.intervals.columns)})",
+    )
+    writes = [lambda: put(INTERVALS, intervals), lambda: put(SNAPSHOT.name, stock.daily_rows())]
+    side_by_side(intervals.sparkSession, writes)
+    figures = written.get
+    if figures["incomplete"] or figures["rows"] != figures["products"] * len(stock.days):
+        raise DataQualityError(f"the snapshot does not cover each product's {len(stock.days)} days once: {figures}")
 
 
 def _describe(release: Release, stock: Stock) -> None:

@@ -153,7 +153,9 @@ class StagedStar(Star):
         return cleaning.first_accepted_rows(self.staging.read(table), table, n)
 
     def reusing(self, columns: Mapping[Table, Sequence[str]]) -> Star:
-        writes = [partial(materialize, self.table(table).selectExpr(*names), table.name) for table, names in columns.items()]
+        writes = [
+            partial(materialize, self.table(table).selectExpr(*names), table.name) for table, names in columns.items()
+        ]
         written = side_by_side(self.staging.spark, writes)
         return replace(self, cleaned=self.cleaned | dict(zip(columns, written)))
 

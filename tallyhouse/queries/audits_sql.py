@@ -7,6 +7,7 @@ from tallyhouse.queries.star_sql import date_keys, snapshot, statement
 _UNION = " UNION ALL ".join
 _KEYED = {table: f"(SELECT *, {date_keys(table)} FROM {table.name})" for table in (SALES, RECEIPTS)}
 _BEFORE_PUBLISHING = {table: table.staging_name if table in LOADED_TABLES else table.name for table in STAR_TABLES}
+_UNIQUE = [*((name, table.key) for table, name in _BEFORE_PUBLISHING.items()), (CALENDAR.name, ["full_date"])]
 
 
 def _orphans(child: str, parent: str, key: str) -> str:
@@ -45,7 +46,8 @@ MISSING_DATE_KEYS = statement(
 
 DATE_RANGES = statement(
     _UNION(
-        f"SELECT '{table}' AS table_name, '{day}' AS column_name, min({day}) AS min_date, max({day}) AS max_date FROM {table}"
+        f"""SELECT '{table}' AS table_name, '{day}' AS column_name, min({day}) AS min_date, max({day}) AS max_date
+            FROM {table}"""
         for table, day in (
             ("dim_date", "full_date"),
             ("fact_inventory_snapshot", "snapshot_date"),
@@ -71,7 +73,7 @@ KEY_VIOLATIONS = statement(
                 f"""SELECT '{name}', '{",".join(key)}', 'unique', count(*)
                     FROM (SELECT {", ".join(key)} FROM {name} GROUP BY {", ".join(key)} HAVING count(*) > 1)
                     WHERE COLUMNS(*) IS NOT NULL"""
-                for name, key in [*((name, table.key) for table, name in _BEFORE_PUBLISHING.items()), (CALENDAR.name, ["full_date"])]
+                for name, key in _UNIQUE
             ),
         ]
     )

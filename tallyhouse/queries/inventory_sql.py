@@ -16,7 +16,8 @@ ACTIVE_SNAPSHOT_ROWS = statement(f"FROM {_STOCK} WHERE {_ACTIVE} ORDER BY ALL LI
 LATEST_INVENTORY = statement(f"FROM {_STOCK} QUALIFY date_key = max(date_key) OVER () ORDER BY quantity_on_hand")
 
 INVENTORY_BY_DAY = statement(
-    f"FROM {_STOCK} SELECT snapshot_date, sum(quantity_on_hand)::BIGINT AS total_inventory_units GROUP BY ALL ORDER BY ALL"
+    f"""FROM {_STOCK} SELECT snapshot_date, sum(quantity_on_hand)::BIGINT AS total_inventory_units
+        GROUP BY ALL ORDER BY ALL"""
 )
 
 STOCKOUT_SPELLS = statement(
@@ -24,7 +25,8 @@ STOCKOUT_SPELLS = statement(
                count(*)::INT AS stockout_days, min(quantity_on_hand) AS lowest_on_hand, bool_or(last_day) AS ongoing
         FROM numbered WHERE {STOCKOUT} GROUP BY product_id, other_days""",
     numbered=f"""SELECT *, date_key = max(date_key) OVER () AS last_day,
-                        count(*) FILTER (NOT ({STOCKOUT})) OVER (PARTITION BY product_id ORDER BY date_key) AS other_days
+                        count(*) FILTER (NOT ({STOCKOUT}))
+                            OVER (PARTITION BY product_id ORDER BY date_key) AS other_days
                  FROM {_STOCK}""",
 )
 

@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import CALENDAR, CUSTOMERS, PRODUCTS, PURCHASES, RECEIPTS, SALES, SUPPLIERS, TRADING_DAYS, Table
-from tallyhouse.operators import calendar, profiling
+from tallyhouse.model import (
+    CALENDAR,
+    CUSTOMERS,
+    LOADED_TABLES,
+    PRODUCTS,
+    PURCHASES,
+    RECEIPTS,
+    SALES,
+    SUPPLIERS,
+    TRADING_DAYS,
+    Table,
+)
+from tallyhouse.operators import calendar, cleaning, profiling
+from tallyhouse.operators.combining import union_all
 from tallyhouse.plans import build, calendar_links
 from tallyhouse.plans.loads import load_table, write_load
 from tallyhouse.plans.star import open_star
@@ -66,6 +78,15 @@ def parse_dates(spark: SparkSession, source: str) -> DataFrame:
     return profiling.date_texts({table: staging.read(table) for table in (PURCHASES, RECEIPTS, SALES)})
 
 
+def rejection_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """How many rows of each staging table a load would quarantine, and why, without loading anything."""
+    staging = Staging(spark, source)
+    return union_all(
+        cleaning.rejection_reasons(staging.read(table), table).selectExpr(f"'{table.staging_name}' AS table_name", "*")
+        for table in LOADED_TABLES
+    )
+
+
 def sales_date_keys(spark: SparkSession, source: str) -> DataFrame:
     """Order lines with the calendar keys of their order date and actual ship date."""
     star = open_star(spark, source)

@@ -24,6 +24,18 @@ def _reconciled(table: Table) -> str:
                FROM {table.name}"""
 
 
+def _rejections(table: Table) -> str:
+    (key,) = table.key
+    flaws = [
+        *(f"if({name} IS NULL, 'missing {name}', NULL)" for name in table.never_null),
+        *(f"if({name} NOTNULL AND {typed(table, name)} ISNULL, 'unreadable {name}', NULL)" for name in table.converted),
+    ]
+    return f"""SELECT '{table.staging_name}' AS table_name, if(flaws = '', 'conflicting key', flaws) AS reject_reason,
+                      count(*) AS row_count
+               FROM (SELECT {key}, concat_ws(', ', {", ".join(flaws)}) AS flaws FROM {table.staging_name})
+               WHERE flaws != '' OR {key} NOT IN (SELECT {key} FROM {table.name}) GROUP BY 1, 2"""
+
+
 LOAD_DIM_SUPPLIER = statement("FROM dim_supplier")
 LOAD_DIM_CUSTOMER = statement("FROM dim_customer")
 LOAD_DIM_PRODUCT = statement("FROM dim_product")
@@ -34,6 +46,7 @@ PREVIEW_SALES = statement("FROM fact_sales ORDER BY row_id LIMIT 10")
 
 CLEAN_CURRENCY = _texts("decimal", "amount", "DECIMAL(14,2)")
 PARSE_DATES = _texts("date", "parsed_date", "DATE")
+REJECTION_REASONS = statement(" UNION ALL ".join(map(_rejections, LOADED_TABLES)))
 
 SALES_DATE_KEYS = statement(f"SELECT *, {date_keys(SALES)} FROM fact_sales")
 RECEIPT_DATE_KEYS = statement(f"SELECT *, {date_keys(RECEIPTS)} FROM fact_receipt")

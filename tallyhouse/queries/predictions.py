@@ -23,12 +23,16 @@ def forecast_product_demand(
     return publish_demand_forecast(open_star(spark, source), Warehouse.at(spark, target), cutoff)
 
 
-def predict_stockout_risk(spark: SparkSession, source: str, target: str | None = None, cutoff: date = RISK_CUTOFF) -> DataFrame:
+def predict_stockout_risk(
+    spark: SparkSession, source: str, target: str | None = None, cutoff: date = RISK_CUTOFF
+) -> DataFrame:
     """The chance that each product in stock on `cutoff` runs out next month, beside whether it did."""
     return publish_stockout_risk(open_star(spark, source), Warehouse.at(spark, target), cutoff)
 
 
-def detect_movement_anomalies(spark: SparkSession, source: str, threshold: float = anomalies.ANOMALY_SCORE) -> DataFrame:
+def detect_movement_anomalies(
+    spark: SparkSession, source: str, threshold: float = anomalies.ANOMALY_SCORE
+) -> DataFrame:
     """Receipts and order lines that look like booking errors, and the stock problems they explain."""
     star = open_star(spark, source).reusing({table: (*table.key, *STOCK_INPUTS[table]) for table in (RECEIPTS, SALES)})
     return anomalies.detect_movement_anomalies(star.stock, star.products, star.receipts, star.sales, threshold)

@@ -14,7 +14,9 @@ def _ranking(column: str, lines: str = "fact_sales") -> str:
 
 CUSTOMER_COUNTRIES = statement("FROM dim_customer SELECT DISTINCT country")
 CUSTOMER_SEGMENTS = statement("FROM dim_customer SELECT DISTINCT segment")
-PRODUCTS_PER_CATEGORY = statement("FROM dim_product SELECT category, count(*) AS total_products GROUP BY ALL ORDER BY 2 DESC")
+PRODUCTS_PER_CATEGORY = statement(
+    "FROM dim_product SELECT category, count(*) AS total_products GROUP BY ALL ORDER BY 2 DESC"
+)
 
 SALES_BY_CUSTOMER = _ranking("customer_name")
 SALES_BY_REGION = _ranking("region")

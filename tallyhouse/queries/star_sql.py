@@ -21,7 +21,8 @@ def amount(text: str, kind: str) -> str:
 def day(text: str, day_first: bool) -> str:
     form, layout = (r"\d\d?/\d\d?/\d{4}", "%d/%m/%Y") if day_first else (r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d")
     bare = f"trim({text}, ' ')"
-    return f"if(regexp_full_match({bare}, '{form}') AND NOT contains({bare}, '0000'), try_strptime({bare}, '{layout}')::DATE, NULL)"
+    formed = f"regexp_full_match({bare}, '{form}') AND NOT contains({bare}, '0000')"
+    return f"if({formed}, try_strptime({bare}, '{layout}')::DATE, NULL)"
 
 
 def typed(table: Table, column: str, text: str | None = None) -> str:
@@ -42,7 +43,8 @@ def ratio(top: str, bottom: str) -> str:
 def date_keys(table: Table) -> str:
     """The select list of a fact's date keys."""
     return ", ".join(
-        f"(SELECT date_key FROM dim_date WHERE full_date = {column}) AS {key}" for key, column in table.date_keys.items()
+        f"(SELECT date_key FROM dim_date WHERE full_date = {column}) AS {key}"
+        for key, column in table.date_keys.items()
     )
 
 
@@ -50,7 +52,8 @@ def snapshot(product_id: str = "trim(product_id, ' ')", last_day: str = "2018-12
     """The daily stock snapshot, for a way of reading ids, a calendar end and a table of sales."""
     return f"""
     WITH moves AS (
-        SELECT {product_id} AS product_id, receipt_date AS snapshot_date, received_quantity AS received FROM fact_receipt
+        SELECT {product_id} AS product_id, receipt_date AS snapshot_date, received_quantity AS received
+        FROM fact_receipt
         UNION ALL BY NAME
         SELECT {product_id} AS product_id, order_date AS snapshot_date, actual_qty_sold AS sold FROM {sales}
     ), horizon AS (
@@ -72,12 +75,15 @@ def snapshot(product_id: str = "trim(product_id, ' ')", last_day: str = "2018-12
 def _valid(table: Table) -> str:
     columns = ", ".join(f"{typed(table, name, f'staged.{name}')} AS {name}" for name in table.columns)
     filled = [f"staged.{name} IS NOT NULL" for name in table.never_null]
-    readable = [f"(staged.{name} IS NULL) = ({typed(table, name, f'staged.{name}')} IS NULL)" for name in table.converted]
+    readable = [
+        f"(staged.{name} IS NULL) = ({typed(table, name, f'staged.{name}')} IS NULL)" for name in table.converted
+    ]
     return f"SELECT {columns} FROM {table.staging_name} staged WHERE {' AND '.join(filled + readable)}"
 
 
 def _accepted(table: Table) -> str:
-    return f"FROM (SELECT DISTINCT * FROM valid_{table.name}) QUALIFY count(*) OVER (PARTITION BY {', '.join(table.key)}) = 1"
+    key = ", ".join(table.key)
+    return f"FROM (SELECT DISTINCT * FROM valid_{table.name}) QUALIFY count(*) OVER (PARTITION BY {key}) = 1"
 
 
 _VERSIONS = "(FROM fact_sales UNION ALL BY NAME FROM fact_sales_update)"

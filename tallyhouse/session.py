@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,9 +35,9 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that small ones fill the slots that large ones leave.
 
-    They inherit the caller's job group and tags. If one fails, the others still finish before
-    its error is raised.
+    They inherit the caller's job group, tags and scratch block. If one fails, the others still
+    finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    def __init__(self, context: SparkContext, path: str):
+        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        if not self._files.exists(self._path):
-            return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
     def contains(self, name: str) -> bool:
-        return self._files.exists(self._path_class(self._path, name))
+        return self._files.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path_class(self._path, name))
+        stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,31 +34,47 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> bool:
         """Create a file that appears whole or not at all. False if the name is already taken."""
-        pending = self._path_class(self._path, f"pending-{uuid4().hex}")
+        pending = self._child(f"pending-{uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+        # File systems differ in whether a refused rename returns false or raises.
         try:
-            if not self.contains(name) and self._files.rename(pending, self._path_class(self._path, name)):
-                return True
-        except Py4JJavaError as error:
-            taken = "org.apache.hadoop.fs.FileAlreadyExistsException"
-            if not is_instance_of(self._spark.sparkContext._gateway, error.java_exception, taken):
-                raise
-        if not self.contains(name):
-            raise OSError(f"could not create {name} in {self._path}")
-        return False
+            if self.contains(name) or not self._files.rename(pending, self._child(name)):
+                raise OSError(f"could not create {name} in {self._path}")
+        except (OSError, Py4JJavaError):
+            if self.contains(name):
+                return False
+            raise
+        return True
 
     def signature(self) -> str:
-        """Text that changes when files inside are added, removed or replaced."""
+        """Text that changes when the folder's time, number of files or size does."""
         status, content = self._files.getFileStatus(self._path), self._files.getContentSummary(self._path)
         return f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
 
-    def temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a new, uniquely named folder inside, which is removed when the application ends."""
-        child = self._path_class(self._path, f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
+        child = self._new_child(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def child_for_block(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder inside, which is removed when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)
+
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(child)
+        return child

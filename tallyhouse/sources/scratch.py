@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import re
 import tempfile
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
 
+_BLOCK_FOLDER: ContextVar[str | None] = ContextVar("scratch_block_folder", default=None)
+
 
 def shared_folder(configured: str | None, master: str) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -22,16 +28,20 @@ def shared_folder(configured: str | None, master: str) -> str:
     return tempfile.gettempdir()
 
 
-@lru_cache(maxsize=8)
-def _session_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    return Folder(spark, shared_folder(configured, context.master)).temporary_child("tallyhouse")
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`. What is put there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made in this block when it ends, as a long-running application must."""
+    with Folder(spark.sparkContext, _current_folder(spark)).child_for_block("block") as folder:
+        outer = _BLOCK_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _BLOCK_FOLDER.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,3 +64,14 @@ def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observat
     """
     figures = Observation()
     return rows.observe(figures, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), figures
+
+
+def _current_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    return _BLOCK_FOLDER.get() or _application_folder(context, shared_folder(configured, context.master))
+
+
+@cache
+def _application_folder(context: SparkContext, shared: str) -> str:
+    return Folder(context, shared).child_until_exit("tallyhouse")

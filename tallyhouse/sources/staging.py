@@ -22,7 +22,7 @@ class Staging:
 
     def signature(self, table: Table) -> list[str]:
         """Values that change when the table is staged anew."""
-        return [Folder(self.spark, path).signature() for path in self._paths(table)]
+        return [Folder(self.spark.sparkContext, path).signature() for path in self._paths(table)]
 
     def _paths(self, table: Table) -> list[str]:
         name = table.staging_name

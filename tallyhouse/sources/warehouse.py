@@ -14,6 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
+from posixpath import dirname
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -111,10 +112,13 @@ class Release(TableSet):
         located = stored.select(*keys.columns, "_metadata.file_path")
         matches = _matching(located, keys, "left_semi").select("file_path").distinct()
         touched = {_below_root(match.file_path) for match in matches.collect()}
-        if touched:
-            untouched = sorted({_below_root(path) for path in stored.inputFiles()} - touched)
-            kept = _matching(self._scan(version.columns, sorted(touched)), keys, "left_anti")
-            self.versions[name] = TableVersion(version.columns, [*untouched, self._write(name, kept)], version.notes)
+        if not touched:
+            return
+        split_folders = {dirname(file) for file in touched} & set(version.paths)
+        their_files = {file for file in map(_below_root, stored.inputFiles()) if dirname(file) in split_folders}
+        untouched = (set(version.paths) | their_files) - split_folders - touched
+        rewritten = self._write(name, _matching(self._scan(version.columns, sorted(touched)), keys, "left_anti"))
+        self.versions[name] = TableVersion(version.columns, [*sorted(untouched), rewritten], version.notes)
 
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values with a table. They last until it is replaced or reloaded."""
@@ -146,7 +150,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, listings: str = _PUBLISHED):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._listings = Folder(spark, f"{self.root}/{listings}")
+        self._listings = Folder(spark.sparkContext, f"{self.root}/{listings}")
         self._known = 0
 
     @classmethod
@@ -191,7 +195,7 @@ class Warehouse:
         return sorted(
             f"{self.root}/{name}/{folder}"
             for name in dict(listed)
-            for folder in Folder(self.spark, f"{self.root}/{name}").names()
+            for folder in Folder(self.spark.sparkContext, f"{self.root}/{name}").names()
             if folder not in used
         )
 
@@ -230,7 +234,8 @@ def _below_root(file_path: str) -> str:
 
 def _conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     given = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(*(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items()))
+    casts = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return rows.selectExpr(*casts)
 
 
 def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import Table
+from tallyhouse.sources.scratch import scratch_block
 from tallyhouse.sources.warehouse import Warehouse
 
 # The state holds a key for every row ever seen, which is too much for the executors' heaps.
@@ -21,11 +22,11 @@ _STATE_ON_DISK = {
 }
 
 
-def read_landing(spark: SparkSession, folder: str, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in and below `folder`, by the table's staging schema."""
     reader = spark.readStream.schema(table.staging_schema).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
 
 
@@ -42,8 +43,13 @@ def start_stream(
         every: The interval between batches, such as `"5 minutes"`. Without it the stream takes
             what has arrived and ends.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_block(batch.sparkSession):
+            store(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     with _defaults(rows.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 

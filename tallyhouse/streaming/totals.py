@@ -95,7 +95,9 @@ def _add_once(
         if release.notes(name)["batch"] >= batch:
             return
         stored = release.read(name).selectExpr(*growth.columns, "false AS grew")
-        sums = (F.expr(f"CAST(sum({column}) AS {kind}) AS {column}") for column, kind in growth.dtypes if column not in key)
+        sums = (
+            F.expr(f"CAST(sum({column}) AS {kind}) AS {column}") for column, kind in growth.dtypes if column not in key
+        )
         both = stored.unionByName(growth.selectExpr("*", "true AS grew"))
         totals = both.groupBy(*key).agg(*sums, F.expr("max(grew) AS grew")).where("grew")
     release.upsert(name, totals.selectExpr(*growth.columns, *derived), key)

@@ -34,7 +34,9 @@ def _arrow(table, columns, rows):
     """Rows are dicts. A key they leave out is numbered, a required column is "x" and others are null."""
     key = table.key[0]
     numbered = str if columns[key] == "string" else int
-    filled = [{key: numbered(number), **dict.fromkeys(table.required, "x"), **row} for number, row in enumerate(rows, 1)]
+    filled = [
+        {key: numbered(number), **dict.fromkeys(table.required, "x"), **row} for number, row in enumerate(rows, 1)
+    ]
     return pa.Table.from_pylist(filled, pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()}))
 
 
@@ -80,7 +82,8 @@ def run_sql(statement, folder):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order of rows."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     order = [(name, "ascending") for name in actual.column_names]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.num_rows == expected.num_rows
@@ -100,10 +103,10 @@ def messy_tables(seed, first=date(2015, 11, 1), last=date(2019, 1, 25)):
 
     def identifier(prefix, count):
         plain = f"{prefix}{0 if rng.random() < 1 / 3 else rng.randrange(count):02d}"
-        return sometimes(plain, None, "", f" {plain}", f"{plain}  ", f"{plain}\t", f"{plain} ", plain.lower())
+        return sometimes(plain, None, "", f" {plain}", f"{plain}  ", f"{plain}\t", f"{plain}\u00a0", plain.lower())
 
     def product():
-        return sometimes(identifier("P", 24), "KIT-MU-00000001", "～", "\U0001f600")
+        return sometimes(identifier("P", 24), "KIT-MU-00000001", "\uff5e", "\U0001f600")
 
     def day(layout):
         value = first + timedelta(days=rng.randrange((last - first).days + 1))
@@ -111,7 +114,9 @@ def messy_tables(seed, first=date(2015, 11, 1), last=date(2019, 1, 25)):
         return sometimes(text, None, None, f" {text} ", text.replace("-0", "-").replace("/0", "/"), "", f"{text} 09:30")
 
     def money():
-        return sometimes(f"${rng.randrange(-5_000, 300_000) / 100:,.2f}", None, "12.345", " -$.005 ", "7.", "n/a", "1e2")
+        return sometimes(
+            f"${rng.randrange(-5_000, 300_000) / 100:,.2f}", None, "12.345", " -$.005 ", "7.", "n/a", "1e2"
+        )
 
     def quantity():
         return sometimes(rng.randrange(1, 6), None, 0, -2)
@@ -125,7 +130,7 @@ def messy_tables(seed, first=date(2015, 11, 1), last=date(2019, 1, 25)):
             "order_date": day(day_first),
             "ship_date": sometimes(None, day(iso)),
             "customer_id": identifier("C", 14),
-            "customer_name": label("Ana", "Bo, Jr.", "Zoë", "Zoë"),
+            "customer_name": label("Ana", "Bo, Jr.", "Zoë", "Zoe\u0308"),
             "segment": label("Trade", "Household"),
             "country": label("Northland"),
             "region": label("Hills", "Coast"),
@@ -138,9 +143,22 @@ def messy_tables(seed, first=date(2015, 11, 1), last=date(2019, 1, 25)):
             "actual_ship_date": day(iso),
         }
 
-    listed = [*(f"P{number:02d}" for number in range(20)), " P01", "P20  ", " P20", "", "Idle", "KIT-MU-00000001", "～", "\U0001f600"]
+    listed = [
+        *(f"P{number:02d}" for number in range(20)),
+        " P01",
+        "P20  ",
+        " P20",
+        "",
+        "Idle",
+        "KIT-MU-00000001",
+        "\uff5e",
+        "\U0001f600",
+    ]
     tables = {
-        SUPPLIERS: [{"supplier_id": f"S{n:02d}", "supplier_name": label("Acorn"), "lead_time_days": quantity()} for n in range(6)],
+        SUPPLIERS: [
+            {"supplier_id": f"S{n:02d}", "supplier_name": label("Acorn"), "lead_time_days": quantity()}
+            for n in range(6)
+        ],
         CUSTOMERS: [
             {
                 "customer_id": sometimes(f"C{n:02d}", None, f"C{n:02d}  "),
@@ -189,7 +207,8 @@ def messy_tables(seed, first=date(2015, 11, 1), last=date(2019, 1, 25)):
         ],
         SALES: [order_line(row_id) for row_id in range(-3, 500)],
         SALES_UPDATES: [
-            {**order_line(rng.randrange(460, 530)), "delivery_no": sometimes(rng.randrange(-1, 5), None)} for _ in range(120)
+            {**order_line(rng.randrange(460, 530)), "delivery_no": sometimes(rng.randrange(-1, 5), None)}
+            for _ in range(120)
         ],
     }
 

@@ -10,7 +10,9 @@ from tests.builders import messy_tables, write_staging
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+    }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

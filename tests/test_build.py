@@ -80,7 +80,9 @@ def test_the_audit_stores_its_findings_and_leaves_the_warehouse_alone(spark, res
 
 def test_a_strict_build_publishes_only_once_its_inputs_are_mended(spark, warehouse, tmp_path):
     line = {"order_date": "30/12/2020", "actual_qty_sold": 2}
-    folder = write_staging(tmp_path, {SALES: [line], PRODUCTS: [{"product_id": "x"}], CUSTOMERS: [{"customer_id": None}]})
+    folder = write_staging(
+        tmp_path, {SALES: [line], PRODUCTS: [{"product_id": "x"}], CUSTOMERS: [{"customer_id": None}]}
+    )
 
     def run():
         days = DateSpan(date(2020, 1, 1), date(2020, 12, 31))

@@ -54,17 +54,25 @@ def test_a_calendar_with_a_gap_has_no_span(spark):
 
 
 def test_a_row_keeps_its_key_if_the_calendar_lacks_its_day(spark):
-    receipts = typed(spark, RECEIPTS, [{"receipt_date": day} for day in (date(2019, 1, 1), date(2019, 1, 5), date.max, None)])
+    receipts = typed(
+        spark, RECEIPTS, [{"receipt_date": day} for day in (date(2019, 1, 1), date(2019, 1, 5), date.max, None)]
+    )
     for days in (january(1, 2), january(5, 6)):
         receipts = with_date_keys(receipts, build_dim_date(spark, days), RECEIPTS.date_keys)
-    assert dict(rows_of(receipts, "receipt_id", "receipt_date_key")) == {"1": 20190101, "2": 20190105, "3": None, "4": None}
+    assert dict(rows_of(receipts, "receipt_id", "receipt_date_key")) == {
+        "1": 20190101, "2": 20190105, "3": None, "4": None
+    }
 
 
 def store_facts(spark, warehouse, receipts):
     line = {"order_date": date(2018, 12, 30), "ship_date": date(2019, 1, 1), "actual_ship_date": date(2019, 1, 4)}
     with warehouse.release() as release:
         release.replace_all(
-            {"fact_sales": typed(spark, SALES, [line, {}]), "fact_receipt": receipts, "dim_date": build_dim_date(spark, TRADING_DAYS)}
+            {
+                "fact_sales": typed(spark, SALES, [line, {}]),
+                "fact_receipt": receipts,
+                "dim_date": build_dim_date(spark, TRADING_DAYS),
+            }
         )
 
 

@@ -13,8 +13,21 @@ def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
         arguments = [text for name, value in options.items() for text in (f"--{name.replace('_', '-')}", str(value))]
         return main([command, *flags, *arguments])
 
-    line = {"row_id": 1, "order_id": "O", "customer_id": "C", "product_id": "P", "order_date": "31/12/2018", "actual_qty_sold": 4}
-    receipt = {"receipt_id": "R", "purchase_order_id": "PO", "product_id": "P", "receipt_date": "2018-12-30", "received_quantity": 10}
+    line = {
+        "row_id": 1,
+        "order_id": "O",
+        "customer_id": "C",
+        "product_id": "P",
+        "order_date": "31/12/2018",
+        "actual_qty_sold": 4,
+    }
+    receipt = {
+        "receipt_id": "R",
+        "purchase_order_id": "PO",
+        "product_id": "P",
+        "receipt_date": "2018-12-30",
+        "received_quantity": 10,
+    }
     write_csv(tmp_path / "csv" / "products.csv", PRODUCTS, [{"product_id": "P", "product_name": "Mug"}])
     write_csv(tmp_path / "csv" / "receipts.csv", RECEIPTS, [receipt])
     write_csv(tmp_path / "csv" / "sales.csv", SALES, [line])
@@ -42,5 +55,7 @@ def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
     capsys.readouterr()
     assert run("query", name="latest_inventory", source=root) == 0
     assert "20190102" in capsys.readouterr().out
-    assert run("sql", warehouse=root, statement="SELECT day_name FROM fact_sales JOIN dim_date ON order_date_key = date_key") == 0
+    assert run(
+        "sql", warehouse=root, statement="SELECT day_name FROM fact_sales JOIN dim_date ON order_date_key = date_key"
+    ) == 0
     assert "Wednesday" in capsys.readouterr().out

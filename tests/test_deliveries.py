@@ -72,6 +72,8 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(warehouse, updates, monkeypa
 def test_merged_lines_get_date_keys_if_the_stored_ones_have_them(spark, warehouse, updates):
     with warehouse.release() as release:
         release.replace("dim_date", build_dim_date(spark, TRADING_DAYS))
-        release.replace("fact_sales", with_date_keys(release.read("fact_sales"), release.read("dim_date"), SALES.date_keys))
+        release.replace(
+            "fact_sales", with_date_keys(release.read("fact_sales"), release.read("dim_date"), SALES.date_keys)
+        )
     merge_sales_updates(updates, warehouse)
     assert dict(rows_of(warehouse.read("fact_sales"), "row_id", "order_date_key")) == {1: None, 2: None, 3: 20160105}

@@ -30,7 +30,9 @@ def test_staged_rows_survive_the_way_through_split_csv_files(spark, warehouse, t
     stage_csv_extracts(read_extracts(spark, tmp_path / "in"), warehouse)
 
     for table in LOADED_TABLES:
-        expected = (tuple(None if row.get(name) == "" else row.get(name) for name in table.columns) for row in tables[table])
+        expected = (
+            tuple(None if row.get(name) == "" else row.get(name) for name in table.columns) for row in tables[table]
+        )
         assert bag_of(Staging(spark, warehouse.root).read(table)) == Counter(expected)
     assert warehouse.read("quarantine_csv_records").isEmpty()
 
@@ -45,9 +47,11 @@ def test_malformed_records_and_unknown_files_are_set_aside(spark, warehouse, tmp
         "S7,huge,2147483648": "unreadable integer",
     }
     files = {
-        "suppliers.csv": ["﻿supplier_id,supplier_name,lead_time_days", 'S1,"a, ""\U0001f600""","+7"', "", ',"",', *bad],
+        "suppliers.csv": [
+            "\ufeffsupplier_id,supplier_name,lead_time_days", 'S1,"a, ""\U0001f600""","+7"', "", ',"",', *bad
+        ],
         "swapped.csv": ["supplier_name,supplier_id,lead_time_days", "Acorn,S1,3"],
-        "late_header.csv": ["", CUSTOMER_HEADER],
+        "late_header.csv": ["", CUSTOMER_HEADER, "", ""],
         "header_only.csv": [CUSTOMER_HEADER],
         "header_twice.csv": [CUSTOMER_HEADER, CUSTOMER_HEADER],
     }
@@ -72,10 +76,19 @@ def test_malformed_records_and_unknown_files_are_set_aside(spark, warehouse, tmp
 
 def test_importing_sales_cleans_across_files_and_lists_unknown_ids(spark, warehouse, tmp_path):
     def line(row_id, **changes):
-        return {"row_id": row_id, "order_id": "O", "customer_id": "C1", "product_id": "P1", "order_date": "2/1/2016", **changes}
+        return {
+            "row_id": row_id,
+            "order_id": "O",
+            "customer_id": "C1",
+            "product_id": "P1",
+            "order_date": "2/1/2016",
+            **changes,
+        }
 
     write_csv(tmp_path / "in" / "a.csv", SALES, [line(1, postal_code="00417"), line(2), line("three")])
-    write_csv(tmp_path / "in" / "b.csv", SALES, [line(1, postal_code="00417"), line(2, quantity=1), line(4, customer_id="C2")])
+    write_csv(
+        tmp_path / "in" / "b.csv", SALES, [line(1, postal_code="00417"), line(2, quantity=1), line(4, customer_id="C2")]
+    )
     write_csv(tmp_path / "in" / "c.csv", CUSTOMERS, [{"customer_id": "C1", "customer_name": "Ana"}])
 
     records = read_extracts(spark, tmp_path / "in")

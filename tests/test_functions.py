@@ -41,7 +41,9 @@ def test_money(check):
         "9999999999.994": "9999999999.99",
         "0" * 50 + "1." + "4" * 50: "1.44",
     }
-    fails = ["", " ", "$", ".", "-", "n/a", "($5.00)", "NaN", "1e2", "1.2.3", "- 5", "5-", "+-5", "1 000", "5\t", "5\n", "５"]
+    fails = [
+        "", " ", "$", ".", "-", "n/a", "($5.00)", "NaN", "1e2", "1.2.3", "- 5", "5-", "+-5", "1 000", "5\t", "5\n", "\uff15"
+    ]
     too_large = ["9999999999.995", "9" * 60]
     check(money("text"), {text: Decimal(amount) for text, amount in amounts.items()}, fails + too_large)
 
@@ -57,13 +59,25 @@ def test_iso_dates(check):
         "9999-12-31": date.max,
     }
     impossible = ["2015-02-29", "1500-02-29", "2016-13-01", "2016-00-10", "0000-01-01"]
-    misshapen = ["", "2016", "2016-03", "16-03-04", "04/03/2016", "2016-03-04 00:00:00", "2016-03-04T", "2016-03-04\n", "+2016-03-04"]
+    misshapen = [
+        "",
+        "2016",
+        "2016-03",
+        "16-03-04",
+        "04/03/2016",
+        "2016-03-04 00:00:00",
+        "2016-03-04T",
+        "2016-03-04\n",
+        "+2016-03-04",
+    ]
     check(iso_date("text"), days, impossible + misshapen)
 
 
 def test_day_first_dates(check):
     days = {"03/01/2015": date(2015, 1, 3), " 3/1/2015 ": date(2015, 1, 3), "29/2/2016": date(2016, 2, 29)}
-    fails = ["", "31/02/2015", "1/13/2015", "1/1/15", "1/1/0000", "2015-01-03", "3/1/2015 09:30", "3/ 1/2015", "\t3/1/2015"]
+    fails = [
+        "", "31/02/2015", "1/13/2015", "1/1/15", "1/1/0000", "2015-01-03", "3/1/2015 09:30", "3/ 1/2015", "\t3/1/2015"
+    ]
     check(day_first_date("text"), days, fails)
 
 
@@ -99,5 +113,7 @@ def test_exact_ratio_equals_fraction_arithmetic(spark):
 
 
 def test_fingerprint_notices_where_a_value_stands(spark):
-    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")], "x string, y string")
+    rows = spark.createDataFrame(
+        [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")], "x string, y string"
+    )
     assert len(set(rows_of(rows, fingerprint(["x", "y"])))) == 6

@@ -45,7 +45,10 @@ def test_messy_data_gives_exact_outcomes_and_usable_scores(spark, messy_staging)
 def test_later_lines_do_not_change_a_forecast(spark, sample_data):
     star = open_star(spark, str(sample_data / "sf0.01"))
     everything, history = (
-        {(row.product_id, row.month_start): row.forecast_units for row in forecast_demand(star.products, sales).collect()}
+        {
+            (row.product_id, row.month_start): row.forecast_units
+            for row in forecast_demand(star.products, sales).collect()
+        }
         for sales in (star.sales, star.sales.where(star.sales.order_date <= FORECAST_CUTOFF))
     )
     assert history == pytest.approx(everything, abs=2e-4)
@@ -53,7 +56,8 @@ def test_later_lines_do_not_change_a_forecast(spark, sample_data):
 
 def test_later_movements_do_not_change_a_risk(spark, sample_data):
     star = open_star(spark, str(sample_data / "sf0.01"))
-    receipts, sales = star.receipts.where(f"receipt_date <= '{RISK_CUTOFF}'"), star.sales.where(f"order_date <= '{RISK_CUTOFF}'")
+    receipts = star.receipts.where(f"receipt_date <= '{RISK_CUTOFF}'")
+    sales = star.sales.where(f"order_date <= '{RISK_CUTOFF}'")
     everything, history = (
         dict(rows_of(predict_stockout_risk(stock, star.products), "product_id", "risk"))
         for stock in (star.stock, derive_stock(star.products, receipts, sales, TRADING_DAYS))
@@ -82,7 +86,11 @@ def test_planted_booking_errors_are_flagged_and_nothing_else(spark):
         return {"product_id": product, "order_date": start + timedelta(days=day), "actual_qty_sold": units, **more}
 
     scales = {"cups": 1, "pans": 1, "jars": 2, "nails": 40}
-    receipts = [receipt(name, day, scale * rng.choice([32, 32, 32, 16, 48])) for name, scale in scales.items() for day in range(0, 300, 10)]
+    receipts = [
+        receipt(name, day, scale * rng.choice([32, 32, 32, 16, 48]))
+        for name, scale in scales.items()
+        for day in range(0, 300, 10)
+    ]
     sales = [sale(name, day, scale * rng.randint(1, 5)) for name, scale in scales.items() for day in range(300)]
     sales += [sale("cups", 50, -2), sale("cups", 51, 0), sale("cups", 52, None), sale("unknown", 5, 9_000)]
     receipts += [
@@ -92,7 +100,9 @@ def test_planted_booking_errors_are_flagged_and_nothing_else(spark):
         receipt("jars", 30_000, 64, receipt_id="wrong year"),
     ]
     sales.append(sale("cups", 200, 333, row_id=-1))
-    products = typed(spark, PRODUCTS, [{"product_id": name, "target_stock_qty": 200 * scale} for name, scale in scales.items()])
+    products = typed(
+        spark, PRODUCTS, [{"product_id": name, "target_stock_qty": 200 * scale} for name, scale in scales.items()]
+    )
     facts = typed(spark, RECEIPTS, receipts), typed(spark, SALES, sales)
 
     flagged = detect_movement_anomalies(derive_stock(products, *facts, TRADING_DAYS), products, *facts).collect()

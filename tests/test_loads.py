@@ -77,7 +77,9 @@ def test_inserting_keeps_the_stored_rows(spark, warehouse):
     assert bag_of(warehouse.read("dim_supplier")) == Counter([("1", "first", None), ("2", "later", None)])
 
 
-@pytest.mark.parametrize("flawed", [[{"supplier_name": None}], [{"supplier_id": "9"}] * 2], ids=["rejected", "repeated"])
+@pytest.mark.parametrize(
+    "flawed", [[{"supplier_name": None}], [{"supplier_id": "9"}] * 2], ids=["rejected", "repeated"]
+)
 def test_a_strict_load_with_one_bad_row_publishes_nothing(spark, warehouse, flawed):
     load_table(staged(spark, SUPPLIERS, [{}]), SUPPLIERS, warehouse, strict=True)
     before = warehouse.tables().versions
@@ -89,7 +91,9 @@ def test_a_strict_load_with_one_bad_row_publishes_nothing(spark, warehouse, flaw
 @pytest.mark.parametrize("keys_by_value", [1_000, 1])
 def test_a_lookup_sees_conflicts_with_other_orders(spark, monkeypatch, keys_by_value):
     monkeypatch.setattr(cleaning, "KEYS_BY_VALUE", keys_by_value)
-    lines = staged(spark, SALES, [{"row_id": 1, "order_id": "A"}, {"row_id": 2, "order_id": "A"}, {"row_id": 2, "order_id": "B"}])
+    lines = staged(
+        spark, SALES, [{"row_id": 1, "order_id": "A"}, {"row_id": 2, "order_id": "A"}, {"row_id": 2, "order_id": "B"}]
+    )
     assert rows_of(cleaning.accepted_rows_where(lines, SALES, F.col("order_id") == "A"), "row_id") == [(1,)]
     assert cleaning.accepted_rows_where(lines, SALES, F.col("order_id") == "unknown").isEmpty()
 

@@ -52,7 +52,10 @@ def results(request, spark, folder):
     """The selected queries are small, so several run at once."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name][0]) for name in dict.fromkeys(selected)}
+    yield {
+        name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name][0])
+        for name in dict.fromkeys(selected)
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -25,7 +25,9 @@ def skewed(spark, configure):
     """Rows of which a third are copies with key 0 and a third have no key, and a lookup for them."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(0, 9_000, 1, 24).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id % 3 AS value")
+    rows = spark.range(0, 9_000, 1, 24).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id % 3 AS value"
+    )
     return rows, spark.range(0, 5_000).selectExpr("id AS key", "-id AS label")
 
 
@@ -84,9 +86,13 @@ def test_groups_are_found_in_far_fewer_passes_than_their_chains_are_long(spark,
     steps, settle = [], identity._settled
     monkeypatch.setattr(identity, "_settled", lambda links: steps.append(1) or settle(links))
 
-    groups = identity.connected_groups(spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "high int, low int"))
+    groups = identity.connected_groups(
+        spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "high int, low int")
+    )
 
-    assert sorted(rows_of(groups)) == sorted((node, min(group)) for group in (chain, star) for node in group if node != min(group))
+    assert sorted(rows_of(groups)) == sorted(
+        (node, min(group)) for group in (chain, star) for node in group if node != min(group)
+    )
     assert len(steps) <= 24
 
 

@@ -19,7 +19,11 @@ def until(day):
 
 
 def sales(spark, *lines):
-    return typed(spark, SALES, [{"product_id": name, "order_date": may(day), "actual_qty_sold": units} for name, day, units in lines])
+    return typed(
+        spark,
+        SALES,
+        [{"product_id": name, "order_date": may(day), "actual_qty_sold": units} for name, day, units in lines],
+    )
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +33,9 @@ def products(spark):
 
 @pytest.fixture(scope="module")
 def receipts(spark):
-    return typed(spark, RECEIPTS, [{"product_id": "1", "receipt_date": may(day), "received_quantity": 10} for day in (3, 6)])
+    return typed(
+        spark, RECEIPTS, [{"product_id": "1", "receipt_date": may(day), "received_quantity": 10} for day in (3, 6)]
+    )
 
 
 def assert_stored(warehouse, stock):
@@ -57,7 +63,9 @@ def test_reloading_reports_the_products_that_trimming_changes(spark, warehouse,
     facts = (typed(spark, PRODUCTS, [{}, {}, {"product_id": "3 "}]), receipts, sales(spark, ("1 ", 5, 4), ("2", 4, 1)))
     store_snapshot(derive_stock(*facts, until(9), trim_ids=False), warehouse)
     trimmed = derive_stock(*facts, until(9))
-    assert sorted(rows_of(reload_snapshot(trimmed, warehouse))) == [("1", 2, 20, 16), ("3", 4, None, 0), ("3 ", 4, 0, None)]
+    assert sorted(rows_of(reload_snapshot(trimmed, warehouse))) == [
+        ("1", 2, 20, 16), ("3", 4, None, 0), ("3 ", 4, 0, None)
+    ]
     assert_stored(warehouse, trimmed)
 
 

@@ -26,7 +26,9 @@ def ledger(spark, products, receipts=(), sales=()):
     sold = ("product_id", "order_date", "actual_qty_sold", "actual_ship_date")
     return (
         typed(spark, PRODUCTS, [{"product_id": name, "category": category} for name, category in products.items()]),
-        typed(spark, RECEIPTS, [dict(zip(("product_id", "receipt_date", "received_quantity"), row)) for row in receipts]),
+        typed(
+            spark, RECEIPTS, [dict(zip(("product_id", "receipt_date", "received_quantity"), row)) for row in receipts]
+        ),
         typed(spark, SALES, [dict(zip(sold, row)) for row in sales]),
     )
 
@@ -77,7 +79,9 @@ def test_on_hand_by_both_formulas(example):
 
 
 def test_a_year_closes_on_its_last_snapshot_day(stock, example):
-    assert rows_of(kpis.year_end_inventory(stock, example[0])) == [(2019, "X", -1), (2019, "Y", 3), (2020, "X", 1), (2020, "Y", 3)]
+    assert rows_of(kpis.year_end_inventory(stock, example[0])) == [
+        (2019, "X", -1), (2019, "Y", 3), (2020, "X", 1), (2020, "Y", 3)
+    ]
 
 
 def test_stockout_days(stock, example):
@@ -124,7 +128,9 @@ def test_movements_that_add_nothing_still_widen_the_days(spark):
     assert on_hand(stock) == {"A": [0, 2, 2, 2]}
 
 
-@pytest.mark.parametrize("receipts", [[], [("A", None, 1)], [("A", jan(9), 1)]], ids=["none", "undated", "after the calendar"])
+@pytest.mark.parametrize(
+    "receipts", [[], [("A", None, 1)], [("A", jan(9), 1)]], ids=["none", "undated", "after the calendar"]
+)
 def test_without_movements_in_reach_the_snapshot_is_empty(spark, receipts):
     products, *facts = ledger(spark, {"A": "X"}, receipts)
     stock = derive_stock(products, *facts, CALENDAR)

@@ -31,12 +31,16 @@ def test_daily_sales_take_late_and_repeated_lines_across_a_failure(spark, wareho
     def run(target):
         start_daily_sales(read_landing(spark, tmp_path / "in", SALES), target).awaitTermination()
 
-    first = [line(1, "02/01/2016", "$5"), line(2, "31/12/2099", None), line(3, "2/1/2016", "1", None), line(4, None, "9")]
+    first = [
+        line(1, "02/01/2016", "$5"), line(2, "31/12/2099", None), line(3, "2/1/2016", "1", None), line(4, None, "9")
+    ]
     write_staged(tmp_path / "in" / "1.parquet", SALES, first)
     run(warehouse)
     assert warehouse.read("daily_sales").count() == 3
 
-    second = [line(1, "2/1/2016", "5.00"), line(1, "2/1/2016", "6"), line(5, "2/1/2016", "2", None), line(6, "2/1/2016", "")]
+    second = [
+        line(1, "2/1/2016", "5.00"), line(1, "2/1/2016", "6"), line(5, "2/1/2016", "2", None), line(6, "2/1/2016", "")
+    ]
     write_staged(tmp_path / "in" / "2.parquet", SALES, second)
     with pytest.raises(StreamingQueryException):
         run(StopsAfterPublishing(spark, warehouse.root))
@@ -51,19 +55,25 @@ def test_daily_sales_take_late_and_repeated_lines_across_a_failure(spark, wareho
 
 def test_stock_balance_follows_both_streams_batch_by_batch(spark, warehouse, tmp_path):
     with warehouse.release() as release:
-        release.replace("dim_product", typed(spark, PRODUCTS, [{"product_id": name} for name in ("A", " A", "B ", "C", "idle")]))
+        release.replace(
+            "dim_product", typed(spark, PRODUCTS, [{"product_id": name} for name in ("A", " A", "B ", "C", "idle")])
+        )
     receipt = {"receipt_id": "1", "product_id": "A ", "received_quantity": 5}
     write_staged(tmp_path / "receipts" / "1.parquet", RECEIPTS, [receipt, {"product_id": "C"}])
     write_staged(tmp_path / "receipts" / "2.parquet", RECEIPTS, [receipt, {"product_id": "B", "received_quantity": 1}])
-    write_staged(tmp_path / "sales" / "1.parquet", SALES, [{"product_id": "A", "actual_qty_sold": 2}, {"product_id": "unknown"}])
+    write_staged(
+        tmp_path / "sales" / "1.parquet", SALES, [{"product_id": "A", "actual_qty_sold": 2}, {"product_id": "unknown"}]
+    )
     write_staged(tmp_path / "sales" / "2.parquet", SALES, [{"product_id": "A", "actual_qty_sold": 3}])
 
-    receipts = read_landing(spark, tmp_path / "receipts", RECEIPTS, max_batch_bytes=1)
-    stream = start_stock_balance(receipts, read_landing(spark, tmp_path / "sales", SALES, max_batch_bytes=1), warehouse)
+    receipts = read_landing(spark, tmp_path / "receipts", RECEIPTS, files_per_batch=1)
+    stream = start_stock_balance(receipts, read_landing(spark, tmp_path / "sales", SALES, files_per_batch=1), warehouse)
     stream.awaitTermination()
 
     assert len(stream.recentProgress) == 2
-    assert sorted(rows_of(warehouse.read("stock_balance"))) == [("A", 5, 5, 0, True), ("B", 1, 0, 1, False), ("C", 0, 0, 0, False)]
+    assert sorted(rows_of(warehouse.read("stock_balance"))) == [
+        ("A", 5, 5, 0, True), ("B", 1, 0, 1, False), ("C", 0, 0, 0, False)
+    ]
 
 
 def test_upserts_survive_a_failure_and_deliveries_out_of_order(spark, warehouse, tmp_path):
@@ -77,7 +87,9 @@ def test_upserts_survive_a_failure_and_deliveries_out_of_order(spark, warehouse,
     with pytest.raises(StreamingQueryException):
         run(StopsAfterPublishing(spark, warehouse.root))
 
-    write_staged(tmp_path / "in" / "older" / "part.parquet", SALES_UPDATES, [{"row_id": n, "delivery_no": 1} for n in (1, 2, 4)])
+    write_staged(
+        tmp_path / "in" / "older" / "part.parquet", SALES_UPDATES, [{"row_id": n, "delivery_no": 1} for n in (1, 2, 4)]
+    )
     write_staged(tmp_path / "in" / "again" / "part.parquet", SALES_UPDATES, newer)
     run(warehouse)
 
