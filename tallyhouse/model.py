@@ -68,6 +68,11 @@ class Table:
     def never_null(self) -> tuple[str, ...]:
         return self.key + self.required
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.columns if name not in self.key]
+
     @property
     def converted(self) -> list[str]:
         """The money and date columns, which a load converts from text."""

@@ -10,7 +10,7 @@ the shuffle, so a key that is null or repeated on a third of the table makes no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conversions import converted
 from tallyhouse.functions.rows import fingerprint
 from tallyhouse.model import Table
-from tallyhouse.operators.combining import estimated_bytes, join_lookup
+from tallyhouse.operators.combining import join_lookup
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, leaves_cores_idle
 from tallyhouse.sources.scratch import materialize
 
 CONFLICTING_KEY = "conflicting key"
@@ -35,7 +36,8 @@ def accepted_rows(staged: DataFrame, table: Table) -> DataFrame:
 
     Columns that the caller leaves unused are not shuffled. For whole rows, `Screening` is faster.
     """
-    return _accepted_with_copies(staged, table).drop("copies")
+    keys = _by_key(staged, table, {name: name for name in table.attributes})
+    return keys.where("accepted").selectExpr(*table.columns)
 
 
 def valid_rows(staged: DataFrame, table: Table) -> DataFrame:
@@ -48,43 +50,54 @@ def valid_rows(staged: DataFrame, table: Table) -> DataFrame:
 class Screening:
     """The whole accepted and rejected rows of a staging table.
 
-    Nearly every row is alone with its key. A pass over the key column finds the others, and only
-    they are compared. As long as their keys can be broadcast, the rest go from scan to output with
-    no shuffle, and keep the booking order that lets readers skip row groups.
+    Nearly every row is alone with its key. A pass over the key column finds the others. If their
+    keys can be broadcast, only they are compared; the rest go from scan to output with no shuffle,
+    and keep the booking order that lets readers skip row groups. Otherwise all rows are compared.
     """
 
     def __init__(self, staged: DataFrame, table: Table):
         self._staged, self._table = staged, table
-        self._lone, self._shared = None, staged
-        if estimated_bytes(staged) >= SPLIT_FROM_BYTES:
-            counts = staged.select(*table.key).dropna().groupBy(*table.key).count()
-            shared_keys = materialize(counts.where("count > 1").drop("count"), "shared-keys")
-            self._lone = join_lookup(staged, shared_keys, table.key, "left_anti")
-            self._shared = materialize(join_lookup(staged, shared_keys, table.key, "left_semi"), "shared-rows")
+        self._lone, self._compared = None, staged
+        if estimated_bytes(staged) < SPLIT_FROM_BYTES:
+            return
+        key = list(table.key)
+        counts = staged.select(key).dropna().groupBy(key).count()
+        shared_keys = materialize(counts.where("count > 1").drop("count"), "shared-keys")
+        if fits_broadcast(shared_keys):
+            self._compared = materialize(staged.join(F.broadcast(shared_keys), key, "left_semi"), "shared-rows")
+            self._lone = staged.join(F.broadcast(shared_keys), key, "left_anti")
+            if leaves_cores_idle(staged):
+                cores = staged.sparkSession.sparkContext.defaultParallelism
+                self._lone = self._lone.dropna(subset=key).repartition(cores, *key)
 
     def accepted(self) -> DataFrame:
         """The typed accepted rows."""
-        return self.accepted_with_copies().drop("copies")
+        return self._with_lone_rows(accepted_rows(self._compared, self._table))
 
     def accepted_with_copies(self) -> DataFrame:
-        """The typed accepted rows, each with the number of `copies` that were staged."""
-        compared = _accepted_with_copies(self._shared, self._table)
-        if self._lone is None:
-            return compared
-        lone = valid_rows(self._lone, self._table).selectExpr(*self._table.columns, "1L AS copies")
-        return lone.unionByName(compared)
+        """The typed accepted rows for writing, each with the number of `copies` that were staged."""
+        table = self._table
+        # One struct is a third faster to aggregate than its fields are, but Spark cannot prune it.
+        keys = _by_key(self._compared, table, {"packed": f"struct({', '.join(table.attributes)})"})
+        columns = (name if name in table.key else f"packed.{name}" for name in table.columns)
+        return self._with_lone_rows(keys.where("accepted").selectExpr(*columns, "copies"), "1L AS copies")
 
     def rejected(self) -> DataFrame:
         """Every copy of every rejected row, as it was staged, with its `reject_reason`."""
         invalid = _with_flaws(self._staged, self._table).where("reject_reason != ''")
-        conflicts = _by_key(self._shared, self._table).where("NOT accepted").select(*self._table.key)
-        return invalid.unionByName(refused_rows(self._shared, self._table, conflicts, CONFLICTING_KEY))
+        conflicts = _by_key(self._compared, self._table, {}).where("NOT accepted").select(*self._table.key)
+        return invalid.unionByName(refused_rows(self._compared, self._table, conflicts, CONFLICTING_KEY))
+
+    def _with_lone_rows(self, compared: DataFrame, *more_columns: str) -> DataFrame:
+        if self._lone is None:
+            return compared
+        return valid_rows(self._lone, self._table).selectExpr(*self._table.columns, *more_columns).unionByName(compared)
 
 
 def rejection_reasons(staged: DataFrame, table: Table) -> DataFrame:
     """The `row_count` for each `reject_reason` that a load would give."""
     invalid = _with_flaws(staged, table).selectExpr("reject_reason", "1L AS copies")
-    conflicts = _by_key(staged, table).where("NOT accepted")
+    conflicts = _by_key(staged, table, {}).where("NOT accepted")
     reasons = invalid.unionByName(conflicts.selectExpr(f"'{CONFLICTING_KEY}' AS reject_reason", "copies"))
     return reasons.groupBy("reject_reason").agg(F.expr("sum(copies) AS row_count")).where("reject_reason != ''")
 
@@ -148,13 +161,13 @@ def _typed(staged: DataFrame, table: Table) -> DataFrame:
     return typed.withColumn("fingerprint", fingerprint(table.columns))
 
 
-def _by_key(staged: DataFrame, table: Table, carried: Sequence[str] = ()) -> DataFrame:
-    """One row per key, with the number of valid `copies` and the `carried` columns taken from them.
+def _by_key(staged: DataFrame, table: Table, carried: Mapping[str, str]) -> DataFrame:
+    """One row per key, with the number of valid `copies` and the `carried` SQL values taken from them.
 
     `accepted` is true if those agree, false if they conflict and null if there are none. Invalid
     rows are blanked rather than filtered, for the reason given in `valid_rows`.
     """
-    blanked = (f"IF(valid, {name}, NULL) AS {name}" for name in ("fingerprint", *carried))
+    blanked = (f"IF(valid, {sql}, NULL) AS {name}" for name, sql in {"fingerprint": "fingerprint", **carried}.items())
     return (
         _typed(staged, table)
         .selectExpr(*table.key, *blanked)
@@ -165,8 +178,3 @@ def _by_key(staged: DataFrame, table: Table, carried: Sequence[str] = ()) -> Dat
             *(F.expr(f"max({name}) AS {name}") for name in carried),
         )
     )
-
-
-def _accepted_with_copies(staged: DataFrame, table: Table) -> DataFrame:
-    attributes = [name for name in table.columns if name not in table.key]
-    return _by_key(staged, table, attributes).where("accepted").selectExpr(*table.columns, "copies")

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.sources.scratch import materialize
 
-# Only the busiest keys are salted. Any other key then has under a thousandth of the rows.
-_SALTED_KEYS = 1_000
-_ROWS_PER_SALT = 20_000
-_MOST_SALTS = 10_000
+# A key is busy if it has more than one in this many rows, so there are fewer busy keys than that.
+_BUSY_SHARE = 1_000
+_FEWEST_BUSY_ROWS = 2_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,39 +24,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per key, without sending a busy key to a single task.
 
-    The lookup is broadcast if it is within the session's broadcast threshold, either by the
-    planner's estimate or once it is written and its size is known. A larger one is salted.
-    `how` is inner, left, left_semi or left_anti.
-    """
-    if not _fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
-
+    The lookup is broadcast if it is within the session's threshold, either by the planner's
+    estimate or once it is written and its size is known. Of a larger one, only the rows of the
+    busy keys are broadcast. Their matches stay where they are, and the other rows are shuffled.
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, rows_per_salt: int = _ROWS_PER_SALT
-) -> DataFrame:
-    """A shuffle join that spreads each busy key's rows over copies of its lookup row."""
+    Args:
+        how: `inner`, `left`, `left_semi` or `left_anti`.
+    """
     key = list(key)
-    busiest = rows.groupBy(key).count().where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *key)
-    salts = F.expr(f"least(ceil(count / {rows_per_salt}), {_MOST_SALTS}) AS salts")
-    busy = F.broadcast(materialize(busiest.limit(_SALTED_KEYS).select(*key, salts), "busy-keys"))
-
-    # Null keys match nothing, so they may go anywhere. The partition id spreads identical rows
-    # too, and unlike a random number it is the same when a task is retried.
-    choices = f"CASE WHEN {' OR '.join(f'{name} IS NULL' for name in key)} THEN {_MOST_SALTS} ELSE salts END"
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr(choices))
-    rows = rows.join(busy, key, "left").withColumn("salt", F.coalesce(spread, F.lit(0)))
-    lookup = lookup.join(busy, key, "left").withColumn("salt", F.expr("explode(sequence(0, nvl(salts, 1) - 1))"))
-    return rows.drop("salts").join(lookup.drop("salts"), [*key, "salt"], how).drop("salt")
-
-
-def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's estimate of a frame's size. For a scan it is the size of the files."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup, "lookup")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+
+    busy_hashes = _busy_key_hashes(rows, key)
+    if not busy_hashes:
+        return rows.join(lookup, key, how)
+    busy = F.xxhash64(*key).isin(busy_hashes)
+    in_place = rows.where(busy).join(F.broadcast(lookup.where(busy)), key, how)
+    return rows.where(~busy).join(lookup, key, how).unionByName(in_place)
+
+
+def _busy_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """Hashes stand for keys of any type and length, null too. Keys that share one just go the same way."""
+    counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
+    largest = dict(counts.where(F.col("count") >= _FEWEST_BUSY_ROWS).orderBy(F.desc("count")).take(_BUSY_SHARE))
+    total = largest.pop(None, 0)
+    return [value for value, count in largest.items() if count * _BUSY_SHARE > total]

@@ -41,9 +41,8 @@ def test_money(check):
         "9999999999.994": "9999999999.99",
         "0" * 50 + "1." + "4" * 50: "1.44",
     }
-    fails = [
-        "", " ", "$", ".", "-", "n/a", "($5.00)", "NaN", "1e2", "1.2.3", "- 5", "5-", "+-5", "1 000", "5\t", "5\n", "\uff15"
-    ]
+    fails = ["", " ", "$", ".", "-", "n/a", "($5.00)", "NaN", "1e2", "1.2.3", "- 5", "5-", "+-5", "1 000"]
+    fails += ["5\t", "5\n", "\uff15"]
     too_large = ["9999999999.995", "9" * 60]
     check(money("text"), {text: Decimal(amount) for text, amount in amounts.items()}, fails + too_large)
 

@@ -31,12 +31,12 @@ LINES = [
 ]
 
 
-@pytest.fixture(params=["whole", "split", "split without broadcast"])
+@pytest.fixture(params=["whole", "split", "without broadcast"])
 def screening_method(request, monkeypatch, configure):
     """Makes a small table take each of the ways that depend on size."""
     if request.param != "whole":
         monkeypatch.setattr(cleaning, "SPLIT_FROM_BYTES", 0)
-    if request.param == "split without broadcast":
+    if request.param == "without broadcast":
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

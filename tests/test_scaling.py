@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SALES
-from tallyhouse.operators import identity
-from tallyhouse.operators.cleaning import Screening
-from tallyhouse.operators.combining import join_lookup, salted_join
+from tallyhouse.operators import cleaning, identity
+from tallyhouse.operators.combining import join_lookup
 from tallyhouse.operators.sales import approx_distinct_buyers
 from tallyhouse.queries import audits, audits_sql, sales, sales_sql
 from tallyhouse.sources.staging import Staging
@@ -32,21 +31,21 @@ def skewed(spark, configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(skewed, how):
+def test_a_join_around_busy_keys_gives_the_rows_of_a_plain_one(skewed, how):
     rows, lookup = skewed
-    assert bag_of(salted_join(rows, lookup, ["key"], how, rows_per_salt=10)) == bag_of(rows.join(lookup, "key", how))
+    assert bag_of(join_lookup(rows, lookup, ["key"], how)) == bag_of(rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_busy_and_null_keys(skewed):
-    joined = salted_join(*skewed, ["key"], "left", rows_per_salt=10)
-    assert max(bag_of(joined.select("*", F.spark_partition_id().alias("task")), "task").values()) < 9_000 / 4
+def test_no_task_gets_all_rows_of_a_busy_or_null_key(skewed):
+    tasks = join_lookup(*skewed, ["key"], "left").select(F.spark_partition_id())
+    assert max(bag_of(tasks).values()) < 9_000 / 10
 
 
-def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, configure, capsys):
+def test_a_whole_lookup_is_broadcast_only_within_the_threshold(skewed, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "10MB")
-    assert "salt" not in plan_of(join_lookup(*skewed, ["key"]), capsys)
+    assert "hashpartitioning" not in plan_of(join_lookup(*skewed, ["key"]), capsys)
     configure("spark.sql.autoBroadcastJoinThreshold", "1KB")
-    assert "salt" in plan_of(join_lookup(*skewed, ["key"]), capsys)
+    assert "hashpartitioning" in plan_of(join_lookup(*skewed, ["key"]), capsys)
 
 
 @pytest.mark.parametrize(
@@ -73,8 +72,9 @@ def test_a_lookup_by_order_is_pushed_into_the_scan(spark, sample_data, capsys):
     assert "PushedFilters: [In(row_id" in plan_of(sales.order_lookup(spark, str(sample_data / "sf0.01")), capsys)
 
 
-def test_rows_alone_with_their_key_are_loaded_without_a_shuffle(spark, sample_data, capsys):
-    accepted = Screening(Staging(spark, sample_data / "sf0.1").read(SALES), SALES).accepted()
+def test_rows_alone_with_their_key_are_loaded_without_a_shuffle(spark, sample_data, configure, capsys):
+    configure("spark.sql.files.openCostInBytes", "1KB")
+    accepted = cleaning.Screening(Staging(spark, sample_data / "sf0.1").read(SALES), SALES).accepted()
     assert plan_of(accepted, capsys).count("hashpartitioning") == 1
 
 
