@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -17,7 +18,6 @@ from tallyhouse.learning.stockout_risk import RISK_CUTOFF
 from tallyhouse.model import CALENDAR_END, LOADED_TABLES, RECEIPTS, SALES, SALES_UPDATES, TRADING_DAYS, DateSpan
 from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.kpis import LONG_STOCKOUT_DAYS, OVERSTOCK_YEAR
-from tallyhouse.operators.stock import Stock, derive_stock
 from tallyhouse.plans import deliveries, extracts, predictions, publishing, snapshot
 from tallyhouse.plans.audit import audit_warehouse
 from tallyhouse.plans.build import build_warehouse
@@ -56,6 +56,8 @@ _OPTIONS = {
     "landing": {"required": True, "help": "folder in which Parquet files arrive, with a subfolder per staging table"},
     "table": {"required": True, "choices": _TABLES},
     "name": {"required": True, "choices": sorted(_QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
+    "parameter": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "such as year=2017"},
+    "stored_table": {"required": True, "help": "name of any published table"},
     "statement": {"required": True, "help": "a query in Spark SQL"},
     "first_day": _day(TRADING_DAYS.first, "first day of the calendar"),
     "last_day": _day(TRADING_DAYS.last, "last day that the snapshot may have"),
@@ -71,6 +73,7 @@ _OPTIONS = {
     "every": {"help": "time between batches, such as '5 minutes'; without it, take what has arrived and end"},
 }
 _FOLDERS = {"staging": Staging, "warehouse": Warehouse, "target": Warehouse}
+_PARSERS = {int: int, float: float, date: date.fromisoformat, bool: json.loads}
 _COMMANDS: dict[str, Callable] = {}
 
 
@@ -127,13 +130,14 @@ def merge_sales(spark, staging, warehouse):
 @_command
 def store_snapshot(spark, warehouse, first_day, last_day, untrimmed):
     """Derive the stock snapshot from the stored facts and replace it."""
-    snapshot.store_snapshot(_fresh_stock(warehouse, DateSpan(first_day, last_day), not untrimmed), warehouse)
+    stock = StoredStar(warehouse.tables()).fresh_stock(DateSpan(first_day, last_day), trim_ids=not untrimmed)
+    snapshot.store_snapshot(stock, warehouse)
 
 
 @_command
 def reload_snapshot(spark, warehouse, untrimmed):
     """Empty and refill the snapshot, and list the products that changed."""
-    return snapshot.reload_snapshot(_fresh_stock(warehouse, _days_so_far(warehouse), not untrimmed), warehouse)
+    return snapshot.reload_snapshot(StoredStar(warehouse.tables()).fresh_stock(trim_ids=not untrimmed), warehouse)
 
 
 @_command
@@ -146,8 +150,15 @@ def extend_snapshot(spark, warehouse):
 @_command
 def restate_snapshot(spark, warehouse):
     """Carry changes of the stored facts into the snapshot, and list the restated rows."""
-    trim_ids = snapshot.stored_stock(warehouse.tables()).ids_trimmed
-    return snapshot.restate_snapshot(_fresh_stock(warehouse, _days_so_far(warehouse), trim_ids), warehouse)
+    star = StoredStar(warehouse.tables())
+    return snapshot.restate_snapshot(star.fresh_stock(trim_ids=star.stock.ids_trimmed), warehouse)
+
+
+@_command
+def compact(spark, warehouse, stored_table):
+    """Write a table anew in files of even size."""
+    with warehouse.release() as release:
+        release.compact(stored_table)
 
 
 @_command
@@ -199,9 +210,12 @@ def stream_sales_upsert(spark, landing, warehouse, every):
 
 
 @_command
-def query(spark, name, source):
+def query(spark, name, source, parameter):
     """Show one named report, KPI or check."""
-    return _QUERIES[name](spark, source)
+    declared = inspect.signature(_QUERIES[name]).parameters
+    given = dict(setting.split("=", 1) for setting in parameter)
+    values = {key: _PARSERS.get(type(declared[key].default), str)(text) for key, text in given.items()}
+    return _QUERIES[name](spark, source, **values)
 
 
 @_command
@@ -243,15 +257,5 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _fresh_stock(warehouse: Warehouse, days: DateSpan, trim_ids: bool) -> Stock:
-    star = StoredStar(warehouse.tables())
-    return derive_stock(star.products, star.receipts, star.sales, days, trim_ids=trim_ids)
-
-
-def _days_so_far(warehouse: Warehouse) -> DateSpan:
-    """The calendar that the stored snapshot was built for, or last rolled forward over."""
-    return snapshot.stored_stock(warehouse.tables()).calendar
-
-
 def _arrivals(spark: SparkSession, landing: str, *tables) -> list[DataFrame]:
     return [read_landing(spark, f"{landing}/{table.staging_name}", table) for table in tables]

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fingerprint(columns: Iterable[str]) -> Column:
-    """A 64-bit hash for telling apart rows that share a key.
+def fingerprint(columns: Mapping[str, str]) -> Column:
+    """A 64-bit hash for telling apart rows that share a key, over columns given with their types.
 
-    Spark's hash skips nulls, so each value is followed by a null flag; otherwise a value that
-    moved to the next column would go unnoticed. Two differing rows agree with probability 2^-64.
-    That is negligible between the versions of one key, but not across a whole large table.
+    Spark's hash skips nulls, so null flags are hashed too; otherwise a value that moved to the
+    next column would go unnoticed. Two differing rows agree with probability 2^-64. That is
+    negligible between the versions of one key, but not across a whole large table.
     """
-    flagged = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
-    return F.expr(f"xxhash64({flagged})")
+    # Arrays are hashed in a loop, which the JVM compiles much sooner than code for each column.
+    groups = [[name for name in columns if columns[name] == kind] for kind in dict.fromkeys(columns.values())]
+    groups.append([f"{name} IS NULL" for name in columns])
+    arrays = (f"array({', '.join(group)})" for group in groups)
+    return F.expr(f"xxhash64({', '.join(arrays)})")
+
+
+def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
+    """A join condition under which null equals null."""
+    return reduce(operator.and_, (left[name].eqNullSafe(right[name]) for name in key))
 
 
 def one_row_each(select_lists: Iterable[str]) -> str:

@@ -30,7 +30,7 @@ from tallyhouse.model import (
     Table,
 )
 from tallyhouse.operators import cleaning
-from tallyhouse.operators.calendar import build_dim_date, with_date_keys
+from tallyhouse.operators.calendar import build_dim_date, calendar_span, with_date_keys
 from tallyhouse.operators.stock import Stock, derive_stock
 from tallyhouse.plans.snapshot import stored_stock
 from tallyhouse.session import side_by_side
@@ -38,9 +38,13 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import TableSet, Warehouse
 
+_DERIVED = (CALENDAR, SNAPSHOT)
+
 
 class Star(ABC):
-    """The eight tables of the model."""
+    """The eight tables of the model. `trading_days` is the calendar that bounds the snapshot."""
+
+    trading_days: DateSpan
 
     @abstractmethod
     def table(self, table: Table) -> DataFrame:
@@ -51,10 +55,18 @@ class Star(ABC):
     def stock(self) -> Stock:
         """The stock snapshot as intervals."""
 
-    def whole(self, table: Table, condition: Column | None = None) -> DataFrame:
-        """A table for a caller that needs all its columns, or only the rows that meet a condition on ids."""
-        rows = self.table(table)
-        return rows if condition is None else rows.where(condition)
+    def fresh_stock(self, days: DateSpan | None = None, *, trim_ids: bool = True) -> Stock:
+        """Stock derived from the facts as they are now, over the trading days or other `days`."""
+        days = self.trading_days if days is None else days
+        return derive_stock(self.products, self.receipts, self.sales, days, trim_ids=trim_ids)
+
+    def wide(self, table: Table) -> DataFrame:
+        """The rows of `table`, for a caller that needs most of their columns."""
+        return self.table(table)
+
+    def where(self, table: Table, condition: Column) -> DataFrame:
+        """The rows that meet a selective condition on ids."""
+        return self.table(table).where(condition)
 
     def preview(self, table: Table, n: int = 10) -> DataFrame:
         """The `n` rows with the smallest keys."""
@@ -110,6 +122,10 @@ class StoredStar(Star):
     def stock(self) -> Stock:
         return stored_stock(self.tables)
 
+    @property
+    def trading_days(self) -> DateSpan:
+        return self.stock.calendar if SNAPSHOT.name in self.tables else calendar_span(self.calendar)
+
     def dated(self, table: Table) -> DataFrame:
         stored = self.tables.read(table.name)
         if set(table.date_keys) <= set(stored.columns):
@@ -138,17 +154,20 @@ class StagedStar(Star):
 
     @cached_property
     def stock(self) -> Stock:
-        return derive_stock(self.products, self.receipts, self.sales, self.trading_days)
+        return self.fresh_stock()
+
+    def wide(self, table: Table) -> DataFrame:
+        if table in _DERIVED:
+            return super().wide(table)
+        return cleaning.Screening(self.staging.read(table), table).accepted()
 
-    def whole(self, table: Table, condition: Column | None = None) -> DataFrame:
-        if table in (CALENDAR, SNAPSHOT):
-            return super().whole(table, condition)
-        if condition is None:
-            return cleaning.Screening(self.staging.read(table), table).accepted()
+    def where(self, table: Table, condition: Column) -> DataFrame:
+        if table in _DERIVED:
+            return super().where(table, condition)
         return cleaning.accepted_rows_where(self.staging.read(table), table, condition)
 
     def preview(self, table: Table, n: int = 10) -> DataFrame:
-        if table in (CALENDAR, SNAPSHOT):
+        if table in _DERIVED:
             return super().preview(table, n)
         return cleaning.first_accepted_rows(self.staging.read(table), table, n)
 

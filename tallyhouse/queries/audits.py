@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import CALENDAR_DAYS, PRODUCTS, PURCHASES, RECEIPTS, SALES, TRADING_DAYS
+from tallyhouse.model import PRODUCTS, PURCHASES, RECEIPTS, SALES
 from tallyhouse.operators import audits, identity, profiling, sales
-from tallyhouse.operators.calendar import build_dim_date, with_date_keys
+from tallyhouse.operators.calendar import build_dim_date, calendar_span, with_date_keys
 from tallyhouse.operators.inventory import snapshot_days
-from tallyhouse.operators.stock import STOCK_INPUTS, derive_stock
+from tallyhouse.operators.stock import STOCK_INPUTS
 from tallyhouse.plans import audit
 from tallyhouse.plans.star import StagedStar, open_star
 from tallyhouse.sources.staging import Staging
@@ -70,8 +70,8 @@ def orphan_snapshot_products(spark: SparkSession, source: str) -> DataFrame:
 def orphan_snapshot_dates(spark: SparkSession, source: str) -> DataFrame:
     """Date keys that would dangle if the snapshot were rolled forward but the calendar not extended."""
     star = open_star(spark, source)
-    rolled_forward = derive_stock(star.products, star.receipts, star.sales, CALENDAR_DAYS)
-    return audits.orphans(snapshot_days(rolled_forward), build_dim_date(spark, TRADING_DAYS), "date_key")
+    rolled_forward = star.fresh_stock(calendar_span(star.calendar))
+    return audits.orphans(snapshot_days(rolled_forward), build_dim_date(spark, star.trading_days), "date_key")
 
 
 def duplicate_sales_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -101,7 +101,7 @@ def duplicate_drilldown(
     star = open_star(spark, source)
     pair = {"order_id": order_id, "product_id": product_id}
     wanted = [F.col(name) == value for name, value in pair.items() if value is not None]
-    lines = star.whole(SALES, reduce(operator.and_, wanted) if wanted else None)
+    lines = star.where(SALES, reduce(operator.and_, wanted)) if wanted else star.wide(SALES)
     findings = audits.duplicates(lines, list(pair))
     return with_date_keys(audits.rows_behind(findings, lines), star.calendar, SALES.date_keys)
 
@@ -148,7 +148,7 @@ def row_counts(spark: SparkSession, source: str) -> DataFrame:
 def sales_attribute_drift(spark: SparkSession, source: str) -> DataFrame:
     """Where attributes copied onto order lines disagree with the dimensions."""
     star = open_star(spark, source)
-    return sales.sales_attribute_drift(star.whole(SALES), star.customers, star.products)
+    return sales.sales_attribute_drift(star.wide(SALES), star.customers, star.products)
 
 
 def product_identity_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import SNAPSHOT, TRADING_DAYS
+from tallyhouse.model import SNAPSHOT
 from tallyhouse.operators import inventory
-from tallyhouse.operators.stock import derive_stock
 from tallyhouse.plans.snapshot import store_snapshot
 from tallyhouse.plans.star import open_star
 from tallyhouse.sources.warehouse import Warehouse
@@ -75,5 +74,5 @@ def monthly_stock_rollforward(spark: SparkSession, source: str) -> DataFrame:
 
 def _stored_snapshot(spark: SparkSession, source: str, target: str | None, *, trim_ids: bool) -> DataFrame:
     star, warehouse = open_star(spark, source), Warehouse.at(spark, target)
-    store_snapshot(derive_stock(star.products, star.receipts, star.sales, TRADING_DAYS, trim_ids=trim_ids), warehouse)
+    store_snapshot(star.fresh_stock(trim_ids=trim_ids), warehouse)
     return warehouse.read(SNAPSHOT.name)

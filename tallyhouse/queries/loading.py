@@ -90,13 +90,13 @@ def rejection_reasons(spark: SparkSession, source: str) -> DataFrame:
 def sales_date_keys(spark: SparkSession, source: str) -> DataFrame:
     """Order lines with the calendar keys of their order date and actual ship date."""
     star = open_star(spark, source)
-    return calendar.with_date_keys(star.whole(SALES), star.calendar, SALES.date_keys)
+    return calendar.with_date_keys(star.wide(SALES), star.calendar, SALES.date_keys)
 
 
 def receipt_date_keys(spark: SparkSession, source: str) -> DataFrame:
     """Goods receipts with the calendar key of their date."""
     star = open_star(spark, source)
-    return calendar.with_date_keys(star.whole(RECEIPTS), star.calendar, RECEIPTS.date_keys)
+    return calendar.with_date_keys(star.wide(RECEIPTS), star.calendar, RECEIPTS.date_keys)
 
 
 def link_facts_to_calendar(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,11 +5,10 @@ To change a warehouse that is already built, call the job in `tallyhouse.plans`
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import CALENDAR_DAYS, SALES, SALES_UPDATES, TRADING_DAYS
+from tallyhouse.model import SALES, SALES_UPDATES
+from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.deliveries import with_updates
 from tallyhouse.operators.stock import STOCK_INPUTS, derive_stock
 from tallyhouse.plans import deliveries, snapshot
@@ -39,8 +38,9 @@ def merge_sales_updates(spark: SparkSession, source: str, target: str | None = N
 def reload_inventory_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The products that change when a snapshot built on padded ids is refilled on trimmed ones."""
     star, warehouse = open_star(spark, source).reusing(STOCK_INPUTS), Warehouse.at(spark, target)
-    derive = partial(derive_stock, star.products, star.receipts, star.sales, TRADING_DAYS)
-    _, trimmed = side_by_side(spark, [lambda: snapshot.store_snapshot(derive(trim_ids=False), warehouse), derive])
+    _, trimmed = side_by_side(
+        spark, [lambda: snapshot.store_snapshot(star.fresh_stock(trim_ids=False), warehouse), star.fresh_stock]
+    )
     return snapshot.reload_snapshot(trimmed, warehouse)
 
 
@@ -48,7 +48,7 @@ def extend_inventory_snapshot(spark: SparkSession, source: str, target: str | No
     """The rows added when the stored snapshot is rolled forward over the calendar's extension."""
     star, warehouse = open_star(spark, source).reusing(STOCK_INPUTS), Warehouse.at(spark, target)
     snapshot.store_snapshot(star.stock, warehouse)
-    return snapshot.extend_snapshot(star.products, star.receipts, star.sales, CALENDAR_DAYS, warehouse)
+    return snapshot.extend_snapshot(star.products, star.receipts, star.sales, calendar_span(star.calendar), warehouse)
 
 
 def restate_inventory_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def restate_inventory_snapshot(spark: SparkSession, source: str, target: str | N
         spark,
         [
             lambda: snapshot.store_snapshot(star.stock, warehouse),
-            lambda: derive_stock(star.products, star.receipts, corrected, TRADING_DAYS),
+            lambda: derive_stock(star.products, star.receipts, corrected, star.trading_days),
         ],
     )
     return snapshot.restate_snapshot(stock, warehouse)

@@ -64,7 +64,7 @@ def sales_lines(spark: SparkSession, source: str) -> DataFrame:
 def order_lookup(spark: SparkSession, source: str, order_id: str = "SO-000000042") -> DataFrame:
     """All lines of one order, with their date keys."""
     star = open_star(spark, source)
-    return with_date_keys(star.whole(SALES, F.col("order_id") == order_id), star.calendar, SALES.date_keys)
+    return with_date_keys(star.where(SALES, F.col("order_id") == order_id), star.calendar, SALES.date_keys)
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:

@@ -9,11 +9,10 @@ leaves the published tables as they were, and running readers keep the files the
 from __future__ import annotations
 
 import json
-import operator
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import partial
 from posixpath import dirname
 from threading import Lock
 from typing import Any
@@ -22,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ConcurrentChangeError
+from tallyhouse.functions.rows import same_key
 from tallyhouse.model import ddl
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Folder
@@ -110,16 +110,22 @@ class Release(TableSet):
         """
         version, stored = self._version(name), self.read(name)
         located = stored.select(*keys.columns, "_metadata.file_path")
-        matches = _matching(located, keys, "left_semi").select("file_path").distinct()
-        touched = {_below_root(match.file_path) for match in matches.collect()}
+        matches = located.join(keys, same_key(located, keys, keys.columns), "left_semi")
+        touched = {_below_root(file) for (file,) in matches.select("file_path").distinct().collect()}
         if not touched:
             return
         split_folders = {dirname(file) for file in touched} & set(version.paths)
         their_files = {file for file in map(_below_root, stored.inputFiles()) if dirname(file) in split_folders}
         untouched = (set(version.paths) | their_files) - split_folders - touched
-        rewritten = self._write(name, _matching(self._scan(version.columns, sorted(touched)), keys, "left_anti"))
+        affected = self._scan(version.columns, sorted(touched))
+        rewritten = self._write(name, affected.join(keys, same_key(affected, keys, keys.columns), "left_anti"))
         self.versions[name] = TableVersion(version.columns, [*sorted(untouched), rewritten], version.notes)
 
+    def compact(self, name: str) -> None:
+        """Write a table anew in files of even size, after many small changes."""
+        path = self._write(name, self.read(name).hint("rebalance"))
+        self.versions[name] = TableVersion(self.versions[name].columns, [path], self.notes(name))
+
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values with a table. They last until it is replaced or reloaded."""
         version = self._version(name)
@@ -236,7 +242,3 @@ def _conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     given = {name: f"`{name}`" for name in rows.columns}
     casts = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items())
     return rows.selectExpr(*casts)
-
-
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.join(keys, reduce(operator.and_, (rows[name].eqNullSafe(keys[name]) for name in keys.columns)), how)

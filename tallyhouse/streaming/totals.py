@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.rows import same_key
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES
 from tallyhouse.operators.cleaning import valid_rows
 from tallyhouse.sources.scratch import materialize
@@ -94,11 +95,9 @@ def _add_once(
     if name in release:
         if release.notes(name)["batch"] >= batch:
             return
-        stored = release.read(name).selectExpr(*growth.columns, "false AS grew")
-        sums = (
-            F.expr(f"CAST(sum({column}) AS {kind}) AS {column}") for column, kind in growth.dtypes if column not in key
-        )
-        both = stored.unionByName(growth.selectExpr("*", "true AS grew"))
-        totals = both.groupBy(*key).agg(*sums, F.expr("max(grew) AS grew")).where("grew")
+        stored = release.read(name).select(*growth.columns)
+        before = stored.join(growth, same_key(stored, growth, key), "left_semi")
+        sums = (F.sum(column).alias(column) for column in growth.columns if column not in key)
+        totals = before.unionByName(growth).groupBy(*key).agg(*sums)
     release.upsert(name, totals.selectExpr(*growth.columns, *derived), key)
     release.note(name, batch=batch)

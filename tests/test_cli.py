@@ -1,11 +1,11 @@
 """A warehouse's life from the command line: stage, build, correct, roll forward and query."""
 
+import re
 from datetime import date
 
 from tallyhouse.cli import main
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES, SALES_UPDATES
-from tests.builders import rows_of, write_staged, write_staging
-from tests.test_extracts import write_csv
+from tests.builders import rows_of, write_csv, write_staged, write_staging
 
 
 def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
@@ -53,9 +53,10 @@ def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
         date(2019, 1, 2): 3,
     }
     capsys.readouterr()
-    assert run("query", name="latest_inventory", source=root) == 0
-    assert "20190102" in capsys.readouterr().out
-    assert run(
-        "sql", warehouse=root, statement="SELECT day_name FROM fact_sales JOIN dim_date ON order_date_key = date_key"
-    ) == 0
+    assert run("compact", warehouse=root, stored_table="stock_intervals") == 0
+    assert len(warehouse.read("stock_intervals").inputFiles()) == 1
+    assert run("query", "--parameter=product_id=P", "--parameter=n=3", name="product_timeline", source=root) == 0
+    assert re.findall(r"\d{8}", capsys.readouterr().out) == ["20181230", "20181231", "20190101"]
+    weekdays = "SELECT day_name FROM fact_sales JOIN dim_date ON order_date_key = date_key"
+    assert run("sql", warehouse=root, statement=weekdays) == 0
     assert "Wednesday" in capsys.readouterr().out

@@ -1,25 +1,16 @@
 """Staging and importing CSV files. All records, the malformed ones too, are made up for these tests."""
 
-import csv
 from collections import Counter
 from pathlib import Path
 
 from tallyhouse.model import CUSTOMERS, LOADED_TABLES, SALES
 from tallyhouse.plans.extracts import import_sales_csv, read_extracts, stage_csv_extracts
 from tallyhouse.sources.staging import Staging
-from tests.builders import bag_of, messy_tables, rows_of
+from tests.builders import bag_of, messy_tables, rows_of, write_csv
 
 CUSTOMER_HEADER = ",".join(CUSTOMERS.columns)
 
 
-def write_csv(path, table, rows, **dialect):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", encoding="utf-8-sig", newline="") as file:
-        writer = csv.DictWriter(file, list(table.columns), **dialect)
-        file.write(",".join(table.columns) + "\r\n")
-        writer.writerows(rows)
-
-
 def test_staged_rows_survive_the_way_through_split_csv_files(spark, warehouse, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "20000")
     tables = messy_tables(seed=3)

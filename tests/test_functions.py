@@ -115,4 +115,4 @@ def test_fingerprint_notices_where_a_value_stands(spark):
     rows = spark.createDataFrame(
         [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")], "x string, y string"
     )
-    assert len(set(rows_of(rows, fingerprint(["x", "y"])))) == 6
+    assert len(set(rows_of(rows, fingerprint(dict(rows.dtypes))))) == 6

@@ -1,11 +1,13 @@
 """Publishing tables, and scratch space."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse.errors import ConcurrentChangeError
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import materialize, scratch_block, shared_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import bag_of, rows_of
 
@@ -93,6 +95,16 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scratch_block_frees_its_own_tables_only(spark):
+    def write():
+        return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    before = write()
+    with scratch_block(spark):
+        inside = side_by_side(spark, [write, write])
+    assert [path.exists() for path in (before, *inside, write())] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     assert shared_folder("hdfs:///shared", master) == "hdfs:///shared"
