@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import ConcurrentChangeError, DataQualityError
 from tallyhouse.learning.demand import FORECAST_CUTOFF
 from tallyhouse.learning.stockout_risk import RISK_CUTOFF
-from tallyhouse.model import CALENDAR_END, LOADED_TABLES, RECEIPTS, SALES, SALES_UPDATES, TRADING_DAYS, DateSpan
+from tallyhouse.model import CALENDAR_END, LOADED_TABLES, RECEIPTS, SALES, SALES_UPDATES, TRADING_DAYS, DateSpan, Table
 from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.kpis import LONG_STOCKOUT_DAYS, OVERSTOCK_YEAR
 from tallyhouse.plans import deliveries, extracts, predictions, publishing, snapshot
@@ -70,6 +70,7 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "keep the tables that a stopped build finished"},
     "keep_stored": {"action": "store_true", "help": "insert new keys instead of replacing the table"},
     "untrimmed": {"action": "store_true", "help": "match product ids with their padding"},
+    "files_per_batch": {"type": int, "help": "most files that one batch takes from each table"},
     "every": {"help": "time between batches, such as '5 minutes'; without it, take what has arrived and end"},
 }
 _FOLDERS = {"staging": Staging, "warehouse": Warehouse, "target": Warehouse}
@@ -192,21 +193,22 @@ def stockout_risk(spark, warehouse, target, risk_cutoff):
 
 
 @_command
-def stream_daily_sales(spark, landing, warehouse, every):
+def stream_daily_sales(spark, landing, warehouse, every, files_per_batch):
     """Keep revenue per day and category current."""
-    start_daily_sales(*_arrivals(spark, landing, SALES), warehouse, every).awaitTermination()
+    start_daily_sales(_arrivals(spark, landing, SALES, files_per_batch), warehouse, every).awaitTermination()
 
 
 @_command
-def stream_stock_balance(spark, landing, warehouse, every):
+def stream_stock_balance(spark, landing, warehouse, every, files_per_batch):
     """Keep each product's stock current."""
-    start_stock_balance(*_arrivals(spark, landing, RECEIPTS, SALES), warehouse, every).awaitTermination()
+    streams = (_arrivals(spark, landing, table, files_per_batch) for table in (RECEIPTS, SALES))
+    start_stock_balance(*streams, warehouse, every).awaitTermination()
 
 
 @_command
 def stream_sales_upsert(spark, landing, warehouse, every):
     """Merge deliveries into the sales fact as they arrive."""
-    start_sales_upsert(*_arrivals(spark, landing, SALES_UPDATES), warehouse, every).awaitTermination()
+    start_sales_upsert(_arrivals(spark, landing, SALES_UPDATES), warehouse, every).awaitTermination()
 
 
 @_command
@@ -257,5 +259,5 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _arrivals(spark: SparkSession, landing: str, *tables) -> list[DataFrame]:
-    return [read_landing(spark, f"{landing}/{table.staging_name}", table) for table in tables]
+def _arrivals(spark: SparkSession, landing: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    return read_landing(spark, f"{landing}/{table.staging_name}", table, files_per_batch)

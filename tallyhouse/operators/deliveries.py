@@ -17,7 +17,7 @@ def key_owners(sales: DataFrame, versions: DataFrame) -> DataFrame:
     A key belongs to the stored row, or else to the earliest delivery that brings it.
     """
     firsts = versions.groupBy("row_id").agg(F.min("delivery_no").alias("first_no"))
-    stored = sales.selectExpr("row_id", "delivery_no AS stored_no", "true AS stored")
+    stored = _lines_in(versions, sales).selectExpr("row_id", "delivery_no AS stored_no", "true AS stored")
     owners = firsts.join(stored, "row_id", "left").selectExpr(
         "row_id", "stored IS NULL AS is_new", "IF(stored, stored_no, first_no) AS owner_no"
     )
@@ -37,8 +37,8 @@ def superseding_versions(sales: DataFrame, versions: DataFrame) -> DataFrame:
     latest = latest_versions(versions)
     if "delivery_no" not in sales.columns:
         return latest
-    applied = sales.where("delivery_no IS NOT NULL").selectExpr("row_id", "delivery_no AS applied_no")
-    compared = latest.join(applied, "row_id", "left")
+    applied = _lines_in(versions, sales.where("delivery_no IS NOT NULL"))
+    compared = latest.join(applied.selectExpr("row_id", "delivery_no AS applied_no"), "row_id", "left")
     return compared.where("applied_no IS NULL OR applied_no < delivery_no").drop("applied_no")
 
 
@@ -46,3 +46,8 @@ def with_updates(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """`sales` as it stands once `versions` are merged in."""
     changes = superseding_versions(sales, versions)
     return sales.join(changes, "row_id", "left_anti").unionByName(changes, allowMissingColumns=True)
+
+
+def _lines_in(versions: DataFrame, sales: DataFrame) -> DataFrame:
+    """A small delivery can be broadcast to this join, whereas an outer join would shuffle all stored keys."""
+    return sales.join(versions.select("row_id"), "row_id", "left_semi")

@@ -57,7 +57,7 @@ class Stock:
 
     def daily_rows(self, condition: str = "true") -> DataFrame:
         """The snapshot's rows, or those that meet an SQL condition on product and quantities."""
-        return expand_evenly(self.intervals.where(condition))
+        return expand_evenly(self.by_year().drop("year").where(condition))
 
     def during(self, days: DateSpan) -> Stock:
         """The same balances on those of `days` that the snapshot has."""
@@ -130,12 +130,14 @@ def expand_evenly(intervals: DataFrame) -> DataFrame:
     """`expand` for many products, in tasks that are sized by the rows they make.
 
     An idle product is one small interval but a row on every day, so a split of intervals that
-    Spark thinks modest can hold billions of rows.
+    Spark thinks modest can hold billions of rows. Each task's rows come by year and then product,
+    so that readers of a written table can skip pages on either.
     """
     rows = intervals.selectExpr(f"nvl(sum({LENGTH}), 0)").first()[0]
     cores = intervals.sparkSession.sparkContext.defaultParallelism
     tasks = max(ceil(rows / _MOST_ROWS_PER_TASK), min(cores, rows // _FEWEST_ROWS_PER_TASK))
-    return expand(intervals.repartition(tasks, "product_id") if tasks > 1 else intervals)
+    spread = intervals.repartition(tasks, "product_id") if tasks > 1 else intervals
+    return expand(spread.sortWithinPartitions(F.year("valid_from"), "product_id", "valid_from"))
 
 
 def movements(receipts: DataFrame, sales: DataFrame, *, trim_ids: bool = True) -> DataFrame:

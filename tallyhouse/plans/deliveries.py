@@ -25,7 +25,7 @@ def append_sales_lines(staged_updates: DataFrame, warehouse: Warehouse) -> None:
     Versions that lose are quarantined along with the rejected rows.
     """
     screening = Screening(staged_updates, SALES_UPDATES)
-    versions = screening.accepted()
+    versions = materialize(screening.accepted(), "sales-versions")
     with warehouse.release() as release:
         owners = materialize(key_owners(_stored_sales(release, versions), versions), "key-owners")
         winners = owners.where("is_new AND is_owner")
@@ -47,7 +47,7 @@ def merge_sales_updates(staged_updates: DataFrame, warehouse: Warehouse) -> None
     Deliveries may come in any order, since a line is never replaced by an older version.
     """
     screening = Screening(staged_updates, SALES_UPDATES)
-    versions = screening.accepted()
+    versions = materialize(screening.accepted(), "sales-versions")
     with warehouse.release() as release:
         changes = _keyed_like_stored(release, superseding_versions(_stored_sales(release, versions), versions))
         side_by_side(
