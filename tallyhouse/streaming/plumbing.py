@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from tallyhouse.sources.scratch import scratch_block
 from tallyhouse.sources.warehouse import Warehouse
 
 # The state holds a key for every row ever seen, which is too much for the executors' heaps.
+# These apply unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +22,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -31,7 +34,12 @@ def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch
 
 
 def start_stream(
-    rows: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame, int], None], every: str | None
+    rows: DataFrame,
+    name: str,
+    warehouse: Warehouse,
+    store: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call `store` with each batch's rows and number.
 
@@ -42,6 +50,8 @@ def start_stream(
     Args:
         every: The interval between batches, such as `"5 minutes"`. Without it the stream takes
             what has arrived and ends.
+        state_partitions: How many parts the state has, by default the session's shuffle
+            partitions. The first start fixes this for the life of the stream.
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
@@ -50,18 +60,26 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    with _defaults(rows.sparkSession, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    spark = rows.sparkSession
+    with _STARTING:
+        settings = {setting: spark.conf.get(setting, value) for setting, value in _STATE_ON_DISK.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _applied(spark, settings):
+            return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need to change only that long."""
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)

@@ -24,7 +24,9 @@ DAILY_SALES = "daily_sales"
 STOCK_BALANCE = "stock_balance"
 
 
-def start_daily_sales(staged_sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_daily_sales(
+    staged_sales: DataFrame, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep `daily_sales` current: lines, units and revenue per order date and the line's category."""
     key = ["order_date", "category"]
     lines = valid_rows(staged_sales, SALES).select("row_id", "fingerprint", *key, "actual_qty_sold", "sales")
@@ -39,11 +41,15 @@ def start_daily_sales(staged_sales: DataFrame, warehouse: Warehouse, every: str
         with warehouse.release() as release:
             _add_once(release, DAILY_SALES, batch, growth, key)
 
-    return start_stream(_first_arrivals(lines), DAILY_SALES, warehouse, store, every)
+    return start_stream(_first_arrivals(lines), DAILY_SALES, warehouse, store, every, state_partitions)
 
 
 def start_stock_balance(
-    staged_receipts: DataFrame, staged_sales: DataFrame, warehouse: Warehouse, every: str | None = None
+    staged_receipts: DataFrame,
+    staged_sales: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep `stock_balance` current: units received, sold and on hand per product, and a stockout flag.
 
@@ -69,7 +75,7 @@ def start_stock_balance(
             _add_once(release, STOCK_BALANCE, batch, known, ["product_id"], derived)
 
     movements = receipts.unionByName(sales, allowMissingColumns=True)
-    return start_stream(_first_arrivals(movements), STOCK_BALANCE, warehouse, store, every)
+    return start_stream(_first_arrivals(movements), STOCK_BALANCE, warehouse, store, every, state_partitions)
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:

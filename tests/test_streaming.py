@@ -67,10 +67,13 @@ def test_stock_balance_follows_both_streams_batch_by_batch(spark, warehouse, tmp
     write_staged(tmp_path / "sales" / "2.parquet", SALES, [{"product_id": "A", "actual_qty_sold": 3}])
 
     receipts = read_landing(spark, tmp_path / "receipts", RECEIPTS, files_per_batch=1)
-    stream = start_stock_balance(receipts, read_landing(spark, tmp_path / "sales", SALES, files_per_batch=1), warehouse)
+    sales = read_landing(spark, tmp_path / "sales", SALES, files_per_batch=1)
+    settings = spark.conf.getAll
+    stream = start_stock_balance(receipts, sales, warehouse, state_partitions=2)
     stream.awaitTermination()
 
-    assert len(stream.recentProgress) == 2
+    assert [batch.stateOperators[0].numShufflePartitions for batch in stream.recentProgress] == [2, 2]
+    assert spark.conf.getAll == settings
     assert sorted(rows_of(warehouse.read("stock_balance"))) == [
         ("A", 5, 5, 0, True), ("B", 1, 0, 1, False), ("C", 0, 0, 0, False)
     ]
