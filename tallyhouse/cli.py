@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import ConcurrentChangeError, DataQualityError
+from tallyhouse.errors import WarehouseError
 from tallyhouse.learning.demand import FORECAST_CUTOFF
 from tallyhouse.learning.stockout_risk import RISK_CUTOFF
 from tallyhouse.model import CALENDAR_END, LOADED_TABLES, RECEIPTS, SALES, SALES_UPDATES, TRADING_DAYS, DateSpan, Table
@@ -214,9 +214,13 @@ def stream_sales_upsert(spark, landing, warehouse, every):
 @_command
 def query(spark, name, source, parameter):
     """Show one named report, KPI or check."""
-    declared = inspect.signature(_QUERIES[name]).parameters
-    given = dict(setting.split("=", 1) for setting in parameter)
-    values = {key: _PARSERS.get(type(declared[key].default), str)(text) for key, text in given.items()}
+    _, _, *declared = inspect.signature(_QUERIES[name]).parameters.values()
+    parsers = {each.name: _PARSERS.get(type(each.default), str) for each in declared}
+    try:
+        values = {key: parsers[key](text) for key, text in (setting.split("=", 1) for setting in parameter)}
+    except (KeyError, ValueError):
+        defaults = ", ".join(f"{each.name}={each.default}" for each in declared)
+        raise SystemExit(f"tallyhouse: {name} takes {defaults or 'no parameters'}") from None
     return _QUERIES[name](spark, source, **values)
 
 
@@ -228,7 +232,7 @@ def sql(spark, warehouse, statement):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job refused to publish."""
+    """Run one command. The exit status is 1 if the job stopped without publishing."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -237,8 +241,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     opened = {name: _FOLDERS[name](spark, options[name]) for name in _FOLDERS if name in options}
     try:
         result = run(spark, **(options | opened))
-    except (DataQualityError, ConcurrentChangeError) as refusal:
-        print(f"nothing was published: {refusal}", file=sys.stderr)
+    except WarehouseError as error:
+        print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
         result.show(shown, truncate=False)

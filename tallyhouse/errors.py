@@ -1,9 +1,17 @@
-"""Reasons for which a job refuses to publish."""
+"""Reasons for which a job stops without publishing anything."""
 
 
-class DataQualityError(Exception):
-    """The data broke a rule that the job enforces. Nothing was published."""
+class WarehouseError(Exception):
+    """The base of all errors that the library raises about tables and their data."""
 
 
-class ConcurrentChangeError(Exception):
-    """Another job published the same table first. Nothing was published; run the job again."""
+class MissingTableError(WarehouseError):
+    """A folder lacks a table that the job reads."""
+
+
+class DataQualityError(WarehouseError):
+    """The data broke a rule that the job enforces."""
+
+
+class ConcurrentChangeError(WarehouseError):
+    """Another job published the same table first. Run the job again."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.features import catalogue
+from tallyhouse.model import DateSpan
 from tallyhouse.operators.combining import join_lookup
 from tallyhouse.operators.stock import Stock
 from tallyhouse.sources.scratch import materialize
@@ -29,6 +30,9 @@ _UPPER_DECILE = 1.2816
 # Part deliveries are common, so a small quantity is suspect only if it could have lost a digit.
 _LOST_DIGIT = 0.12
 
+# Among fewer movements a single error is itself the upper decile, so the category's spread is used.
+_MOVES_FOR_OWN_SPREAD = 21
+
 _PLAUSIBLE_DAYS_OUTSIDE = 366
 
 
@@ -43,23 +47,42 @@ def detect_movement_anomalies(
         - `usual_quantity`: what the product's receipts or lines normally hold.
         - `score`: how many spreads the quantity lies above (or, if negative, below) that.
         - `reason`: a score beyond `threshold`, a negative receipt, or a date that is missing or
-          over a year outside the snapshot.
+          over a year outside the calendar.
         - `stock_error`: the units by which stock is overstated if the movement is an error.
         - `quantity_on_hand`: the stock on its day, or on the last day if the snapshot lacks that.
         - `effect`: `negative stock` or `overstock`, if stock is so and the error points that way.
     """
     listed = catalogue(products).select("product_id", "category", "target_stock_qty")
     moves = _movements(receipts, sales)
-    scored = join_lookup(moves, _usual_quantities(moves, listed), ["movement_type", "product_id"]).selectExpr(
-        "*",
-        "(ln(abs(double(quantity))) - centre) / spread AS score",
-        f"""nvl(datediff(DATE'{stock.days.first}', movement_date) > {_PLAUSIBLE_DAYS_OUTSIDE}
-                OR datediff(movement_date, DATE'{stock.days.last}') > {_PLAUSIBLE_DAYS_OUTSIDE}, true) AS misdated""",
-    )
-    judged = scored.selectExpr(
+    profiled = join_lookup(moves, _usual_quantities(moves, listed), ["movement_type", "product_id"])
+    suspects = materialize(_judged(profiled, stock.calendar, threshold).dropna(subset="reason"), "suspect-movements")
+
+    first, last = f"DATE'{stock.days.first}'", f"DATE'{stock.days.last}'"
+    day = f"IF(movement_date BETWEEN {first} AND {last}, movement_date, {last})"
+    placed = suspects.withColumn("snapshot_date", F.expr(day))
+    explained = join_lookup(placed, stock.on_hand_at(placed), ["product_id", "snapshot_date"], "left").selectExpr(
         *moves.columns,
         "round(exp(centre), 1) AS usual_quantity",
         "round(score, 2) AS score",
+        "reason",
+        "stock_error",
+        "quantity_on_hand",
+        """CASE WHEN stock_error < 0 AND quantity_on_hand < 0 THEN 'negative stock'
+                WHEN stock_error > 0 AND quantity_on_hand > target_stock_qty THEN 'overstock' END AS effect""",
+    )
+    return explained.orderBy(F.isnull("effect"), F.abs("stock_error").desc(), "movement_type", "movement_id")
+
+
+def _judged(profiled: DataFrame, calendar: DateSpan, threshold: float) -> DataFrame:
+    """Add each movement's `score`, its `reason` for suspicion if there is one, and its `stock_error`."""
+    before, after = f"DATE'{calendar.first}', movement_date", f"movement_date, DATE'{calendar.last}'"
+    scored = profiled.selectExpr(
+        "*",
+        "(ln(abs(double(quantity))) - centre) / spread AS score",
+        f"nvl(greatest(datediff({before}), datediff({after})) > {_PLAUSIBLE_DAYS_OUTSIDE}, true) AS misdated",
+    )
+    return scored.selectExpr(
+        "*",
         f"""CASE WHEN misdated THEN 'implausible date'
                  WHEN movement_type = 'receipt' AND quantity < 0 THEN 'negative receipt'
                  WHEN score >= {threshold} THEN 'unusually large'
@@ -67,20 +90,7 @@ def detect_movement_anomalies(
             END AS reason""",
         """IF(movement_type = 'receipt', 1, -1)
            * IF(misdated, -bigint(quantity), quantity - bigint(round(exp(centre)))) AS stock_error""",
-        "target_stock_qty",
-        f"""IF(movement_date BETWEEN DATE'{stock.days.first}' AND DATE'{stock.days.last}',
-               movement_date, DATE'{stock.days.last}') AS snapshot_date""",
     )
-    suspects = materialize(judged.where("reason IS NOT NULL"), "suspect-movements")
-
-    balances = stock.on_hand_at(suspects.select("product_id", "snapshot_date"))
-    explained = join_lookup(suspects, balances, ["product_id", "snapshot_date"], "left").selectExpr(
-        *suspects.columns[:-2],
-        "quantity_on_hand",
-        """CASE WHEN stock_error < 0 AND quantity_on_hand < 0 THEN 'negative stock'
-                WHEN stock_error > 0 AND quantity_on_hand > target_stock_qty THEN 'overstock' END AS effect""",
-    )
-    return explained.orderBy(F.isnull("effect"), F.abs("stock_error").desc(), "movement_type", "movement_id")
 
 
 def _movements(receipts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -116,8 +126,7 @@ def _usual_quantities(moves: DataFrame, listed: DataFrame) -> DataFrame:
     def blended(figure: str, own_figure: str) -> str:
         return f"(moves * {own_figure} + {_CATEGORY_WEIGHT} * peer_{figure}) / (moves + {_CATEGORY_WEIGHT})"
 
-    # Among a dozen movements a single error is itself the upper decile.
-    trusted_spread = "IF(moves > 20, spread, peer_spread)"
+    trusted_spread = f"IF(moves >= {_MOVES_FOR_OWN_SPREAD}, spread, peer_spread)"
     return join_lookup(own, peers, ["movement_type", "category"]).selectExpr(
         "movement_type",
         "product_id",

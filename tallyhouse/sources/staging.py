@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.model import Table
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,6 +26,9 @@ class Staging:
         return [Folder(self.spark.sparkContext, path).signature() for path in self._paths(table)]
 
     def _paths(self, table: Table) -> list[str]:
-        name = table.staging_name
-        paths = self._published.versions[name].paths if name in self._published else [f"{name}.parquet"]
-        return [f"{self._published.root}/{path}" for path in paths]
+        root, name = self._published.root, table.staging_name
+        if name in self._published:
+            return [f"{root}/{path}" for path in self._published.versions[name].paths]
+        if not Folder(self.spark.sparkContext, root).contains(f"{name}.parquet"):
+            raise MissingTableError(f"{root} has no staging table {name}")
+        return [f"{root}/{name}.parquet"]

@@ -20,7 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import ConcurrentChangeError
+from tallyhouse.errors import ConcurrentChangeError, MissingTableError
 from tallyhouse.functions.rows import same_key
 from tallyhouse.model import ddl
 from tallyhouse.session import side_by_side
@@ -62,7 +62,7 @@ class TableSet:
 
     def _version(self, name: str) -> TableVersion:
         if name not in self.versions:
-            raise LookupError(f"{self.root} has no table {name}")
+            raise MissingTableError(f"{self.root} has no table {name}")
         return self.versions[name]
 
     def _scan(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:

@@ -3,6 +3,8 @@
 import re
 from datetime import date
 
+import pytest
+
 from tallyhouse.cli import main
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES, SALES_UPDATES
 from tests.builders import rows_of, write_csv, write_staged, write_staging
@@ -60,3 +62,11 @@ def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
     weekdays = "SELECT day_name FROM fact_sales JOIN dim_date ON order_date_key = date_key"
     assert run("sql", warehouse=root, statement=weekdays) == 0
     assert "Wednesday" in capsys.readouterr().out
+
+
+def test_mistakes_are_explained(spark, tmp_path, capsys):
+    query = ["query", "--name", "snapshot_head", "--source", str(tmp_path)]
+    assert main(query) == 1
+    assert "has no staging table raw_dim_product" in capsys.readouterr().err
+    with pytest.raises(SystemExit, match="snapshot_head takes n=20"):
+        main([*query, "--parameter", "rows=5"])

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallyhouse.errors import ConcurrentChangeError
+from tallyhouse.errors import ConcurrentChangeError, MissingTableError
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize, scratch_block, shared_folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def test_a_failed_release_publishes_none_of_its_tables(spark, warehouse):
         release.replace("other", values(spark, "(3, 'c')"))
         raise KeyboardInterrupt
     assert rows_of(warehouse.read("t")) == [(1, "a")]
-    with pytest.raises(LookupError):
+    with pytest.raises(MissingTableError):
         warehouse.read("other")
 
 
