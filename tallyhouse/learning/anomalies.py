@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.learning.features import catalogue
 from tallyhouse.model import DateSpan
 from tallyhouse.operators.combining import join_lookup
+from tallyhouse.operators.sizing import gathered
 from tallyhouse.operators.stock import Stock
 from tallyhouse.sources.scratch import materialize
 
@@ -55,7 +56,8 @@ def detect_movement_anomalies(
     listed = catalogue(products).select("product_id", "category", "target_stock_qty")
     moves = _movements(receipts, sales)
     profiled = join_lookup(moves, _usual_quantities(moves, listed), ["movement_type", "product_id"])
-    suspects = materialize(_judged(profiled, stock.calendar, threshold).dropna(subset="reason"), "suspect-movements")
+    suspects = _judged(profiled, stock.calendar, threshold).dropna(subset="reason")
+    suspects = materialize(gathered(suspects), "suspect-movements")
 
     first, last = f"DATE'{stock.days.first}'", f"DATE'{stock.days.last}'"
     day = f"IF(movement_date BETWEEN {first} AND {last}, movement_date, {last})"

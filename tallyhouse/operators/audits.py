@@ -14,6 +14,7 @@ from tallyhouse.errors import DataQualityError
 from tallyhouse.functions.rows import one_row_each
 from tallyhouse.model import FOREIGN_KEYS, SNAPSHOT, ForeignKey, Table
 from tallyhouse.operators.combining import join_lookup, union_all
+from tallyhouse.operators.sizing import gathered
 from tallyhouse.operators.stock import LENGTH, QUANTITIES, Stock
 
 # Per check: when a row lacks a key that it should have, and the columns that show the row.
@@ -43,7 +44,7 @@ def rows_behind(findings: DataFrame, rows: DataFrame) -> DataFrame:
 def rows_without_date_key(sales: DataFrame, receipts: DataFrame) -> dict[str, DataFrame]:
     """By check, the id and date of each row that has no calendar key. Unshipped lines need none."""
     return {
-        name: facts.where(condition).select(*columns)
+        name: gathered(facts.where(condition).select(*columns))
         for facts, checks in ((sales, _SALES_KEY_CHECKS), (receipts, _RECEIPT_KEY_CHECKS))
         for name, (condition, *columns) in checks.items()
     }

@@ -19,7 +19,7 @@ from tallyhouse.functions.conversions import converted
 from tallyhouse.functions.rows import fingerprint
 from tallyhouse.model import Table
 from tallyhouse.operators.combining import join_lookup
-from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, leaves_cores_idle
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, gathered, leaves_cores_idle
 from tallyhouse.sources.scratch import materialize
 
 CONFLICTING_KEY = "conflicting key"
@@ -64,7 +64,8 @@ class Screening:
         counts = staged.select(key).dropna().groupBy(key).count()
         shared_keys = materialize(counts.where("count > 1").drop("count"), "shared-keys")
         if fits_broadcast(shared_keys):
-            self._compared = materialize(staged.join(F.broadcast(shared_keys), key, "left_semi"), "shared-rows")
+            sharing = staged.join(F.broadcast(shared_keys), key, "left_semi")
+            self._compared = materialize(gathered(sharing), "shared-rows")
             self._lone = staged.join(F.broadcast(shared_keys), key, "left_anti")
             if leaves_cores_idle(staged):
                 cores = staged.sparkSession.sparkContext.defaultParallelism

@@ -16,6 +16,7 @@ from tallyhouse.functions.conversions import integer
 from tallyhouse.functions.csv_fields import csv_fields
 from tallyhouse.model import LOADED_TABLES, Table
 from tallyhouse.operators.combining import join_lookup
+from tallyhouse.operators.sizing import gathered
 from tallyhouse.sources.scratch import materialize
 
 
@@ -69,7 +70,7 @@ def staged_rows(records: DataFrame, table: Table) -> DataFrame:
 def malformed_records(records: DataFrame) -> DataFrame:
     """The records that cannot be staged, with their file and reason."""
     bad = records.where("reject_reason IS NOT NULL AND NOT is_header")
-    return bad.select("file_name", "staging_table", "line_text", "reject_reason")
+    return gathered(bad.select("file_name", "staging_table", "line_text", "reject_reason"))
 
 
 def file_summary(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.errors import DataQualityError
 from tallyhouse.model import Table
 from tallyhouse.operators.calendar import with_date_keys
 from tallyhouse.operators.cleaning import Screening
+from tallyhouse.operators.sizing import gathered
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import measured
 from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
@@ -74,7 +75,7 @@ def write_load(release: Release, staged: DataFrame, table: Table, calendar: Data
         return figures.get
 
     def write_rejected() -> dict[str, int]:
-        rows, figures = measured(screening.rejected(), rejected_rows="count(*)")
+        rows, figures = measured(gathered(screening.rejected()), rejected_rows="count(*)")
         release.replace(table.quarantine_name, rows)
         return figures.get
 

@@ -152,17 +152,7 @@ def messy_tables(seed, first=date(2015, 11, 1), last=date(2019, 1, 25)):
             "actual_ship_date": day(iso),
         }
 
-    listed = [
-        *(f"P{number:02d}" for number in range(20)),
-        " P01",
-        "P20  ",
-        " P20",
-        "",
-        "Idle",
-        "KIT-MU-00000001",
-        "\uff5e",
-        "\U0001f600",
-    ]
+    listed = [*(f"P{number:02d}" for number in range(20)), " P01", "P20  ", " P20", "", "Idle", "\uff5e", "\U0001f600"]
     tables = {
         SUPPLIERS: [
             {"supplier_id": f"S{n:02d}", "supplier_name": label("Acorn"), "lead_time_days": quantity()}
@@ -227,4 +217,6 @@ def messy_tables(seed, first=date(2015, 11, 1), last=date(2019, 1, 25)):
             rows.append(sometimes(row, {**row, blanked: None}, chance=0.4))
         rows.extend([rows[0]] * (len(rows) // 2))
         rng.shuffle(rows)
+    # The product that the timeline follows by default is spared, so that it has one.
+    tables[PRODUCTS].append({"product_id": "KIT-MU-00000001", "product_name": "Mug", "category": "Garden"})
     return tables

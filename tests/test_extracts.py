@@ -1,5 +1,6 @@
 """Staging and importing CSV files. All records, the malformed ones too, are made up for these tests."""
 
+import csv
 from collections import Counter
 from pathlib import Path
 

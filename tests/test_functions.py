@@ -1,9 +1,11 @@
 """Conversions and exact ratios. The corrupted texts are made up for these tests."""
 
+import csv
 import random
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -95,6 +97,54 @@ def test_csv_fields(check):
     check(csv_fields("text"), records, ['a"b', '"a"b', ' "a"', '"a', 'a,"b""'])
 
 
+def random_texts(pieces, longest):
+    rng = random.Random(2)
+    return {"".join(rng.choices(pieces, k=rng.randint(1, longest))) for _ in range(20_000)}
+
+
+def test_money_agrees_with_python_on_random_text(check):
+    def amount(text):
+        bare = text.replace("$", "").replace(",", "").strip(" ")
+        digits = (bare[1:] if bare.startswith(("+", "-")) else bare).replace(".", "", 1)
+        if digits.isdecimal():
+            cents = Decimal(bare).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            return cents if abs(cents) < 10**10 else None
+
+    check(money("text"), {text: amount(text) for text in random_texts([*"$,.+- e\t045", "99999"], 5)}, [])
+
+
+def test_dates_agree_with_python_on_every_combination_of_parts(check):
+    def day(year, month, day_of_month):
+        try:
+            parts = (year, month, day_of_month)
+            formed = len(year) == 4 and len(month) <= 2 and len(day_of_month) <= 2 and "".join(parts).isdecimal()
+            return date(*map(int, parts)) if formed else None
+        except ValueError:
+            return None
+
+    numbers = ["", "0", "00", "1", "02", "2", "002", "+2", "10", "12", "13", "28", "29", "30", "31", "32"]
+    days = {
+        parts: day(*parts)
+        for parts in product(["0000", "0004", "1582", "1900", "2000", "16", "20160"], numbers, numbers)
+    }
+    check(iso_date("text"), {"-".join(parts): value for parts, value in days.items()}, [])
+    check(day_first_date("text"), {"/".join(reversed(parts)): value for parts, value in days.items()}, [])
+
+
+def test_csv_fields_agree_with_python_on_random_lines(check):
+    def fields(line):
+        """Python's reader allows stray quotes, so its fields must also give the line back."""
+        parsed, rest = next(csv.reader([line])), f"{line},"
+        for field in parsed:
+            written = '"' + field.replace('"', '""') + '"' if rest.startswith('"') or '"' in field else field
+            if not rest.startswith(f"{written},"):
+                return None
+            rest = rest[len(written) + 1 :]
+        return [field or None for field in parsed]
+
+    check(csv_fields("text"), {line: fields(line) for line in random_texts('"",,a \\', 8)}, [])
+
+
 def test_exact_ratio_equals_fraction_arithmetic(spark):
     rng = random.Random(1)
     cases = [(201, 200), (-201, 200), (201, -200), (-1, -8), (0, -3), (1, 1000), (5, 0), (2**62 + 1, 2**40)]

@@ -60,8 +60,9 @@ def results(request, spark, folder):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_sql_states(results, folder, name):
+def test_query_returns_what_its_sql_states(results, folder, messy_staging, name):
     actual, expected = results[name].result(), run_sql(QUERIES[name][1], folder)
+    assert expected.num_rows or folder != messy_staging, "an empty match proves nothing"
     assert_same_table(actual, expected)
     for column in SORTED_BY.get(name, []):
         assert actual[column].equals(expected[column])
