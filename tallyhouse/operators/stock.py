@@ -57,7 +57,7 @@ class Stock:
 
     def daily_rows(self, condition: str = "true") -> DataFrame:
         """The snapshot's rows, or those that meet an SQL condition on product and quantities."""
-        return expand_evenly(self.by_year().drop("year").where(condition))
+        return expand_evenly(self.intervals.where(condition))
 
     def during(self, days: DateSpan) -> Stock:
         """The same balances on those of `days` that the snapshot has."""
@@ -91,14 +91,7 @@ class Stock:
 
     def by_year(self) -> DataFrame:
         """The intervals cut at year ends, each with its `year`."""
-        pieces = self.intervals.selectExpr("*", "explode(sequence(year(valid_from), year(valid_to))) AS year")
-        return pieces.selectExpr(
-            "product_id",
-            "year",
-            "greatest(valid_from, make_date(year, 1, 1)) AS valid_from",
-            "least(valid_to, make_date(year, 12, 31)) AS valid_to",
-            *QUANTITIES,
-        )
+        return _cut_at_year_ends(self.intervals)
 
     def daily_total(self, value: str, name: str) -> DataFrame:
         """Per `snapshot_date` and `date_key`, the total of an SQL value over the day's rows.
@@ -130,14 +123,20 @@ def expand_evenly(intervals: DataFrame) -> DataFrame:
     """`expand` for many products, in tasks that are sized by the rows they make.
 
     An idle product is one small interval but a row on every day, so a split of intervals that
-    Spark thinks modest can hold billions of rows. Each task's rows come by year and then product,
-    so that readers of a written table can skip pages on either.
+    Spark thinks modest can hold billions of rows. Each task makes the rows of one year in product
+    order, so that a written table can be read, or replaced, by year and product.
     """
-    rows = intervals.selectExpr(f"nvl(sum({LENGTH}), 0)").first()[0]
+    pieces = _cut_at_year_ends(intervals)
+    rows_by_year = dict(pieces.groupBy("year").agg(F.expr(f"sum({LENGTH})")).collect())
+    if not rows_by_year:
+        return expand(intervals)
     cores = intervals.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(rows / _MOST_ROWS_PER_TASK), min(cores, rows // _FEWEST_ROWS_PER_TASK))
-    spread = intervals.repartition(tasks, "product_id") if tasks > 1 else intervals
-    return expand(spread.sortWithinPartitions(F.year("valid_from"), "product_id", "valid_from"))
+    rows_per_task = min(max(sum(rows_by_year.values()) / cores, _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
+    tasks_per_year = ceil(max(rows_by_year.values()) / rows_per_task)
+    years = range(min(rows_by_year), max(rows_by_year) + 1)
+    task = F.expr(f"(year - {years.start}) * {tasks_per_year} + pmod(hash(product_id), {tasks_per_year})")
+    spread = pieces.repartitionById(len(years) * tasks_per_year, task)
+    return expand(spread.sortWithinPartitions("product_id", "valid_from").drop("year"))
 
 
 def movements(receipts: DataFrame, sales: DataFrame, *, trim_ids: bool = True) -> DataFrame:
@@ -207,6 +206,15 @@ def stock_differences(old: Stock, new: Stock) -> DataFrame:
     return stretches.where("old IS DISTINCT FROM new")
 
 
+def _cut_at_year_ends(intervals: DataFrame) -> DataFrame:
+    pieces = intervals.selectExpr("*", "explode(sequence(year(valid_from), year(valid_to))) AS year")
+    return pieces.selectExpr(
+        "* EXCEPT (valid_from, valid_to)",
+        "greatest(valid_from, make_date(year, 1, 1)) AS valid_from",
+        "least(valid_to, make_date(year, 12, 31)) AS valid_to",
+    )
+
+
 def _product_id(trim_ids: bool) -> str:
     return "trim(product_id) AS product_id" if trim_ids else "product_id"
 

@@ -24,9 +24,11 @@ from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
 
 INTERVALS = "stock_intervals"
 
-# If more than this share of the products is restated, writing all rows anew from the intervals
-# is cheaper than reading the stored files to keep the others.
-_PATCH_SHARE = 0.1
+# A restatement replaces only the changed products, or only the years from the first change on, if
+# they are at most these shares of the table. Beyond that, writing all rows anew is cheaper than
+# reading stored files to keep the others.
+_FEW_PRODUCTS = 0.1
+_FEW_DAYS = 0.5
 
 
 def stored_stock(tables: TableSet) -> Stock:
@@ -96,12 +98,8 @@ def restate_snapshot(stock: Stock, warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.release() as release:
         differences = materialize(stock_differences(stored_stock(release), stock), "stock-differences")
-        restated = differences.select("product_id").distinct()
-        changed, products = side_by_side(release.spark, [restated.count, stock.on(stock.days.last).count])
-        if changed > products * _PATCH_SHARE:
-            _write(stock, release.replace)
-        elif changed:
-            _patch(release, stock, materialize(restated, "restated-products"))
+        if not differences.isEmpty():
+            _rewrite(release, stock, differences)
         _describe(release, stock)
 
     present = differences.where("new IS NOT NULL").selectExpr(
@@ -110,22 +108,38 @@ def restate_snapshot(stock: Stock, warehouse: Warehouse) -> DataFrame:
     return expand_evenly(present)
 
 
-def _patch(release: Release, stock: Stock, products: DataFrame) -> None:
-    """Replace all stored rows of some products."""
-    side_by_side(release.spark, [partial(release.drop_rows, name, products) for name in (SNAPSHOT.name, INTERVALS)])
-    _write(replace(stock, intervals=stock.intervals.join(products, "product_id", "left_semi")), release.append)
+def _rewrite(release: Release, stock: Stock, differences: DataFrame) -> None:
+    changed = differences.groupBy("product_id").agg(F.expr("min(valid_from) AS since"))
+    products, since = changed.selectExpr("count(*)", "trunc(min(since), 'year')").first()
+    recent = stock.during(DateSpan(since, stock.days.last))
+
+    if products <= stock.on(stock.days.last).count() * _FEW_PRODUCTS:
+        ids = materialize(changed.drop("since"), "restated-products")
+        side_by_side(release.spark, [partial(release.drop_rows, name, ids) for name in (SNAPSHOT.name, INTERVALS)])
+        _write(replace(stock, intervals=stock.intervals.join(ids, "product_id", "left_semi")), release.append)
+    elif len(recent.days) <= len(stock.days) * _FEW_DAYS:
+        _write_intervals(stock, release.replace)
+        release.drop_where(SNAPSHOT.name, f"snapshot_date >= DATE'{since}'")
+        release.append(SNAPSHOT.name, recent.daily_rows())
+    else:
+        _write(stock, release.replace)
 
 
 def _write(stock: Stock, put: Callable[[str, DataFrame], None]) -> None:
-    """Write intervals and daily rows with `put`, and check for nulls and for one row per product and day."""
+    """Write intervals and daily rows with `put`, one of a release's ways to write."""
+    writes = [lambda: _write_intervals(stock, put), lambda: put(SNAPSHOT.name, stock.daily_rows())]
+    side_by_side(stock.intervals.sparkSession, writes)
+
+
+def _write_intervals(stock: Stock, put: Callable[[str, DataFrame], None]) -> None:
+    """Write the intervals, checking for nulls and that they add up to one row per product and day."""
     intervals, written = measured(
         stock.intervals,
         rows=f"nvl(sum({LENGTH}), 0)",
         products=f"count_if(valid_to = DATE'{stock.days.last}')",
         incomplete=f"count(*) - count({', '.join(stock.intervals.columns)})",
     )
-    writes = [lambda: put(INTERVALS, intervals), lambda: put(SNAPSHOT.name, stock.daily_rows())]
-    side_by_side(intervals.sparkSession, writes)
+    put(INTERVALS, intervals)
     figures = written.get
     if figures["incomplete"] or figures["rows"] != figures["products"] * len(stock.days):
         raise DataQualityError(f"the snapshot does not cover each product's {len(stock.days)} days once: {figures}")

@@ -9,7 +9,7 @@ leaves the published tables as they were, and running readers keep the files the
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -31,6 +31,8 @@ _PUBLISHED = "_published"
 _FINISHED = "_finished"
 _PUBLISHING = Lock()
 
+_Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TableVersion:
@@ -104,22 +106,20 @@ class Release(TableSet):
         self._add(name, addition)
 
     def drop_rows(self, name: str, keys: DataFrame) -> None:
-        """Leave out the rows that match a row of `keys` in all its columns, null matching null.
+        """Leave out the rows that match a row of `keys` in all its columns, null matching null."""
+        self._drop(
+            name,
+            dropped=lambda rows: rows.join(keys, same_key(rows, keys, keys.columns), "left_semi"),
+            kept=lambda rows: rows.join(keys, same_key(rows, keys, keys.columns), "left_anti"),
+        )
 
-        A scan of the key columns finds the files with a match, and only those are written anew.
-        """
-        version, stored = self._version(name), self.read(name)
-        located = stored.select(*keys.columns, "_metadata.file_path")
-        matches = located.join(keys, same_key(located, keys, keys.columns), "left_semi")
-        touched = {_below_root(file) for (file,) in matches.select("file_path").distinct().collect()}
-        if not touched:
-            return
-        split_folders = {dirname(file) for file in touched} & set(version.paths)
-        their_files = {file for file in map(_below_root, stored.inputFiles()) if dirname(file) in split_folders}
-        untouched = (set(version.paths) | their_files) - split_folders - touched
-        affected = self._scan(version.columns, sorted(touched))
-        rewritten = self._write(name, affected.join(keys, same_key(affected, keys, keys.columns), "left_anti"))
-        self.versions[name] = TableVersion(version.columns, [*sorted(untouched), rewritten], version.notes)
+    def drop_where(self, name: str, condition: str) -> None:
+        """Leave out the rows for which an SQL condition is true."""
+        self._drop(
+            name,
+            dropped=lambda rows: rows.where(condition),
+            kept=lambda rows: rows.where(f"NOT ({condition}) OR ({condition}) IS NULL"),
+        )
 
     def compact(self, name: str) -> None:
         """Write a table anew in files of even size, after many small changes."""
@@ -135,6 +135,19 @@ class Release(TableSet):
         """Take over all or some tables that are already written under the same root."""
         self.versions.update({name: tables.versions[name] for name in names or tables.versions})
 
+    def _drop(self, name: str, dropped: _Selection, kept: _Selection) -> None:
+        """A narrow scan finds the files that hold a dropped row, and only those are written anew."""
+        version, stored = self._version(name), self.read(name)
+        files = dropped(stored.select("*", "_metadata.file_path")).select("file_path").distinct()
+        touched = {_below_root(file) for (file,) in files.collect()}
+        if not touched:
+            return
+        split_folders = {dirname(file) for file in touched} & set(version.paths)
+        their_files = {file for file in map(_below_root, stored.inputFiles()) if dirname(file) in split_folders}
+        untouched = (set(version.paths) | their_files) - split_folders - touched
+        rewritten = self._write(name, kept(self._scan(version.columns, sorted(touched))))
+        self.versions[name] = TableVersion(version.columns, [*sorted(untouched), rewritten], version.notes)
+
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{name}/{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{path}")

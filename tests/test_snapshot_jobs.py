@@ -1,9 +1,11 @@
 """Whatever is done to the stored snapshot, it ends up equal to one derived from scratch."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from tallyhouse.errors import DataQualityError
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES, SNAPSHOT, DateSpan
 from tallyhouse.operators.stock import derive_stock
 from tallyhouse.plans.snapshot import extend_snapshot, reload_snapshot, restate_snapshot, store_snapshot, stored_stock
@@ -90,3 +92,22 @@ def test_restating_can_add_and_drop_days_and_products(spark, warehouse, products
     shifted = derive_stock(products.where("product_id != '9'"), receipts, sales(spark, ("2", 7, 0)), until(9))
     assert bag_of(restate_snapshot(shifted, warehouse), "snapshot_date", "previous_on_hand") == {(may(7), None): 29}
     assert_stored(warehouse, shifted)
+
+
+def test_restating_recent_days_of_many_products_keeps_the_files_of_earlier_years(spark, warehouse, products):
+    days = DateSpan(date(2019, 1, 1), may(9))
+    receipts = typed(spark, RECEIPTS, [{"product_id": "1", "receipt_date": days.first, "received_quantity": 10}])
+    store_snapshot(derive_stock(products, receipts, sales(spark, ("1", 8, 1)), days), warehouse)
+    last_year = warehouse.read(SNAPSHOT.name).where("date_key < 20200101").select("_metadata.file_name").distinct()
+    late = derive_stock(products, receipts, sales(spark, *((str(number), 5, 2) for number in range(20))), days)
+
+    assert restate_snapshot(late, warehouse).count() == 19
+    assert_stored(warehouse, late)
+    assert set(rows_of(last_year)) < set(rows_of(warehouse.read(SNAPSHOT.name), "_metadata.file_name"))
+
+
+def test_a_snapshot_with_a_product_and_day_twice_is_not_published(spark, warehouse, products, receipts):
+    stock = derive_stock(products, receipts, sales(spark), until(9))
+    with pytest.raises(DataQualityError):
+        store_snapshot(replace(stock, intervals=stock.intervals.union(stock.during(until(3)).intervals)), warehouse)
+    assert not warehouse.tables().versions
