@@ -6,15 +6,17 @@ from datetime import date
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.model import PRODUCTS, RECEIPTS, SALES, SALES_UPDATES
+from tallyhouse.model import LOADED_TABLES, PRODUCTS, RECEIPTS, SALES, SALES_UPDATES
+from tallyhouse.sources.warehouse import Warehouse
 from tests.builders import rows_of, write_csv, write_staged, write_staging
 
 
-def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
-    def run(command, *flags, **options):
-        arguments = [text for name, value in options.items() for text in (f"--{name.replace('_', '-')}", str(value))]
-        return main([command, *flags, *arguments])
+def run(command, *flags, **options):
+    arguments = [text for name, value in options.items() for text in (f"--{name.replace('_', '-')}", str(value))]
+    return main([command, *flags, *arguments])
+
 
+def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
     line = {
         "row_id": 1,
         "order_id": "O",
@@ -64,6 +66,39 @@ def test_from_csv_files_to_restated_stock(spark, warehouse, tmp_path, capsys):
     assert "Wednesday" in capsys.readouterr().out
 
 
+def test_a_warehouse_put_together_job_by_job(spark, warehouse, tmp_path):
+    ids = dict.fromkeys(SALES.required, "x")
+    line = {"row_id": 1, **ids, "order_date": "1/12/2018", "actual_qty_sold": 4}
+    receipt = {"receipt_date": "2018-11-30", "received_quantity": 10}
+    later = {**line, "row_id": 2, "delivery_no": 1}
+    tables = {PRODUCTS: [{"product_id": "x"}], RECEIPTS: [receipt], SALES_UPDATES: [later]}
+    staging, landing, marts = write_staging(tmp_path / "staging", tables), tmp_path / "landing", tmp_path / "marts"
+    write_csv(tmp_path / "csv" / "sales.csv", SALES, [line])
+    write_staged(landing / "raw_fact_sales" / "1.parquet", SALES, [line])
+    write_staged(landing / "raw_fact_receipt" / "1.parquet", RECEIPTS, [receipt])
+
+    for command, options in [
+        *(("load", {"staging": staging, "table": table.name}) for table in LOADED_TABLES if table is not SALES),
+        ("import-sales", {"extracts_folder": tmp_path / "csv"}),
+        ("link-calendar", {}),
+        ("store-snapshot", {}),
+        ("append-sales", {"staging": staging}),
+        ("reload-snapshot", {}),
+        ("stream-daily-sales", {"landing": landing}),
+        ("stream-stock-balance", {"landing": landing}),
+        ("audit", {"staging": staging, "target": marts}),
+        *((name, {"target": marts}) for name in ("publish-reports", "publish-kpis", "forecast", "stockout-risk")),
+    ]:
+        assert run(command, warehouse=warehouse.root, **options) == 0, command
+
+    assert rows_of(warehouse.read("daily_sales"), "units_sold") == [(4,)]
+    assert rows_of(warehouse.read("stock_balance"), "quantity_on_hand") == [(6,)]
+    published = Warehouse(spark, marts)
+    assert rows_of(published.read("year_end_inventory")) == [(2018, None, 2)]
+    assert rows_of(published.read("orphan_sales_customers")) == [("x",)]
+    assert [published.read(name).count() for name in ("sales_lines", "demand_forecast", "stockout_risk")] == [2, 3, 1]
+
+
 def test_mistakes_are_explained(spark, tmp_path, capsys):
     query = ["query", "--name", "snapshot_head", "--source", str(tmp_path)]
     assert main(query) == 1
