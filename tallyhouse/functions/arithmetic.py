@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def exact_ratio(numerator: str, denominator: str, *, times: str = "1") -> Column:
-    """`numerator * times / denominator` to two decimals, halves away from zero; null over zero.
+    """`numerator * times / denominator` to two decimals, halves away from zero. Division by zero gives null.
 
     The arguments are SQL expressions of whole numbers. Doubles misplace ties such as 201 / 200,
     and decimal division cuts digits before the final two are chosen, so the hundredths are found

@@ -1,4 +1,4 @@
-"""Expressions over whole rows."""
+"""Expressions that compare, match or multiply whole rows."""
 
 from __future__ import annotations
 
