@@ -18,6 +18,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def location(self) -> str:
+        """The absolute path with its scheme, which means the same folder on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
@@ -33,11 +37,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> bool:
+        return self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> bool:
         """Create a file that appears whole or not at all. False if the name is already taken."""
         pending = self._child(f"pending-{uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -66,10 +66,15 @@ def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observat
     return rows.observe(figures, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), figures
 
 
-def _current_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The application's own folder under `spark.checkpoint.dir`, which outlasts every `scratch_block`."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    return _BLOCK_FOLDER.get() or _application_folder(context, shared_folder(configured, context.master))
+    return _application_folder(context, shared_folder(configured, context.master))
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _BLOCK_FOLDER.get() or application_folder(spark)
 
 
 @cache
