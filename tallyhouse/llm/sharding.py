@@ -53,7 +53,7 @@ def write_shards(docs: DataFrame, target: str, shards: int, seed: int = 0, bucke
 
     prepare_workers(spark)
     schema = StructType(list(scattered.schema)).add("slot", LongType())
-    rows = scattered.groupBy(_BUCKET).applyInArrow(shuffled, schema.toNullable())
+    rows = scattered.groupBy(_BUCKET).applyInArrow(shuffled, schema)
     rows = unboxed(rows, **{name: F.col(name) for name in (*_BUCKET, "slot")})
     rows.sortWithinPartitions(*_BUCKET, "slot").write.parquet(f"{target}/rows", partitionBy=_BUCKET, compression="zstd")
 
