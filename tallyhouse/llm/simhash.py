@@ -30,7 +30,7 @@ _SHINGLES_AT_ONCE = 60_000
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_from: int = 128
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_from: int = 2_000
 ) -> DataFrame:
     """One row per input row: `doc_id`, its 64-bit `fingerprint`, and `component_id`.
 
@@ -49,7 +49,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_from: int = 128
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_from: int = 2_000
 ) -> DataFrame:
     """Exactly one row, that with the smallest id, of each of the `near_duplicate_groups`. Columns are unchanged."""
     _, keepers = _group_keepers(docs, shingle_words, max_distance, crowded_from)
