@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all UTF-8 files in and below `folder`, each task's lines in file order.
@@ -16,3 +18,24 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         "_metadata.file_block_start = 0 AS first_block",
     )
+
+
+def unread_files(spark: SparkSession, folder: str) -> list[tuple[str, str | None]]:
+    """The files of which `read_lines` gives no line, each with the reason unless it is just empty.
+
+    Spark passes over names that start with an underscore or a dot, or end in `._COPYING_`. The
+    markers and checksums that its own writers leave are no extracts, and are not listed.
+    """
+    return [
+        (uri, "hidden file name" if size else None)
+        for names, uri, size in Folder(spark.sparkContext, str(folder)).files()
+        if (not size or any(map(_is_hidden, names))) and not _is_marker(names[-1])
+    ]
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
+
+
+def _is_marker(name: str) -> bool:
+    return name == "_SUCCESS" or name.startswith(".") and name.endswith(".crc")

@@ -26,6 +26,18 @@ class Folder:
         """The names of the files and folders directly inside."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def files(self) -> Iterator[tuple[list[str], str, int]]:
+        """Each file in and below the folder: the names that lead to it, its URI and its size."""
+        waiting = [([], self._path)]
+        while waiting:
+            above, folder = waiting.pop()
+            for entry in self._files.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    waiting.append(([*above, path.getName()], path))
+                else:
+                    yield [*above, path.getName()], path.toUri().toString(), entry.getLen()
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -66,6 +66,20 @@ def test_malformed_records_and_unknown_files_are_set_aside(spark, warehouse, tmp
     }
 
 
+def test_files_that_spark_would_pass_over_are_reported(spark, warehouse, tmp_path):
+    for name in ("south.csv", "_north.csv", ".drafts/east.csv"):
+        write_csv(tmp_path / "in" / name, CUSTOMERS, [{"customer_id": "C1"}])
+    for name in ("empty.csv", "_SUCCESS"):
+        (tmp_path / "in" / name).touch()
+
+    summary = stage_csv_extracts(read_extracts(spark, tmp_path / "in"), warehouse)
+
+    assert {Path(name).name: counts for name, *counts in rows_of(summary, "file_name", "staged_rows", "bad_rows")} == {
+        "south.csv": [1, 0], "_north.csv": [0, 1], "east.csv": [0, 1], "empty.csv": [0, 0]
+    }
+    assert bag_of(warehouse.read("quarantine_csv_records"), "reject_reason") == {("hidden file name",): 2}
+
+
 def test_importing_sales_cleans_across_files_and_lists_unknown_ids(spark, warehouse, tmp_path):
     def line(row_id, **changes):
         return {
