@@ -31,17 +31,23 @@ _UPPER_DECILE = 1.2816
 # Part deliveries are common, so a small quantity is suspect only if it could have lost a digit.
 _LOST_DIGIT = 0.12
 
-# Among fewer movements a single error is itself the upper decile, so the category's spread is used.
-_MOVES_FOR_OWN_SPREAD = 21
-
 _PLAUSIBLE_DAYS_OUTSIDE = 366
 
 
 def detect_movement_anomalies(
-    stock: Stock, products: DataFrame, receipts: DataFrame, sales: DataFrame, threshold: float = ANOMALY_SCORE
+    stock: Stock,
+    products: DataFrame,
+    receipts: DataFrame,
+    sales: DataFrame,
+    threshold: float = ANOMALY_SCORE,
+    moves_for_own_spread: int = 21,
 ) -> DataFrame:
     """The suspect movements of known products, those that explain a stock problem first.
 
+    Args:
+        moves_for_own_spread: A product with fewer movements is judged by its category's spread,
+            since a single error among so few is itself their upper decile.
+
     Returns:
         The movement's type, id, product, date and quantity, and then:
 
@@ -55,7 +61,8 @@ def detect_movement_anomalies(
     """
     listed = catalogue(products).select("product_id", "category", "target_stock_qty")
     moves = _movements(receipts, sales)
-    profiled = join_lookup(moves, _usual_quantities(moves, listed), ["movement_type", "product_id"])
+    usual = _usual_quantities(moves, listed, moves_for_own_spread)
+    profiled = join_lookup(moves, usual, ["movement_type", "product_id"])
     suspects = _judged(profiled, stock.calendar, threshold).dropna(subset="reason")
     suspects = materialize(gathered(suspects), "suspect-movements")
 
@@ -110,7 +117,7 @@ def _movements(receipts: DataFrame, sales: DataFrame) -> DataFrame:
     return incoming.unionByName(outgoing).where("quantity != 0")
 
 
-def _usual_quantities(moves: DataFrame, listed: DataFrame) -> DataFrame:
+def _usual_quantities(moves: DataFrame, listed: DataFrame, moves_for_own_spread: int) -> DataFrame:
     """The `centre` and `spread` of log quantities per movement type and product."""
     # In hundredths, the logarithm of an integer takes about 2,000 values, which bounds a histogram.
     size = F.expr("rint(100 * ln(abs(double(quantity)))) / 100 AS size")
@@ -128,7 +135,7 @@ def _usual_quantities(moves: DataFrame, listed: DataFrame) -> DataFrame:
     def blended(figure: str, own_figure: str) -> str:
         return f"(moves * {own_figure} + {_CATEGORY_WEIGHT} * peer_{figure}) / (moves + {_CATEGORY_WEIGHT})"
 
-    trusted_spread = f"IF(moves >= {_MOVES_FOR_OWN_SPREAD}, spread, peer_spread)"
+    trusted_spread = f"IF(moves >= {moves_for_own_spread}, spread, peer_spread)"
     return join_lookup(own, peers, ["movement_type", "category"]).selectExpr(
         "movement_type",
         "product_id",

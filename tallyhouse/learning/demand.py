@@ -1,9 +1,9 @@
 """Each product's demand in the three months after a cut-off.
 
 A product's recent and long-run sales rates are freed of its category's seasons and discounted by
-the chance that it has been discontinued. A linear model, trained by replaying earlier cut-offs,
-learns how to blend them, which also captures growth. The season of the forecast month scales the
-blend.
+the chance that it has been discontinued. A linear model, trained by replaying every earlier month
+end, learns how to blend them, which also captures growth. The season of the forecast month scales
+the blend.
 """
 
 from __future__ import annotations
@@ -23,42 +23,39 @@ FORECAST_CUTOFF = date(2018, 9, 30)
 _MONTHS_AHEAD = (1, 2, 3)
 _LONG_RUN = 36
 
-# Month 0 is the real cut-off. The outcomes of the others are all known by then.
-_ORIGINS = (0, -3, -6, -9, -12)
-
 # The prior odds that a product is discontinued in any one month.
 _DISCONTINUATION_ODDS = 0.01
 
-# With fewer examples nothing is fitted, and the discounted long-run rate is the forecast.
-_FEWEST_EXAMPLES = 100
-
 _RATES = {
     "quarter_rate": "quarter_units / least(age, 3)",
     "year_rate": "year_units / least(age, 12)",
     "live_year_rate": "alive * year_units / least(age, 12)",
     "live_long_rate": "alive * long_run_units / age",
-    "launch_rate": "IF(lines = 0, log1p(greatest(target_stock_qty, 1)), 0)",
+    "launch_rate": "IF(long_run_lines = 0, log1p(greatest(target_stock_qty, 1)), 0)",
 }
 
 
 def forecast_demand(products: DataFrame, sales: DataFrame, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """One row per product and forecast month: `forecast_units`, beside `actual_units` and `prior_year_units`.
 
-    Lines ordered after `cutoff` are read only for `actual_units`.
+    Lines ordered after `cutoff` are read only for `actual_units`. The model is `fitted` on every
+    earlier month end and month ahead whose outcome is known by then. No fit exists unless those
+    outcomes differ; the forecast is then the discounted long-run rate.
     """
     require_month_end(cutoff)
+    known = "origin + ahead <= 0"
+    outcome = f"IF({known}, actual_units, NULL)"
     examples, past = measured(
-        _examples(_monthly_demand(products, sales, cutoff)),
-        rows="count_if(origin < 0)",
-        varied="nvl(variance(IF(origin < 0, actual_units, NULL)) > 0, false)",
+        _examples(_monthly_demand(products, sales, cutoff)), varied=f"nvl(min({outcome}) < max({outcome}), false)"
     )
     examples = materialize(examples, "demand-examples")
-    if past.get["rows"] >= _FEWEST_EXAMPLES and past.get["varied"]:
+    fitted = past.get["varied"]
+    if fitted:
         examples = VectorAssembler(inputCols=list(_RATES), outputCol="features").transform(examples)
         blend = LinearRegression(
             labelCol="actual_units", weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal"
         )
-        predicted = blend.fit(examples.where("origin < 0")).transform(examples)
+        predicted = blend.fit(examples.where(known)).transform(examples)
     else:
         predicted = examples.withColumn("prediction", F.col("live_long_rate"))
     return predicted.where("origin = 0").selectExpr(
@@ -67,6 +64,7 @@ def forecast_demand(products: DataFrame, sales: DataFrame, cutoff: date = FORECA
         "actual_units",
         "prior_year_units",
         "round(greatest(prediction, 0), 4) AS forecast_units",
+        f"{fitted} AS fitted",
     )
 
 
@@ -76,53 +74,54 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
         "count(*) AS forecasts",
         "sum(abs(forecast_units - actual_units)) AS model_error",
         "sum(abs(prior_year_units / 12 - actual_units)) AS baseline_error",
+        "every(fitted) AS fitted",
     )
 
 
 def _monthly_demand(products: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
-    """Units and lines per product and month with sales. A product without any has one row of nulls."""
+    """Units and lines of every product in every month, from the first with sales to the last forecast."""
     lines = sales.selectExpr(
         "trim(product_id) AS product_id", f"{month_number('order_date', cutoff)} AS month", "actual_qty_sold"
     )
     totals = (
-        lines.where(f"month > {min(_ORIGINS) - _LONG_RUN} AND month <= {max(_MONTHS_AHEAD)}")
+        lines.where(f"month <= {max(_MONTHS_AHEAD)}")
         .groupBy("product_id", "month")
         .agg(F.expr("nvl(sum(actual_qty_sold), 0) AS units"), F.expr("count(*) AS lines"))
     )
-    monthly, history = measured(
-        catalogue(products).join(totals, "product_id", "left"), first_month="least(min(month), 0)"
-    )
-    monthly = materialize(monthly, "monthly-demand")
+    listed = materialize(catalogue(products), "catalogue")
+    totals, history = measured(totals.join(listed, "product_id", "left_semi"), first_month="least(min(month), 0)")
+    totals = materialize(totals, "monthly-totals")
     first_month = history.get["first_month"]
-    origins = [origin for origin in _ORIGINS if origin >= first_month]
-    return with_seasons(monthly, 1 - first_month).withColumn("origin", F.explode(F.lit(origins)))
+    months = listed.selectExpr("*", f"explode(sequence({first_month}, {max(_MONTHS_AHEAD)})) AS month")
+    monthly = months.join(totals, ["product_id", "month"], "left").fillna(0, ["units", "lines"])
+    return with_seasons(materialize(monthly, "monthly-demand"), 1 - first_month)
 
 
 def _examples(monthly: DataFrame) -> DataFrame:
     """Per product, origin and month ahead: the rates as known at the origin, and what then sold."""
+    in_order = "PARTITION BY product_id ORDER BY month"
 
-    def recent(months: int, value: str) -> str:
-        return f"IF(month <= origin AND month > origin - {months}, {value}, NULL)"
+    def recent(months: int, aggregate: str) -> str:
+        return f"{aggregate} OVER ({in_order} ROWS {months - 1} PRECEDING)"
 
-    level = f"greatest(units, 0) / {season('month')}"
+    level = f"sum(greatest(units, 0) / {season('month')})"
     figures = {
-        "target_stock_qty": "max(target_stock_qty)",
-        "quarter_units": f"nvl(sum({recent(3, level)}), 0)",
-        "year_units": f"nvl(sum({recent(12, level)}), 0)",
-        "long_run_units": f"nvl(sum({recent(_LONG_RUN, level)}), 0)",
-        "prior_year_units": f"nvl(sum({recent(12, 'units')}), 0)",
-        "lines": f"nvl(sum({recent(_LONG_RUN, 'lines')}), 0)",
-        "age": f"nvl(max({recent(_LONG_RUN, 'origin - month')}), 0) + 1",
-        "silence": f"nvl(min({recent(_LONG_RUN, 'origin - month')}), 0)",
-        **{f"units_{ahead}": f"sum(IF(month = origin + {ahead}, units, 0))" for ahead in _MONTHS_AHEAD},
-        **{f"season_{ahead}": f"max({season(f'origin + {ahead}')})" for ahead in _MONTHS_AHEAD},
+        "quarter_units": recent(3, level),
+        "year_units": recent(12, level),
+        "long_run_units": recent(_LONG_RUN, level),
+        "prior_year_units": recent(12, "sum(units)"),
+        "long_run_lines": recent(_LONG_RUN, "sum(lines)"),
+        "age": f"nvl(month - {recent(_LONG_RUN, 'min(IF(lines > 0, month, NULL))')}, 0) + 1",
+        "silence": f"nvl(month - {recent(_LONG_RUN, 'max(IF(lines > 0, month, NULL))')}, 0)",
+        **{f"units_{ahead}": f"lead(units, {ahead}) OVER ({in_order})" for ahead in _MONTHS_AHEAD},
+        **{f"season_{ahead}": season(f"month + {ahead}") for ahead in _MONTHS_AHEAD},
     }
-    histories = monthly.groupBy("product_id", "origin").agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())
-    )
+    histories = monthly.selectExpr(
+        "product_id", "month AS origin", "target_stock_qty", *(f"{sql} AS {name}" for name, sql in figures.items())
+    ).where("origin <= 0")
 
     # Orders come at random, so the faster a product used to sell, the more its silence says.
-    alive = f"1 / (1 + {_DISCONTINUATION_ODDS}D * silence * exp(least(silence * lines / age, 30))) AS alive"
+    alive = f"1 / (1 + {_DISCONTINUATION_ODDS}D * silence * exp(least(silence * long_run_lines / age, 30))) AS alive"
     months = ", ".join(f"struct({n} AS ahead, units_{n} AS actual_units, season_{n} AS season)" for n in _MONTHS_AHEAD)
     return histories.selectExpr("*", alive, f"inline(array({months}))").selectExpr(
         "product_id",

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import join_lookup
 
-_SEASON_YEARS = 3
-
 # Units added to every month of a category, so that one with few sales gets a flat year.
 _SEASON_SMOOTHING = 100
 
@@ -41,9 +39,9 @@ def require_month_end(cutoff: date) -> None:
 def with_seasons(monthly: DataFrame, months_known: int) -> DataFrame:
     """Add `seasons`, the twelve factors by which each month's demand differs from the category's mean.
 
-    They are learned from `units` in the last whole years up to month 0. Read them with `season`.
+    They are learned from `units` in all whole years up to month 0. Read them with `season`.
     """
-    months = 12 * min(_SEASON_YEARS, months_known // 12)
+    months = 12 * (months_known // 12)
     volume = "greatest(units, 0)"
     mean = f"(sum({volume}) / 12 + {_SEASON_SMOOTHING})"
     factors = (f"(sum(IF(pmod(month, 12) = {n}, {volume}, 0)) + {_SEASON_SMOOTHING}) / {mean}" for n in range(12))

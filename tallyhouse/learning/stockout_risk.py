@@ -21,12 +21,8 @@ from tallyhouse.sources.scratch import materialize, measured
 
 RISK_CUTOFF = date(2018, 11, 30)
 
-_TRAINING_MONTHS = 12
 _LOOKBACK_MONTHS = 12
 
-# With fewer examples of either outcome nothing is fitted, and `thin_cover` is the risk.
-_FEWEST_EXAMPLES = 20
-
 _FEATURES = {
     "thin_cover": "greatest(year_sold, 0) / (greatest(year_sold, 0) + 12D * quantity_on_hand)",
     "below_reorder_point": "nvl(double(quantity_on_hand <= reorder_point_qty), 0)",
@@ -51,23 +47,32 @@ _FEATURES = {
 def predict_stockout_risk(stock: Stock, products: DataFrame, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """Each product in stock on `cutoff` with its `risk`, and whether it `stocked_out` the next month.
 
-    Days after `cutoff` are read only for `stocked_out`.
+    Days after `cutoff` are read only for `stocked_out`. The model is `fitted` on all earlier month
+    ends, until it converges. No fit exists unless both outcomes occur among them; `risk` is then
+    the outcome that always occurred, or one half if there is no history.
     """
     require_month_end(cutoff)
     examples, past = measured(
         _examples(stock, products, cutoff),
-        rarer="least(count_if(month < 0 AND stocked_out), count_if(month < 0 AND NOT stocked_out))",
+        examples="count_if(month < 0 AND stocked_out IS NOT NULL)",
+        stockouts="count_if(month < 0 AND stocked_out)",
     )
     examples = materialize(examples, "stockout-examples")
-    if past.get["rarer"] >= _FEWEST_EXAMPLES:
+    count, stockouts = past.get["examples"], past.get["stockouts"]
+    fitted = 0 < stockouts < count
+    if fitted:
         examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
         training = examples.where("month < 0").selectExpr("features", "double(stocked_out) AS label").dropna()
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=8, tol=0.05)
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, maxIter=1_000)
         predicted = logistic.fit(training).transform(examples)
     else:
-        predicted = examples.withColumn("prediction", F.col("thin_cover"))
+        predicted = examples.withColumn("prediction", F.lit(stockouts / count if count else 0.5))
     return predicted.where(F.col("closing_day") == cutoff).selectExpr(
-        "product_id", "quantity_on_hand", "nvl(stocked_out, false) AS stocked_out", "round(prediction, 6) AS risk"
+        "product_id",
+        "quantity_on_hand",
+        "nvl(stocked_out, false) AS stocked_out",
+        "round(prediction, 6) AS risk",
+        f"{fitted} AS fitted",
     )
 
 
@@ -79,16 +84,17 @@ def risk_accuracy(risks: DataFrame) -> DataFrame:
         F.expr("count(*) AS products"),
         F.expr("count_if(stocked_out) AS stockouts"),
         F.when(F.expr("min(stocked_out) != max(stocked_out)"), area).alias("area_under_roc"),
+        F.expr("every(fitted) AS fitted"),
     )
 
 
 def _examples(stock: Stock, products: DataFrame, cutoff: date) -> DataFrame:
     """Features of each product in stock at each month end, and the outcome of the month after."""
     outcome_end = month_start(cutoff, 2) - timedelta(days=1)
-    recent = stock.during(DateSpan(month_start(cutoff, -_TRAINING_MONTHS - _LOOKBACK_MONTHS), outcome_end))
+    history = stock.during(DateSpan(stock.days.first, outcome_end))
     months = f"sequence({month_number('valid_from', cutoff)}, {month_number('valid_to', cutoff)})"
     month_ends = (
-        recent.intervals.selectExpr("*", f"explode({months}) AS month")
+        history.intervals.selectExpr("*", f"explode({months}) AS month")
         .groupBy("product_id", "month")
         .agg(
             F.expr("max_by(quantity_on_hand, valid_from) AS quantity_on_hand"),
@@ -111,11 +117,9 @@ def _examples(stock: Stock, products: DataFrame, cutoff: date) -> DataFrame:
         f"lead(ran_out) OVER ({in_order}) AS stocked_out",
     )
     monthly = materialize(trailing.join(catalogue(products), "product_id"), "monthly-stock")
-    first = recent.days.first
+    first = history.days.first
     whole_months = max(0, (cutoff.year - first.year) * 12 + cutoff.month - first.month)
-    in_stock = with_seasons(monthly, whole_months).where(
-        f"quantity_on_hand > 0 AND month BETWEEN {-_TRAINING_MONTHS} AND 0"
-    )
+    in_stock = with_seasons(monthly, whole_months).where("quantity_on_hand > 0 AND month <= 0")
     return in_stock.selectExpr(
         "product_id",
         "month",

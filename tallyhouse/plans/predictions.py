@@ -1,4 +1,4 @@
-"""Publishing a model's predictions together with how well they held up after the cut-off."""
+"""Publishing a model's predictions together with whether it was fitted and how well it held up."""
 
 from __future__ import annotations
 
@@ -34,4 +34,4 @@ def _publish(
         release.replace(f"{name}_accuracy", accuracy(release.read(name)))
     if logger.isEnabledFor(logging.INFO):
         logger.info("%s held out: %s", name, release.read(f"{name}_accuracy").first().asDict())
-    return release.read(name)
+    return release.read(name).drop("fitted")

@@ -21,7 +21,8 @@ def test_the_forecast_beats_a_twelfth_of_the_prior_year(spark, sample_data, ware
     model = sum(abs(row.forecast_units - row.actual_units) for row in forecasts)
     baseline = sum(abs(row.prior_year_units / 12 - row.actual_units) for row in forecasts)
     assert model < 0.9 * baseline
-    assert rows_of(warehouse.read("demand_forecast_accuracy")) == [pytest.approx((len(forecasts), model, baseline))]
+    accuracy = warehouse.read("demand_forecast_accuracy")
+    assert rows_of(accuracy) == [pytest.approx((len(forecasts), model, baseline, True))]
 
 
 def test_the_risk_ranks_products_that_run_out_above_the_others(spark, sample_data, warehouse):
@@ -29,7 +30,7 @@ def test_the_risk_ranks_products_that_run_out_above_the_others(spark, sample_dat
     out, fine = ([row.risk for row in risks if row.stocked_out == outcome] for outcome in (True, False))
     area = sum((a > b) + (a == b) / 2 for a in out for b in fine) / (len(out) * len(fine))
     assert area >= 0.8
-    assert rows_of(warehouse.read("stockout_risk_accuracy")) == [pytest.approx((len(risks), len(out), area))]
+    assert rows_of(warehouse.read("stockout_risk_accuracy")) == [pytest.approx((len(risks), len(out), area, True))]
 
 
 def test_messy_data_gives_exact_outcomes_and_usable_scores(spark, messy_staging):
@@ -66,11 +67,19 @@ def test_later_movements_do_not_change_a_risk(spark, sample_data):
     assert history == pytest.approx(everything, abs=2e-6)
 
 
-def test_with_too_little_history_a_steady_seller_keeps_its_rate(spark):
+def test_both_models_are_fitted_on_the_smallest_tables_too(spark, sample_data, warehouse):
+    predictions.forecast_product_demand(spark, str(sample_data / "sf0.001"), warehouse.root)
+    predictions.predict_stockout_risk(spark, str(sample_data / "sf0.001"), warehouse.root)
+    assert all(warehouse.read(f"{name}_accuracy").first().fitted for name in ("demand_forecast", "stockout_risk"))
+
+
+@pytest.mark.parametrize(("months", "fitted"), [((7, 8, 9), True), ((9,), False)], ids=["few examples", "none"])
+def test_a_steady_seller_keeps_its_rate(spark, months, fitted):
     products = typed(spark, PRODUCTS, [{"product_id": "steady"}, {"product_id": " steady"}, {"product_id": "unsold"}])
-    lines = [{"product_id": "steady", "order_date": date(2018, month, 9), "actual_qty_sold": 6} for month in (7, 8, 9)]
+    lines = [{"product_id": "steady", "order_date": date(2018, month, 9), "actual_qty_sold": 6} for month in months]
     forecasts = forecast_demand(products, typed(spark, SALES, lines))
-    assert sorted(rows_of(forecasts, "product_id", "forecast_units")) == [("steady", 6)] * 3 + [("unsold", 0)] * 3
+    expected = [(name, pytest.approx(units, abs=0.05), fitted) for name, units in [("steady", 6), ("unsold", 0)] * 3]
+    assert rows_of(forecasts.orderBy("month_start", "product_id"), "product_id", "forecast_units", "fitted") == expected
     with pytest.raises(ValueError, match="last day of a month"):
         forecast_demand(products, typed(spark, SALES, lines), date(2018, 9, 15))
 
