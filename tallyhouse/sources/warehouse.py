@@ -4,21 +4,24 @@ Overwriting a Parquet folder is not atomic and cannot read the table it replaces
 goes to a new folder, and a small numbered JSON listing says which folders make up each table. A
 job's changes become visible together when it adds the next listing. A job that stops before then
 leaves the published tables as they were, and running readers keep the files they started with.
+
+Rows are replaced by key without touching stored files: the new rows are written as a patch, and a
+read leaves out what later patches replace. `compact` folds the patches in.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from posixpath import dirname
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConcurrentChangeError, MissingTableError
 from tallyhouse.functions.rows import same_key
@@ -31,16 +34,25 @@ _PUBLISHED = "_published"
 _FINISHED = "_finished"
 _PUBLISHING = Lock()
 
-_Selection = Callable[[DataFrame], DataFrame]
+# A patch's rows say which patch they are, and whether they replace earlier rows or only join them.
+_PATCH_COLUMNS = {"_patch": "int", "_replaces": "boolean"}
+
+# This many patches are merged into one, so that a stream's listing stays small.
+_MOST_PATCHES = 50
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One state of a table: its column types, its paths below the root, and its job's notes."""
+    """One state of a table: its column types, its folders below the root, and its job's notes.
+
+    `patches` are later folders, oldest first, whose rows replace earlier ones with the same `patch_key`.
+    """
 
     columns: dict[str, str]
     paths: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+    patch_key: list[str] = field(default_factory=list)
 
 
 class TableSet:
@@ -56,7 +68,12 @@ class TableSet:
 
     def read(self, name: str) -> DataFrame:
         version = self._version(name)
-        return self._scan(version.columns, version.paths)
+        rows = self._scan(version.columns, version.paths)
+        if not version.patches:
+            return rows
+        replaced = self._scan(version.columns | _PATCH_COLUMNS, version.patches).where("_replaces")
+        unchanged = rows.join(replaced, same_key(rows, replaced, version.patch_key), "left_anti")
+        return unchanged.unionByName(self._patches_in_force(version).drop(*_PATCH_COLUMNS))
 
     def notes(self, name: str) -> dict[str, Any]:
         """What the job that wrote the table recorded about it."""
@@ -67,6 +84,11 @@ class TableSet:
             raise MissingTableError(f"{self.root} has no table {name}")
         return self.versions[name]
 
+    def _patches_in_force(self, version: TableVersion) -> DataFrame:
+        latest = f"max(IF(_replaces, _patch, 0)) OVER (PARTITION BY {', '.join(version.patch_key)})"
+        patches = self._scan(version.columns | _PATCH_COLUMNS, version.patches)
+        return patches.withColumn("_latest", F.expr(latest)).where("_patch >= _latest").drop("_latest")
+
     def _scan(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(*(f"{self.root}/{path}" for path in paths))
 
@@ -96,71 +118,52 @@ class Release(TableSet):
 
         A column that only one side has is null on the other.
         """
-        self._add(name, self._write_addition(name, rows))
+        stored = self._widened_for(name, rows)
+        if stored.patches:
+            self._add_patch(name, stored, rows, replaces=False)
+        else:
+            path = self._write(name, _conformed(rows, stored.columns))
+            self.versions[name] = replace(stored, paths=[*stored.paths, path])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows in place of the stored ones with the same key. `rows` is computed once."""
-        addition = self._write_addition(name, rows)
-        if name in self:
-            self.drop_rows(name, self._scan(addition.columns, addition.paths).select(*key))
-        self._add(name, addition)
-
-    def drop_rows(self, name: str, keys: DataFrame) -> None:
-        """Leave out the rows that match a row of `keys` in all its columns, null matching null."""
-        self._drop(
-            name,
-            dropped=lambda rows: rows.join(keys, same_key(rows, keys, keys.columns), "left_semi"),
-            kept=lambda rows: rows.join(keys, same_key(rows, keys, keys.columns), "left_anti"),
-        )
-
-    def drop_where(self, name: str, condition: str) -> None:
-        """Leave out the rows for which an SQL condition is true."""
-        self._drop(
-            name,
-            dropped=lambda rows: rows.where(condition),
-            kept=lambda rows: rows.where(f"NOT ({condition}) OR ({condition}) IS NULL"),
-        )
+        """Add rows in place of all stored ones with the same key, null matching null. Only `rows` are written."""
+        if name not in self:
+            return self.replace(name, rows)
+        if self.versions[name].patch_key not in ([], list(key)):
+            self.compact(name)
+        self._add_patch(name, replace(self._widened_for(name, rows), patch_key=list(key)), rows, replaces=True)
 
     def compact(self, name: str) -> None:
-        """Write a table anew in files of even size, after many small changes."""
+        """Write a table anew in files of even size and without patches, which makes it quicker to read."""
         path = self._write(name, self.read(name).hint("rebalance"))
         self.versions[name] = TableVersion(self.versions[name].columns, [path], self.notes(name))
 
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values with a table. They last until it is replaced or reloaded."""
         version = self._version(name)
-        self.versions[name] = TableVersion(version.columns, version.paths, {**version.notes, **notes})
+        self.versions[name] = replace(version, notes={**version.notes, **notes})
 
     def adopt(self, tables: TableSet, names: Sequence[str] | None = None) -> None:
         """Take over all or some tables that are already written under the same root."""
         self.versions.update({name: tables.versions[name] for name in names or tables.versions})
 
-    def _drop(self, name: str, dropped: _Selection, kept: _Selection) -> None:
-        """A narrow scan finds the files that hold a dropped row, and only those are written anew."""
-        version, stored = self._version(name), self.read(name)
-        files = dropped(stored.select("*", "_metadata.file_path")).select("file_path").distinct()
-        touched = {_below_root(file) for (file,) in files.collect()}
-        if not touched:
-            return
-        split_folders = {dirname(file) for file in touched} & set(version.paths)
-        their_files = {file for file in map(_below_root, stored.inputFiles()) if dirname(file) in split_folders}
-        untouched = (set(version.paths) | their_files) - split_folders - touched
-        rewritten = self._write(name, kept(self._scan(version.columns, sorted(touched))))
-        self.versions[name] = TableVersion(version.columns, [*sorted(untouched), rewritten], version.notes)
-
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{name}/{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{path}")
         return path
 
-    def _write_addition(self, name: str, rows: DataFrame) -> TableVersion:
-        declared = self.versions[name].columns if name in self else {}
-        columns = declared | {column: kind for column, kind in rows.dtypes if column not in declared}
-        return TableVersion(columns, [self._write(name, _conformed(rows, columns))])
-
-    def _add(self, name: str, addition: TableVersion) -> None:
+    def _widened_for(self, name: str, rows: DataFrame) -> TableVersion:
         stored = self.versions.get(name, TableVersion({}, []))
-        self.versions[name] = TableVersion(addition.columns, stored.paths + addition.paths, stored.notes)
+        added = {column: kind for column, kind in rows.dtypes if column not in stored.columns}
+        return replace(stored, columns=stored.columns | added)
+
+    def _add_patch(self, name: str, stored: TableVersion, rows: DataFrame, *, replaces: bool) -> None:
+        patches = stored.patches
+        if len(patches) >= _MOST_PATCHES:
+            patches = [self._write(name, self._patches_in_force(stored).withColumn("_patch", F.lit(0)))]
+        marks = {"_patch": F.lit(len(patches)), "_replaces": F.lit(replaces)}
+        path = self._write(name, _conformed(rows, stored.columns).withColumns(marks))
+        self.versions[name] = replace(stored, patches=[*patches, path])
 
 
 class Warehouse:
@@ -210,7 +213,7 @@ class Warehouse:
         The library never removes them, because it cannot know who still reads or writes there.
         """
         listed = [*self.tables().versions.items(), *self.work_in_progress().tables().versions.items()]
-        used = {path.split("/")[1] for _, version in listed for path in version.paths}
+        used = {path.split("/")[1] for _, version in listed for path in version.paths + version.patches}
         return sorted(
             f"{self.root}/{name}/{folder}"
             for name in dict(listed)
@@ -246,11 +249,6 @@ def _listing_name(number: int) -> str:
     return f"{number:09d}.json"
 
 
-def _below_root(file_path: str) -> str:
-    """The `table/folder/file` that a data file's full path ends in."""
-    return "/".join(file_path.split("/")[-3:])
-
-
 def _conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     given = {name: f"`{name}`" for name in rows.columns}
     casts = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in columns.items())

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -81,6 +82,12 @@ def bag_of(frame, *columns):
     return Counter(rows_of(frame, *columns))
 
 
+def rows_in_new_files(frame, earlier_files):
+    """How many rows are in the files that `frame` reads beside `earlier_files`."""
+    new_files = set(frame.inputFiles()) - earlier_files
+    return sum(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in new_files)
+
+
 def run_sql(statement, folder):
     """The result of DuckDB SQL over a folder's Parquet tables."""
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@ from tallyhouse.errors import ConcurrentChangeError, MissingTableError
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize, scratch_block, shared_folder
 from tallyhouse.sources.warehouse import Warehouse
-from tests.builders import bag_of, rows_of
+from tests.builders import bag_of, rows_in_new_files, rows_of
 
 
 def values(spark, rows, columns="id, name"):
@@ -57,15 +57,34 @@ def test_reload_keeps_columns_order_and_types(spark, warehouse):
     assert rows_of(warehouse.read("t")) == [(2, "b")]
 
 
-def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+def test_upsert_writes_only_its_rows_though_every_file_holds_one_of_its_keys(spark, warehouse):
     with warehouse.release() as release:
-        release.upsert("t", values(spark, "(1, 'a')"), ["id"])
-        (untouched,) = release.read("t").inputFiles()
+        release.replace("t", spark.range(0, 1_000, 1, 10).selectExpr("id", "'old' AS name"))
+    stored = set(warehouse.read("t").inputFiles())
+    with warehouse.release() as release:
+        release.upsert("t", spark.range(0, 1_000, 100).selectExpr("id", "'new' AS name"), ["id"])
+
+    assert bag_of(warehouse.read("t"), "name") == {("old",): 990, ("new",): 10}
+    assert rows_in_new_files(warehouse.read("t"), stored) == 10
+    assert not warehouse.unused_folders()
+
+
+def test_later_changes_win_through_merging_and_compacting_patches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse._MOST_PATCHES", 3)
+    with warehouse.release() as release:
+        release.upsert("t", values(spark, "(1, 'a'), (5, 'x'), (5, 'y')"), ["id"])
         release.upsert("t", values(spark, "(2, 'b'), (3, 'c'), (NULL, 'd')"), ["id"])
+        release.append("t", values(spark, "(1, 'also'), (2, 'gone'), (3, 'also')"))
+        release.upsert("t", values(spark, "(2, 'B'), (NULL, 'D'), (4, 'e')"), ["id"])
+        release.upsert("t", values(spark, "(4, 'E'), (5, 'Z')"), ["id"])
+    expected = [(1, "a"), (1, "also"), (2, "B"), (3, "c"), (3, "also"), (None, "D"), (4, "E"), (5, "Z")]
+    assert bag_of(warehouse.read("t")) == dict.fromkeys(expected, 1)
+    assert len(warehouse.tables().versions["t"].patches) == 2
+
     with warehouse.release() as release:
-        release.upsert("t", values(spark, "(2, 'B'), (NULL, 'D'), (4, 'E')"), ["id"])
-    assert bag_of(warehouse.read("t")) == dict.fromkeys([(1, "a"), (2, "B"), (3, "c"), (None, "D"), (4, "E")], 1)
-    assert untouched in warehouse.read("t").inputFiles()
+        release.compact("t")
+    assert bag_of(warehouse.read("t")) == dict.fromkeys(expected, 1)
+    assert len(warehouse.read("t").inputFiles()) == 1
 
 
 def test_overlapping_releases_may_change_different_tables_only(spark, warehouse):
