@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+from tallyhouse.errors import MissingTableError
+
 
 @dataclass(frozen=True)
 class DateSpan:
@@ -17,6 +19,9 @@ class DateSpan:
     def __len__(self) -> int:
         return max(0, (self.last - self.first).days + 1)
 
+    def __str__(self) -> str:
+        return f"{self.first} to {self.last}"
+
     def __and__(self, other: DateSpan) -> DateSpan:
         return DateSpan(max(self.first, other.first), min(self.last, other.last))
 
@@ -262,6 +267,14 @@ LOADED_TABLES = (SUPPLIERS, CUSTOMERS, PRODUCTS, PURCHASES, RECEIPTS, SALES)
 STAR_TABLES = (SUPPLIERS, CUSTOMERS, PRODUCTS, CALENDAR, PURCHASES, RECEIPTS, SALES, SNAPSHOT)
 
 
+def star_table(name: str) -> Table:
+    """The one of the eight tables with this name."""
+    tables = {table.name: table for table in STAR_TABLES}
+    if name not in tables:
+        raise MissingTableError(f"{name} is none of {', '.join(tables)}")
+    return tables[name]
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """Every non-null `column` of `child` should be the key of a row of `parent`."""

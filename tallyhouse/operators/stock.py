@@ -8,6 +8,7 @@ grid of products and days to join or sort.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from datetime import date
 from math import ceil
@@ -20,6 +21,8 @@ from tallyhouse.functions.rows import one_row_each
 from tallyhouse.model import NO_DAYS, PRODUCTS, RECEIPTS, SALES, DateSpan
 from tallyhouse.sources.scratch import materialize, measured
 
+logger = logging.getLogger(__name__)
+
 QUANTITIES = ("cumulative_received_qty", "cumulative_sold_qty", "quantity_on_hand")
 
 # The columns that stock is derived from.
@@ -156,14 +159,43 @@ def derive_stock(
     """Every product's running receipts, running sales and stock on hand, starting from zero.
 
     The days run from the earliest to the latest movement of any product, known or not, as far as
-    `calendar` has them. Movements on other days, or of unknown products, add nothing. The
-    intervals are computed now and kept in scratch space.
+    `calendar` has them. Movements on other days, or of unknown products, add nothing, and a
+    warning says if there are such days. The intervals are computed now and kept in scratch space.
     """
     openings = products.selectExpr(_product_id(trim_ids), "0L AS received", "0L AS sold")
     intervals, moved = _running_balances(openings, movements(receipts, sales, trim_ids=trim_ids), calendar)
+    if len(moved & calendar) < len(moved):
+        logger.warning("movements run from %s, but only those from %s count towards stock", moved, calendar)
     return Stock(intervals, calendar, calendar, trim_ids).during(moved)
 
 
+def derive_product_stock(
+    product_id: str, products: DataFrame, receipts: DataFrame, sales: DataFrame, calendar: DateSpan
+) -> Stock:
+    """`derive_stock` for one trimmed id. Other movements only set the days, so they are totalled under no id."""
+    own_id = F.when(F.trim("product_id") == product_id, product_id)
+    products, receipts, sales = (rows.withColumn("product_id", own_id) for rows in (products, receipts, sales))
+    return derive_stock(products.dropna(subset="product_id"), receipts, sales, calendar)
+
+
+def derive_stock_like(stock: Stock, ids: DataFrame, receipts: DataFrame, sales: DataFrame) -> Stock:
+    """The balances of just the products in `ids`, on the days of `stock` and with ids matched as there."""
+    moves = movements(receipts, sales, trim_ids=stock.ids_trimmed).join(ids, "product_id", "left_semi")
+    intervals, _ = _running_balances(ids.selectExpr("*", "0L AS received", "0L AS sold"), moves, stock.calendar)
+    return replace(stock, intervals=intervals, days=stock.calendar).during(stock.days)
+
+
+def product_ids(rows: DataFrame, *, trim_ids: bool) -> DataFrame:
+    """The distinct `product_id`s of `rows`, as stock matches them."""
+    return rows.selectExpr(_product_id(trim_ids)).distinct()
+
+
+def movement_days(receipts: DataFrame, sales: DataFrame) -> DateSpan:
+    """The days from the earliest to the latest movement."""
+    first, last = movements(receipts, sales).selectExpr("min(day)", "max(day)").first()
+    return DateSpan(first, last) if first else NO_DAYS
+
+
 def continue_stock(stock: Stock, receipts: DataFrame, sales: DataFrame, until: date) -> Stock:
     """The balances of the same products after the last day of a non-empty `stock`.
 

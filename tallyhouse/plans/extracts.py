@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,29 @@ from tallyhouse.operators.audits import orphans
 from tallyhouse.operators.calendar import build_dim_date, extend_dim_date
 from tallyhouse.operators.extracts import file_summary, malformed_records, parse_records, staged_rows
 from tallyhouse.plans.loads import LoadCounts, write_load
+from tallyhouse.plans.snapshot import mark_stock_stale
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.csv_extracts import read_lines
+from tallyhouse.sources.csv_extracts import read_lines, unread_files
 from tallyhouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 MALFORMED_RECORDS = "quarantine_csv_records"
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed records of all headed CSV files in and below `folder`."""
-    return parse_records(read_lines(spark, folder))
+    """The parsed records of all headed CSV files in and below `folder`.
+
+    Every file is accounted for. An empty one has no records, and one that Spark cannot read because
+    of its name counts as a single bad record, so that it shows in the summary and the quarantine.
+    """
+    records = parse_records(read_lines(spark, folder))
+    unread = unread_files(spark, folder)
+    if not unread:
+        return records
+    logger.warning("%d files in %s are empty or have hidden names, such as %s", len(unread), folder, unread[0][0])
+    reported = spark.createDataFrame(unread, "file_name string, reject_reason string")
+    return records.unionByName(reported.selectExpr("*", "reject_reason IS NULL AS is_header"), allowMissingColumns=True)
 
 
 def stage_csv_extracts(records: DataFrame, target: Warehouse) -> DataFrame:
@@ -52,6 +66,7 @@ def import_sales_csv(records: DataFrame, warehouse: Warehouse, days: DateSpan =
                 partial(release.replace_all, {CALENDAR.name: calendar, MALFORMED_RECORDS: malformed_records(records)}),
             ],
         )
+        mark_stock_stale(release)
         sales = release.read(SALES.name)
         release.replace_all(
             {

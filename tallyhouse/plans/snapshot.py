@@ -10,25 +10,31 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
-from tallyhouse.model import SNAPSHOT, DateSpan
-from tallyhouse.operators.stock import LENGTH, Stock, continue_stock, derive_stock, expand_evenly, stock_differences
+from tallyhouse.model import PRODUCTS, RECEIPTS, SALES, SNAPSHOT, DateSpan
+from tallyhouse.operators.stock import (
+    LENGTH,
+    Stock,
+    continue_stock,
+    derive_stock,
+    derive_stock_like,
+    expand_evenly,
+    movement_days,
+    product_ids,
+    stock_differences,
+)
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize, measured
 from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
 
 INTERVALS = "stock_intervals"
 
-# A restatement replaces only the changed products, or only the years from the first change on, if
-# they are at most these shares of the table. Beyond that, writing all rows anew is cheaper than
-# reading stored files to keep the others.
-_FEW_PRODUCTS = 0.1
-_FEW_DAYS = 0.5
+# The products whose movements have changed since the snapshot was brought up to date.
+STALE_PRODUCTS = "stale_stock_products"
 
 
 def stored_stock(tables: TableSet) -> Stock:
@@ -44,6 +50,16 @@ def write_snapshot(release: Release, stock: Stock) -> None:
     _describe(release, stock)
 
 
+def mark_stock_stale(release: Release, movements: DataFrame | None = None) -> None:
+    """Record for `restate_stale_stock` that the stock of these movements' products, or else of all, may be wrong."""
+    if INTERVALS not in release:
+        return
+    if movements is None:
+        release.note(INTERVALS, all_stale=True)
+    else:
+        release.upsert(STALE_PRODUCTS, movements.select("product_id").distinct(), ["product_id"])
+
+
 def store_snapshot(stock: Stock, warehouse: Warehouse) -> None:
     """Publish the snapshot, in place of any earlier one."""
     with warehouse.release() as release:
@@ -73,56 +89,109 @@ def extend_snapshot(
 ) -> DataFrame:
     """Append the days of `calendar` that follow the stored snapshot, and return the added rows.
 
-    Totals continue from the last stored day and stored files stay as they are. Movements booked
-    late for stored days, and new products, need `restate_snapshot`.
+    Totals continue from the last stored day and stored files stay as they are. A product that was
+    loaded since gets its rows for the stored days too. Movements booked late for stored days of the
+    other products need a restatement.
     """
     with warehouse.release() as release:
         stored = stored_stock(release)
         if stored.days:
-            added = continue_stock(stored, receipts, sales, calendar.last)
+            history = _add_new_products(release, products, receipts, sales)
+            added = continue_stock(stored_stock(release), receipts, sales, calendar.last)
         else:
+            history = stored.intervals
             added = derive_stock(products, receipts, sales, calendar, trim_ids=stored.ids_trimmed)
         if added.days:
             _write(added, release.append)
             stored = replace(stored, days=DateSpan((stored.days or added.days).first, added.days.last))
         longest = DateSpan(stored.calendar.first, max(stored.calendar.last, calendar.last))
         _describe(release, replace(stored, calendar=longest))
-    return added.daily_rows()
+    return expand_evenly(added.intervals.unionByName(history))
 
 
 def restate_snapshot(stock: Stock, warehouse: Warehouse) -> DataFrame:
     """Make the stored snapshot equal `stock`, which was derived from corrected facts.
 
-    Returns the rows that are new or changed, each with its `previous_on_hand`. Nothing is written
-    if there is no difference.
+    Returns the rows that are new or changed, each with its `previous_on_hand`. Only those are
+    written, unless a day or a product has gone, and nothing is if there is no difference.
     """
     with warehouse.release() as release:
-        differences = materialize(stock_differences(stored_stock(release), stock), "stock-differences")
-        if not differences.isEmpty():
-            _rewrite(release, stock, differences)
-        _describe(release, stock)
+        return _restate(release, stock)
+
+
+def restate_products(
+    changed: DataFrame, products: DataFrame, receipts: DataFrame, sales: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """`restate_snapshot` from facts in which only the movements of the `product_id`s in `changed` differ.
+
+    Products that merges and loads have marked are restated with them.
+    """
+    with warehouse.release() as release:
+        return _restate_from_facts(release, changed, products, receipts, sales)
 
+
+def restate_stale_stock(warehouse: Warehouse) -> DataFrame:
+    """`restate_snapshot` from the stored facts, for the products that merges and loads have marked since."""
+    with warehouse.release() as release:
+        products, receipts, sales = (release.read(table.name) for table in (PRODUCTS, RECEIPTS, SALES))
+        restated = _restate_from_facts(release, products.limit(0), products, receipts, sales)
+        if release.notes(INTERVALS).get("all_stale"):
+            release.note(INTERVALS, all_stale=False)
+        if STALE_PRODUCTS in release and not release.read(STALE_PRODUCTS).isEmpty():
+            release.replace(STALE_PRODUCTS, release.read(STALE_PRODUCTS).limit(0))
+    return restated
+
+
+def _add_new_products(release: Release, products: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Append the stored days of the products that have none, and return their intervals."""
+    stored = stored_stock(release)
+    listed = product_ids(products, trim_ids=stored.ids_trimmed)
+    ids = listed.join(stored.on(stored.days.last), "product_id", "left_anti")
+    if ids.isEmpty():
+        return stored.intervals.limit(0)
+    history = derive_stock_like(stored, materialize(ids, "new-products"), receipts, sales)
+    _write(history, release.append)
+    return history.intervals
+
+
+def _restate_from_facts(
+    release: Release, changed: DataFrame, products: DataFrame, receipts: DataFrame, sales: DataFrame
+) -> DataFrame:
+    stored = stored_stock(release)
+    trim_ids = stored.ids_trimmed
+    # A change of the first or last day concerns every product.
+    if release.notes(INTERVALS).get("all_stale") or movement_days(receipts, sales) & stored.calendar != stored.days:
+        return _restate(release, derive_stock(products, receipts, sales, stored.calendar, trim_ids=trim_ids))
+    if STALE_PRODUCTS in release:
+        changed = changed.select("product_id").union(release.read(STALE_PRODUCTS))
+    ids = product_ids(changed, trim_ids=trim_ids).intersect(product_ids(products, trim_ids=trim_ids))
+    ids = materialize(ids, "restated-products")
+    return _restate(release, derive_stock_like(stored, ids, receipts, sales), ids)
+
+
+def _restate(release: Release, stock: Stock, ids: DataFrame | None = None) -> DataFrame:
+    """Patch the snapshot where it differs from `stock`, which has all products or, on the stored days, `ids`."""
+    old = stored_stock(release)
+    if ids is not None:
+        old = replace(old, intervals=old.intervals.join(ids, "product_id", "left_semi"))
+    differences, found = measured(stock_differences(old, stock), any="count(*)", gone="count_if(new IS NULL)")
+    differences = materialize(differences, "stock-differences")
     present = differences.where("new IS NOT NULL").selectExpr(
         "product_id", "valid_from", "valid_to", "new.*", "old.quantity_on_hand AS previous_on_hand"
     )
-    return expand_evenly(present)
-
-
-def _rewrite(release: Release, stock: Stock, differences: DataFrame) -> None:
-    changed = differences.groupBy("product_id").agg(F.expr("min(valid_from) AS since"))
-    products, since = changed.selectExpr("count(*)", "trunc(min(since), 'year')").first()
-    recent = stock.during(DateSpan(since, stock.days.last))
-
-    if products <= stock.on(stock.days.last).count() * _FEW_PRODUCTS:
-        ids = materialize(changed.drop("since"), "restated-products")
-        side_by_side(release.spark, [partial(release.drop_rows, name, ids) for name in (SNAPSHOT.name, INTERVALS)])
-        _write(replace(stock, intervals=stock.intervals.join(ids, "product_id", "left_semi")), release.append)
-    elif len(recent.days) <= len(stock.days) * _FEW_DAYS:
-        _write_intervals(stock, release.replace)
-        release.drop_where(SNAPSHOT.name, f"snapshot_date >= DATE'{since}'")
-        release.append(SNAPSHOT.name, recent.daily_rows())
-    else:
+    restated = expand_evenly(present)
+
+    if found.get["gone"]:
         _write(stock, release.replace)
+    elif found.get["any"]:
+        changed = replace(stock, intervals=stock.intervals.join(differences, "product_id", "left_semi"))
+        writes = [
+            lambda: _write_intervals(changed, lambda name, rows: release.upsert(name, rows, ["product_id"])),
+            lambda: release.upsert(SNAPSHOT.name, restated.drop("previous_on_hand"), SNAPSHOT.key),
+        ]
+        side_by_side(release.spark, writes)
+    _describe(release, stock)
+    return restated
 
 
 def _write(stock: Stock, put: Callable[[str, DataFrame], None]) -> None:

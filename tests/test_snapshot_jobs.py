@@ -8,8 +8,15 @@ import pytest
 from tallyhouse.errors import DataQualityError
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES, SNAPSHOT, DateSpan
 from tallyhouse.operators.stock import derive_stock
-from tallyhouse.plans.snapshot import extend_snapshot, reload_snapshot, restate_snapshot, store_snapshot, stored_stock
-from tests.builders import bag_of, rows_of, typed
+from tallyhouse.plans.snapshot import (
+    extend_snapshot,
+    reload_snapshot,
+    restate_products,
+    restate_snapshot,
+    store_snapshot,
+    stored_stock,
+)
+from tests.builders import bag_of, rows_in_new_files, rows_of, typed
 
 
 def may(day):
@@ -94,16 +101,38 @@ def test_restating_can_add_and_drop_days_and_products(spark, warehouse, products
     assert_stored(warehouse, shifted)
 
 
-def test_restating_recent_days_of_many_products_keeps_the_files_of_earlier_years(spark, warehouse, products):
+def test_restating_many_products_writes_only_the_rows_that_change(spark, warehouse, products):
     days = DateSpan(date(2019, 1, 1), may(9))
     receipts = typed(spark, RECEIPTS, [{"product_id": "1", "receipt_date": days.first, "received_quantity": 10}])
     store_snapshot(derive_stock(products, receipts, sales(spark, ("1", 8, 1)), days), warehouse)
-    last_year = warehouse.read(SNAPSHOT.name).where("date_key < 20200101").select("_metadata.file_name").distinct()
-    late = derive_stock(products, receipts, sales(spark, *((str(number), 5, 2) for number in range(20))), days)
+    stored_files = set(warehouse.read(SNAPSHOT.name).inputFiles())
+    lines = sales(spark, ("1", 8, 1), *((str(number), 7, 2) for number in range(20)))
+    late = derive_stock(products, receipts, lines, days)
 
-    assert restate_snapshot(late, warehouse).count() == 19
+    assert restate_snapshot(late, warehouse).count() == 38
     assert_stored(warehouse, late)
-    assert set(rows_of(last_year)) < set(rows_of(warehouse.read(SNAPSHOT.name), "_metadata.file_name"))
+    assert rows_in_new_files(warehouse.read(SNAPSHOT.name), stored_files) == 38
+
+
+def test_only_the_named_products_are_derived_anew(spark, warehouse, products, receipts):
+    store_snapshot(derive_stock(products, receipts, sales(spark, ("1", 5, 4)), until(9)), warehouse)
+    corrected = sales(spark, (" 2", 5, 4), ("3", 4, 1))
+    named = spark.createDataFrame([("1",), (" 2",), ("unknown",)], "product_id string")
+
+    restated = restate_products(named, products, receipts, corrected, warehouse)
+
+    assert bag_of(restated, "product_id") == {("1",): 2, ("2",): 2}
+    assert_stored(warehouse, derive_stock(products, receipts, corrected.where("product_id != '3'"), until(9)))
+
+
+def test_extending_gives_a_new_product_its_history_also_after_a_restatement(spark, warehouse, products, receipts):
+    facts = (products, receipts, sales(spark, ("2", 4, 3), ("2", 8, 1)))
+    others = products.where("product_id != '1'")
+    store_snapshot(derive_stock(others, receipts, sales(spark), until(4)), warehouse)
+    restate_snapshot(derive_stock(others, *facts[1:], until(4)), warehouse)
+
+    assert extend_snapshot(*facts, until(9), warehouse).count() == 30 * 4 + 2
+    assert_stored(warehouse, derive_stock(*facts, until(9)))
 
 
 def test_a_snapshot_with_a_product_and_day_twice_is_not_published(spark, warehouse, products, receipts):
