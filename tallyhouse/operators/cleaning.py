@@ -19,14 +19,10 @@ from tallyhouse.functions.conversions import converted
 from tallyhouse.functions.rows import fingerprint
 from tallyhouse.model import Table
 from tallyhouse.operators.combining import join_lookup
-from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast, gathered, leaves_cores_idle
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, measured
 
 CONFLICTING_KEY = "conflicting key"
 
-# Below this size, shuffling a whole table is quicker than finding out which rows need it.
-SPLIT_FROM_BYTES = 1 << 20
-
 # Up to this many keys are fetched by value, which lets the scan skip row groups.
 KEYS_BY_VALUE = 1_000
 
@@ -34,7 +30,7 @@ KEYS_BY_VALUE = 1_000
 def accepted_rows(staged: DataFrame, table: Table) -> DataFrame:
     """The typed rows that a load accepts, in one pass.
 
-    Columns that the caller leaves unused are not shuffled. For whole rows, `Screening` is faster.
+    Columns that the caller leaves unused are not shuffled.
     """
     keys = _by_key(staged, table, {name: name for name in table.attributes})
     return keys.where("accepted").selectExpr(*table.columns)
@@ -48,67 +44,60 @@ def valid_rows(staged: DataFrame, table: Table) -> DataFrame:
 
 
 class Screening:
-    """The whole accepted and rejected rows of a staging table.
+    """Every row of a staging table, stored once with its verdict.
+
+    The first scan shuffles only keys and fingerprints, to find the keys that several rows share and
+    whether those agree. The second joins that to the whole rows. Rows are filed by verdict, so the
+    table and the quarantine each read their own, and only repeats are shuffled again.
 
-    Nearly every row is alone with its key. A pass over the key column finds the others. If their
-    keys can be broadcast, only they are compared; the rest go from scan to output with no shuffle,
-    and keep the booking order that lets readers skip row groups. Otherwise all rows are compared.
+    Attributes:
+        staged_rows: How many rows the first scan saw.
     """
 
     def __init__(self, staged: DataFrame, table: Table):
-        self._staged, self._table = staged, table
-        self._lone, self._compared = None, staged
-        if estimated_bytes(staged) < SPLIT_FROM_BYTES:
-            return
-        key = list(table.key)
-        counts = staged.select(key).dropna().groupBy(key).count()
-        shared_keys = materialize(counts.where("count > 1").drop("count"), "shared-keys")
-        if fits_broadcast(shared_keys):
-            sharing = staged.join(F.broadcast(shared_keys), key, "left_semi")
-            self._compared = materialize(gathered(sharing), "shared-rows")
-            self._lone = staged.join(F.broadcast(shared_keys), key, "left_anti")
-            if leaves_cores_idle(staged):
-                cores = staged.sparkSession.sparkContext.defaultParallelism
-                self._lone = self._lone.dropna(subset=key).repartition(cores, *key)
+        self._table = table
+        keys, totals = measured(_by_key(staged, table, {}), staged_rows="nvl(sum(staged_rows), 0)")
+        shared = materialize(keys.where("staged_rows > 1"), "shared-keys")
+        self.staged_rows: int = totals.get["staged_rows"]
+
+        rows = _with_conversions(join_lookup(staged, shared, table.key, "left", row_counts="staged_rows"), table)
+        judged = rows.selectExpr(
+            *table.columns,
+            *(f"typed_{name}" for name in table.converted),
+            f"{_reject_reason(table)} AS flaws",
+            "CASE WHEN flaws != '' OR NOT accepted THEN 'rejected' WHEN copies > 1 THEN 'repeated' ELSE 'single' END"
+            " AS verdict",
+        )
+        self._judged = materialize(judged, "judged-rows", folders_by="verdict")
 
     def accepted(self) -> DataFrame:
-        """The typed accepted rows."""
-        return self._with_lone_rows(accepted_rows(self._compared, self._table))
-
-    def accepted_with_copies(self) -> DataFrame:
-        """The typed accepted rows for writing, each with the number of `copies` that were staged."""
-        table = self._table
-        # One struct is a third faster to aggregate than its fields are, but Spark cannot prune it.
-        keys = _by_key(self._compared, table, {"packed": f"struct({', '.join(table.attributes)})"})
-        columns = (name if name in table.key else f"packed.{name}" for name in table.columns)
-        return self._with_lone_rows(keys.where("accepted").selectExpr(*columns, "copies"), "1L AS copies")
+        """The typed accepted rows, each with the number of `copies` that were staged."""
+        single, repeated = (
+            self._judged.where(F.col("verdict") == verdict).selectExpr(*_typed_columns(self._table))
+            for verdict in ("single", "repeated")
+        )
+        once = repeated.groupBy(repeated.columns).agg(F.expr("count(*) AS copies"))
+        return single.selectExpr("*", "1L AS copies").unionByName(once)
 
     def rejected(self) -> DataFrame:
         """Every copy of every rejected row, as it was staged, with its `reject_reason`."""
-        invalid = _with_flaws(self._staged, self._table).where("reject_reason != ''")
-        conflicts = _by_key(self._compared, self._table, {}).where("NOT accepted").select(*self._table.key)
-        return invalid.unionByName(refused_rows(self._compared, self._table, conflicts, CONFLICTING_KEY))
+        reason = f"IF(flaws = '', '{CONFLICTING_KEY}', flaws) AS reject_reason"
+        return self._judged.where("verdict = 'rejected'").selectExpr(*self._table.columns, reason)
 
-    def _with_lone_rows(self, compared: DataFrame, *more_columns: str) -> DataFrame:
-        if self._lone is None:
-            return compared
-        return valid_rows(self._lone, self._table).selectExpr(*self._table.columns, *more_columns).unionByName(compared)
+    def refused(self, reasons: DataFrame) -> DataFrame:
+        """Like `rejected`, for the accepted rows that `reasons` lists by key with a `reject_reason`."""
+        rows = self._judged.where("verdict != 'rejected'").selectExpr(*self._table.columns)
+        return join_lookup(rows, reasons, self._table.key).selectExpr(*self._table.columns, "reject_reason")
 
 
 def rejection_reasons(staged: DataFrame, table: Table) -> DataFrame:
     """The `row_count` for each `reject_reason` that a load would give."""
-    invalid = _with_flaws(staged, table).selectExpr("reject_reason", "1L AS copies")
+    invalid = _with_conversions(staged, table).selectExpr(f"{_reject_reason(table)} AS reject_reason", "1L AS copies")
     conflicts = _by_key(staged, table, {}).where("NOT accepted")
     reasons = invalid.unionByName(conflicts.selectExpr(f"'{CONFLICTING_KEY}' AS reject_reason", "copies"))
     return reasons.groupBy("reject_reason").agg(F.expr("sum(copies) AS row_count")).where("reject_reason != ''")
 
 
-def refused_rows(staged: DataFrame, table: Table, keys: DataFrame, reason: str) -> DataFrame:
-    """The valid rows with one of `keys`, as they were staged, with `reason` as their `reject_reason`."""
-    rows = _with_flaws(join_lookup(staged, keys, table.key, "left_semi"), table)
-    return rows.where("reject_reason = ''").withColumn("reject_reason", F.lit(reason))
-
-
 def accepted_rows_where(staged: DataFrame, table: Table, condition: Column) -> DataFrame:
     """The accepted rows that meet a condition on unconverted columns, cleaning only their keys.
 
@@ -148,22 +137,25 @@ def _flaws(table: Table) -> dict[str, str]:
     return missing | unreadable
 
 
-def _with_flaws(staged: DataFrame, table: Table) -> DataFrame:
-    """The staged columns and all of a row's flaws as `reject_reason`, which is empty if it is valid."""
+def _reject_reason(table: Table) -> str:
+    """SQL over `_with_conversions` for all of a row's flaws. It is empty if the row is valid."""
     reasons = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in _flaws(table).items())
-    return _with_conversions(staged, table).selectExpr(*table.columns, f"concat_ws(', ', {reasons}) AS reject_reason")
+    return f"concat_ws(', ', {reasons})"
+
+
+def _typed_columns(table: Table) -> list[str]:
+    return [f"typed_{name} AS {name}" if name in table.converted else name for name in table.columns]
 
 
 def _typed(staged: DataFrame, table: Table) -> DataFrame:
     """The typed columns, whether the row is `valid`, and its `fingerprint`."""
-    columns = [f"typed_{name} AS {name}" if name in table.converted else name for name in table.columns]
     valid = f"NOT ({' OR '.join(_flaws(table).values())}) AS valid"
-    typed = _with_conversions(staged, table).selectExpr(*columns, valid)
+    typed = _with_conversions(staged, table).selectExpr(*_typed_columns(table), valid)
     return typed.withColumn("fingerprint", fingerprint(table.columns))
 
 
 def _by_key(staged: DataFrame, table: Table, carried: Mapping[str, str]) -> DataFrame:
-    """One row per key, with the number of valid `copies` and the `carried` SQL values taken from them.
+    """One row per key, with its `staged_rows`, its valid `copies` and the `carried` SQL values taken from those.
 
     `accepted` is true if those agree, false if they conflict and null if there are none. Invalid
     rows are blanked rather than filtered, for the reason given in `valid_rows`.
@@ -176,6 +168,7 @@ def _by_key(staged: DataFrame, table: Table, carried: Mapping[str, str]) -> Data
         .agg(
             F.expr("min(fingerprint) = max(fingerprint) AS accepted"),
             F.expr("count(fingerprint) AS copies"),
+            F.expr("count(*) AS staged_rows"),
             *(F.expr(f"max({name}) AS {name}") for name in carried),
         )
     )

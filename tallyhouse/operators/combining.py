@@ -21,7 +21,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", row_counts: str | None = None
+) -> DataFrame:
     """Join `rows` to a table with one row per key, without sending a busy key to a single task.
 
     The lookup is broadcast if it is within the session's threshold, either by the planner's
@@ -30,6 +32,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
+        row_counts: a column of the lookup that says how many rows have each key, which saves counting them.
     """
     key = list(key)
     if not fits_broadcast(lookup):
@@ -37,7 +40,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    busy_hashes = _busy_key_hashes(rows, key)
+    busy_hashes = _busy_key_hashes(lookup if row_counts else rows, key, row_counts or "1")
     if not busy_hashes:
         return rows.join(lookup, key, how)
     busy = F.xxhash64(*key).isin(busy_hashes)
@@ -45,9 +48,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.where(~busy).join(lookup, key, how).unionByName(in_place)
 
 
-def _busy_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+def _busy_key_hashes(rows: DataFrame, key: Sequence[str], weight: str) -> list[int]:
     """Hashes stand for keys of any type and length, null too. Keys that share one just go the same way."""
-    counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
+    weighted = rows.select(F.xxhash64(*key).alias("hash"), F.expr(f"{weight} AS weight"))
+    counts = weighted.rollup("hash").agg(F.sum("weight").alias("count"))
     largest = dict(counts.where(F.col("count") >= _FEWEST_BUSY_ROWS).orderBy(F.desc("count")).take(_BUSY_SHARE))
     total = largest.pop(None, 0)
     return [value for value, count in largest.items() if count * _BUSY_SHARE > total]

@@ -15,12 +15,6 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan's files are too small for Spark to split them over even a quarter of the cores."""
-    spark = scan.sparkSession
-    return 4 * estimated_bytes(scan) < spark._jconf.filesOpenCostInBytes() * spark.sparkContext.defaultParallelism
-
-
 def gathered(sparse: DataFrame) -> DataFrame:
     """A few rows out of a large scan, regrouped so that writing them does not make a tiny file per task."""
     return sparse.hint("rebalance")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import DataQualityError
-from tallyhouse.model import Table
+from tallyhouse.model import CALENDAR, Table
 from tallyhouse.operators.calendar import with_date_keys
 from tallyhouse.operators.cleaning import Screening
 from tallyhouse.operators.sizing import gathered
+from tallyhouse.operators.stock import STOCK_INPUTS
+from tallyhouse.plans.snapshot import mark_stock_stale
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import measured
+from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
 
 
@@ -47,27 +52,44 @@ def load_table(
 ) -> LoadCounts:
     """Publish the accepted rows as the table, and the rejected ones as its quarantine.
 
+    If the stored table has date keys, the new rows get them too.
+
     Args:
         strict: Fail, publishing nothing, if any row is rejected or repeated.
         keep_stored: Insert only the keys that the table lacks, rather than replacing it.
     """
     with warehouse.release() as release:
-        counts = write_load(release, staged, table)
+        counts = write_load(release, staged, table, linked_calendar(release, table))
         if strict:
             counts.require_clean(table)
         if keep_stored and table.name in release.published:
             loaded = release.read(table.name)
             release.adopt(release.published, [table.name])
             release.append(table.name, loaded.join(release.read(table.name), list(table.key), "left_anti"))
+        if table in STOCK_INPUTS:
+            mark_stock_stale(release)
     return counts
 
 
+def load_absent_tables(staging: Staging, tables: Iterable[Table], warehouse: Warehouse) -> None:
+    """Load those of `tables` that the warehouse lacks, and leave the others as they are."""
+    with warehouse.release() as release:
+        absent = [table for table in tables if table.name not in release]
+        side_by_side(release.spark, [partial(write_load, release, staging.read(table), table) for table in absent])
+
+
+def linked_calendar(tables: TableSet, table: Table) -> DataFrame | None:
+    """The stored calendar, if the stored table has date keys."""
+    linked = table.name in tables and table.date_keys.keys() & tables.versions[table.name].columns.keys()
+    return tables.read(CALENDAR.name) if linked else None
+
+
 def write_load(release: Release, staged: DataFrame, table: Table, calendar: DataFrame | None = None) -> LoadCounts:
     """Add a load to a release, with date keys if a calendar is given, and account for every row."""
     screening = Screening(staged, table)
 
     def write_accepted() -> dict[str, int]:
-        rows = screening.accepted_with_copies()
+        rows = screening.accepted()
         if calendar is not None:
             rows = with_date_keys(rows, calendar, table.date_keys)
         rows, figures = measured(rows, accepted_rows="count(*)", repeated_rows="nvl(sum(copies - 1), 0)")
@@ -79,8 +101,8 @@ def write_load(release: Release, staged: DataFrame, table: Table, calendar: Data
         release.replace(table.quarantine_name, rows)
         return figures.get
 
-    accepted, rejected, staged_rows = side_by_side(release.spark, [write_accepted, write_rejected, staged.count])
-    counts = LoadCounts(staged_rows, **accepted, **rejected)
+    accepted, rejected = side_by_side(release.spark, [write_accepted, write_rejected])
+    counts = LoadCounts(screening.staged_rows, **accepted, **rejected)
     counts.require_balanced(table)
     release.note(table.name, **asdict(counts))
     return counts

@@ -44,15 +44,16 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
             _BLOCK_FOLDER.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, folders_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read that.
 
     Unlike a cache, the table survives lost executors, cuts the lineage, lets each reader skip
-    columns, and tells the planner its true size.
+    columns, and tells the planner its true size. With `folders_by`, a reader that filters on that
+    column opens only its own files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

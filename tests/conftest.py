@@ -11,7 +11,10 @@ from tests.builders import messy_tables, write_staging
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -35,6 +38,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample staging tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,3 +51,17 @@ def messy_staging(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "ware house")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every frame that the test writes, as text."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    return plans

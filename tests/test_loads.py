@@ -31,11 +31,9 @@ LINES = [
 ]
 
 
-@pytest.fixture(params=["whole", "split", "without broadcast"])
-def screening_method(request, monkeypatch, configure):
-    """Makes a small table take each of the ways that depend on size."""
-    if request.param != "whole":
-        monkeypatch.setattr(cleaning, "SPLIT_FROM_BYTES", 0)
+@pytest.fixture(params=["with broadcast", "without broadcast"])
+def screening_method(request, configure):
+    """Makes a small table take the join that a large one would, too."""
     if request.param == "without broadcast":
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
@@ -60,7 +58,7 @@ def test_every_staged_row_is_accepted_repeated_or_quarantined(spark, warehouse,
 
 def test_all_methods_accept_the_same_messy_rows(spark, messy_staging, screening_method):
     accepted = cleaning.Screening(Staging(spark, messy_staging).read(SALES), SALES).accepted()
-    assert_same_table(accepted.toArrow(), run_sql(LOAD_FACT_SALES, messy_staging))
+    assert_same_table(accepted.drop("copies").toArrow(), run_sql(LOAD_FACT_SALES, messy_staging))
 
 
 def test_a_rerun_replaces_table_and_quarantine(spark, warehouse):
