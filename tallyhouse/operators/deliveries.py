@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combining import join_lookup
+from tallyhouse.model import CUSTOMERS, FOREIGN_KEYS, PRODUCTS, SALES
+from tallyhouse.operators.audits import orphans
+from tallyhouse.operators.combining import join_lookup, union_all
 
 
 def key_owners(sales: DataFrame, versions: DataFrame) -> DataFrame:
@@ -17,7 +19,7 @@ def key_owners(sales: DataFrame, versions: DataFrame) -> DataFrame:
     A key belongs to the stored row, or else to the earliest delivery that brings it.
     """
     firsts = versions.groupBy("row_id").agg(F.min("delivery_no").alias("first_no"))
-    stored = _lines_in(versions, sales).selectExpr("row_id", "delivery_no AS stored_no", "true AS stored")
+    stored = lines_in(versions, sales).selectExpr("row_id", "delivery_no AS stored_no", "true AS stored")
     owners = firsts.join(stored, "row_id", "left").selectExpr(
         "row_id", "stored IS NULL AS is_new", "IF(stored, stored_no, first_no) AS owner_no"
     )
@@ -37,7 +39,7 @@ def superseding_versions(sales: DataFrame, versions: DataFrame) -> DataFrame:
     latest = latest_versions(versions)
     if "delivery_no" not in sales.columns:
         return latest
-    applied = _lines_in(versions, sales.where("delivery_no IS NOT NULL"))
+    applied = lines_in(versions, sales.where("delivery_no IS NOT NULL"))
     compared = latest.join(applied.selectExpr("row_id", "delivery_no AS applied_no"), "row_id", "left")
     return compared.where("applied_no IS NULL OR applied_no < delivery_no").drop("applied_no")
 
@@ -48,6 +50,35 @@ def with_updates(sales: DataFrame, versions: DataFrame) -> DataFrame:
     return sales.join(changes, "row_id", "left_anti").unionByName(changes, allowMissingColumns=True)
 
 
-def _lines_in(versions: DataFrame, sales: DataFrame) -> DataFrame:
-    """A small delivery can be broadcast to this join, whereas an outer join would shuffle all stored keys."""
+def broken_keys(versions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The versions with an unknown customer or product, with the foreign keys they break as `reject_reason`."""
+    parents = {CUSTOMERS: customers, PRODUCTS: products}
+    relations = [relation for relation in FOREIGN_KEYS if relation.child is SALES and relation.parent in parents]
+    lines = versions.select("row_id", "delivery_no", *(relation.column for relation in relations))
+    breaks = union_all(
+        join_lookup(lines, orphans(lines, parents[relation.parent], relation.column), [relation.column], "left_semi")
+        .select("row_id", "delivery_no", F.lit(f"breaks {relation.name}").alias("reason"))
+        for relation in relations
+    )
+    reasons = F.array_join(F.sort_array(F.collect_list("reason")), ", ")
+    return breaks.groupBy("row_id", "delivery_no").agg(reasons.alias("reject_reason"))
+
+
+def effects(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per version, taken in order of delivery: whether it `replaces` a row, and its `sales_change`."""
+    stored = lines_in(versions, sales).selectExpr("row_id", "int(NULL) AS delivery_no", "sales")
+    in_order = "OVER (PARTITION BY row_id ORDER BY delivery_no NULLS FIRST)"
+    steps = stored.unionByName(versions.select(stored.columns)).selectExpr(
+        "delivery_no",
+        f"row_number() {in_order} > 1 AS replaces",
+        f"nvl(sales, 0) - nvl(lag(sales) {in_order}, 0) AS sales_change",
+    )
+    return steps.where("delivery_no IS NOT NULL")
+
+
+def lines_in(versions: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows of `sales` whose `row_id` is delivered.
+
+    A small delivery can be broadcast to this join, whereas an outer join would shuffle all stored keys.
+    """
     return sales.join(versions.select("row_id"), "row_id", "left_semi")

@@ -1,4 +1,8 @@
-"""The data-quality suite over the whole warehouse."""
+"""The data-quality suite over the whole warehouse.
+
+In a built warehouse the checks read the snapshot's stored daily rows, which is what its users see.
+On staging there are none yet, so they are made on the intervals that would give those rows.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,12 @@ from pyspark.sql import DataFrame
 from tallyhouse.model import CALENDAR, LOADED_TABLES, PRODUCTS, PURCHASES, RECEIPTS, SALES, SNAPSHOT
 from tallyhouse.operators import audits, inventory
 from tallyhouse.operators.combining import union_all
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.star import Star, StoredStar
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 
+FOREIGN_KEY_FINDINGS = "foreign_key_violations"
+
 # A product can be on an order twice because of a split shipment or a discount.
 _TOLERATED = "duplicate_sales_lines"
 
@@ -40,6 +46,8 @@ def row_counts(staging: Staging, star: Star) -> DataFrame:
     """The rows of each staging table, each loaded table and the snapshot."""
     staged = {table.staging_name: staging.read(table) for table in LOADED_TABLES}
     loaded = {table.name: star.table(table) for table in LOADED_TABLES}
+    if isinstance(star, StoredStar):
+        return audits.row_counts(staged | loaded | {SNAPSHOT.name: star.table(SNAPSHOT)})
     snapshot = inventory.snapshot_row_count(star.stock).selectExpr(f"'{SNAPSHOT.name}' AS table_name", "row_count")
     return audits.row_counts(staged | loaded).unionByName(snapshot)
 
@@ -49,7 +57,7 @@ def date_ranges(star: Star) -> DataFrame:
     return audits.date_ranges(
         {
             CALENDAR.name: star.calendar.select("full_date"),
-            SNAPSHOT.name: star.stock.intervals.selectExpr("explode(array(valid_from, valid_to)) AS snapshot_date"),
+            SNAPSHOT.name: snapshot_days(star).select("snapshot_date"),
             SALES.name: star.sales.select("order_date", "actual_ship_date"),
             RECEIPTS.name: star.receipts.select("receipt_date"),
         }
@@ -66,7 +74,7 @@ def key_violations(staging: Staging, star: Star) -> DataFrame:
             ),
             audits.key_violations(star.calendar, CALENDAR.name, CALENDAR.key, CALENDAR.never_null),
             audits.key_violations(star.calendar, CALENDAR.name, ["full_date"]),
-            audits.snapshot_key_violations(star.stock),
+            _snapshot_key_violations(star),
         ]
     )
 
@@ -74,21 +82,43 @@ def key_violations(staging: Staging, star: Star) -> DataFrame:
 def foreign_key_violations(star: Star) -> DataFrame:
     """The number of rows that break each of the model's foreign keys."""
     tables = {table: star.dated(table) for table in (*LOADED_TABLES, CALENDAR)}
-    return audits.foreign_key_violations({**tables, SNAPSHOT: audits.snapshot_keys(star.stock)})
+    return audits.foreign_key_violations({**tables, SNAPSHOT: _snapshot_keys(star)})
+
+
+def snapshot_days(star: Star) -> DataFrame:
+    """Rows that hold every `snapshot_date` and `date_key` of the snapshot."""
+    return star.table(SNAPSHOT) if isinstance(star, StoredStar) else inventory.snapshot_days(star.stock)
+
+
+def snapshot_products(star: Star) -> DataFrame:
+    """Rows that hold every `product_id` of the snapshot."""
+    return star.table(SNAPSHOT) if isinstance(star, StoredStar) else star.stock.intervals
+
+
+def _snapshot_keys(star: Star) -> DataFrame:
+    if not isinstance(star, StoredStar):
+        return audits.snapshot_keys(star.stock)
+    per_key = star.table(SNAPSHOT).groupingSets([["product_id"], ["date_key"]], "product_id", "date_key").count()
+    return per_key.withColumnRenamed("count", "row_count")
+
+
+def _snapshot_key_violations(star: Star) -> DataFrame:
+    if not isinstance(star, StoredStar):
+        return audits.snapshot_key_violations(star.stock)
+    return audits.key_violations(star.table(SNAPSHOT), SNAPSHOT.name, SNAPSHOT.key, SNAPSHOT.never_null)
 
 
 def _findings(staging: Staging, star: Star) -> dict[str, DataFrame]:
-    stock = star.stock
     return {
-        "negative_inventory": stock.daily_rows(inventory.OVERSOLD),
+        "negative_inventory": star.stock.daily_rows(inventory.OVERSOLD),
         "orphan_sales_customers": audits.orphans(star.sales, star.customers, "customer_id"),
         "orphan_sales_products": audits.orphans(star.sales, star.products, "product_id"),
         "orphan_purchase_suppliers": audits.orphans(star.purchases, star.suppliers, "supplier_id"),
         "orphan_purchase_products": audits.orphans(star.purchases, star.products, "product_id"),
         "orphan_receipt_purchases": audits.orphans(star.receipts, star.purchases, "purchase_order_id"),
         "orphan_receipt_products": audits.orphans(star.receipts, star.products, "product_id"),
-        "orphan_snapshot_dates": audits.orphans(inventory.snapshot_days(stock), star.calendar, "date_key"),
-        "orphan_snapshot_products": audits.orphans(stock.intervals, star.products, "product_id"),
+        "orphan_snapshot_dates": audits.orphans(snapshot_days(star), star.calendar, "date_key"),
+        "orphan_snapshot_products": audits.orphans(snapshot_products(star), star.products, "product_id"),
         "orphan_product_suppliers": audits.orphans(star.products, star.suppliers, "supplier_id"),
         "duplicate_sales_lines": audits.duplicates(star.sales, ["order_id", "product_id"]),
         # A loaded table cannot repeat its key, so these three look at staging.

@@ -25,7 +25,7 @@ from tallyhouse.operators.audits import require_foreign_keys
 from tallyhouse.operators.calendar import build_dim_date, extend_dim_date
 from tallyhouse.operators.combining import union_all
 from tallyhouse.operators.stock import derive_stock
-from tallyhouse.plans.audit import foreign_key_violations
+from tallyhouse.plans.audit import FOREIGN_KEY_FINDINGS, foreign_key_violations
 from tallyhouse.plans.loads import LoadCounts, write_load
 from tallyhouse.plans.snapshot import write_snapshot
 from tallyhouse.plans.star import StoredStar
@@ -33,8 +33,6 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Release, TableSet, Warehouse
 
-FOREIGN_KEY_FINDINGS = "foreign_key_violations"
-
 
 def build_warehouse(
     staging: Staging,

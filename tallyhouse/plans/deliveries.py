@@ -1,62 +1,105 @@
 """Bringing later deliveries of order lines into the stored sales fact.
 
-Both jobs handle any number of deliveries in one pass, publish the fact and its quarantine
-together, and change nothing when given a delivery again.
+Each job handles any number of deliveries in one pass, writes only the lines that change, and changes
+no row when given a delivery again. With the fact it publishes the quarantine, the stored foreign key
+findings, and the products whose stock must now be restated.
+
+With `strict`, a job fails and publishes nothing if a row is rejected or a line names a customer or
+product that the warehouse lacks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.model import CALENDAR, SALES, SALES_UPDATES
+from tallyhouse.errors import DataQualityError
+from tallyhouse.model import CUSTOMERS, FOREIGN_KEYS, PRODUCTS, SALES, SALES_UPDATES
+from tallyhouse.operators.audits import foreign_key_violations
 from tallyhouse.operators.calendar import with_date_keys
-from tallyhouse.operators.cleaning import Screening, refused_rows
-from tallyhouse.operators.deliveries import key_owners, superseding_versions
+from tallyhouse.operators.cleaning import Screening
+from tallyhouse.operators.combining import union_all
+from tallyhouse.operators.deliveries import broken_keys, effects, key_owners, lines_in, superseding_versions
+from tallyhouse.plans.audit import FOREIGN_KEY_FINDINGS
+from tallyhouse.plans.loads import linked_calendar
+from tallyhouse.plans.snapshot import mark_stock_stale
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, measured
 from tallyhouse.sources.warehouse import Release, Warehouse
 
 KEY_TAKEN = "key already stored"
 
+_VERSION = list(SALES_UPDATES.key)
 
-def append_sales_lines(staged_updates: DataFrame, warehouse: Warehouse) -> None:
+
+def append_sales_lines(staged_updates: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Append the lines whose `row_id` is new. Stored rows never change, so the first version wins.
 
     Versions that lose are quarantined along with the rejected rows.
     """
-    screening = Screening(staged_updates, SALES_UPDATES)
-    versions = materialize(screening.accepted(), "sales-versions")
+    screening, versions = _screened(staged_updates)
     with warehouse.release() as release:
+        if strict:
+            _require_none(screening.rejected(), _orphan_lines(release, versions))
         owners = materialize(key_owners(_stored_sales(release, versions), versions), "key-owners")
-        winners = owners.where("is_new AND is_owner")
-        new = versions.join(winners, list(SALES_UPDATES.key), "left_semi").selectExpr(*versions.columns)
-        losers = owners.where("NOT is_owner").select(*SALES_UPDATES.key)
-        refused = screening.rejected().unionByName(refused_rows(staged_updates, SALES_UPDATES, losers, KEY_TAKEN))
-        side_by_side(
-            release.spark,
-            [
-                lambda: release.append(SALES.name, _keyed_like_stored(release, new)),
-                lambda: _quarantine(release, refused),
-            ],
-        )
-
-
-def merge_sales_updates(staged_updates: DataFrame, warehouse: Warehouse) -> None:
+        new = versions.join(owners.where("is_new AND is_owner"), _VERSION, "left_semi")
+        losers = owners.where("NOT is_owner").select(*_VERSION, F.lit(KEY_TAKEN).alias("reject_reason"))
+        _store(release, new, screening.rejected().unionByName(screening.refused(losers)), release.append)
+
+
+def merge_sales_updates(staged_updates: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> None:
     """Insert new lines and replace stored ones whole. The highest delivery number wins.
 
     Deliveries may come in any order, since a line is never replaced by an older version.
     """
-    screening = Screening(staged_updates, SALES_UPDATES)
-    versions = materialize(screening.accepted(), "sales-versions")
+    screening, versions = _screened(staged_updates)
     with warehouse.release() as release:
-        changes = _keyed_like_stored(release, superseding_versions(_stored_sales(release, versions), versions))
-        side_by_side(
-            release.spark,
-            [
-                lambda: release.upsert(SALES.name, changes, SALES.key),
-                lambda: _quarantine(release, screening.rejected()),
-            ],
-        )
+        if strict:
+            _require_none(screening.rejected(), _orphan_lines(release, versions))
+        _merge(release, versions, screening.rejected())
+
+
+def admit_sales_deliveries(staged_updates: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
+    """Merge only the lines whose customer and product are known, and quarantine the others.
+
+    The fact's foreign key findings are then counted anew, against the dimensions as they are now.
+
+    Returns, per `delivery_no`, where its `staged_rows` went: `rejected_rows`, `repeated_rows`,
+    `orphan_lines`, `inserted_lines` and `replaced_lines`. `sales_change` is what it adds to the
+    fact's revenue when deliveries are applied in ascending order.
+    """
+    screening, versions = _screened(staged_updates)
+    with warehouse.release() as release:
+        orphans = materialize(_orphan_lines(release, versions), "orphan-lines")
+        if strict:
+            _require_none(screening.rejected(), orphans)
+        before, admitted = _stored_sales(release, versions), versions.join(orphans, _VERSION, "left_anti")
+        _merge(release, admitted, screening.rejected().unionByName(screening.refused(orphans)))
+        findings = _violations(release, release.read(SALES.name))
+        release.upsert(FOREIGN_KEY_FINDINGS, findings, ["constraint_name"])
+
+    tallies = [
+        (screening.rejected(), {"staged_rows": "1", "rejected_rows": "1"}),
+        (versions, {"staged_rows": "copies", "repeated_rows": "copies - 1"}),
+        (orphans, {"orphan_lines": "1"}),
+        (
+            effects(before, admitted),
+            {"inserted_lines": "int(NOT replaces)", "replaced_lines": "int(replaces)", "sales_change": "sales_change"},
+        ),
+    ]
+    measures = list(dict.fromkeys(name for _, own in tallies for name in own))
+    parts = union_all(
+        rows.selectExpr("delivery_no", *(f"{own.get(name, 0)} AS {name}" for name in measures)) for rows, own in tallies
+    )
+    totals = parts.groupBy("delivery_no").agg(*(F.sum(name).alias(name) for name in measures))
+    return totals.withColumn("sales_change", F.col("sales_change").cast("decimal(22,2)"))
+
+
+def _screened(staged_updates: DataFrame) -> tuple[Screening, DataFrame]:
+    screening = Screening(staged_updates, SALES_UPDATES)
+    return screening, materialize(screening.accepted(), "sales-versions")
 
 
 def _stored_sales(release: Release, versions: DataFrame) -> DataFrame:
@@ -65,11 +108,60 @@ def _stored_sales(release: Release, versions: DataFrame) -> DataFrame:
     return stored if "delivery_no" in stored.columns else stored.selectExpr("*", "int(NULL) AS delivery_no")
 
 
-def _keyed_like_stored(release: Release, lines: DataFrame) -> DataFrame:
-    """New lines get date keys if the stored ones have them."""
-    if SALES.name in release and set(SALES.date_keys) <= set(release.versions[SALES.name].columns):
-        return with_date_keys(lines, release.read(CALENDAR.name), SALES.date_keys)
-    return lines
+def _orphan_lines(release: Release, versions: DataFrame) -> DataFrame:
+    return broken_keys(versions, release.read(CUSTOMERS.name), release.read(PRODUCTS.name))
+
+
+def _require_none(*refused: DataFrame) -> None:
+    reasons = union_all(rows.select("reject_reason") for rows in refused).groupBy("reject_reason").count().collect()
+    if reasons:
+        raise DataQualityError(f"the deliveries have bad rows: {dict(reasons)}")
+
+
+def _merge(release: Release, versions: DataFrame, refused: DataFrame) -> None:
+    changes = superseding_versions(_stored_sales(release, versions), versions)
+    _store(release, changes, refused, lambda name, rows: release.upsert(name, rows, SALES.key))
+
+
+def _store(release: Release, lines: DataFrame, refused: DataFrame, put: Callable[[str, DataFrame], None]) -> None:
+    side_by_side(release.spark, [lambda: _store_lines(release, lines, put), lambda: _quarantine(release, refused)])
+
+
+def _store_lines(release: Release, lines: DataFrame, put: Callable[[str, DataFrame], None]) -> None:
+    """Write lines with `put`, keyed by date if the stored ones are, and keep what depends on the fact in step."""
+    lines, calendar = lines.selectExpr(*SALES_UPDATES.columns), linked_calendar(release, SALES)
+    if calendar is not None:
+        lines = with_date_keys(lines, calendar, SALES.date_keys)
+    lines, written = measured(lines, rows="count(*)")
+    lines = materialize(lines, "sales-changes")
+    stored = _stored_sales(release, lines)
+    if not written.get["rows"] and SALES.name in release and "delivery_no" in release.versions[SALES.name].columns:
+        return
+
+    replaced = lines_in(lines, stored).selectExpr(*lines.columns, "-1L AS row_count")
+    net_change = lines.selectExpr("*", "1L AS row_count").unionByName(replaced)
+    side_by_side(
+        release.spark,
+        [
+            lambda: put(SALES.name, lines),
+            lambda: mark_stock_stale(release, net_change),
+            lambda: _adjust_findings(release, net_change),
+        ],
+    )
+
+
+def _adjust_findings(release: Release, net_change: DataFrame) -> None:
+    """Add the violations of the new lines to the stored counts, less those of the lines they replace."""
+    if FOREIGN_KEY_FINDINGS not in release:
+        return
+    both = release.read(FOREIGN_KEY_FINDINGS).unionByName(_violations(release, net_change))
+    release.replace(FOREIGN_KEY_FINDINGS, both.groupBy("constraint_name").agg(F.sum("violations").alias("violations")))
+
+
+def _violations(release: Release, lines: DataFrame) -> DataFrame:
+    relations = [key for key in FOREIGN_KEYS if key.child is SALES and key.column in lines.columns]
+    parents = {key.parent: release.read(key.parent.name) for key in relations}
+    return foreign_key_violations({SALES: lines, **parents}, relations)
 
 
 def _quarantine(release: Release, rejected: DataFrame) -> None:
