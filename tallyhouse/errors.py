@@ -15,3 +15,7 @@ class DataQualityError(WarehouseError):
 
 class ConcurrentChangeError(WarehouseError):
     """Another job published the same table first. Run the job again."""
+
+
+class StreamResetError(WarehouseError):
+    """A table's totals come from another stream than the one that would add to them."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.deliveries import merge_sales_updates
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.plumbing import start_stream
+from tallyhouse.streaming.plumbing import Batch, start_stream
 
 
 def start_sales_upsert(staged_updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -17,7 +17,7 @@ def start_sales_upsert(staged_updates: DataFrame, warehouse: Warehouse, every: s
     the landing folder in one step, and read that without a limit on the batch size.
     """
 
-    def merge(deliveries: DataFrame, _batch: int) -> None:
+    def merge(deliveries: DataFrame, _batch: Batch) -> None:
         merge_sales_updates(deliveries, warehouse)
 
     return start_stream(staged_updates, "sales_upsert", warehouse, merge, every)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import Table
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_block
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -25,6 +28,13 @@ _STATE_ON_DISK = {
 _STARTING = Lock()
 
 
+class Batch(NamedTuple):
+    """Numbers rise within a stream. A stream keeps its id over restarts, until its checkpoint is reset."""
+
+    stream_id: str
+    number: int
+
+
 def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in and below `folder`, by the table's staging schema."""
     reader = spark.readStream.schema(table.staging_schema).option("recursiveFileLookup", True)
@@ -37,11 +47,11 @@ def start_stream(
     rows: DataFrame,
     name: str,
     warehouse: Warehouse,
-    store: Callable[[DataFrame, int], None],
+    store: Callable[[DataFrame, Batch], None],
     every: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Call `store` with each batch's rows and number.
+    """Call `store` with each batch's rows and identity.
 
     Progress is kept beside the warehouse's tables, so a restart continues where the stream
     stopped. It may then repeat one batch, so `store` must be idempotent. If the stream has state,
@@ -53,20 +63,21 @@ def start_stream(
         state_partitions: How many parts the state has, by default the session's shuffle
             partitions. The first start fixes this for the life of the stream.
     """
+    spark, checkpoint = rows.sparkSession, f"{warehouse.root}/_streams/{name}"
 
     def run_batch(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(Folder(spark.sparkContext, checkpoint).read_text("metadata"))["id"]
         with scratch_block(batch.sparkSession):
-            store(batch, number)
+            store(batch, Batch(stream_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-    spark = rows.sparkSession
     with _STARTING:
         settings = {setting: spark.conf.get(setting, value) for setting, value in _STATE_ON_DISK.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _applied(spark, settings):
-            return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+            return writer.option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager

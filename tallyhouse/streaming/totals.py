@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.errors import StreamResetError
 from tallyhouse.functions.rows import same_key
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES
 from tallyhouse.operators.cleaning import valid_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Release, Warehouse
-from tallyhouse.streaming.plumbing import start_stream
+from tallyhouse.streaming.plumbing import Batch, start_stream
 
 DAILY_SALES = "daily_sales"
 STOCK_BALANCE = "stock_balance"
+MOVEMENT_TOTALS = "movement_totals"
+
+# The copies of one row are spread over up to this many tasks.
+_SPREAD = 256
 
 
 def start_daily_sales(
@@ -31,7 +36,7 @@ def start_daily_sales(
     key = ["order_date", "category"]
     lines = valid_rows(staged_sales, SALES).select("row_id", "fingerprint", *key, "actual_qty_sold", "sales")
 
-    def store(new_lines: DataFrame, batch: int) -> None:
+    def store(new_lines: DataFrame, batch: Batch) -> None:
         growth = new_lines.groupBy(key).agg(
             F.expr("count(*) AS line_count"),
             F.expr("sum(actual_qty_sold) AS units_sold"),
@@ -53,57 +58,67 @@ def start_stock_balance(
 ) -> StreamingQuery:
     """Keep `stock_balance` current: units received, sold and on hand per product, and a stockout flag.
 
-    A movement counts if its product is in the warehouse's `dim_product` when it first arrives.
+    Totals are kept for all ids in `movement_totals`. Each start and each batch shows those that
+    `dim_product` then has, so a movement may arrive before its product is loaded.
     """
     shared = ("fingerprint", "trim(product_id) AS product_id")
     receipts = valid_rows(staged_receipts, RECEIPTS).selectExpr("receipt_id", *shared, "received_quantity")
     sales = valid_rows(staged_sales, SALES).selectExpr("row_id", *shared, "actual_qty_sold")
-    derived = (
-        "received_qty - sold_qty AS quantity_on_hand",
-        "received_qty <= sold_qty AND greatest(received_qty, sold_qty) > 0 AS stocked_out",
-    )
 
-    def store(new_movements: DataFrame, batch: int) -> None:
+    def store(new_movements: DataFrame, batch: Batch) -> None:
         growth = new_movements.groupBy("product_id").agg(
             F.expr("nvl(sum(received_quantity), 0) AS received_qty"),
             F.expr("nvl(sum(actual_qty_sold), 0) AS sold_qty"),
         )
         growth = materialize(growth, "batch-totals")
         with warehouse.release() as release:
-            listed = release.read(PRODUCTS.name).selectExpr("trim(product_id) AS product_id")
-            known = growth.join(listed, "product_id", "left_semi")
-            _add_once(release, STOCK_BALANCE, batch, known, ["product_id"], derived)
+            _add_once(release, MOVEMENT_TOTALS, batch, growth, ["product_id"])
+            _show_known_products(release)
 
+    if MOVEMENT_TOTALS in warehouse.tables():
+        with warehouse.release() as release:
+            _show_known_products(release)
     movements = receipts.unionByName(sales, allowMissingColumns=True)
     return start_stream(_first_arrivals(movements), STOCK_BALANCE, warehouse, store, every, state_partitions)
 
 
+def _show_known_products(release: Release) -> None:
+    listed = release.read(PRODUCTS.name).selectExpr("trim(product_id) AS product_id")
+    balances = release.read(MOVEMENT_TOTALS).selectExpr(
+        "*",
+        "received_qty - sold_qty AS quantity_on_hand",
+        "received_qty <= sold_qty AND greatest(received_qty, sold_qty) > 0 AS stocked_out",
+    )
+    release.replace(STOCK_BALANCE, balances.join(listed, "product_id", "left_semi"))
+
+
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it.
 
-    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them
-    before the shuffle. In a stream the current time is fixed for each batch, also when a batch is
-    run again, so it tells the batches apart.
+    One `dropDuplicates` would send all copies of a row to one task. So copies first meet only those
+    from the same input splits, and just the survivors meet each other.
     """
-    stamped = rows.withColumn("seen", F.current_timestamp())
-    arrivals = stamped.groupBy(*rows.columns).agg(F.min("seen").alias("first_seen"))
-    return arrivals.where("first_seen = current_timestamp()").drop("first_seen")
+    identity = [name for name in (*RECEIPTS.key, *SALES.key, "fingerprint") if name in rows.columns]
+    thinned = rows.withColumn("splits", F.spark_partition_id() % _SPREAD).dropDuplicates([*identity, "splits"])
+    return thinned.drop("splits").dropDuplicates(identity)
 
 
-def _add_once(
-    release: Release, name: str, batch: int, growth: DataFrame, key: Sequence[str], derived: Sequence[str] = ()
-) -> None:
-    """Add a batch's totals to the stored ones, and recompute the `derived` columns of those rows.
+def _add_once(release: Release, name: str, batch: Batch, growth: DataFrame, key: Sequence[str]) -> None:
+    """Add a batch's totals to the stored ones.
 
-    The batch number is published with the table, so a batch that is run again adds nothing.
+    The batch is published with the table, so one that is run again adds nothing. A stream whose
+    checkpoint was reset has forgotten which rows it counted, and is refused.
     """
     totals = growth
     if name in release:
-        if release.notes(name)["batch"] >= batch:
+        last = Batch(*release.notes(name)["batch"])
+        if last.stream_id != batch.stream_id:
+            raise StreamResetError(f"another stream filled {name}; restore its checkpoint or use a new warehouse")
+        if last.number >= batch.number:
             return
-        stored = release.read(name).select(*growth.columns)
+        stored = release.read(name)
         before = stored.join(growth, same_key(stored, growth, key), "left_semi")
         sums = (F.sum(column).alias(column) for column in growth.columns if column not in key)
         totals = before.unionByName(growth).groupBy(*key).agg(*sums)
-    release.upsert(name, totals.selectExpr(*growth.columns, *derived), key)
-    release.note(name, batch=batch)
+    release.upsert(name, totals, key)
+    release.note(name, batch=list(batch))

@@ -1,5 +1,6 @@
 """Streams count every row once, however rows are batched and wherever the stream stops."""
 
+import shutil
 from contextlib import contextmanager
 from datetime import date
 
@@ -79,6 +80,32 @@ def test_stock_balance_follows_both_streams_batch_by_batch(spark, warehouse, tmp
     ]
 
 
+def test_stock_balance_resumes_waits_for_products_and_refuses_a_reset_checkpoint(spark, warehouse, tmp_path):
+    def list_products(*names):
+        with warehouse.release() as release:
+            release.replace("dim_product", typed(spark, PRODUCTS, [{"product_id": name} for name in names]))
+
+    def run(target):
+        streams = (read_landing(spark, tmp_path / table.name, table) for table in (RECEIPTS, SALES))
+        start_stock_balance(*streams, target, state_partitions=1).awaitTermination()
+        return dict(rows_of(target.read("stock_balance"), "product_id", "quantity_on_hand"))
+
+    receipts = [{"product_id": "A", "received_quantity": 5}, {"product_id": "late", "received_quantity": 7}]
+    write_staged(tmp_path / "fact_receipt" / "1.parquet", RECEIPTS, receipts)
+    write_staged(tmp_path / "fact_sales" / "1.parquet", SALES, [{"product_id": "A", "actual_qty_sold": 2}])
+    list_products("A")
+    with pytest.raises(StreamingQueryException):
+        run(StopsAfterPublishing(spark, warehouse.root))
+    write_staged(tmp_path / "fact_receipt" / "2.parquet", RECEIPTS, receipts)
+    assert run(warehouse) == {"A": 3}
+    list_products("A", "late")
+    assert run(warehouse) == {"A": 3, "late": 7}
+
+    without_checkpoint = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="another stream filled"):
+        run(Warehouse(spark, without_checkpoint))
+
+
 def test_upserts_survive_a_failure_and_deliveries_out_of_order(spark, warehouse, tmp_path):
     def run(target):
         start_sales_upsert(read_landing(spark, tmp_path / "in", SALES_UPDATES), target).awaitTermination()
