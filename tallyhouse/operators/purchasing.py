@@ -1,10 +1,12 @@
-"""Purchase orders against what was delivered."""
+"""Purchase orders against what was delivered, and what to order next."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.stock import Stock
+
 
 def purchase_receipt_reconciliation(purchases: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every purchase order with its receipts totalled, the units outstanding and the days late.
@@ -28,3 +30,70 @@ def purchase_receipt_reconciliation(purchases: DataFrame, receipts: DataFrame) -
         "last_receipt_date",
         "datediff(last_receipt_date, expected_delivery_date) AS days_late",
     )
+
+
+def supplier_scorecard(suppliers: DataFrame, purchases: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per supplier and order year: orders, their cost, how many were completed, and how soon.
+
+    Cancelled and undated orders, and those for no units, do not count. An order is completed on
+    the first day by whose end its receipts add up to it; a later return does not undo that.
+    """
+    daily = receipts.dropna(subset="receipt_date").groupBy("purchase_order_id", "receipt_date")
+    running = daily.agg(F.expr("sum(received_quantity) AS units")).selectExpr(
+        "*", "sum(units) OVER (PARTITION BY purchase_order_id ORDER BY receipt_date) AS so_far"
+    )
+    counted = purchases.where("order_date IS NOT NULL AND order_quantity > 0 AND status IS DISTINCT FROM 'Cancelled'")
+    orders = (
+        counted.join(running, "purchase_order_id", "left")
+        .groupBy("purchase_order_id", "supplier_id", "order_date", "expected_delivery_date", "total_cost")
+        .agg(F.expr("min(IF(so_far >= order_quantity, receipt_date, NULL)) AS completed_on"))
+    )
+    yearly = orders.groupBy("supplier_id", F.year("order_date").alias("year")).agg(
+        F.expr("count(*) AS order_count"),
+        F.expr("sum(total_cost) AS total_cost"),
+        F.expr("count(completed_on) AS completed_orders"),
+        F.expr("count_if(completed_on <= expected_delivery_date) AS on_time_orders"),
+        # The exact median keeps a count per distinct number of days, not the orders themselves.
+        F.expr("CAST(median(datediff(completed_on, order_date)) AS decimal(18,1)) AS median_lead_days"),
+    )
+    described = yearly.join(suppliers, "supplier_id", "left")
+    return described.select("supplier_id", "year", "supplier_name", "lead_time_days", *yearly.columns[2:])
+
+
+def plan_replenishment(stock: Stock, products: DataFrame, purchases: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per product on the snapshot's last day: what is on hand and on order, and what more to order at what cost.
+
+    A product is refilled to its target once stock and open orders together are at or below its
+    reorder point. Without both settings there is no proposal. Ids match once trimmed, and settings
+    come from the first of a product's spellings.
+    """
+    today = f"DATE'{stock.days.last}'"
+    arrived = receipts.where(f"receipt_date <= {today}").groupBy("purchase_order_id")
+    on_order = (
+        purchases.where(f"order_date <= {today} AND nvl(status, '') NOT IN ('Closed', 'Cancelled')")
+        .join(arrived.agg(F.expr("sum(received_quantity) AS received")), "purchase_order_id", "left")
+        .groupBy(F.trim("product_id").alias("product_id"))
+        .agg(F.expr("sum(greatest(nvl(order_quantity, 0) - nvl(received, 0), 0)) AS on_order"))
+    )
+    first_row = "min(struct(product_id AS id, supplier_id, reorder_point_qty, target_stock_qty, standard_unit_cost))"
+    settings = products.groupBy(F.trim("product_id").alias("product_id")).agg(F.expr(f"{first_row} AS settings"))
+    position = "(quantity_on_hand + on_order)"
+    proposal = f"""CASE WHEN target_stock_qty IS NULL OR reorder_point_qty IS NULL THEN NULL
+                        WHEN {position} <= reorder_point_qty THEN greatest(target_stock_qty - {position}, 0)
+                        ELSE 0 END"""
+    return (
+        stock.on(stock.days.last)
+        .join(settings.select("product_id", "settings.*"), "product_id", "left")
+        .join(on_order, "product_id", "left")
+        .fillna({"on_order": 0})
+        .selectExpr(
+            "product_id",
+            "supplier_id",
+            "quantity_on_hand",
+            "on_order",
+            "reorder_point_qty",
+            "target_stock_qty",
+            f"{proposal} AS proposed_quantity",
+            "CAST(proposed_quantity * standard_unit_cost AS decimal(38,2)) AS proposed_cost",
+        )
+    )
