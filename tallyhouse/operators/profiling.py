@@ -1,4 +1,4 @@
-"""A look at staged text before it is loaded."""
+"""A look at staged text before it is loaded, and at tables afterwards."""
 
 from __future__ import annotations
 
@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversions import converted
+from tallyhouse.functions.rows import one_row_each
 from tallyhouse.model import Table
 from tallyhouse.operators.combining import union_all
 
+# 2^14 buckets give a standard error of 0.8%.
+_SKETCH_LOG_BUCKETS = 14
+
 
 def money_texts(staged: Mapping[Table, DataFrame]) -> DataFrame:
     """Every distinct money text by table and column, with its `amount`; null if it breaks a load."""
@@ -27,6 +31,19 @@ def text_range(staged: DataFrame, column: str) -> DataFrame:
     return staged.agg(F.min(column).alias("min_value"), F.max(column).alias("max_value"))
 
 
+def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
+    """Per column, in one pass: the rows, the nulls, an estimate of the distinct values, and the range as text."""
+
+    def figures(name: str) -> str:
+        sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_SKETCH_LOG_BUCKETS})"
+        return f"""'{table_name}' AS table_name, '{name}' AS column_name,
+                   count(*) AS row_count, count_if({name} IS NULL) AS null_count,
+                   hll_sketch_estimate({sketch}) AS approx_distinct,
+                   string(min({name})) AS min_value, string(max({name})) AS max_value"""
+
+    return rows.selectExpr(one_row_each(map(figures, rows.columns)))
+
+
 def _distinct_texts(staged: DataFrame, table: Table, result: str, kind: str) -> DataFrame:
     """Texts are counted first, so each is converted once however many rows hold it."""
     columns = [name for name in table.converted if (table.columns[name] == "date") == (kind == "date")]
