@@ -18,16 +18,17 @@ from tallyhouse.learning.stockout_risk import RISK_CUTOFF
 from tallyhouse.model import CALENDAR_END, LOADED_TABLES, RECEIPTS, SALES, SALES_UPDATES, TRADING_DAYS, DateSpan, Table
 from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.kpis import LONG_STOCKOUT_DAYS, OVERSTOCK_YEAR
-from tallyhouse.plans import deliveries, extracts, predictions, publishing, snapshot
+from tallyhouse.plans import deliveries, extracts, inspection, predictions, publishing, snapshot
 from tallyhouse.plans.audit import audit_warehouse
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.plans.calendar_links import link_facts_to_calendar
 from tallyhouse.plans.loads import load_table
+from tallyhouse.plans.refresh import refresh_warehouse
 from tallyhouse.plans.star import StoredStar
 from tallyhouse.queries import audits, inventory, kpis, loading, maintenance, sales
 from tallyhouse.queries import predictions as prediction_queries
 from tallyhouse.session import start_session
-from tallyhouse.sources.staging import Staging
+from tallyhouse.sources.staging import DatedSource, Staging
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.deliveries import start_sales_upsert
 from tallyhouse.streaming.plumbing import read_landing
@@ -74,7 +75,7 @@ _OPTIONS = {
     "every": {"help": "time between batches, such as '5 minutes'; without it, take what has arrived and end"},
 }
 _FOLDERS = {"staging": Staging, "warehouse": Warehouse, "target": Warehouse}
-_PARSERS = {int: int, float: float, date: date.fromisoformat, bool: json.loads}
+_PARSERS = {"int": int, "float": float, "date": date.fromisoformat, "bool": json.loads}
 _COMMANDS: dict[str, Callable] = {}
 
 
@@ -117,15 +118,27 @@ def link_calendar(spark, warehouse, calendar_end):
 
 
 @_command
-def append_sales(spark, staging, warehouse):
+def append_sales(spark, staging, warehouse, strict):
     """Append the new lines of later deliveries to the sales fact."""
-    deliveries.append_sales_lines(staging.read(SALES_UPDATES), warehouse)
+    deliveries.append_sales_lines(staging.read(SALES_UPDATES), warehouse, strict=strict)
 
 
 @_command
-def merge_sales(spark, staging, warehouse):
+def merge_sales(spark, staging, warehouse, strict):
     """Merge the corrected and new lines of later deliveries into the sales fact."""
-    deliveries.merge_sales_updates(staging.read(SALES_UPDATES), warehouse)
+    deliveries.merge_sales_updates(staging.read(SALES_UPDATES), warehouse, strict=strict)
+
+
+@_command
+def admit_sales(spark, staging, warehouse, strict):
+    """Merge only the delivered lines whose customer and product are known, and account for the rest."""
+    return deliveries.admit_sales_deliveries(staging.read(SALES_UPDATES), warehouse, strict=strict)
+
+
+@_command
+def refresh(spark, staging, warehouse, calendar_end):
+    """Merge later deliveries, bring the snapshot up to date, and renew audits, reports and KPIs."""
+    return refresh_warehouse(staging, warehouse, calendar_end)
 
 
 @_command
@@ -151,13 +164,12 @@ def extend_snapshot(spark, warehouse):
 @_command
 def restate_snapshot(spark, warehouse):
     """Carry changes of the stored facts into the snapshot, and list the restated rows."""
-    star = StoredStar(warehouse.tables())
-    return snapshot.restate_snapshot(star.fresh_stock(trim_ids=star.stock.ids_trimmed), warehouse)
+    return snapshot.restate_stale_stock(warehouse)
 
 
 @_command
 def compact(spark, warehouse, stored_table):
-    """Write a table anew in files of even size."""
+    """Write a table anew in files of even size, with its patches folded in."""
     with warehouse.release() as release:
         release.compact(stored_table)
 
@@ -168,6 +180,12 @@ def audit(spark, staging, warehouse, target):
     return audit_warehouse(staging, StoredStar(warehouse.tables()), target)
 
 
+@_command
+def audit_snapshot(spark, warehouse, target):
+    """Compare every stored daily stock row with the facts, and publish the findings."""
+    return inspection.audit_stored_snapshot(warehouse, target)
+
+
 @_command
 def publish_reports(spark, warehouse, target):
     """Publish the sales reports."""
@@ -212,16 +230,16 @@ def stream_sales_upsert(spark, landing, warehouse, every):
 
 
 @_command
-def query(spark, name, source, parameter):
-    """Show one named report, KPI or check."""
+def query(spark, name, source, parameter, first_day, last_day, calendar_end):
+    """Show one named report, KPI or check. The calendar options apply to staging tables."""
     _, _, *declared = inspect.signature(_QUERIES[name]).parameters.values()
-    parsers = {each.name: _PARSERS.get(type(each.default), str) for each in declared}
+    parsers = {each.name: _PARSERS.get(each.annotation.removesuffix(" | None"), str) for each in declared}
     try:
         values = {key: parsers[key](text) for key, text in (setting.split("=", 1) for setting in parameter)}
     except (KeyError, ValueError):
         defaults = ", ".join(f"{each.name}={each.default}" for each in declared)
         raise SystemExit(f"tallyhouse: {name} takes {defaults or 'no parameters'}") from None
-    return _QUERIES[name](spark, source, **values)
+    return _QUERIES[name](spark, DatedSource(source, DateSpan(first_day, last_day), calendar_end), **values)
 
 
 @_command

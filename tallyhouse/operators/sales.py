@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import one_row_each
 from tallyhouse.operators.combining import join_lookup
+from tallyhouse.sources.scratch import materialize
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "segment", "region", "city", "state", "country")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "sub_category")
@@ -84,11 +85,12 @@ def _revenue(sales: DataFrame, *group: str) -> DataFrame:
 
 def _drift(sales: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     listed = dimension.selectExpr(key, *(f"{name} AS listed_{name}" for name in attributes))
-    compared = join_lookup(sales.select(key, "sales", *attributes), listed, [key])
+    variants = sales.groupBy(key, *attributes).agg(F.expr("count(*) AS lines"), F.expr("sum(sales) AS sales"))
+    compared = join_lookup(materialize(variants, "attribute-variants"), listed, [key])
     differs = {name: f"{name} IS DISTINCT FROM listed_{name}" for name in attributes}
     per_id = compared.groupBy(key).agg(
-        F.expr("count(*) AS lines"),
-        *(F.expr(f"count_if({test}) AS lines_{name}") for name, test in differs.items()),
+        F.expr("sum(lines) AS lines"),
+        *(F.expr(f"sum(IF({test}, lines, 0)) AS lines_{name}") for name, test in differs.items()),
         *(F.expr(f"sum(IF({test}, sales, NULL)) AS sales_{name}") for name, test in differs.items()),
     )
     totals = (

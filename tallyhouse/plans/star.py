@@ -9,14 +9,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model import (
     CALENDAR,
-    CALENDAR_END,
     CUSTOMERS,
     PRODUCTS,
     PURCHASES,
@@ -25,18 +24,17 @@ from tallyhouse.model import (
     SNAPSHOT,
     STAR_TABLES,
     SUPPLIERS,
-    TRADING_DAYS,
     DateSpan,
     Table,
 )
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.calendar import build_dim_date, calendar_span, with_date_keys
-from tallyhouse.operators.stock import Stock, derive_stock
+from tallyhouse.operators.stock import Stock, derive_product_stock, derive_stock
 from tallyhouse.plans.snapshot import stored_stock
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.staging import Staging
-from tallyhouse.sources.warehouse import TableSet, Warehouse
+from tallyhouse.sources.staging import Source, Staging
+from tallyhouse.sources.warehouse import TableSet
 
 _DERIVED = (CALENDAR, SNAPSHOT)
 
@@ -60,9 +58,9 @@ class Star(ABC):
         days = self.trading_days if days is None else days
         return derive_stock(self.products, self.receipts, self.sales, days, trim_ids=trim_ids)
 
-    def wide(self, table: Table) -> DataFrame:
-        """The rows of `table`, for a caller that needs most of their columns."""
-        return self.table(table)
+    def product_stock(self, product_id: str) -> Stock:
+        """The snapshot of one product."""
+        return replace(self.stock, intervals=self.stock.intervals.where(F.col("product_id") == product_id))
 
     def where(self, table: Table, condition: Column) -> DataFrame:
         """The rows that meet a selective condition on ids."""
@@ -135,16 +133,18 @@ class StoredStar(Star):
 
 @dataclass
 class StagedStar(Star):
-    """The tables that a build with this calendar would store."""
+    """The tables that a build with the source's calendar would store."""
 
     staging: Staging
-    trading_days: DateSpan = TRADING_DAYS
-    calendar_end: date = CALENDAR_END
     cleaned: dict[Table, DataFrame] = field(default_factory=dict)
 
+    @property
+    def trading_days(self) -> DateSpan:
+        return self.staging.source.trading_days
+
     def table(self, table: Table) -> DataFrame:
         if table is CALENDAR:
-            days = DateSpan(self.trading_days.first, max(self.trading_days.last, self.calendar_end))
+            days = DateSpan(self.trading_days.first, max(self.trading_days.last, self.staging.source.calendar_end))
             return build_dim_date(self.staging.spark, days)
         if table is SNAPSHOT:
             return self.stock.daily_rows()
@@ -156,10 +156,8 @@ class StagedStar(Star):
     def stock(self) -> Stock:
         return self.fresh_stock()
 
-    def wide(self, table: Table) -> DataFrame:
-        if table in _DERIVED:
-            return super().wide(table)
-        return cleaning.Screening(self.staging.read(table), table).accepted()
+    def product_stock(self, product_id: str) -> Stock:
+        return derive_product_stock(product_id, self.products, self.receipts, self.sales, self.trading_days)
 
     def where(self, table: Table, condition: Column) -> DataFrame:
         if table in _DERIVED:
@@ -179,9 +177,9 @@ class StagedStar(Star):
         return replace(self, cleaned=self.cleaned | dict(zip(columns, written)))
 
 
-def open_star(spark: SparkSession, folder: str) -> Star:
-    """The star in `folder`: a built warehouse, or staging tables under the default calendar."""
-    tables = Warehouse(spark, folder).tables()
-    if any(table.name in tables for table in STAR_TABLES):
-        return StoredStar(tables)
-    return StagedStar(Staging(spark, folder))
+def open_star(spark: SparkSession, source: Source) -> Star:
+    """The star in a folder: a built warehouse with its own calendar, or staging tables under the source's."""
+    staging = Staging(spark, source)
+    if any(table.name in staging.published for table in STAR_TABLES):
+        return StoredStar(staging.published)
+    return StagedStar(staging)

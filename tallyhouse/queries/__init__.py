@@ -3,4 +3,7 @@
 `source` is a folder of staging tables. Reports, KPIs and audits of loaded tables also accept a
 built warehouse, and then skip the cleaning. Queries that store tables take a `target` folder, and
 use scratch space without one.
+
+Staging tables are read under the default calendar. For other years, give any query a `DatedSource`
+in place of the folder.
 """

@@ -3,133 +3,141 @@
 from __future__ import annotations
 
 import operator
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import PRODUCTS, PURCHASES, RECEIPTS, SALES
+from tallyhouse.model import PRODUCTS, PURCHASES, RECEIPTS, SALES, DateSpan
 from tallyhouse.operators import audits, identity, profiling, sales
 from tallyhouse.operators.calendar import build_dim_date, calendar_span, with_date_keys
 from tallyhouse.operators.inventory import snapshot_days
 from tallyhouse.operators.stock import STOCK_INPUTS
-from tallyhouse.plans import audit
-from tallyhouse.plans.star import StagedStar, open_star
-from tallyhouse.sources.staging import Staging
+from tallyhouse.plans import audit, inspection
+from tallyhouse.plans.star import StoredStar, open_star
+from tallyhouse.sources.staging import Source, Staging
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def orphan_sales_customers(spark: SparkSession, source: str) -> DataFrame:
+def orphan_sales_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers on sales that the customer dimension lacks."""
     star = open_star(spark, source)
     return audits.orphans(star.sales, star.customers, "customer_id")
 
 
-def orphan_sales_products(spark: SparkSession, source: str) -> DataFrame:
+def orphan_sales_products(spark: SparkSession, source: Source) -> DataFrame:
     """Products on sales that the product dimension lacks."""
     star = open_star(spark, source)
     return audits.orphans(star.sales, star.products, "product_id")
 
 
-def orphan_purchase_suppliers(spark: SparkSession, source: str) -> DataFrame:
+def orphan_purchase_suppliers(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers on purchase orders that the supplier dimension lacks."""
     star = open_star(spark, source)
     return audits.orphans(star.purchases, star.suppliers, "supplier_id")
 
 
-def orphan_purchase_products(spark: SparkSession, source: str) -> DataFrame:
+def orphan_purchase_products(spark: SparkSession, source: Source) -> DataFrame:
     """Products on purchase orders that the product dimension lacks."""
     star = open_star(spark, source)
     return audits.orphans(star.purchases, star.products, "product_id")
 
 
-def orphan_receipt_purchases(spark: SparkSession, source: str) -> DataFrame:
+def orphan_receipt_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """Purchase orders on goods receipts that the purchase fact lacks."""
     star = open_star(spark, source)
     return audits.orphans(star.receipts, star.purchases, "purchase_order_id")
 
 
-def orphan_receipt_products(spark: SparkSession, source: str) -> DataFrame:
+def orphan_receipt_products(spark: SparkSession, source: Source) -> DataFrame:
     """Products on goods receipts that the product dimension lacks."""
     star = open_star(spark, source)
     return audits.orphans(star.receipts, star.products, "product_id")
 
 
-def orphan_product_suppliers(spark: SparkSession, source: str) -> DataFrame:
+def orphan_product_suppliers(spark: SparkSession, source: Source) -> DataFrame:
     """Suppliers on products that the supplier dimension lacks, and null if a product has none."""
     star = open_star(spark, source)
     return audits.orphans(star.products, star.suppliers, "supplier_id")
 
 
-def orphan_snapshot_products(spark: SparkSession, source: str) -> DataFrame:
-    """Snapshot products that the dimension lists only with padding."""
+def orphan_snapshot_products(spark: SparkSession, source: Source) -> DataFrame:
+    """Snapshot products that the dimension lacks, or lists only with padding."""
     star = open_star(spark, source)
-    return audits.orphans(star.stock.intervals, star.products, "product_id")
+    return audits.orphans(audit.snapshot_products(star), star.products, "product_id")
 
 
-def orphan_snapshot_dates(spark: SparkSession, source: str) -> DataFrame:
-    """Date keys that would dangle if the snapshot were rolled forward but the calendar not extended."""
+def orphan_snapshot_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored snapshot's date keys that the calendar lacks.
+
+    On staging, those that would dangle if the snapshot were rolled forward but the calendar not extended.
+    """
     star = open_star(spark, source)
+    if isinstance(star, StoredStar):
+        return audits.orphans(audit.snapshot_days(star), star.calendar, "date_key")
     rolled_forward = star.fresh_stock(calendar_span(star.calendar))
     return audits.orphans(snapshot_days(rolled_forward), build_dim_date(spark, star.trading_days), "date_key")
 
 
-def duplicate_sales_lines(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_sales_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Products that are on one order more than once, as with split shipments."""
     return audits.duplicates(open_star(spark, source).sales, ["order_id", "product_id"])
 
 
-def duplicate_purchases(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated pairs of purchase order and product in staging."""
     return audits.duplicates(Staging(spark, source).read(PURCHASES), ["purchase_order_id", "product_id"])
 
 
-def duplicate_receipts(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated pairs of receipt and product in staging."""
     return audits.duplicates(Staging(spark, source).read(RECEIPTS), ["receipt_id", "product_id"])
 
 
-def duplicate_products(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_products(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated pairs of product and supplier in staging."""
     return audits.duplicates(Staging(spark, source).read(PRODUCTS), ["product_id", "supplier_id"])
 
 
 def duplicate_drilldown(
-    spark: SparkSession, source: str, order_id: str | None = None, product_id: str | None = None
+    spark: SparkSession, source: Source, order_id: str | None = None, product_id: str | None = None
 ) -> DataFrame:
     """The full lines behind a product twice on an order, for all findings or one order or product."""
     star = open_star(spark, source)
     pair = {"order_id": order_id, "product_id": product_id}
     wanted = [F.col(name) == value for name, value in pair.items() if value is not None]
-    lines = star.where(SALES, reduce(operator.and_, wanted)) if wanted else star.wide(SALES)
+    lines = star.where(SALES, reduce(operator.and_, wanted)) if wanted else star.reusing({SALES: SALES.columns}).sales
     findings = audits.duplicates(lines, list(pair))
     return with_date_keys(audits.rows_behind(findings, lines), star.calendar, SALES.date_keys)
 
 
-def missing_date_keys(spark: SparkSession, source: str) -> DataFrame:
+def missing_date_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The numbers of orders, shipments and receipts that get no calendar key."""
     star = open_star(spark, source)
     return audits.missing_date_keys(star.dated(SALES), star.dated(RECEIPTS))
 
 
-def date_ranges(spark: SparkSession, source: str) -> DataFrame:
+def date_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """First and last dates of calendar, snapshot and facts, to see whether the calendar covers them."""
     columns = {RECEIPTS: STOCK_INPUTS[RECEIPTS], SALES: (*STOCK_INPUTS[SALES], "actual_ship_date")}
     return audit.date_ranges(open_star(spark, source).reusing(columns))
 
 
-def raw_text_range(spark: SparkSession, source: str) -> DataFrame:
+def raw_text_range(spark: SparkSession, source: Source) -> DataFrame:
     """The smallest and largest order date text in staging, a first look at its format."""
     return profiling.text_range(Staging(spark, source).read(SALES), "order_date")
 
 
-def key_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Nulls in required columns and repeated keys in all eight tables, before anything is published."""
-    staging = Staging(spark, source)
-    return audit.key_violations(staging, StagedStar(staging))
+def key_violations(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """Nulls in required columns and repeated keys in staging, and in the calendar and snapshot made from it.
+
+    With `warehouse`, those two are the ones stored there.
+    """
+    return audit.key_violations(Staging(spark, source), open_star(spark, warehouse or source))
 
 
-def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
+def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that break each of the eleven foreign keys."""
     columns = {
         RECEIPTS: (*STOCK_INPUTS[RECEIPTS], "purchase_order_id"),
@@ -139,25 +147,47 @@ def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
     return audit.foreign_key_violations(open_star(spark, source).reusing(columns))
 
 
-def row_counts(spark: SparkSession, source: str) -> DataFrame:
-    """The rows of staging and typed tables, for reconciling loads."""
-    staging = Staging(spark, source)
-    return audit.row_counts(staging, StagedStar(staging).reusing(STOCK_INPUTS))
+def row_counts(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """The rows of the staging tables, and of the typed ones that they give or that `warehouse` holds."""
+    return audit.row_counts(Staging(spark, source), open_star(spark, warehouse or source).reusing(STOCK_INPUTS))
 
 
-def sales_attribute_drift(spark: SparkSession, source: str) -> DataFrame:
+def sales_attribute_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Where attributes copied onto order lines disagree with the dimensions."""
-    star = open_star(spark, source)
-    return sales.sales_attribute_drift(star.wide(SALES), star.customers, star.products)
+    columns = ("customer_id", *sales.CUSTOMER_ATTRIBUTES, "product_id", *sales.PRODUCT_ATTRIBUTES, "sales")
+    star = open_star(spark, source).reusing({SALES: columns})
+    return sales.sales_attribute_drift(star.sales, star.customers, star.products)
 
 
-def product_identity_groups(spark: SparkSession, source: str) -> DataFrame:
+def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of product ids that are one article under changing codes and names."""
     star = open_star(spark, source)
     return identity.product_identity_groups(star.products, star.sales)
 
 
-def audit_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run the whole suite, store the findings, and return a verdict per check."""
-    staging = Staging(spark, source)
-    return audit.audit_warehouse(staging, StagedStar(staging), Warehouse.at(spark, target))
+def audit_warehouse(
+    spark: SparkSession, source: Source, target: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Run the whole suite on staging and what it gives or `warehouse` holds, store the findings and give verdicts."""
+    star = open_star(spark, warehouse or source)
+    return audit.audit_warehouse(Staging(spark, source), star, Warehouse.at(spark, target))
+
+
+def profile_warehouse(
+    spark: SparkSession, source: Source, target: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Store a preview of all eight tables, or of one, and return each column's nulls, distinct values and range."""
+    return inspection.profile_warehouse(open_star(spark, source), Warehouse.at(spark, target), table)
+
+
+def reconcile_stock_movements(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    calendar_start: date | None = None,
+    calendar_end: date | None = None,
+) -> DataFrame:
+    """Per product, the receipts and sales that stock counts within the trading days, or others, and why not."""
+    star = open_star(spark, source)
+    days = DateSpan(calendar_start or star.trading_days.first, calendar_end or star.trading_days.last)
+    return inspection.reconcile_stock_movements(star, Warehouse.at(spark, target), days)

@@ -148,3 +148,27 @@ AUDIT_WAREHOUSE = """SELECT *, findings = 0 OR check_name = 'duplicate_sales_lin
         ]
     )
 )
+
+RECONCILE_STOCK_MOVEMENTS = statement(
+    """SELECT product_id, movement,
+              CASE WHEN product_id NOT IN (SELECT trim(product_id, ' ') FROM dim_product) THEN 'unknown_product'
+                   WHEN moved_on IS NULL THEN 'undated' WHEN year(moved_on) < 2014 THEN 'before_calendar'
+                   WHEN year(moved_on) > 2018 THEN 'after_calendar' ELSE 'counted' END AS outcome,
+              count(*) AS row_count, coalesce(sum(quantity), 0)::BIGINT AS units,
+              min(moved_on) AS first_date, max(moved_on) AS last_date
+       FROM (SELECT trim(product_id, ' '), 'receipt', receipt_date, received_quantity FROM fact_receipt UNION ALL
+             SELECT trim(product_id, ' '), 'sale', order_date, actual_qty_sold FROM fact_sales
+       ) moves(product_id, movement, moved_on, quantity) GROUP BY 1, 2, 3"""
+)
+
+# The profile of the warehouse, with exact counts where the query estimates.
+EXACT_COLUMN_PROFILE = statement(
+    " UNION ALL ".join(
+        f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+                   count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS approx_distinct,
+                   min({name})::TEXT AS min_value, max({name})::TEXT AS max_value FROM dated_{table.name}"""
+        for table in STAR_TABLES
+        for name in (*table.columns, *table.date_keys)
+    ),
+    **{f"dated_{table.name}": f"SELECT *, {date_keys(table)} FROM {table.name}" for table in STAR_TABLES},
+)

@@ -8,71 +8,74 @@ from tallyhouse.model import SNAPSHOT
 from tallyhouse.operators import inventory
 from tallyhouse.plans.snapshot import store_snapshot
 from tallyhouse.plans.star import open_star
+from tallyhouse.sources.staging import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def inventory_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def inventory_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store every product's end-of-day stock for every day, and return the stored rows."""
     return _stored_snapshot(spark, source, target, trim_ids=True)
 
 
-def inventory_snapshot_untrimmed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def inventory_snapshot_untrimmed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The stored snapshot with product ids matched exactly, so that padded movements are lost."""
     return _stored_snapshot(spark, source, target, trim_ids=False)
 
 
-def snapshot_head(spark: SparkSession, source: str, n: int = 20) -> DataFrame:
+def snapshot_head(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
     """The snapshot's first rows by date and product."""
     return inventory.snapshot_head(open_star(spark, source).stock, n)
 
 
-def product_timeline(spark: SparkSession, source: str, product_id: str = "KIT-MU-00000001", n: int = 50) -> DataFrame:
+def product_timeline(
+    spark: SparkSession, source: Source, product_id: str = "KIT-MU-00000001", n: int = 50
+) -> DataFrame:
     """One product's stock on the snapshot's first days."""
-    return inventory.product_timeline(open_star(spark, source).stock, product_id, n)
+    return inventory.product_timeline(open_star(spark, source).product_stock(product_id), product_id, n)
 
 
-def inventory_by_day(spark: SparkSession, source: str) -> DataFrame:
+def inventory_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """Total units on hand for every day."""
     return inventory.inventory_by_day(open_star(spark, source).stock)
 
 
-def negative_inventory(spark: SparkSession, source: str) -> DataFrame:
+def negative_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Every product and day on which more had been sold than received."""
     return inventory.negative_inventory(open_star(spark, source).stock)
 
 
-def latest_inventory(spark: SparkSession, source: str) -> DataFrame:
+def latest_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Every product's stock on the last day, lowest first."""
     return inventory.latest_inventory(open_star(spark, source).stock)
 
 
-def active_snapshot_count(spark: SparkSession, source: str) -> DataFrame:
+def active_snapshot_count(spark: SparkSession, source: Source) -> DataFrame:
     """The number of snapshot rows that are not all zeros."""
     return inventory.active_snapshot_count(open_star(spark, source).stock)
 
 
-def active_snapshot_rows(spark: SparkSession, source: str, n: int = 50) -> DataFrame:
+def active_snapshot_rows(spark: SparkSession, source: Source, n: int = 50) -> DataFrame:
     """The earliest snapshot rows that are not all zeros."""
     return inventory.active_snapshot_rows(open_star(spark, source).stock, n)
 
 
-def zero_stock_rows(spark: SparkSession, source: str) -> DataFrame:
+def zero_stock_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Every product and day with exactly nothing on hand."""
     return inventory.zero_stock_rows(open_star(spark, source).stock)
 
 
-def stockout_spells(spark: SparkSession, source: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each unbroken stockout with its length and depth."""
     return inventory.stockout_spells(open_star(spark, source).stock)
 
 
-def monthly_stock_rollforward(spark: SparkSession, source: str) -> DataFrame:
+def monthly_stock_rollforward(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's opening stock, receipts, sales and closing stock by month."""
     star = open_star(spark, source)
     return inventory.monthly_stock_rollforward(star.stock, star.products)
 
 
-def _stored_snapshot(spark: SparkSession, source: str, target: str | None, *, trim_ids: bool) -> DataFrame:
+def _stored_snapshot(spark: SparkSession, source: Source, target: str | None, *, trim_ids: bool) -> DataFrame:
     star, warehouse = open_star(spark, source), Warehouse.at(spark, target)
     store_snapshot(star.fresh_stock(trim_ids=trim_ids), warehouse)
     return warehouse.read(SNAPSHOT.name)

@@ -4,90 +4,97 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import SALES
-from tallyhouse.operators import kpis
+from tallyhouse.model import RECEIPTS, SALES
+from tallyhouse.operators import kpis, valuation
 from tallyhouse.operators.kpis import LONG_STOCKOUT_DAYS, OVERSTOCK_YEAR
 from tallyhouse.operators.stock import STOCK_INPUTS
 from tallyhouse.plans import publishing
 from tallyhouse.plans.star import open_star
+from tallyhouse.sources.staging import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 _SALES_AND_SHIPMENTS = {SALES: (*STOCK_INPUTS[SALES], "actual_ship_date")}
 
 
-def inventory_on_hand(spark: SparkSession, source: str) -> DataFrame:
+def inventory_on_hand(spark: SparkSession, source: Source) -> DataFrame:
     """The historical on-hand figure per product, which pairs every receipt with every sale."""
     star = open_star(spark, source)
     return kpis.inventory_on_hand(star.products, star.receipts, star.sales)
 
 
-def inventory_on_hand_net(spark: SparkSession, source: str) -> DataFrame:
+def inventory_on_hand_net(spark: SparkSession, source: Source) -> DataFrame:
     """Physical stock per product: units received minus units sold."""
     star = open_star(spark, source)
     return kpis.inventory_on_hand_net(star.products, star.receipts, star.sales)
 
 
-def year_end_inventory(spark: SparkSession, source: str) -> DataFrame:
+def year_end_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Stock per category on each year's last snapshot day."""
     star = open_star(spark, source)
     return kpis.year_end_inventory(star.stock, star.products)
 
 
-def avg_stockout_days(spark: SparkSession, source: str) -> DataFrame:
+def avg_stockout_days(spark: SparkSession, source: Source) -> DataFrame:
     """The mean number of days that a product was out of stock."""
     star = open_star(spark, source)
     return kpis.avg_stockout_days(star.stock, star.products)
 
 
-def stockout_by_year(spark: SparkSession, source: str) -> DataFrame:
+def stockout_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Mean stockout days per product for each year."""
     star = open_star(spark, source)
     return kpis.stockout_by_year(star.stock, star.products)
 
 
-def stockout_by_category_year(spark: SparkSession, source: str) -> DataFrame:
+def stockout_by_category_year(spark: SparkSession, source: Source) -> DataFrame:
     """Mean stockout days per product for each category and year."""
     star = open_star(spark, source)
     return kpis.stockout_by_category_year(star.stock, star.products)
 
 
-def long_stockout_products(spark: SparkSession, source: str, threshold: int = LONG_STOCKOUT_DAYS) -> DataFrame:
+def long_stockout_products(spark: SparkSession, source: Source, threshold: int = LONG_STOCKOUT_DAYS) -> DataFrame:
     """Per category and year, the products that were out of stock on more than `threshold` days."""
     star = open_star(spark, source)
     return kpis.long_stockout_products(star.stock, star.products, threshold)
 
 
-def overstock_days_of_inventory(spark: SparkSession, source: str, year: int = OVERSTOCK_YEAR) -> DataFrame:
+def overstock_days_of_inventory(spark: SparkSession, source: Source, year: int = OVERSTOCK_YEAR) -> DataFrame:
     """Products ranked by how long their year-end stock would last."""
     star = open_star(spark, source).reusing(_SALES_AND_SHIPMENTS)
     return kpis.overstock_days_of_inventory(star.stock, star.sales, star.products, year)
 
 
-def inventory_turnover(spark: SparkSession, source: str) -> DataFrame:
+def inventory_turnover(spark: SparkSession, source: Source) -> DataFrame:
     """The historical turnover figure per product: summed running sales over mean stock."""
     return kpis.inventory_turnover(open_star(spark, source).stock)
 
 
-def inventory_turnover_units(spark: SparkSession, source: str) -> DataFrame:
+def inventory_turnover_units(spark: SparkSession, source: Source) -> DataFrame:
     """Conventional turnover per product: units sold over mean stock."""
     return kpis.inventory_turnover_units(open_star(spark, source).stock)
 
 
-def product_year_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def product_year_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """All four KPI families per product and year, for dashboards."""
     star = open_star(spark, source).reusing(_SALES_AND_SHIPMENTS)
     return kpis.product_year_scorecard(star.stock, star.sales)
 
 
-def approx_stock_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_stock_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The 10th, 50th and 90th percentile of daily stock per category and year."""
     star = open_star(spark, source)
     return kpis.stock_percentiles(star.stock, star.products)
 
 
+def value_inventory_fifo(spark: SparkSession, source: Source) -> DataFrame:
+    """The cost and age of each product's year-end stock, if the oldest units are sold first."""
+    star = open_star(spark, source).reusing({RECEIPTS: ("receipt_id", "purchase_order_id", *STOCK_INPUTS[RECEIPTS])})
+    return valuation.value_inventory_fifo(star.stock, star.purchases, star.receipts)
+
+
 def publish_inventory_kpis(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     year: int = OVERSTOCK_YEAR,
     threshold: int = LONG_STOCKOUT_DAYS,

@@ -101,3 +101,22 @@ PUBLISH_INVENTORY_KPIS = " UNION ALL ".join(
         ("inventory_turnover", INVENTORY_TURNOVER, "turnover_ratio"),
     )
 )
+
+VALUE_INVENTORY_FIFO = statement(
+    f"""SELECT snapshot_date, product_id, quantity_on_hand,
+               coalesce(sum(units * unit_cost::DECIMAL(38,2)), 0)::DECIMAL(38,2) AS stock_value,
+               (quantity_on_hand - coalesce(sum(units) FILTER (unit_cost IS NOT NULL), 0))::BIGINT AS uncosted_units,
+               min(receipt_date) AS oldest_receipt_date,
+               {ratio("sum(units * (snapshot_date - receipt_date))", "sum(units)")} AS avg_age_days
+        FROM closing LEFT JOIN (FROM drawn WHERE units > 0) USING (snapshot_date, product_id)
+        GROUP BY snapshot_date, product_id, quantity_on_hand""",
+    closing="""FROM fact_inventory_snapshot WHERE quantity_on_hand > 0 AND snapshot_date IN (
+                   SELECT max(snapshot_date) FROM fact_inventory_snapshot GROUP BY year(snapshot_date))""",
+    drawn="""SELECT snapshot_date, c.product_id, receipt_date, unit_cost,
+                    least(received_quantity, quantity_on_hand + received_quantity - sum(received_quantity) OVER (
+                        PARTITION BY snapshot_date, c.product_id ORDER BY receipt_date DESC, receipt_id DESC
+                    ))::BIGINT AS units
+             FROM closing c JOIN fact_receipt r ON trim(r.product_id, ' ') = c.product_id AND received_quantity > 0
+                                               AND receipt_date BETWEEN '2014-01-01' AND snapshot_date
+             LEFT JOIN fact_purchase USING (purchase_order_id)""",
+)

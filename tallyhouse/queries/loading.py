@@ -13,72 +13,81 @@ from tallyhouse.model import (
     RECEIPTS,
     SALES,
     SUPPLIERS,
-    TRADING_DAYS,
     Table,
+    star_table,
 )
 from tallyhouse.operators import calendar, cleaning, profiling
 from tallyhouse.operators.combining import union_all
 from tallyhouse.plans import build, calendar_links
-from tallyhouse.plans.loads import load_table, write_load
+from tallyhouse.plans.loads import load_absent_tables, load_table
 from tallyhouse.plans.star import open_star
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.staging import Staging
+from tallyhouse.sources.staging import Source, Staging
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def build_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def build_warehouse(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build the whole star schema, and reconcile each table's rows with what was staged."""
-    return build.build_warehouse(Staging(spark, source), Warehouse.at(spark, target)).drop("reused")
+    staging = Staging(spark, source)
+    bounds = staging.source.trading_days, staging.source.calendar_end
+    return build.build_warehouse(staging, Warehouse.at(spark, target), *bounds).drop("reused")
 
 
-def load_dim_supplier(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_dim_supplier(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Insert the accepted suppliers, keeping those already stored, and return the table."""
     return _load(spark, source, target, SUPPLIERS, strict=strict, keep_stored=True)
 
 
-def load_dim_customer(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_dim_customer(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace the customer dimension with the accepted rows, and return it."""
     return _load(spark, source, target, CUSTOMERS, strict=strict)
 
 
-def load_dim_product(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_dim_product(spark: SparkSession, source: Source, target: str | None = None, strict: bool = False) -> DataFrame:
     """Replace the product dimension, with exact prices and costs, and return it."""
     return _load(spark, source, target, PRODUCTS, strict=strict)
 
 
-def load_fact_purchase(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_fact_purchase(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace the purchase orders, with typed dates and costs, and return them."""
     return _load(spark, source, target, PURCHASES, strict=strict)
 
 
-def load_fact_receipt(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_fact_receipt(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Replace the goods receipts, with typed dates, and return them."""
     return _load(spark, source, target, RECEIPTS, strict=strict)
 
 
-def load_fact_sales(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def load_fact_sales(spark: SparkSession, source: Source, target: str | None = None, strict: bool = False) -> DataFrame:
     """Replace the order lines, with typed dates and revenue, and return them."""
     return _load(spark, source, target, SALES, strict=strict)
 
 
-def preview_sales(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
-    """The loaded order lines with the smallest row ids, for a quick look after a load."""
-    return open_star(spark, source).preview(SALES, n)
+def preview_sales(spark: SparkSession, source: Source, n: int = 10, table: str = SALES.name) -> DataFrame:
+    """The order lines, or the rows of another of the eight tables, with the smallest keys: a look after a load."""
+    return open_star(spark, source).preview(star_table(table), n)
 
 
-def clean_currency(spark: SparkSession, source: str) -> DataFrame:
+def clean_currency(spark: SparkSession, source: Source) -> DataFrame:
     """Every money text in staging with its amount, which is null where the text would be rejected."""
     staging = Staging(spark, source)
     return profiling.money_texts({table: staging.read(table) for table in (PRODUCTS, PURCHASES, SALES)})
 
 
-def parse_dates(spark: SparkSession, source: str) -> DataFrame:
+def parse_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Every date text in staging with its date, which is null where the text would be rejected."""
     staging = Staging(spark, source)
     return profiling.date_texts({table: staging.read(table) for table in (PURCHASES, RECEIPTS, SALES)})
 
 
-def rejection_reasons(spark: SparkSession, source: str) -> DataFrame:
+def rejection_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each staging table a load would quarantine, and why, without loading anything."""
     staging = Staging(spark, source)
     return union_all(
@@ -87,40 +96,35 @@ def rejection_reasons(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def sales_date_keys(spark: SparkSession, source: str) -> DataFrame:
+def sales_date_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines with the calendar keys of their order date and actual ship date."""
     star = open_star(spark, source)
-    return calendar.with_date_keys(star.wide(SALES), star.calendar, SALES.date_keys)
+    return calendar.with_date_keys(star.sales, star.calendar, SALES.date_keys)
 
 
-def receipt_date_keys(spark: SparkSession, source: str) -> DataFrame:
+def receipt_date_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Goods receipts with the calendar key of their date."""
     star = open_star(spark, source)
-    return calendar.with_date_keys(star.wide(RECEIPTS), star.calendar, RECEIPTS.date_keys)
+    return calendar.with_date_keys(star.receipts, star.calendar, RECEIPTS.date_keys)
 
 
-def link_facts_to_calendar(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store sales, receipts and the trading calendar, then link them and report the keys' coverage."""
+def link_facts_to_calendar(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Link the target's sales and receipts to its calendar, storing any that it lacks, and report the coverage."""
     staging, warehouse = Staging(spark, source), Warehouse.at(spark, target)
+    load_absent_tables(staging, (SALES, RECEIPTS), warehouse)
     with warehouse.release() as release:
-        side_by_side(
-            spark,
-            [
-                lambda: write_load(release, staging.read(SALES), SALES),
-                lambda: write_load(release, staging.read(RECEIPTS), RECEIPTS),
-                lambda: release.replace(CALENDAR.name, calendar.build_dim_date(spark, TRADING_DAYS)),
-            ],
-        )
-    return calendar_links.link_facts_to_calendar(warehouse)
-
-
-def calendar_activity(spark: SparkSession, source: str) -> DataFrame:
+        if CALENDAR.name not in release:
+            release.replace(CALENDAR.name, calendar.build_dim_date(spark, staging.source.trading_days))
+    return calendar_links.link_facts_to_calendar(warehouse, staging.source.calendar_end)
+
+
+def calendar_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The date dimension with each day's orders, shipments, purchases and receipts."""
     star = open_star(spark, source)
     return calendar.calendar_activity(star.calendar, star.purchases, star.receipts, star.sales)
 
 
-def _load(spark: SparkSession, source: str, target: str | None, table: Table, **options: bool) -> DataFrame:
+def _load(spark: SparkSession, source: Source, target: str | None, table: Table, **options: bool) -> DataFrame:
     warehouse = Warehouse.at(spark, target)
     load_table(Staging(spark, source).read(table), table, warehouse, **options)
     return warehouse.read(table.name)

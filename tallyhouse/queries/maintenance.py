@@ -1,66 +1,104 @@
-"""Changes to stored tables. Each query first stores the table from staging, then changes it.
+"""Changes to stored tables.
 
-To change a warehouse that is already built, call the job in `tallyhouse.plans` directly.
+Each query changes what its target holds. Only a table that the target lacks is first made from staging.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import SALES, SALES_UPDATES
+from tallyhouse.model import CUSTOMERS, PRODUCTS, SALES, SALES_UPDATES, SNAPSHOT, STAR_TABLES
 from tallyhouse.operators.calendar import calendar_span
-from tallyhouse.operators.deliveries import with_updates
-from tallyhouse.operators.stock import STOCK_INPUTS, derive_stock
-from tallyhouse.plans import deliveries, snapshot
-from tallyhouse.plans.loads import load_table
-from tallyhouse.plans.star import StagedStar, open_star
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.staging import Staging
+from tallyhouse.operators.deliveries import lines_in, with_updates
+from tallyhouse.operators.stock import STOCK_INPUTS
+from tallyhouse.plans import deliveries, refresh, snapshot
+from tallyhouse.plans.build import build_warehouse
+from tallyhouse.plans.loads import load_absent_tables
+from tallyhouse.plans.star import StagedStar, Star, StoredStar
+from tallyhouse.sources.staging import Source, Staging
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def append_sales_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def append_sales_lines(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """The sales fact after later deliveries' new lines are appended. The first version of a line wins."""
-    staging, warehouse = Staging(spark, source), Warehouse.at(spark, target)
-    load_table(staging.read(SALES), SALES, warehouse, keep_stored=True)
-    deliveries.append_sales_lines(staging.read(SALES_UPDATES), warehouse)
+    updates, warehouse = _deliveries_and_target(spark, source, target, with_parents=strict)
+    deliveries.append_sales_lines(updates, warehouse, strict=strict)
     return warehouse.read(SALES.name)
 
 
-def merge_sales_updates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def merge_sales_updates(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """The sales fact after later deliveries are merged in. The latest version of a line wins."""
-    staging, warehouse = Staging(spark, source), Warehouse.at(spark, target)
-    load_table(staging.read(SALES), SALES, warehouse)
-    deliveries.merge_sales_updates(staging.read(SALES_UPDATES), warehouse)
+    updates, warehouse = _deliveries_and_target(spark, source, target, with_parents=strict)
+    deliveries.merge_sales_updates(updates, warehouse, strict=strict)
     return warehouse.read(SALES.name)
 
 
-def reload_inventory_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def admit_sales_deliveries(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Merge the delivered lines whose customer and product are known, and account for each delivery's rows."""
+    updates, warehouse = _deliveries_and_target(spark, source, target, with_parents=True)
+    return deliveries.admit_sales_deliveries(updates, warehouse, strict=strict)
+
+
+def reload_inventory_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The products that change when a snapshot built on padded ids is refilled on trimmed ones."""
-    star, warehouse = open_star(spark, source).reusing(STOCK_INPUTS), Warehouse.at(spark, target)
-    _, trimmed = side_by_side(
-        spark, [lambda: snapshot.store_snapshot(star.fresh_stock(trim_ids=False), warehouse), star.fresh_stock]
-    )
-    return snapshot.reload_snapshot(trimmed, warehouse)
+    warehouse = Warehouse.at(spark, target)
+    star = _facts(spark, source, warehouse).reusing(STOCK_INPUTS)
+    _store_absent_snapshot(star, warehouse, trim_ids=False)
+    return snapshot.reload_snapshot(star.fresh_stock(snapshot.stored_stock(warehouse.tables()).calendar), warehouse)
 
 
-def extend_inventory_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def extend_inventory_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The rows added when the stored snapshot is rolled forward over the calendar's extension."""
-    star, warehouse = open_star(spark, source).reusing(STOCK_INPUTS), Warehouse.at(spark, target)
-    snapshot.store_snapshot(star.stock, warehouse)
+    warehouse = Warehouse.at(spark, target)
+    star = _facts(spark, source, warehouse).reusing(STOCK_INPUTS)
+    _store_absent_snapshot(star, warehouse)
     return snapshot.extend_snapshot(star.products, star.receipts, star.sales, calendar_span(star.calendar), warehouse)
 
 
-def restate_inventory_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def restate_inventory_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The snapshot rows that change when corrected and late order lines are carried into it."""
+    warehouse, columns = Warehouse.at(spark, target), ("row_id", *STOCK_INPUTS[SALES])
+    star = _facts(spark, source, warehouse).reusing({**STOCK_INPUTS, SALES: columns})
+    _store_absent_snapshot(star, warehouse)
+
+    delivered = StagedStar(Staging(spark, source)).reusing({SALES_UPDATES: (*columns, "delivery_no")})
+    updates = delivered.table(SALES_UPDATES)
+    sales = warehouse.read(SALES.name) if SALES.name in warehouse.tables() else star.sales
+    changed = lines_in(updates, sales).select("product_id").union(updates.select("product_id"))
+    return snapshot.restate_products(changed, star.products, star.receipts, with_updates(sales, updates), warehouse)
+
+
+def refresh_warehouse(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Bring the target up to date with the later deliveries, building it if it is empty, and total it by month."""
     staging, warehouse = Staging(spark, source), Warehouse.at(spark, target)
-    star = StagedStar(staging).reusing({**STOCK_INPUTS, SALES: ("row_id", *STOCK_INPUTS[SALES])})
-    corrected = with_updates(star.sales, star.table(SALES_UPDATES).select(*star.sales.columns, "delivery_no"))
-    _, stock = side_by_side(
-        spark,
-        [
-            lambda: snapshot.store_snapshot(star.stock, warehouse),
-            lambda: derive_stock(star.products, star.receipts, corrected, star.trading_days),
-        ],
-    )
-    return snapshot.restate_snapshot(stock, warehouse)
+    if not any(table.name in warehouse.tables() for table in STAR_TABLES):
+        build_warehouse(staging, warehouse, staging.source.trading_days, staging.source.calendar_end)
+    return refresh.refresh_warehouse(staging, warehouse, staging.source.calendar_end)
+
+
+def _deliveries_and_target(
+    spark: SparkSession, source: Source, target: str | None, *, with_parents: bool
+) -> tuple[DataFrame, Warehouse]:
+    staging, warehouse = Staging(spark, source), Warehouse.at(spark, target)
+    load_absent_tables(staging, (SALES, CUSTOMERS, PRODUCTS) if with_parents else (SALES,), warehouse)
+    return staging.read(SALES_UPDATES), warehouse
+
+
+def _facts(spark: SparkSession, source: Source, warehouse: Warehouse) -> Star:
+    """The warehouse's own tables where it has them, since they may have been corrected, and else the source's."""
+    stored = StoredStar(warehouse.tables())
+    if all(table.name in stored.tables for table in STAR_TABLES):
+        return stored
+    own = {table: stored.table(table) for table in STOCK_INPUTS if table.name in stored.tables}
+    return StagedStar(Staging(spark, source), own)
+
+
+def _store_absent_snapshot(star: Star, warehouse: Warehouse, *, trim_ids: bool = True) -> None:
+    if SNAPSHOT.name not in warehouse.tables():
+        snapshot.store_snapshot(star.fresh_stock(trim_ids=trim_ids), warehouse)

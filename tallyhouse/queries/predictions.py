@@ -13,25 +13,26 @@ from tallyhouse.model import RECEIPTS, SALES
 from tallyhouse.operators.stock import STOCK_INPUTS
 from tallyhouse.plans.predictions import publish_demand_forecast, publish_stockout_risk
 from tallyhouse.plans.star import open_star
+from tallyhouse.sources.staging import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def forecast_product_demand(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Each product's expected units in the three months after `cutoff`, beside what really sold."""
     return publish_demand_forecast(open_star(spark, source), Warehouse.at(spark, target), cutoff)
 
 
 def predict_stockout_risk(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = RISK_CUTOFF
+    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = RISK_CUTOFF
 ) -> DataFrame:
     """The chance that each product in stock on `cutoff` runs out next month, beside whether it did."""
     return publish_stockout_risk(open_star(spark, source), Warehouse.at(spark, target), cutoff)
 
 
 def detect_movement_anomalies(
-    spark: SparkSession, source: str, threshold: float = anomalies.ANOMALY_SCORE
+    spark: SparkSession, source: Source, threshold: float = anomalies.ANOMALY_SCORE
 ) -> DataFrame:
     """Receipts and order lines that look like booking errors, and the stock problems they explain."""
     star = open_star(spark, source).reusing({table: (*table.key, *STOCK_INPUTS[table]) for table in (RECEIPTS, SALES)})

@@ -5,84 +5,98 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import SALES
+from tallyhouse.model import RECEIPTS, SALES
 from tallyhouse.operators import cube, purchasing, sales
 from tallyhouse.operators.calendar import with_date_keys
+from tallyhouse.operators.stock import STOCK_INPUTS
 from tallyhouse.plans import publishing
 from tallyhouse.plans.star import open_star
+from tallyhouse.sources.staging import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def customer_countries(spark: SparkSession, source: str) -> DataFrame:
+def customer_countries(spark: SparkSession, source: Source) -> DataFrame:
     """The countries that customers are in."""
     return sales.distinct_values(open_star(spark, source).customers, "country")
 
 
-def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The customer segments in use."""
     return sales.distinct_values(open_star(spark, source).customers, "segment")
 
 
-def products_per_category(spark: SparkSession, source: str) -> DataFrame:
+def products_per_category(spark: SparkSession, source: Source) -> DataFrame:
     """The number of products in each category."""
     return sales.products_per_category(open_star(spark, source).products)
 
 
-def sales_by_customer(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Customer names ranked by revenue. Customers who share a name are merged."""
     return sales.revenue_by(open_star(spark, source).sales, "customer_name")
 
 
-def sales_by_region(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery regions ranked by revenue."""
     return sales.revenue_by(open_star(spark, source).sales, "region")
 
 
-def sales_by_category(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Categories, as written on the order lines, ranked by revenue."""
     return sales.revenue_by(open_star(spark, source).sales, "category")
 
 
-def sales_by_segment(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Customer segments ranked by revenue."""
     star = open_star(spark, source)
     return sales.sales_by_segment(star.sales, star.customers)
 
 
-def sales_by_year_category(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_year_category(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per order year and catalogue category."""
     star = open_star(spark, source)
     return sales.sales_by_year_category(star.sales, star.calendar, star.products)
 
 
-def sales_lines(spark: SparkSession, source: str) -> DataFrame:
+def sales_lines(spark: SparkSession, source: Source) -> DataFrame:
     """All order lines with their catalogue name and category, largest sale first."""
-    star = open_star(spark, source)
+    star = open_star(spark, source).reusing({SALES: ("row_id", "order_id", "product_id", "quantity", "sales")})
     return sales.sales_lines(star.sales, star.products)
 
 
-def order_lookup(spark: SparkSession, source: str, order_id: str = "SO-000000042") -> DataFrame:
+def order_lookup(spark: SparkSession, source: Source, order_id: str = "SO-000000042") -> DataFrame:
     """All lines of one order, with their date keys."""
     star = open_star(spark, source)
     return with_date_keys(star.where(SALES, F.col("order_id") == order_id), star.calendar, SALES.date_keys)
 
 
-def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, units and orders for every combination of year, region, segment and category."""
     return cube.sales_cube(open_star(spark, source).sales)
 
 
-def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of the customers and orders behind each category's yearly revenue."""
     return sales.approx_distinct_buyers(open_star(spark, source).sales)
 
 
-def purchase_receipt_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def purchase_receipt_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every purchase order with what is outstanding and how late it came."""
     star = open_star(spark, source)
     return purchasing.purchase_receipt_reconciliation(star.purchases, star.receipts)
 
 
-def publish_sales_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Each supplier's yearly spend, orders delivered in full and on time, and real against usual lead time."""
+    star = open_star(spark, source)
+    return purchasing.supplier_scorecard(star.suppliers, star.purchases, star.receipts)
+
+
+def plan_replenishment(spark: SparkSession, source: Source) -> DataFrame:
+    """What to order on the snapshot's last day to bring products at their reorder point back to target stock."""
+    star = open_star(spark, source).reusing({RECEIPTS: ("purchase_order_id", *STOCK_INPUTS[RECEIPTS])})
+    return purchasing.plan_replenishment(star.stock, star.products, star.purchases, star.receipts)
+
+
+def publish_sales_reports(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store all sales reports together, and return their control totals."""
     return publishing.publish_sales_reports(open_star(spark, source), Warehouse.at(spark, target))

@@ -70,3 +70,36 @@ PUBLISH_SALES_REPORTS = " UNION ALL ".join(
         ("sales_lines", SALES_LINES, "sales"),
     )
 )
+
+SUPPLIER_SCORECARD = statement(
+    """SELECT supplier_id, year(order_date)::INT AS year, s.supplier_name, lead_time_days, count(*) AS order_count,
+              sum(total_cost)::DECIMAL(24,2) AS total_cost, count(completed_on) AS completed_orders,
+              count(*) FILTER (completed_on <= expected_delivery_date) AS on_time_orders,
+              median(completed_on - order_date)::DECIMAL(18,1) AS median_lead_days
+       FROM counted LEFT JOIN dim_supplier s USING (supplier_id) GROUP BY ALL""",
+    received="""SELECT *, sum(received_quantity) OVER (PARTITION BY purchase_order_id ORDER BY receipt_date) AS so_far
+                FROM fact_receipt WHERE receipt_date IS NOT NULL""",
+    counted="""SELECT *, (SELECT min(receipt_date) FROM received
+                          WHERE purchase_order_id = p.purchase_order_id AND so_far >= order_quantity) AS completed_on
+               FROM fact_purchase p
+               WHERE order_date IS NOT NULL AND order_quantity > 0 AND status IS DISTINCT FROM 'Cancelled'""",
+)
+
+PLAN_REPLENISHMENT = statement(
+    """SELECT latest.product_id, supplier_id, quantity_on_hand, coalesce(units, 0)::BIGINT AS on_order,
+              reorder_point_qty, target_stock_qty,
+              (quantity_on_hand + on_order <= reorder_point_qty)::INT
+              * (target_stock_qty - least(target_stock_qty, quantity_on_hand + on_order)) AS proposed_quantity,
+              (proposed_quantity * standard_unit_cost::DECIMAL(38,2))::DECIMAL(38,2) AS proposed_cost
+       FROM latest LEFT JOIN awaited USING (product_id)
+       JOIN dim_product p ON trim(p.product_id, ' ') = latest.product_id
+       QUALIFY p.product_id = min(p.product_id) OVER (PARTITION BY latest.product_id)""",
+    today="SELECT max(snapshot_date) FROM fact_inventory_snapshot",
+    latest="FROM fact_inventory_snapshot WHERE snapshot_date = (FROM today)",
+    awaited="""SELECT trim(product_id, ' ') AS product_id,
+                      sum(greatest(0, coalesce(order_quantity, 0) - (
+                          SELECT coalesce(sum(received_quantity), 0) FROM fact_receipt
+                          WHERE purchase_order_id = p.purchase_order_id AND receipt_date <= (FROM today)))) AS units
+               FROM fact_purchase p
+               WHERE order_date <= (FROM today) AND (status IN ('Closed', 'Cancelled')) IS NOT TRUE GROUP BY 1""",
+)

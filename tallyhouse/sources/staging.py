@@ -2,20 +2,42 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingTableError
-from tallyhouse.model import Table
+from tallyhouse.model import CALENDAR_END, TRADING_DAYS, DateSpan, Table
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class DatedSource:
+    """A staging folder with the calendar that queries on it use.
+
+    Attributes:
+        trading_days: The days that the stock snapshot may have.
+        calendar_end: The day to which the calendar is extended for date keys, if that is later.
+    """
+
+    folder: str
+    trading_days: DateSpan = TRADING_DAYS
+    calendar_end: date = CALENDAR_END
+
+
+# A bare folder has the default calendar.
+Source = str | DatedSource
+
+
 class Staging:
     """A folder of `raw_<table>.parquet` files or folders, or the target of the CSV staging job."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._published = Warehouse(spark, folder).tables()
+        self.source = source if isinstance(source, DatedSource) else DatedSource(source)
+        self.published = Warehouse(spark, self.source.folder).tables()
 
     def read(self, table: Table) -> DataFrame:
         """The staged rows of a table, by its declared schema."""
@@ -26,9 +48,9 @@ class Staging:
         return [Folder(self.spark.sparkContext, path).signature() for path in self._paths(table)]
 
     def _paths(self, table: Table) -> list[str]:
-        root, name = self._published.root, table.staging_name
-        if name in self._published:
-            return [f"{root}/{path}" for path in self._published.versions[name].paths]
+        root, name = self.published.root, table.staging_name
+        if name in self.published:
+            return [f"{root}/{path}" for path in self.published.versions[name].paths]
         if not Folder(self.spark.sparkContext, root).contains(f"{name}.parquet"):
             raise MissingTableError(f"{root} has no staging table {name}")
         return [f"{root}/{name}.parquet"]

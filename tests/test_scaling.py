@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.model import SALES
-from tallyhouse.operators import cleaning, identity
+from tallyhouse.model import SUPPLIERS
+from tallyhouse.operators import identity
 from tallyhouse.operators.combining import join_lookup
 from tallyhouse.operators.sales import approx_distinct_buyers
-from tallyhouse.queries import audits, audits_sql, sales, sales_sql
-from tallyhouse.sources.staging import Staging
+from tallyhouse.plans.loads import LoadCounts, load_table
+from tallyhouse.plans.star import open_star
+from tallyhouse.queries import audits, audits_sql, loading, sales, sales_sql
 from tests.builders import assert_same_table, bag_of, rows_of, run_sql
 
 
@@ -72,10 +73,41 @@ def test_a_lookup_by_order_is_pushed_into_the_scan(spark, sample_data, capsys):
     assert "PushedFilters: [In(row_id" in plan_of(sales.order_lookup(spark, str(sample_data / "sf0.01")), capsys)
 
 
-def test_rows_alone_with_their_key_are_loaded_without_a_shuffle(spark, sample_data, configure, capsys):
-    configure("spark.sql.files.openCostInBytes", "1KB")
-    accepted = cleaning.Screening(Staging(spark, sample_data / "sf0.1").read(SALES), SALES).accepted()
-    assert plan_of(accepted, capsys).count("hashpartitioning") == 1
+def test_a_load_scans_staging_twice_and_shuffles_its_whole_rows_once(
+    spark, messy_staging, warehouse, configure, written_plans
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loading.load_fact_sales(spark, messy_staging, warehouse.root)
+
+    keys, rows = (plan for plan in written_plans if "raw_fact_sales" in plan)
+    assert keys.count("raw_fact_sales") == rows.count("raw_fact_sales") == 1
+    assert keys.count("Exchange") == 1 and "max(product_name" not in keys
+    assert rows.count("Exchange") == 2 and rows.count("Join") == 1
+
+
+def test_a_key_on_a_third_of_the_staged_rows_is_judged_where_they_are(spark, warehouse, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    suppliers = spark.range(0, 9_000, 1, 6).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'busy' WHEN 1 THEN string(id) END AS supplier_id",
+        "string(id) AS supplier_name",
+        "1 AS lead_time_days",
+    )
+    assert load_table(suppliers, SUPPLIERS, warehouse) == LoadCounts(9_000, 3_000, 6_000, 0)
+    assert any("SortMergeJoin" in plan and "BroadcastHashJoin" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("query", [sales.sales_lines, audits.duplicate_drilldown, audits.sales_attribute_drift])
+def test_a_report_that_rereads_sales_cleans_them_once(spark, messy_staging, configure, written_plans, query):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query(spark, messy_staging).write.format("noop").mode("append").save()
+    assert sum(plan.count("raw_fact_sales") for plan in written_plans) == 1
+
+
+def test_a_timeline_derives_one_product_on_the_days_of_all(spark, messy_staging):
+    star = open_star(spark, messy_staging)
+    stock = star.product_stock("Idle")
+    assert stock.days == star.stock.days
+    assert rows_of(spark.read.parquet(*stock.intervals.inputFiles()), "product_id") == [("Idle",)]
 
 
 def test_groups_are_found_in_far_fewer_passes_than_their_chains_are_long(spark, monkeypatch):
