@@ -7,13 +7,14 @@ Operators that join results back to documents use `KEY`: the id, with null after
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combining import join_lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_block, scratch_path
 
 KEY = ["id_key", "text_key"]
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,13 +83,18 @@ def with_copy_numbers(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` as a table in the shared checkpoint folder. The shuffle files that led to it are freed at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+
+
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`stored`, for a computation that stores steps of its own. Those are freed too, once the result is safe."""
+    path = scratch_path(spark, purpose)
+    with scratch_block(spark):
+        rows = compute()
+        with _freeing_shuffles(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
@@ -100,3 +106,13 @@ def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, even where `body` uses it inside a loop over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
