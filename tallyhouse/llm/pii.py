@@ -64,19 +64,18 @@ def find_personal_data(docs: DataFrame, tagger: Chain | None) -> DataFrame:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace each of the `spans` in `text` by its kind, such as `[EMAIL]`. A null text stays null."""
+    """Replace the `spans` in `text` by their kind, such as `[EMAIL]`. A null text stays null.
 
-    def rewritten(points: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(points, start + 1, F.greatest(end - start, F.lit(0))), "")
+    Spans that overlap go together, under the kind of the first.
+    """
 
-        def step(done: Column, span: Column) -> Column:
-            mark = F.when(span.end > done.end, F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
-            text = F.concat_ws("", done.text, between(done.end, span.start), mark)
-            return F.struct(text.alias("text"), F.greatest(done.end, span.end).alias("end"))
+    def rewritten(points: Column) -> Column:
+        def up_to(span: Column, covered: Column) -> Column:
+            gap = F.coalesce(span.start, F.size(points)) - covered
+            plain = F.array_join(F.slice(points, covered + 1, gap), "")
+            return F.when(gap >= 0, F.concat_ws("", plain, F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))))
 
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate("spans", nothing, step, lambda done: F.concat(done.text, between(done.end, F.size(points))))
+        return F.array_join(F.zip_with("spans", F.array_prepend(F.sort_array("spans.end"), 0), up_to), "")
 
     points = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit("(?s)."), 0)
     return found.withColumn("text", F.when(F.size("spans") > 0, let(points, rewritten)).otherwise(F.col("text")))
