@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,6 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for source in sorted(package.rglob("*.py")):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = application_folder(SparkSession.active())
-    Folder(context, folder).add_bytes("tallyhouse-workers.zip", archive.getvalue())
-    context.addPyFile(f"{folder}/tallyhouse-workers.zip")
+    folder, name = application_folder(SparkSession.active()), f"tallyhouse-{uuid4().hex}.zip"
+    Folder(context, folder).add_bytes(name, archive.getvalue())
+    context.addPyFile(f"{folder}/{name}")
