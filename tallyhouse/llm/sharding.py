@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tallyhouse.llm.batches import prepare_workers
-from tallyhouse.llm.corpus import boxed, row_hash, unboxed, whole_text, with_copy_numbers
+from tallyhouse.llm.corpus import KEY, boxed, row_hash, unboxed, whole_text, with_copy_numbers
 from tallyhouse.operators.combining import join_lookup
 from tallyhouse.sources.files import Folder
 
@@ -42,7 +42,7 @@ def write_shards(docs: DataFrame, target: str, shards: int, seed: int = 0, bucke
     buckets = max(1, ceil(size / shards / bucket_bytes))
 
     placed = boxed(docs, row_hash(docs).alias("row_key"), shard_of(F.col("doc_id"), shards, seed).alias("shard"))
-    scattered = with_copy_numbers(placed.select("row", "row_key", "shard"), ["row_key"]).withColumn(
+    scattered = with_copy_numbers(placed, [*KEY, "row_key"]).withColumn(
         "bucket", F.pmod(F.xxhash64(F.lit(seed), "row_key", "copy"), F.lit(buckets)).cast("int")
     )
 
