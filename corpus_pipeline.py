@@ -7,12 +7,15 @@ reads it, so a lost executor never sets the run back by more than a part of one
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, line_templates, mixing, quality, simhash
 from tallyhouse.llm.corpus import read_table, stored
 from tallyhouse.llm.queries import MERGE_RANKS, MIXTURE, tokenizer_file
+from tallyhouse.session import start_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenise a corpus.")
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="new folder for the tokenised mixture")
+    options = parser.parse_args()
+    run(start_session(), options.source).write.parquet(options.target)
+
+
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
     """What an operator reads, beside the whole row, so that its results replace none of the row's columns."""
     return docs.select(*columns, F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    main()
