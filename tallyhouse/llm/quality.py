@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import KEY, WORD, boxed, key_columns, let, stored, unboxed, whole_text
+from tallyhouse.llm.corpus import WORD, let, stored, unboxed, whole_text
 from tallyhouse.llm.decision_list import Rule, first_match, learn_rules
 
 # What the rules may test, as whole numbers.
@@ -29,8 +29,8 @@ FEATURES = {
 _WINDOW = 3
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """One stored row per input row, with `doc_id`, its key and these counts over the whole text.
+def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
+    """One stored row per input row, with `doc_id`, any `carried` columns and these counts over the whole text.
 
     - `n_words`: runs of anything but ASCII white space, and `word_chars`: their code points.
     - `n_symbols` (any of `#*$%&|<>`), `n_capitals` and `n_non_letters` among those.
@@ -39,12 +39,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     All are 0 for a null or empty text. Null and repeated ids are kept, and other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), *key_columns(), whole_text().alias("text"))
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    counted = texts.select("doc_id", *KEY, let(words, _word_counts).alias("w"), let(lines, _line_counts).alias("l"))
-    counts = counted.select("doc_id", *KEY, "w.*", "l.*")
-    return stored(counts.select(*(F.col(name).cast("long") for name in counts.columns)), "text-statistics")
+    words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
+    counted = docs.select(
+        F.struct(F.col("doc_id").cast("long").alias("doc_id"), *carried).alias("given"),
+        let(words, _word_counts).alias("of_words"),
+        let(lines, _line_counts).alias("of_lines"),
+    )
+    return stored(counted.select("given.*", "of_words.*", "of_lines.*"), "text-statistics")
 
 
 def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
@@ -71,9 +73,8 @@ def judge_quality(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows, unchanged, that pass the fixed rules and those learned from `labels`. Null texts do not."""
-    statistics = text_statistics(docs)
-    rejected = judge_quality(statistics, learn_quality_rules(statistics, labels)).where("NOT kept")
-    return unboxed(boxed(docs).join(stored(rejected.select(KEY).distinct(), "rejected"), KEY, "left_anti"))
+    statistics = text_statistics(docs, F.struct("*").alias("row"))
+    return unboxed(judge_quality(statistics, learn_quality_rules(statistics, labels)).where("kept"))
 
 
 def _fails_fixed_rules() -> Column:
@@ -86,21 +87,24 @@ def _with_features(statistics: DataFrame) -> DataFrame:
 
 def _word_counts(words: Column) -> Column:
     def counts(chars: Column) -> Column:
-        return F.struct(
-            F.size(words).alias("n_words"),
-            F.length(chars).alias("word_chars"),
-            F.regexp_count(chars, F.lit("[#*$%&|<>]")).alias("n_symbols"),
-            F.regexp_count(chars, F.lit(r"\p{Lu}")).alias("n_capitals"),
-            F.regexp_count(chars, F.lit(r"\P{L}")).alias("n_non_letters"),
-            F.when(F.size(words) > _WINDOW, _repeated_words(words)).otherwise(0).alias("n_repeat_words"),
+        return _counts(
+            n_words=F.size(words),
+            word_chars=F.length(chars),
+            n_symbols=F.regexp_count(chars, F.lit("[#*$%&|<>]")),
+            n_capitals=F.regexp_count(chars, F.lit(r"\p{Lu}")),
+            n_non_letters=F.regexp_count(chars, F.lit(r"\P{L}")),
+            n_repeat_words=F.when(F.size(words) > _WINDOW, _repeated_words(words)).otherwise(0),
         )
 
     return let(F.array_join(words, ""), counts)
 
 
 def _line_counts(lines: Column) -> Column:
-    duplicates = F.size(lines) - F.size(F.array_distinct(lines))
-    return F.struct(F.size(lines).alias("n_lines"), duplicates.alias("n_dup_lines"))
+    return _counts(n_lines=F.size(lines), n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines)))
+
+
+def _counts(**counts: Column) -> Column:
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _repeated_words(words: Column) -> Column:
