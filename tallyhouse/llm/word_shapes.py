@@ -1,7 +1,8 @@
 """Cutting texts into tokens and describing what each looks like, for sequence labelling.
 
 A token is a run of letters and digits, with the connectors between them, so that an address or a
-number is one token while the punctuation around it is none. Each line is a sequence.
+number is one token while the punctuation around it is none. Each line is a sequence. A very long one
+is several, parted between ordinary words, because sequences are decoded side by side.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.batches import offsets_of
+from tallyhouse.llm.batches import changes, offsets_of
 
 # Words that announce personal data, or a number that is none. They are known by their first eight bytes.
 CUE_WORDS = (
@@ -32,6 +33,7 @@ _LOWER, _UPPER, _DIGIT, _DOT, _DASH, _AT, _COLON, _SIGN = (1 << bit for bit in r
 _ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
 _LENGTHS = np.searchsorted([2, 3, 4, 5, 7, 10, 13, 16, 20, 28, 48], np.arange(49), "right")
 _MOST_DIGITS = 20
+_SEQUENCE_TOKENS = 1_000
 
 
 def _byte_table(values: dict[str, int]) -> np.ndarray:
@@ -59,7 +61,7 @@ FEATURE_COUNT = len(CONTEXT) * (sum(_TRAITS) + len(_TRAITS))
 
 
 class Tokens(NamedTuple):
-    """The byte ranges of tokens, how many each line has, and each one's number among the distinct `shapes`."""
+    """The byte ranges of tokens, how many each sequence has, and each one's number among the distinct `shapes`."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -112,10 +114,20 @@ def find_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     )
     shapes = pa.array(np.ravel_multi_index(traits, _TRAITS)).dictionary_encode()
 
-    lengths = np.diff(np.searchsorted(starts, np.flatnonzero(lined == ord("\n"))))
+    line_bounds = np.searchsorted(starts, np.flatnonzero(lined == ord("\n")))
+    lengths = _sequence_lengths(line_bounds, ordinary=(traits[0] == _LOWER) & (traits[-1] == 0))
     inserted = np.repeat(np.arange(1, len(offsets)), np.diff(np.searchsorted(starts, text_starts)))
     numbers, distinct = shapes.indices.to_numpy(), shapes.dictionary.to_numpy()
-    return Tokens(starts - inserted, ends - inserted, lengths[lengths > 0], numbers, distinct)
+    return Tokens(starts - inserted, ends - inserted, lengths, numbers, distinct)
+
+
+def _sequence_lengths(line_bounds: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    bounds = [line_bounds]
+    for line in np.flatnonzero(np.diff(line_bounds) > _SEQUENCE_TOKENS):
+        first, end = line_bounds[line] + _SEQUENCE_TOKENS, line_bounds[line + 1]
+        between = np.flatnonzero(ordinary[first - 1 : end - 1] & ordinary[first:end])
+        bounds.append(first + between[changes(between // _SEQUENCE_TOKENS)])
+    return np.diff(np.unique(np.concatenate(bounds)))
 
 
 def _in_token(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
