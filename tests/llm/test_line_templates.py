@@ -62,9 +62,9 @@ def test_recurring_lines_go_whatever_varies_in_them(spark):
 
     chorus = "\n".join(["la la la"] * 20)
     unchanged = [*((n, "copied in full\nmany times") for n in range(50, 60)), (60, chorus), *ODD_ROWS]
-    rows = [*((n, page(n)) for n in range(1, 6)), (5, page(5)), (None, page(6)), (7, "All rights reserved."), *unchanged]
+    rows = [*((n, page(n)) for n in range(1, 6)), (5, page(5)), (None, page(6)), (7, "All rights reserved.")]
 
-    docs = documents(spark, rows).selectExpr("*", "'old' AS n_lines")
+    docs = documents(spark, rows + unchanged).selectExpr("*", "'old' AS n_lines")
     found = drop_template_lines(docs, TemplateTree(min_documents=4)).collect()
 
     cleaned = [*((n, body(n), 3) for n in (1, 2, 3, 4, 5, 5)), (None, body(6), 3), (7, "", 1)]

@@ -55,7 +55,7 @@ def test_measured_probes_reach_the_recall(spark, noise, most_probes):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [*((n, [0.1, 0.7]) for n in range(30)), (30, [-1.0, 0.0]), (31, [5.0]), (32, [1e-200, 0.0]), (33, [2.0, 2.0])]
+    usable = list(enumerate([[0.1, 0.7]] * 30 + [[-1.0, 0.0], [5.0], [1e-200, 0.0], [2.0, 2.0]]))
     unusable = [(40, None), (41, []), (42, [0.0, -0.0]), (43, [1.0, None]), (44, [nan, 1.0]), (45, [-inf, 1.0])]
     table = embeddings(spark, [*usable, usable[0], (33, [1.0, 9.0]), (None, [9.0, 9.0]), *unusable])
     index = neighbours.build_index(table)

@@ -77,7 +77,8 @@ def test_bpe_round_trip(spark, source, texts):
 
 
 def test_training_mixture_has_the_domains_shares(spark, sample_data):
-    tokens = dict(rows_of(queries.training_mixture(spark, str(sample_data / "sf0.1")).groupBy("domain").sum("n_tokens")))
+    mixture = queries.training_mixture(spark, str(sample_data / "sf0.1"))
+    tokens = dict(rows_of(mixture.groupBy("domain").sum("n_tokens")))
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
     assert shares == pytest.approx(queries.MIXTURE.domains.named, abs=0.01)
 
@@ -111,7 +112,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     pages = [(n, f"{text}\nSeen {n} times today") for n, text in clean.items()]
     rows = [*pages, pages[3], (70, clean[2]), (None, clean[3] + " "), *junk, *ODD_ROWS]
     labelled = [*range(1, 21), *range(40, 52)]
-    pq.write_table(pa.table({"doc_id": labelled, "quality": [int(n < 40) for n in labelled]}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "quality": [int(n < 40) for n in labelled]})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     placed = [(*row, "en" if at % 4 else None, "src15" if at % 5 == 0 else None) for at, row in enumerate(rows)]
     docs = documents(spark, placed, "lang", "source").selectExpr("*", "bigint(length(text)) AS n_chars", "'x' AS epoch")
 
