@@ -12,7 +12,7 @@ joined: its members agree on that segment, so the same cut is applied to their o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,11 @@ from tallyhouse.operators.identity import connected_groups
 _SEED = 42
 _SHINGLES_AT_ONCE = 60_000
 
+# Two fingerprints that differ in all wild bits fall on different sides. Without wild bits, each is on both.
+_ONE_SIDE = "(fingerprint & wild) <= (~fingerprint & wild)"
+_OTHER_SIDE = "(fingerprint & wild) >= (~fingerprint & wild)"
+_SMALLER_SIDE = f"least(count_if({_ONE_SIDE}), count_if({_OTHER_SIDE}))"
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_from: int = 2_000
@@ -86,35 +91,36 @@ def close_pairs(prints: DataFrame, max_distance: int, crowded_from: int) -> Data
     members = prints.selectExpr("fingerprint", "0L AS bucket", "-1L AS free", "0L AS wild")
     pairs, free_masks = [], {-1}
     while True:
-        variants = [variant for free in sorted(free_masks) for variant in _variants(free, max_distance)]
+        variants = {free: list(_variants(free, max_distance)) for free in free_masks}
         signed = _signatures(members, variants).where(F.bit_count("wild") <= max_distance)
-        sizes = signed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        shared = stored(signed.join(stored(sizes, "bucket-sizes"), "bucket"), "signatures")
-
-        crowded = (F.col("size") >= crowded_from) & (F.col("free") != 0)
-        pairs.append(_verified_pairs(shared.where(~crowded), max_distance))
-        members, free_masks = shared.where(crowded), {variant[-1] for variant in variants} - {0}
-        if members.isEmpty():
-            return union_all(pairs)
+        sides = signed.where("free != 0").groupBy("bucket").agg(F.expr(f"{_SMALLER_SIDE} AS size"))
+        crowded = stored(sides.where(F.col("size") >= crowded_from).select("bucket"), "crowded-signatures")
+        if crowded.isEmpty():
+            return union_all([*pairs, _verified_pairs(signed, max_distance)])
+        pairs.append(_verified_pairs(join_lookup(signed, crowded, ["bucket"], "left_anti"), max_distance))
+        members = stored(join_lookup(signed, crowded, ["bucket"], "left_semi"), "crowded-members")
+        free_masks = {rest for own in variants.values() for _, _, rest in own} - {0}
 
 
-def _variants(free: int, max_distance: int) -> Iterator[tuple[int, int, int, int]]:
-    """For each signature of the bits in `free`: that mask, the bits compared, the wildcard and the bits left."""
+def _variants(free: int, max_distance: int) -> Iterator[tuple[int, int, int]]:
+    """For each signature of the bits in `free`: the bits compared, the wildcard and the bits left."""
     bits = [1 << place if place < 63 else -(1 << 63) for place in range(64) if free >> place & 1]
     segments = max_distance // 2 + 1
     if len(bits) < segments:
-        yield free, 0, 0, 0
+        yield 0, 0, 0
         return
     for number in range(segments):
         segment = bits[number * len(bits) // segments : (number + 1) * len(bits) // segments]
         for wildcard in (0, *segment):
-            yield free, sum(segment) - wildcard, wildcard, free - sum(segment)
+            yield sum(segment) - wildcard, wildcard, free - sum(segment)
 
 
-def _signatures(members: DataFrame, variants: list[tuple[int, int, int, int]]) -> DataFrame:
-    rows = ", ".join("({}L, {}L, {}L, {}L)".format(*variant) for variant in variants)
-    table = members.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS variants(free, compared, wildcard, rest)")
-    return members.join(F.broadcast(table), "free").selectExpr(
+def _signatures(members: DataFrame, variants: dict[int, list[tuple[int, int, int]]]) -> DataFrame:
+    as_sql = "struct({}L AS compared, {}L AS wildcard, {}L AS rest)".format
+    cases = " ".join(f"WHEN {free}L THEN array({', '.join(starmap(as_sql, own))})" for free, own in variants.items())
+    # A fingerprint is eight bytes but gives dozens of signatures, so file sizes would start too few tasks.
+    spread = members.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    return spread.selectExpr("*", f"inline(CASE free {cases} END)").selectExpr(
         "fingerprint",
         "xxhash64(bucket, compared, wildcard, fingerprint & compared) AS bucket",
         "rest AS free",
@@ -124,10 +130,10 @@ def _signatures(members: DataFrame, variants: list[tuple[int, int, int, int]]) -
 
 def _verified_pairs(signed: DataFrame, max_distance: int) -> DataFrame:
     """Pairs meet only under the signature whose wildcards they differ in, not under all that they share."""
-    one = signed.selectExpr("fingerprint AS high", "bucket", "fingerprint & wild AS side")
-    other = signed.selectExpr("fingerprint AS low", "bucket", "~fingerprint & wild AS side")
-    met = one.join(other, ["bucket", "side"])
-    return met.where(f"high > low AND bit_count(high ^ low) <= {max_distance}").select("high", "low")
+    ones = signed.where(_ONE_SIDE).selectExpr("fingerprint AS one", "bucket ^ (fingerprint & wild) AS signature")
+    others = signed.where(_OTHER_SIDE).selectExpr("fingerprint AS other", "bucket ^ (~fingerprint & wild) AS signature")
+    close = ones.join(others, "signature").where(f"bit_count(one ^ other) BETWEEN 1 AND {max_distance}")
+    return close.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
 
 
 def _fingerprints(shingle_words: int) -> Column:
@@ -146,9 +152,7 @@ def _group_keepers(
     rows = prints.groupBy(prints.columns).agg(F.count("*").alias("copies"))
     nodes = stored(rows.groupBy("fingerprint").agg(F.min(F.struct("*")).alias("first")), "distinct-fingerprints")
 
-    # A fingerprint is eight bytes but gives dozens of signatures, so file sizes would start too few tasks.
-    spread = nodes.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-    roots = connected_groups(close_pairs(spread, max_distance, crowded_from)).toDF("fingerprint", "root")
+    roots = connected_groups(close_pairs(nodes, max_distance, crowded_from)).toDF("fingerprint", "root")
     rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = stored(rooted, "components")
     keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
