@@ -1,8 +1,8 @@
 """Finding personal data by patterns, and more of it by a conditional random field over word shapes.
 
 The model adds what has no fixed form or fails a check: local phone numbers, mistyped card numbers,
-IPv6 addresses, keys and passwords, social security numbers, and names after a title. Finding and
-redacting need no shuffle.
+IPv6 addresses, keys and passwords, social security numbers, and names after a word that announces them.
+Finding and redacting need no shuffle.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import flat_bytes, map_values, offsets_of
+from tallyhouse.llm.batches import flat_bytes, map_values
 from tallyhouse.llm.corpus import bounded_sample, let, whole_text
 from tallyhouse.llm.crf import Chain, fit_chain, viterbi
 from tallyhouse.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from tallyhouse.llm.word_shapes import FEATURE_COUNT, find_tokens
+from tallyhouse.llm.word_shapes import FEATURE_COUNT, features_unless_after, features_without, find_tokens
 
 KINDS = (*PATTERN_KINDS, "secret", "ssn", "name")
 
+# What every token of a span must hold, whatever its context: an at sign, a capital, or else a digit.
+_MUST_HOLD = dict.fromkeys(KINDS, "0") | {"email": "@", "name": "A"}
+
 # Label 0 is for tokens outside spans. Kind k has 2k + 1 for its first token and 2k + 2 for later ones.
 _LABELS = 1 + 2 * len(KINDS)
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -49,14 +52,14 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Chain:
             covered = labels[np.searchsorted(tokens.ends, start, "right") : np.searchsorted(tokens.starts, end)]
             covered[:] = 2 * KINDS.index(span.kind) + 2
             covered[:1] -= 1
-    return fit_chain(tokens.features(), labels, tokens.lengths, (FEATURE_COUNT, _LABELS))
+    return _constrained(fit_chain(tokens.features(), labels, tokens.lengths, (FEATURE_COUNT, _LABELS)))
 
 
 def find_personal_data(docs: DataFrame, tagger: Chain | None) -> DataFrame:
     """Add `spans`: the `kind`, `start` and `end` in code points, and `by_pattern`, of all that is found.
 
     Spans are ordered by start and then as in `KINDS`. Those of the patterns always stay, and may
-    overlap each other. The tagger's, if there is one, are added where they overlap none of those.
+    overlap each other. A tagger adds its own, as far as their tokens lie outside those.
     Null and empty texts have no spans, and bytes that are not UTF-8 count as U+FFFD. Each row is
     searched whole and on its own. Other columns pass through, unless they are named `spans`.
     """
@@ -81,39 +84,53 @@ def redact(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.when(F.size("spans") > 0, let(points, rewritten)).otherwise(F.col("text")))
 
 
+def _constrained(tagger: Chain) -> Chain:
+    """Rule out what few examples cannot. Over billions of words, even a rare slip would mark many clean texts."""
+    for number, kind in enumerate(KINDS):
+        first, later = 2 * number + 1, 2 * number + 2
+        tagger.emissions[features_without(_MUST_HOLD[kind]), first : later + 1] = -np.inf
+        tagger.transitions[:first, later] = tagger.transitions[later + 1 :, later] = -np.inf
+    tagger.emissions[features_unless_after("mr", "dear"), 2 * KINDS.index("name") + 1] = -np.inf
+    return tagger
+
+
 def _spans(texts: pa.Array, tagger: Chain | None) -> pa.Array:
     data, offsets = flat_bytes(texts)
     # Every pattern needs a digit or an at sign.
     clues = np.flatnonzero((data - np.uint8(ord("0")) < 10) | (data == ord("@")))
     with_clues = np.flatnonzero(np.diff(np.searchsorted(clues, offsets))).tolist()
     certain = {text: pattern_spans(texts[text].as_py()) for text in with_clues}
-    tagged = _tagged_spans(data, offsets, tagger) if tagger else {}
+    tagged = _tagged_tokens(data, offsets, tagger) if tagger else {}
     spans = [_combined(certain.get(text, []), tagged.get(text, [])) for text in range(len(texts))]
     return pa.array(spans, pa.list_(_ARROW_SPAN))
 
 
-def _tagged_spans(data: np.ndarray, offsets: np.ndarray, tagger: Chain) -> dict[int, list[Span]]:
+def _tagged_tokens(data: np.ndarray, offsets: np.ndarray, tagger: Chain) -> dict[int, list[list[int]]]:
+    """By text, the label, start and end in code points of each token that is part of a span."""
     tokens = find_tokens(data, offsets)
     labels = viterbi(tokens.scores(tagger.emissions), tagger.transitions, tokens.lengths)
+    found = np.flatnonzero(labels)
 
-    kinds = (labels - 1) >> 1
-    continues = (labels & 1 == 0) & (kinds == np.roll(kinds, 1))
-    continues[offsets_of(tokens.lengths)[:-1]] = False
-    first, last = (np.flatnonzero((labels > 0) & ~flags) for flags in (continues, np.roll(continues, -1)))
-
-    trailing_bytes = np.flatnonzero((data & 0xC0) == 0x80)
-    texts = np.searchsorted(offsets, tokens.starts[first], "right") - 1
-    bounds = np.stack([offsets[texts], tokens.starts[first], tokens.ends[last]])
-    origins, starts, ends = bounds - np.searchsorted(trailing_bytes, bounds)
+    texts = np.searchsorted(offsets, tokens.starts[found], "right") - 1
+    bounds = np.stack([offsets[texts], tokens.starts[found], tokens.ends[found]])
+    origins, starts, ends = bounds - np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), bounds)
 
-    spans: dict[int, list[Span]] = {}
-    for text, kind, start, end in np.column_stack([texts, kinds[first], starts - origins, ends - origins]).tolist():
-        spans.setdefault(text, []).append(Span(KINDS[kind], start, end))
-    return spans
+    tagged: dict[int, list[list[int]]] = {}
+    for text, *token in np.column_stack([texts, labels[found], starts - origins, ends - origins]).tolist():
+        tagged.setdefault(text, []).append(token)
+    return tagged
 
 
-def _combined(certain: list[Span], tagged: list[Span]) -> list[tuple[str, int, int, bool]]:
+def _combined(certain: list[Span], tagged: list[list[int]]) -> list[tuple[str, int, int, bool]]:
+    """The patterns' spans, and spans made of the tagged tokens that overlap none of those."""
     starts = [span.start for span in certain]
     reach = list(accumulate((span.end for span in certain), max, initial=0))
-    added = [(*span, False) for span in tagged if reach[bisect_left(starts, span.end)] <= span.start]
-    return sorted([(*span, True) for span in certain] + added, key=lambda span: span[1])
+    added: list[Span] = []
+    previous_free = False
+    for label, start, end in tagged:
+        free = reach[bisect_left(starts, end)] <= start
+        if free:
+            continues = previous_free and label % 2 == 0
+            added.append(Span(KINDS[(label - 1) // 2], added.pop().start if continues else start, end))
+        previous_free = free
+    return sorted([(*span, True) for span in certain] + [(*span, False) for span in added], key=lambda span: span[1])

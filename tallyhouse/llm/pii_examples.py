@@ -44,15 +44,16 @@ _NOT_PERSONAL = ("number", "date", "code", "word")
 _PHRASES = """
 {email}; write to {email}.; <{email}>; {email} {phone}
 {ip}; connection from {ip} refused; host: {ip},; {ip} {card}
-{card}; {card}; card {card}, expires {date}; paid with Visa {card}.
+{card}; {card}; {word} {card}; card {card}, expires {date}; paid with Visa {card}.
 {phone}; Call {phone} today; Tel: {phone}, Fax: {phone}; or on {phone}.
 {ssn}; SSN: {ssn}.
 token = "{secret}"; API_KEY={secret}; password: {secret}; Bearer {secret}; the key is '{secret}'
-Mr. {name} said; thanks to Dr {name},; Frau {name} und; Dear {name},; My name is {name}.; Author: {name}
+Mr. {name} said; thanks to Dr {name},; Frau {name} und; Dear {name},; Name: {name}.; Author: {name}
 {number}; version {number}.; page {number} of {number}; ${number}; ({number}); {number} {number} {number}
 {date}; on {date},; from {date} to {date}.
 commit {code}; order {code}; checksum: {code}
 {word}; the {word} {word}, Version {number}.; The {word}; a key {word}; "{word}"; dear to us, the name of
+a good name. {word}; and signed. {word}
 """.strip().replace("\n", "; ").split("; ")
 
 # Scraped text has stray signs after words.

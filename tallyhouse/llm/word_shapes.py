@@ -72,13 +72,12 @@ class Tokens(NamedTuple):
     def context(self, distance: int) -> tuple[np.ndarray, np.ndarray]:
         """The features that each distinct shape gives at this distance, and the shape there for each token."""
         traits = np.column_stack(np.unravel_index(self.shapes, _TRAITS))
-        first = CONTEXT.index(distance) * FEATURE_COUNT // len(CONTEXT) + offsets_of(np.add(_TRAITS, 1))[:-1]
         there = np.roll(self.shape, -distance)
         bounds = offsets_of(self.lengths)
         for step in range(abs(distance)):
             at_edge = bounds[:-1] + step if distance < 0 else bounds[1:] - 1 - step
             there[at_edge[self.lengths > step]] = len(traits)
-        return np.vstack([traits, _TRAITS]) + first, there
+        return np.vstack([traits, _TRAITS]) + _first_features(distance), there
 
     def features(self) -> np.ndarray:
         """The numbers of each token's features."""
@@ -121,6 +120,22 @@ def find_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     return Tokens(starts - inserted, ends - inserted, lengths, numbers, distinct)
 
 
+def features_without(character: str) -> np.ndarray:
+    """The features of which a token has one if it holds nothing of this character's kind: no digit, say, for "0"."""
+    return np.flatnonzero(np.arange(_TRAITS[0]) & _KINDS[ord(character)] == 0)
+
+
+def features_unless_after(*cues: str) -> np.ndarray:
+    """The features of which a token has one unless it follows one of these cues, or one on their lines."""
+    wanted = [number for number, words in enumerate(CUE_WORDS, 1) if set(cues) & set(words.split())]
+    return _first_features(-1)[-1] + np.setdiff1d(np.arange(_TRAITS[-1] + 1), wanted)
+
+
+def _first_features(distance: int) -> np.ndarray:
+    """Where each trait's features begin. After its values comes one for there being no token."""
+    return CONTEXT.index(distance) * FEATURE_COUNT // len(CONTEXT) + offsets_of(np.add(_TRAITS, 1))[:-1]
+
+
 def _sequence_lengths(line_bounds: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     bounds = [line_bounds]
     for line in np.flatnonzero(np.diff(line_bounds) > _SEQUENCE_TOKENS):

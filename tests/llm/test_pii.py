@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import crf, pii
 from tallyhouse.llm.pii_examples import starter_examples
 from tallyhouse.llm.pii_patterns import pattern_spans
+from tallyhouse.llm.word_shapes import CUE_WORDS
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose
 
 
@@ -92,7 +93,9 @@ def test_the_model_adds_to_the_patterns_and_leaves_prose_alone(spark, tagger):
         'with token = "9f2c4e7a1b3d5f608192a3b4c5d6e7f801234abc" since version 2.0 of 2019.'
     )
     long = prose(7, 40_000, line_words=5_000)
-    rows = [(1, note), (2, f"{long} +1 (555) 010-9921"), (3, "+4111111111111111@x.io"), *ODD_ROWS]
+    capitalised = [word.title() for word in prose(8, 3_000).split() if word not in " ".join(CUE_WORDS).split()]
+    clean = [(4, " ".join(capitalised)), (5, ". ".join(capitalised)), *ODD_ROWS]
+    rows = [(1, note), (2, f"{long} +1 (555) 010-9921"), (3, "+4111111111111111@x.io"), *clean]
 
     found = pii.find_personal_data(documents(spark, rows).selectExpr("*", "text AS original", "0 AS spans"), tagger)
     result = pii.redact(found).collect()
@@ -104,7 +107,7 @@ def test_the_model_adds_to_the_patterns_and_leaves_prose_alone(spark, tagger):
         'with token = "[SECRET]" since version 2.0 of 2019.'
     )
     assert (by_id[2].text, by_id[3].text) == (f"{long} [PHONE]", "[EMAIL]")
-    assert Counter((row.doc_id, row.text) for row in result if not row.spans) == Counter(ODD_ROWS)
+    assert Counter((row.doc_id, row.text) for row in result if not row.spans) == Counter(clean)
     assert all([span[:3] for span in row.spans if span.by_pattern] == plain_spans(row.original) for row in result)
     assert_passed_through(result)
 
