@@ -138,7 +138,7 @@ def admit_sales(spark, staging, warehouse, strict):
 @_command
 def refresh(spark, staging, warehouse, calendar_end):
     """Merge later deliveries, bring the snapshot up to date, and renew audits, reports and KPIs."""
-    return refresh_warehouse(staging, warehouse, calendar_end)
+    return refresh_warehouse(staging.read(SALES_UPDATES), staging, warehouse, calendar_end)
 
 
 @_command

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model import CALENDAR, CALENDAR_END, SALES, SALES_UPDATES, SNAPSHOT
+from tallyhouse.model import CALENDAR, CALENDAR_END, SALES, SNAPSHOT
 from tallyhouse.operators.calendar import calendar_span
 from tallyhouse.operators.stock import STOCKED_OUT
 from tallyhouse.plans.audit import audit_warehouse
@@ -21,17 +21,23 @@ from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import TableSet, Warehouse
 
 
-def refresh_warehouse(staging: Staging, warehouse: Warehouse, calendar_end: date = CALENDAR_END) -> DataFrame:
+def refresh_warehouse(
+    staged_updates: DataFrame, staging: Staging, warehouse: Warehouse, calendar_end: date = CALENDAR_END
+) -> DataFrame:
     """Merge the staged deliveries, restate and extend the snapshot, and renew audits, reports and KPIs.
 
     Each step publishes on its own and finds its work in what is stored, so a stopped run leaves
     readable tables and the next one finishes it.
 
+    Args:
+        staging: The extracts that the warehouse was built from, which some audits read.
+        calendar_end: The day to which calendar and snapshot are extended.
+
     Returns:
         Control totals for each month of the calendar, read from the stored tables.
     """
     link_facts_to_calendar(warehouse, calendar_end)
-    merge_sales_updates(staging.read(SALES_UPDATES), warehouse)
+    merge_sales_updates(staged_updates, warehouse)
     restate_stale_stock(warehouse)
     star = StoredStar(warehouse.tables())
     extend_snapshot(star.products, star.receipts, star.sales, calendar_span(star.calendar), warehouse)

@@ -79,7 +79,7 @@ def refresh_warehouse(spark: SparkSession, source: Source, target: str | None =
     staging, warehouse = Staging(spark, source), Warehouse.at(spark, target)
     if not any(table.name in warehouse.tables() for table in STAR_TABLES):
         build_warehouse(staging, warehouse, staging.source.trading_days, staging.source.calendar_end)
-    return refresh.refresh_warehouse(staging, warehouse, staging.source.calendar_end)
+    return refresh.refresh_warehouse(staging.read(SALES_UPDATES), staging, warehouse, staging.source.calendar_end)
 
 
 def _deliveries_and_target(
