@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
 from tallyhouse.llm.batches import prepare_workers
@@ -45,14 +46,16 @@ def write_shards(docs: DataFrame, target: str, shards: int, seed: int = 0, bucke
     scattered = with_copy_numbers(placed, [*KEY, "row_key"]).withColumn(
         "bucket", F.pmod(F.xxhash64(F.lit(seed), "row_key", "copy"), F.lit(buckets)).cast("int")
     )
+    schema = StructType(list(scattered.schema)).add("slot", LongType())
 
     def shuffled(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
         settled = pc.sort_indices(bucket, [("row_key", "ascending"), ("copy", "ascending")])
         order = fisher_yates(len(bucket), np.random.default_rng([seed % 2**64, *(part.as_py() for part in key)]))
-        return bucket.take(settled.take(order)).append_column("slot", pa.array(np.arange(len(bucket))))
+        numbered = bucket.take(settled.take(order)).append_column("slot", pa.array(np.arange(len(bucket))))
+        # Timestamps arrive in the session's zone, but are expected back in UTC.
+        return numbered.cast(to_arrow_schema(schema))
 
     prepare_workers(spark)
-    schema = StructType(list(scattered.schema)).add("slot", LongType())
     rows = scattered.groupBy(_BUCKET).applyInArrow(shuffled, schema)
     rows = unboxed(rows, **{name: F.col(name) for name in (*_BUCKET, "slot")})
     rows.sortWithinPartitions(*_BUCKET, "slot").write.parquet(f"{target}/rows", partitionBy=_BUCKET, compression="zstd")

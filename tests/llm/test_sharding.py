@@ -57,5 +57,12 @@ def test_the_order_depends_on_the_seed_but_not_on_the_input_order(spark, tmp_pat
     assert abs(np.corrcoef(np.ravel(first), np.arange(600))[0, 1]) < 0.15
 
 
+def test_columns_of_any_type_survive_in_any_time_zone(spark, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    values = ["TIMESTAMP'2020-01-02 03:04:05'", "1.50BD", "X'FF'", "array(named_struct('day', DATE'1999-01-01'))"]
+    docs = spark.range(1).selectExpr("id AS doc_id", "'a' AS text", *(f"{sql} AS c{n}" for n, sql in enumerate(values)))
+    assert rows_of(shuffled(spark, docs, tmp_path / "typed"), *docs.columns) == rows_of(docs)
+
+
 def test_an_empty_table_gives_empty_shards(spark, tmp_path):
     assert shuffled(spark, documents(spark, []), tmp_path / "none").collect() == []
