@@ -10,7 +10,8 @@ the shuffle, so a key that is null or repeated on a third of the table makes no
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ from tallyhouse.sources.scratch import materialize, measured
 
 CONFLICTING_KEY = "conflicting key"
 
+# The verdict on a valid row that no other valid row shares its key with.
+SINGLE = "single"
+
+_IN_SCRATCH = partial(materialize, purpose="judged-rows", folders_by="verdict")
+
 # Up to this many keys are fetched by value, which lets the scan skip row groups.
 KEYS_BY_VALUE = 1_000
 
@@ -48,46 +54,51 @@ class Screening:
 
     The first scan shuffles only keys and fingerprints, to find the keys that several rows share and
     whether those agree. The second joins that to the whole rows. Rows are filed by verdict, so the
-    table and the quarantine each read their own, and only repeats are shuffled again.
+    single ones need not be touched again, and only repeats are shuffled once more.
+
+    Args:
+        store: Writes the typed rows in a folder per `verdict` and reads them back. It may add columns.
 
     Attributes:
         staged_rows: How many rows the first scan saw.
     """
 
-    def __init__(self, staged: DataFrame, table: Table):
-        self._table = table
+    def __init__(self, staged: DataFrame, table: Table, store: Callable[[DataFrame], DataFrame] = _IN_SCRATCH):
+        self._staged, self._table = staged, table
         keys, totals = measured(_by_key(staged, table, {}), staged_rows="nvl(sum(staged_rows), 0)")
         shared = materialize(keys.where("staged_rows > 1"), "shared-keys")
         self.staged_rows: int = totals.get["staged_rows"]
 
         rows = _with_conversions(join_lookup(staged, shared, table.key, "left", row_counts="staged_rows"), table)
-        judged = rows.selectExpr(
-            *table.columns,
-            *(f"typed_{name}" for name in table.converted),
-            f"{_reject_reason(table)} AS flaws",
-            "CASE WHEN flaws != '' OR NOT accepted THEN 'rejected' WHEN copies > 1 THEN 'repeated' ELSE 'single' END"
-            " AS verdict",
+        verdict = f"IF(flaws != '' OR NOT accepted, 'rejected', IF(copies > 1, 'repeated', '{SINGLE}')) AS verdict"
+        rejection = ", ".join([f"IF(flaws = '', '{CONFLICTING_KEY}', flaws) AS reject_reason", *table.converted])
+        self._judged = store(
+            rows.selectExpr("*", f"{_reject_reason(table)} AS flaws", verdict).selectExpr(
+                *_typed_columns(table), f"IF(verdict = 'rejected', struct({rejection}), NULL) AS rejection", "verdict"
+            )
         )
-        self._judged = materialize(judged, "judged-rows", folders_by="verdict")
 
     def accepted(self) -> DataFrame:
         """The typed accepted rows, each with the number of `copies` that were staged."""
-        single, repeated = (
-            self._judged.where(F.col("verdict") == verdict).selectExpr(*_typed_columns(self._table))
-            for verdict in ("single", "repeated")
-        )
-        once = repeated.groupBy(repeated.columns).agg(F.expr("count(*) AS copies"))
-        return single.selectExpr("*", "1L AS copies").unionByName(once)
+        return self._with_verdict(SINGLE).selectExpr("*", "1L AS copies").unionByName(self.repeated())
+
+    def repeated(self) -> DataFrame:
+        """Those of the `accepted` rows that were staged more than once."""
+        rows = self._with_verdict("repeated")
+        return rows.groupBy(rows.columns).agg(F.expr("count(*) AS copies"))
 
     def rejected(self) -> DataFrame:
         """Every copy of every rejected row, as it was staged, with its `reject_reason`."""
-        reason = f"IF(flaws = '', '{CONFLICTING_KEY}', flaws) AS reject_reason"
-        return self._judged.where("verdict = 'rejected'").selectExpr(*self._table.columns, reason)
+        columns = (f"rejection.{name}" if name in self._table.converted else name for name in self._table.columns)
+        return self._judged.where("verdict = 'rejected'").selectExpr(*columns, "rejection.reject_reason")
 
     def refused(self, reasons: DataFrame) -> DataFrame:
         """Like `rejected`, for the accepted rows that `reasons` lists by key with a `reject_reason`."""
-        rows = self._judged.where("verdict != 'rejected'").selectExpr(*self._table.columns)
-        return join_lookup(rows, reasons, self._table.key).selectExpr(*self._table.columns, "reject_reason")
+        rows = _with_conversions(join_lookup(self._staged, reasons, self._table.key), self._table)
+        return rows.where(f"{_reject_reason(self._table)} = ''").selectExpr(*self._table.columns, "reject_reason")
+
+    def _with_verdict(self, verdict: str) -> DataFrame:
+        return self._judged.where(F.col("verdict") == verdict).drop("rejection", "verdict")
 
 
 def rejection_reasons(staged: DataFrame, table: Table) -> DataFrame:

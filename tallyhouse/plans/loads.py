@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.errors import DataQualityError
 from tallyhouse.model import CALENDAR, Table
 from tallyhouse.operators.calendar import with_date_keys
-from tallyhouse.operators.cleaning import Screening
+from tallyhouse.operators.cleaning import SINGLE, Screening
 from tallyhouse.operators.sizing import gathered
 from tallyhouse.operators.stock import STOCK_INPUTS
 from tallyhouse.plans.snapshot import mark_stock_stale
@@ -86,23 +86,28 @@ def linked_calendar(tables: TableSet, table: Table) -> DataFrame | None:
 
 def write_load(release: Release, staged: DataFrame, table: Table, calendar: DataFrame | None = None) -> LoadCounts:
     """Add a load to a release, with date keys if a calendar is given, and account for every row."""
-    screening = Screening(staged, table)
-
-    def write_accepted() -> dict[str, int]:
-        rows = screening.accepted()
-        if calendar is not None:
-            rows = with_date_keys(rows, calendar, table.date_keys)
-        rows, figures = measured(rows, accepted_rows="count(*)", repeated_rows="nvl(sum(copies - 1), 0)")
-        release.replace(table.name, rows.drop("copies"))
+
+    def store(judged: DataFrame) -> DataFrame:
+        if calendar is None:
+            return release.replace_with_part(table.name, list(table.columns), judged, "verdict", SINGLE)
+        dated = with_date_keys(judged, calendar, table.date_keys)
+        return release.replace_with_part(table.name, [*table.columns, *table.date_keys], dated, "verdict", SINGLE)
+
+    screening = Screening(staged, table, store)
+    singles = release.read(table.name)
+
+    def write_repeated() -> dict[str, int]:
+        rows, figures = measured(screening.repeated(), rows="count(*)", surplus="nvl(sum(copies - 1), 0)")
+        release.append(table.name, rows.drop("copies"))
         return figures.get
 
     def write_rejected() -> dict[str, int]:
-        rows, figures = measured(gathered(screening.rejected()), rejected_rows="count(*)")
+        rows, figures = measured(gathered(screening.rejected()), rows="count(*)")
         release.replace(table.quarantine_name, rows)
         return figures.get
 
-    accepted, rejected = side_by_side(release.spark, [write_accepted, write_rejected])
-    counts = LoadCounts(screening.staged_rows, **accepted, **rejected)
+    single_rows, repeated, rejected = side_by_side(release.spark, [singles.count, write_repeated, write_rejected])
+    counts = LoadCounts(screening.staged_rows, single_rows + repeated["rows"], rejected["rows"], repeated["surplus"])
     counts.require_balanced(table)
     release.note(table.name, **asdict(counts))
     return counts

@@ -108,6 +108,21 @@ class Release(TableSet):
         """Replace several tables, writing them side by side."""
         side_by_side(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
+    def replace_with_part(
+        self, name: str, columns: Sequence[str], rows: DataFrame, sorted_by: str, part: str
+    ) -> DataFrame:
+        """Write `rows` once, in a folder per value of `sorted_by`, and make the table those in the folder of `part`.
+
+        Returns all the written rows, so that the others can be dealt with.
+        """
+        path, folder = f"{name}/{uuid4().hex}", f"{sorted_by}={part}"
+        rows.write.parquet(f"{self.root}/{path}", partitionBy=sorted_by)
+        if Folder(self.spark.sparkContext, f"{self.root}/{path}").contains(folder):
+            self.versions[name] = TableVersion(dict(rows.select(*columns).dtypes), [f"{path}/{folder}"])
+        else:
+            self.replace(name, rows.select(*columns).limit(0))
+        return self._scan(dict(rows.dtypes), [path])
+
     def reload(self, name: str, rows: DataFrame) -> None:
         """Empty an existing table and refill it, keeping its columns, their order and their types."""
         columns = self._version(name).columns
