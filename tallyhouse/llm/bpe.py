@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from array import array
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import binary_array, flat_bytes, list_array, map_values, offsets_of
@@ -20,8 +20,8 @@ from tallyhouse.llm.piece_cache import PieceCache
 from tallyhouse.llm.pretokenizer import piece_starts
 
 
-def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Add `token_ids`, and `token_offsets` with the byte of the text at which each token begins.
+def encode_texts(docs: DataFrame, ranks_file: str, with_offsets: bool = True) -> DataFrame:
+    """Add `token_ids` and, if wanted, `token_offsets` with the byte of the text at which each token begins.
 
     Tokens i to j decode to the bytes from offset i up to offset j + 1. There are no special tokens.
     A null or empty text gives empty arrays, and bytes that are not UTF-8 count as U+FFFD. Every row
@@ -31,20 +31,25 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     Args:
         ranks_file: lines of a base64 token and its rank, on the machine that submits the job.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
-    encoded = map_values(
-        F.make_valid_utf8(whole_text()),
-        lambda texts: _vocabulary(ranks.value).encode(texts),
-        "ids array<int>, offsets array<int>",
-    )
+    vocabulary, text = shared_vocabulary(docs.sparkSession, ranks_file), F.make_valid_utf8(whole_text())
+    if not with_offsets:
+        ids = map_values(text, lambda texts: vocabulary().encode(texts).field("ids"), "array<int>")
+        return docs.withColumn("token_ids", ids)
+    encoded = map_values(text, lambda texts: vocabulary().encode(texts), "ids array<int>, offsets array<int>")
     return docs.withColumns({"token_ids": encoded["ids"], "token_offsets": encoded["offsets"]})
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for. Nulls stand for none, and an unknown id fails the job."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    vocabulary = shared_vocabulary(encoded.sparkSession, ranks_file)
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array().cast("array<int>"))
-    return encoded.withColumn("decoded", map_values(ids, lambda ids: _vocabulary(ranks.value).decode(ids), "binary"))
+    return encoded.withColumn("decoded", map_values(ids, lambda ids: vocabulary().decode(ids), "binary"))
+
+
+def shared_vocabulary(spark: SparkSession, ranks_file: str) -> Callable[[], Vocabulary]:
+    """A function that gives the file's vocabulary in any task."""
+    listing = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    return lambda: _vocabulary(listing.value)
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
