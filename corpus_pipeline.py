@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`. A null text has no tokens."""
-    encoded = bpe.encode_texts(docs, tokenizer_file(MERGE_RANKS))
+    encoded = bpe.encode_texts(docs, tokenizer_file(MERGE_RANKS), with_offsets=False)
     return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
