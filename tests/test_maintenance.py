@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.errors import DataQualityError
 from tallyhouse.model import CUSTOMERS, PRODUCTS, RECEIPTS, SALES, SALES_UPDATES, SNAPSHOT, STAR_TABLES, DateSpan
 from tallyhouse.plans.inspection import audit_stored_snapshot
+from tallyhouse.plans.snapshot import restate_stale_stock
 from tallyhouse.queries import audits, audits_sql, inventory, kpis, loading, maintenance
 from tallyhouse.sources.staging import DatedSource
 from tallyhouse.sources.warehouse import Warehouse
@@ -117,7 +118,9 @@ def test_a_refresh_finishes_a_stopped_one_and_equals_a_rebuild(spark, source, bu
         (date(2024, 1, 1), 2, 0, 1, 0, 4, 2, -4),
     ]
     assert audit_stored_snapshot(built, warehouse).isEmpty()
-    assert built.read("stale_stock_products").isEmpty()
+    published = built.tables().versions
+    assert restate_stale_stock(built).isEmpty()
+    assert built.tables().versions == published
     assert rows_of(built.read("orphan_sales_products")) == [("ghost",)]
     assert bag_of(built.read("foreign_key_violations")) == bag_of(audits.foreign_key_violations(spark, built.root))
 
