@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, line_templates, neighbours, pii, quality, sharding, simhash, substring_dedup, token_files
-from tallyhouse.llm.batches import flat_items, map_values
+from tallyhouse.llm.batches import flat_bytes, flat_items, map_values
 from tallyhouse.llm.corpus import read_table, whole_text
 from tallyhouse.llm.mixing import Mixture, Weights, mix_sources
 from tallyhouse.llm.pii_examples import starter_examples
@@ -90,13 +90,18 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     ranks = tokenizer_file(MERGE_RANKS, tokenizer_folder)
-    decoded = bpe.decode_ids(bpe.encode_texts(_texts(spark, source), ranks), ranks)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: sha256(ids).hexdigest()).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    vocabulary = bpe.shared_vocabulary(spark, ranks)
+
+    def digests(id_lists: pa.Array) -> pa.Array:
+        ids, offsets = flat_items(id_lists)
+        decoded = flat_bytes(vocabulary().decode(id_lists))
+        columns = [np.diff(offsets), _sha256(ids.astype("<u4"), offsets), _sha256(*decoded)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    # With one reader of the ids, Spark runs it in the encoder's worker and they never travel.
+    summary = map_values(F.col("token_ids"), digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = bpe.encode_texts(_texts(spark, source), ranks, with_offsets=False)
+    return encoded.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
 
 
 def training_mixture(spark: SparkSession, source: str) -> DataFrame:
@@ -162,3 +167,7 @@ def _digest_of_ids(digest: Callable[[np.ndarray], str]) -> Column:
         return pa.array([digest(packed[start:end]) for start, end in pairwise(offsets)], pa.string())
 
     return map_values(F.col("token_ids"), of_lists, "string")
+
+
+def _sha256(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
