@@ -68,9 +68,12 @@ def test_quality_verdicts_agree_with_held_out_labels(spark, sample_data, tmp_pat
     assert with_rules >= 0.95 > np.mean([verdict.base_failed != good for verdict, good in held_out])
 
 
-def test_bpe_round_trip(spark, source, texts):
+def test_bpe_round_trip(spark, source, texts, capsys):
+    result = queries.bpe_round_trip(spark, source)
+    result.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     encoded = [(doc_id, text, test_bpe.library().encode_ordinary(text)) for doc_id, text in texts]
-    assert sorted(rows_of(queries.bpe_round_trip(spark, source))) == [
+    assert sorted(rows_of(result)) == [
         (doc_id, len(ids), sha256(as_bytes(ids)).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text, ids in encoded
     ]
