@@ -97,6 +97,11 @@ def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus. File sizes, which Spark goes by, say little about those."""
+    return side.hint("merge")
+
+
 def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
     """At most `size` rows, chosen by the hash `draw`. Only about twice as many leave their tasks."""
     stride = max(1, rows.count() // (2 * size))
