@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import map_values
-from tallyhouse.llm.corpus import KEY, boxed, key_columns, row_hash, stored, unboxed, whole_text
+from tallyhouse.llm.corpus import KEY, boxed, key_columns, never_broadcast, row_hash, stored, unboxed, whole_text
 from tallyhouse.operators.combining import join_lookup, union_all
 from tallyhouse.operators.identity import connected_groups
 
@@ -60,7 +60,7 @@ def drop_near_duplicates(
     _, keepers = _group_keepers(docs, shingle_words, max_distance, crowded_from)
     kept = keepers.where("fingerprint = keeper.fingerprint").select("keeper.*")
     rows, key = boxed(docs, row_hash(docs).alias("row_key")), [*KEY, "row_key"]
-    survivors = rows.join(kept.where("copies = 1"), key, "left_semi")
+    survivors = rows.join(never_broadcast(kept.where("copies = 1")), key, "left_semi")
     repeated = kept.where("copies > 1")
     if not repeated.isEmpty():
         survivors = survivors.unionByName(join_lookup(rows, repeated, key, "left_semi").dropDuplicates(key))
@@ -132,7 +132,8 @@ def _verified_pairs(signed: DataFrame, max_distance: int) -> DataFrame:
     """Pairs meet only under the signature whose wildcards they differ in, not under all that they share."""
     ones = signed.where(_ONE_SIDE).selectExpr("fingerprint AS one", "bucket ^ (fingerprint & wild) AS signature")
     others = signed.where(_OTHER_SIDE).selectExpr("fingerprint AS other", "bucket ^ (~fingerprint & wild) AS signature")
-    close = ones.join(others, "signature").where(f"bit_count(one ^ other) BETWEEN 1 AND {max_distance}")
+    met = ones.join(never_broadcast(others), "signature")
+    close = met.where(f"bit_count(one ^ other) BETWEEN 1 AND {max_distance}")
     return close.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
 
 
