@@ -15,7 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import KEY, boxed, key_columns, let, stored, unboxed, whole_text
+from tallyhouse.llm.corpus import (
+    KEY,
+    boxed,
+    key_columns,
+    let,
+    never_broadcast,
+    stored,
+    stored_alone,
+    unboxed,
+    whole_text,
+)
 from tallyhouse.operators.combining import join_lookup
 
 WILDCARD = "<*>"
@@ -46,8 +56,12 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     row is returned, also if nothing is left of it. A null text stays null and has no lines. Null and
     repeated ids make no difference. Other columns pass through, unless they have the name of a result.
     """
-    dropped = template_lines(docs, tree).groupBy(KEY).agg(F.collect_set("line_no").alias("dropped"))
-    rows = boxed(docs).join(stored(dropped, "dropped-lines"), KEY, "left")
+
+    def per_document() -> DataFrame:
+        return template_lines(docs, tree).groupBy(KEY).agg(F.collect_set("line_no").alias("dropped"))
+
+    dropped = stored_alone(docs.sparkSession, per_document, "dropped-lines")
+    rows = boxed(docs).join(never_broadcast(dropped), KEY, "left")
     text = F.col("row.text").cast("string")
     lines = F.split(text, "\n")
 
