@@ -25,7 +25,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines with a recurring template out of the texts, and bring `n_chars` up to date. Every row stays."""
-    cleaned = line_templates.drop_template_lines(_beside_row(docs, "doc_id", "text"))
+    without_text = F.struct("*").withField("text", F.lit("")).alias("original")
+    cleaned = line_templates.drop_template_lines(docs.select("doc_id", "text", without_text))
     n_chars = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
     updated = F.col("original").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(updated.alias("updated")).select("updated.*")
@@ -38,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mixture. A document comes once for each epoch that uses it, and never without words."""
-    return mixing.mix_sources(_beside_row(docs, "doc_id", "text", "lang", "source"), MIXTURE).select("original.*")
+    inputs = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("original"))
+    return mixing.mix_sources(inputs, MIXTURE).select("original.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,10 +74,5 @@ def main() -> None:
     run(start_session(), options.source).write.parquet(options.target)
 
 
-def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
-    """What an operator reads, beside the whole row, so that its results replace none of the row's columns."""
-    return docs.select(*columns, F.struct("*").alias("original"))
-
-
 if __name__ == "__main__":
     main()
