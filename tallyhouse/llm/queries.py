@@ -6,22 +6,21 @@ Texts and token ids are reported as digests, so that two runs can be compared ro
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from hashlib import sha256
 from itertools import pairwise
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, line_templates, neighbours, pii, quality, sharding, simhash, substring_dedup, token_files
+from tallyhouse.llm import bpe, line_templates, neighbours, pii, quality, sharding, simhash, token_files
 from tallyhouse.llm.batches import flat_bytes, flat_items, map_values
 from tallyhouse.llm.corpus import read_table, whole_text
 from tallyhouse.llm.mixing import Mixture, Weights, mix_sources
 from tallyhouse.llm.pii_examples import starter_examples
 from tallyhouse.llm.pii_patterns import PATTERN_KINDS
+from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.sources.scratch import scratch_path
 
 MERGE_RANKS = "byte_bpe_50k.tiktoken"
@@ -46,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses, and keeps, when every 100-byte string that occurred before is removed."""
-    cut = substring_dedup.remove_repeated_passages(_texts(spark, source), window=100)
+    cut = remove_repeated_passages(_texts(spark, source), window=100)
     removed = F.expr("aggregate(removed_spans, 0L, (bytes, span) -> bytes + span.end - span.start)")
     return cut.select(
         "doc_id",
@@ -146,11 +145,11 @@ def packed_tokens(
     """Write the token files, and read back each document's position, length and checksum."""
     target = target or scratch_path(spark, "tokens")
     token_files.write_token_files(_texts(spark, source), target, tokenizer_file(TOKENIZER, tokenizer_folder), end_id=0)
-    return token_files.read_token_files(spark, target).select(
+    return token_files.read_token_files(spark, target, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: str(crc32(ids))).cast("long").alias("ids_crc32"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 
@@ -158,16 +157,5 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], str]) -> Column:
-    """A digest of `token_ids` as little-endian unsigned 32-bit integers."""
-
-    def of_lists(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_items(id_lists)
-        packed = ids.astype("<u4")
-        return pa.array([digest(packed[start:end]) for start, end in pairwise(offsets)], pa.string())
-
-    return map_values(F.col("token_ids"), of_lists, "string")
-
-
 def _sha256(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())

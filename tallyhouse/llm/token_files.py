@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 from urllib.parse import quote
 from uuid import uuid4
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import SLICE_SIZE, flat_bytes, list_array, map_batches, offsets_of, slices
+from tallyhouse.llm.batches import SLICE_SIZE, binary_array, flat_bytes, list_array, map_batches, offsets_of, slices
 from tallyhouse.llm.bit_packing import TokenFile, bits_for, write_token_file
 from tallyhouse.llm.corpus import KEY, key_columns, stored, whole_text, with_copy_numbers
 from tallyhouse.llm.piece_cache import PieceCache
@@ -33,6 +34,9 @@ from tallyhouse.sources.files import Folder
 
 _FILES = "file string, first_doc_id long, last_doc_id long, documents long, n_tokens long"
 
+# The library's result for a piece takes about a kilobyte.
+_PIECES_AT_ONCE = 1_000
+
 # Bytes that begin a character which is surely not white space, and ASCII letters.
 _BEGINS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -71,28 +75,34 @@ def write_token_files(
         bits = bits_for(max(encoder.vocabulary_size, end_id + 1))
         encoded = (encoder.encode(batch[rows], end_id) for batch in batches for rows in slices(batch["text"]))
         for number, documents in enumerate(_file_loads(encoded, ids_per_file)):
-            yield _write_file(location, f"part-{TaskContext.get().partitionId():08}-{number:06}.tokens", documents, bits)
+            name = f"part-{TaskContext.get().partitionId():08}-{number:06}.tokens"
+            yield _write_file(location, name, documents, bits)
 
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     order = [*KEY, "copy"]
     ordered = with_copy_numbers(texts, KEY).repartitionByRange(*order).sortWithinPartitions(order)
     files = stored(map_batches(ordered.select("doc_id", "text"), write, _FILES), "token-files")
+    # The one running total is over files, each of which stands for millions of ids.
     before = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     files.withColumn("start", before).write.parquet(f"{target}/manifest")
 
 
-def read_token_files(spark: SparkSession, target: str) -> DataFrame:
-    """Each written document's `doc_id`, its `token_ids` with the end id, and `start`: how many ids precede it."""
+def read_token_files(spark: SparkSession, target: str, as_bytes: bool = False) -> DataFrame:
+    """Each written document's `doc_id`, its `token_ids` with the end id, and `start`: how many ids precede it.
+
+    With `as_bytes` the ids are little-endian unsigned 32-bit integers in one binary value, not an array.
+    """
     location = Folder(spark.sparkContext, target).location()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from _read_file(location, entry["file"], entry["start"])
+                yield from _read_file(location, entry["file"], entry["start"], as_bytes)
 
     manifest = spark.read.parquet(f"{target}/manifest").select("file", "start")
     tasks = max(1, min(manifest.count(), 4 * spark.sparkContext.defaultParallelism))
-    return map_batches(manifest.repartition(tasks), read, "doc_id long, start long, token_ids array<int>")
+    schema = f"doc_id long, start long, token_ids {'binary' if as_bytes else 'array<int>'}"
+    return map_batches(manifest.repartition(tasks), read, schema)
 
 
 def read_token_range(spark: SparkSession, target: str, start: int, stop: int) -> np.ndarray:
@@ -131,11 +141,15 @@ class _Encoder:
             before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
             cuts[before_stops[_LETTER[data[before_stops]]] + 1] = True
         ids, id_offsets = self._cache.encode(data, offsets, np.flatnonzero(cuts[:-1]))
-        return docs["doc_id"], np.insert(ids, id_offsets[1:], end_id), np.diff(id_offsets) + 1
+        narrow = ids.astype(np.min_scalar_type(max(self.vocabulary_size - 1, end_id)))
+        return docs["doc_id"], np.insert(narrow, id_offsets[1:], end_id), np.diff(id_offsets) + 1
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return [
+            array("i", encoding.ids).tobytes()
+            for some in batched(map(bytes.decode, pieces), _PIECES_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -182,14 +196,15 @@ def _write_file(location: str, name: str, documents: list[_Encoded], bits: int)
     return pa.record_batch(entry, ["file", "first_doc_id", "last_doc_id", "documents", "n_tokens"])
 
 
-def _read_file(location: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
+def _read_file(location: str, name: str, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     files, root = _file_system(location)
     with files.open_input_file(f"{root}/{name}") as source:
         tokens, first = TokenFile(source), 0
         while first < len(tokens.doc_ids):
             offsets = tokens.offsets[first : np.searchsorted(tokens.offsets, tokens.offsets[first] + SLICE_SIZE) + 1]
             last = first + len(offsets) - 1
-            ids = list_array(tokens.ids(offsets[0], offsets[-1]).view(np.int32), offsets - offsets[0])
+            ids, bounds = tokens.ids(offsets[0], offsets[-1]).astype("<i4"), offsets - offsets[0]
+            ids = binary_array(ids, 4 * bounds) if as_bytes else list_array(ids, bounds)
             columns = {"doc_id": tokens.doc_ids[first:last], "start": start + offsets[:-1], "token_ids": ids}
             yield pa.record_batch(columns)
             first = last
