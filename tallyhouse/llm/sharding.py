@@ -9,17 +9,15 @@ and however often tasks are retried.
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructType
 
-from tallyhouse.llm.batches import prepare_workers
+from tallyhouse.llm.batches import changes, prepare_workers
 from tallyhouse.llm.corpus import KEY, boxed, row_hash, unboxed, whole_text, with_copy_numbers
 from tallyhouse.operators.combining import join_lookup
 from tallyhouse.sources.files import Folder
@@ -46,17 +44,14 @@ def write_shards(docs: DataFrame, target: str, shards: int, seed: int = 0, bucke
     scattered = with_copy_numbers(placed, [*KEY, "row_key"]).withColumn(
         "bucket", F.pmod(F.xxhash64(F.lit(seed), "row_key", "copy"), F.lit(buckets)).cast("int")
     )
-    schema = StructType(list(scattered.schema)).add("slot", LongType())
-
-    def shuffled(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
-        settled = pc.sort_indices(bucket, [("row_key", "ascending"), ("copy", "ascending")])
-        order = fisher_yates(len(bucket), np.random.default_rng([seed % 2**64, *(part.as_py() for part in key)]))
-        numbered = bucket.take(settled.take(order)).append_column("slot", pa.array(np.arange(len(bucket))))
-        # Timestamps arrive in the session's zone, but are expected back in UTC.
-        return numbered.cast(to_arrow_schema(schema))
 
+    # Only these numbers go to Python. The rows wait in the task, and are then put in the order of their slots.
+    bucket = Window.partitionBy(_BUCKET).orderBy("row_key", "copy")
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = scattered.withColumns({"rows": F.count("*").over(whole), "place": F.row_number().over(bucket) - 1})
     prepare_workers(spark)
-    rows = scattered.groupBy(_BUCKET).applyInArrow(shuffled, schema)
+    slot = F.arrow_udf(lambda *columns: _slots(*(column.to_numpy() for column in columns), seed), "long")
+    rows = numbered.withColumn("slot", slot(*_BUCKET, "rows", "place"))
     rows = unboxed(rows, **{name: F.col(name) for name in (*_BUCKET, "slot")})
     rows.sortWithinPartitions(*_BUCKET, "slot").write.parquet(f"{target}/rows", partitionBy=_BUCKET, compression="zstd")
 
@@ -91,3 +86,12 @@ def fisher_yates(size: int, random: np.random.Generator) -> list[int]:
     for place, other in enumerate(random.integers(np.arange(size), size).tolist()):
         order[place], order[other] = order[other], order[place]
     return order
+
+
+def _slots(shard: np.ndarray, bucket: np.ndarray, rows: np.ndarray, place: np.ndarray, seed: int) -> pa.Array:
+    """Where its bucket's shuffle puts each row. The rows of a bucket come together, and `rows` is their number."""
+    slots = np.empty(len(place), np.int64)
+    for first, end in pairwise([*np.flatnonzero(changes(shard) | changes(bucket)), len(place)]):
+        random = np.random.default_rng([seed % 2**64, int(shard[first]), int(bucket[first])])
+        slots[first:end] = np.take(fisher_yates(rows[first], random), place[first:end])
+    return pa.array(slots)
