@@ -26,10 +26,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import MAX_WINDOWS, Runs, anchored_runs
 from tallyhouse.llm.batches import changes, flat_bytes, list_array, map_batches, map_values, ranges, slices
-from tallyhouse.llm.corpus import KEY, boxed, key_columns, let, stored, unboxed, whole_text
+from tallyhouse.llm.corpus import (
+    KEY,
+    boxed,
+    key_columns,
+    let,
+    never_broadcast,
+    stored,
+    stored_alone,
+    unboxed,
+    whole_text,
+)
 from tallyhouse.llm.suffix_array import MAX_LENGTH, same_prefix_as_previous, suffix_array
 from tallyhouse.operators.combining import join_lookup, union_all
 
+_RUNS = "array<struct<anchor: long, start: int, windows: int, recurs: boolean>>"
 _SHARD_BYTES = 1 << 16
 _LONGEST_WINDOW = 1_000
 
@@ -54,8 +65,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100, crowded_from: i
         raise ValueError("the window must be 1 to 1,000 bytes, and an anchor's stretches must fit in one shard")
     first_length, *longer = sorted({max(1, window * thirds // 3) for thirds in (1, 2, 3)})
 
+    spark = docs.sparkSession
     texts = docs.select(*key_columns(), whole_text().cast("binary").alias("bytes"))
-    suspects = stored(_runs_with_shared_anchors(texts, window, first_length), "suspect-runs")
+    suspects = stored_alone(spark, lambda: _runs_with_shared_anchors(texts, window, first_length), "suspect-runs")
     stretches = _distinct_stretches(texts.join(suspects, KEY).withColumn("start", F.lit(0)), window)
 
     settled = []
@@ -69,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100, crowded_from: i
         stretches = _distinct_stretches(again.withColumn("runs", _runs(window, anchor_length)), window)
 
     # Sorting takes far longer per byte than reading, so the number of tasks is not left to the bytes.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = union_all([*settled, stretches]).repartition(tasks, "anchor").sortWithinPartitions("anchor", *KEY, "start")
     firsts = map_batches(
         shards, partial(_first_occurrences, window=window), "id_key long, text_key long, edges array<int>"
@@ -80,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100, crowded_from: i
     gathered = both.groupBy(KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("edges"))
     spans = gathered.select(*KEY, let(F.col("edges"), partial(_removed_spans, window=window)).alias("spans"))
 
-    rows = boxed(docs).join(stored(spans, "removed-spans").where("size(spans) > 0"), KEY, "left")
+    rows = boxed(docs).join(never_broadcast(stored(spans, "removed-spans").where("size(spans) > 0")), KEY, "left")
     text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     kept = F.when(F.isnull("spans"), text).otherwise(let(text, partial(_outside, spans=F.col("spans"))))
     return unboxed(rows, removed_spans=F.coalesce("spans", F.array()), kept_bytes=kept)
@@ -96,7 +108,7 @@ def _runs(window: int, anchor_length: int) -> Column:
         structs = pa.StructArray.from_arrays(fields, ["anchor", "start", "windows", "recurs"])
         return list_array(structs, np.searchsorted(runs.text, np.arange(len(texts) + 1)))
 
-    return map_values(F.col("bytes"), of_texts, "array<struct<anchor: long, start: int, windows: int, recurs: boolean>>")
+    return map_values(F.col("bytes"), of_texts, _RUNS)
 
 
 def _runs_with_shared_anchors(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -109,11 +121,16 @@ def _runs_with_shared_anchors(texts: DataFrame, window: int, anchor_length: int)
 
 def _distinct_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The distinct `bytes` under the `runs` of texts, each with its anchor and the earliest place that has it."""
-    stretches = texts.select(*KEY, "start", "bytes", F.explode("runs").alias("run")).selectExpr(
-        "run.anchor",
-        f"substring(bytes, run.start + 1, run.windows + {window - 1}) AS bytes",
-        "struct(id_key, text_key, start + run.start AS start) AS place",
-    )
+
+    def cut(text: Column) -> Column:
+        def stretch(run: Column) -> Column:
+            content = F.substring(text, run.start + 1, run.windows + (window - 1))
+            place = F.struct(*KEY, (F.col("start") + run.start).alias("start"))
+            return F.struct(run.anchor.alias("anchor"), content.alias("bytes"), place.alias("place"))
+
+        return F.transform("runs", stretch)
+
+    stretches = texts.select(F.inline(let(F.col("bytes"), cut)))
     earliest = stretches.groupBy("anchor", "bytes").agg(F.min("place").alias("place"))
     return stored(earliest.select("anchor", "bytes", "place.*"), "stretches")
 
