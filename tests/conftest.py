@@ -16,7 +16,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = start_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
