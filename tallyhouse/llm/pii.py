@@ -38,9 +38,11 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Chain:
 
     Args:
         labelled: `text`, and `spans` with a `kind` out of `KINDS` and a `start` and `end` in code
-            points. Null spans are none. See `pii_examples` for a table to start from.
+            points. A null list has no spans. A row with a null or partly null span is left out, since
+            its personal data would be learned as plain text. See `pii_examples` for a table to start from.
     """
-    examples = labelled.select(whole_text().alias("text"), "spans")
+    unfinished = F.exists("spans", lambda span: F.isnull(span.kind) | F.isnull(span.start) | F.isnull(span.end))
+    examples = labelled.where(F.isnull("spans") | ~unfinished).select(whole_text().alias("text"), "spans")
     rows = bounded_sample(examples, max_examples, F.xxhash64("text", "spans")).collect()
     data, offsets = flat_bytes(pa.array([row.text for row in rows], pa.string()))
     tokens = find_tokens(data, offsets)

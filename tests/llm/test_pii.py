@@ -116,3 +116,15 @@ def test_empty_tables_train_and_tag(spark):
     untrained = pii.train_tagger(starter_examples(documents(spark, []), phrases=0))
     assert pii.find_personal_data(documents(spark, []), untrained).collect() == []
     assert pii.find_personal_data(documents(spark, [(1, "call 555-010-4477")]), untrained).first().spans == []
+
+
+def test_rows_with_unfinished_spans_teach_nothing(spark):
+    # The phone numbers are made up for this test.
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    whole = [("call 555-0100 now", [("phone", 5, 13)]), ("page 12 of 30", None), (None, [])]
+    unfinished = [("call 555-0199", [span]) for span in (None, (None, 5, 13), ("phone", None, 13), ("phone", 5, None))]
+
+    expected, tagger = (pii.train_tagger(spark.createDataFrame(rows, schema)) for rows in (whole, whole + unfinished))
+
+    assert (tagger.emissions == expected.emissions).all()
+    assert (tagger.transitions == expected.transitions).all()
