@@ -42,11 +42,18 @@ class TemplateTree:
             count once, so that they are left for document deduplication, which keeps one.
         leading_tokens: how many tokens choose the leaf, after the token count.
         stable_percent: the least share of a line's other tokens that stay in its template.
+        keep_first: whether the document of smallest id keeps its lines of each template. The first
+            of a large family of near-copies then stays whole, where otherwise all would lose their text.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     stable_percent: int = 60
+    keep_first: bool = False
+
+    def __post_init__(self) -> None:
+        if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.stable_percent <= 100:
+            raise ValueError("min_documents must be 2 or more, leading_tokens 0 or more, and stable_percent 1 to 100")
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -97,7 +104,11 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     recurring = stored(texts.where(F.col("texts") >= tree.min_documents), "recurring-templates")
     wording = templates.select(F.xxhash64("template").alias("template_key"), "template")
     wording = wording.join(recurring, "template_key", "left_semi").distinct()
-    return join_lookup(uses, wording, ["template_key"]).select(*KEY, "line_no", "template")
+    found = join_lookup(uses, wording, ["template_key"])
+    if tree.keep_first:
+        firsts = found.groupBy("template_key").agg(F.min(F.struct(*KEY)).alias("first"))
+        found = join_lookup(found, firsts, ["template_key"]).where(F.struct(*KEY) != F.col("first"))
+    return found.select(*KEY, "line_no", "template")
 
 
 def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tallyhouse.llm.line_templates import TemplateTree, drop_template_lines, template_lines
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose, words_of
@@ -77,3 +79,21 @@ def test_recurring_lines_go_whatever_varies_in_them(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
+
+
+def test_the_first_of_many_near_copies_can_stay_whole(spark):
+    article, own = prose(0, 120), {n: prose(n or -1, 6) for n in (*range(1, 13), None)}
+    family = [(n, f"{article}\n{line}") for n, line in own.items()]
+    docs = documents(spark, [*family, family[0]])
+
+    def left(tree):
+        return Counter(rows_of(drop_template_lines(docs, tree), "doc_id", "text"))
+
+    assert left(TemplateTree()) == Counter([*own.items(), (1, own[1])])
+    assert left(TemplateTree(keep_first=True)) == Counter([family[0], family[0], *list(own.items())[1:]])
+
+
+@pytest.mark.parametrize("setting", [{"min_documents": 1}, {"leading_tokens": -1}, {"stable_percent": 0}])
+def test_a_senseless_tree_is_refused(setting):
+    with pytest.raises(ValueError, match="must be"):
+        TemplateTree(**setting)
