@@ -18,7 +18,7 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import KEY, WORD, boxed, key_columns, stored, unboxed, whole_text
+from tallyhouse.llm.corpus import KEY, WORD, boxed, stored, unboxed
 from tallyhouse.operators.combining import join_lookup
 
 LEVELS = ("domain", "lang", "source")
@@ -41,12 +41,14 @@ class Weights:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A recipe. Tokens are counted as words between ASCII white space.
+    """A recipe.
 
     Attributes:
         source_domains: the domain of each source. The rest belong to `default_domain`.
         tokens: the budget. If it is None, the budget is `corpus_share` of all tokens.
         max_epochs: how often a document may be used. It need not be whole.
+        token_column: a column with each document's number of tokens, as the model's tokenizer counts
+            them. Null and negative numbers are none. Without it, words between ASCII white space count.
     """
 
     source_domains: Mapping[str, str] = field(default_factory=dict)
@@ -58,6 +60,11 @@ class Mixture:
     corpus_share: float = 1.0
     max_epochs: float = 2.0
     seed: int = 0
+    token_column: str | None = None
+
+    def __post_init__(self) -> None:
+        if not all(isfinite(size) and size >= 0 for size in (self.tokens or 0, self.corpus_share, self.max_epochs)):
+            raise ValueError("the budget and the epochs must be finite and not negative")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -65,19 +72,20 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A leaf takes the shortest prefix that reaches its budget, so it overshoots by less than one
     document. Rows that agree in id and text all count, and are taken or left together. A null
-    language or source is a node of its own. Null and wordless texts have no tokens and are never
-    taken. Other columns pass through, unless they have the name of a result.
+    language or source is a node of its own. Rows without tokens, such as null and wordless texts, are
+    never taken. Other columns pass through, unless they have the name of a result.
     """
     sized = _sized(docs, mixture)
     cuts = stored(_cut_offs(sized, stored(_leaf_budgets(sized, mixture), "budgets"), mixture.seed), "cut-offs")
 
-    rows = boxed(docs.where(whole_text().rlike(WORD)), *_path(mixture)).withColumn("leaf", _leaf())
+    has_tokens = _tokens(mixture) > 0 if mixture.token_column else F.col("row.text").rlike(WORD)
+    rows = boxed(docs, *_path(mixture)).where(has_tokens).withColumn("leaf", _leaf())
     in_last_epoch = F.coalesce(_draw(mixture.seed) <= F.col("cut_off"), F.lit(False))
     taken = (
         join_lookup(rows, cuts, ["leaf"])
         .withColumn("uses", F.col("whole_epochs") + in_last_epoch.cast("int"))
         .where("uses > 0")
-        .withColumn("n_tokens", _tokens(F.col("row.text")))
+        .withColumn("n_tokens", _tokens(mixture))
         .withColumn("epoch", F.expr("explode(sequence(0, uses - 1))"))
     )
     return unboxed(taken, **{name: F.col(name) for name in ("domain", "epoch", "n_tokens")})
@@ -92,7 +100,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    sizes = docs.select(*key_columns(), *_path(mixture), _tokens(whole_text()).alias("n_tokens"))
+    sizes = boxed(docs, *_path(mixture)).select(*KEY, *LEVELS, _tokens(mixture).alias("n_tokens"))
     return stored(sizes, "document-sizes").where("n_tokens > 0")
 
 
@@ -176,8 +184,11 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "whole_epochs", *KEY)
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
+def _tokens(mixture: Mixture) -> Column:
+    """The size of a boxed row."""
+    if mixture.token_column:
+        return F.col("row")[mixture.token_column].cast("long")
+    return F.regexp_count("row.text", F.lit(WORD)).cast("long")
 
 
 def _translated(name: Column, table: Mapping[str, str | float], default: str | float) -> Column:

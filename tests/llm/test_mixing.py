@@ -81,3 +81,20 @@ def test_an_empty_table_gives_an_empty_mixture(spark):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="not negative"):
         Weights({"web": -1})
+
+
+def test_a_budget_can_go_by_given_token_counts(spark):
+    sizes = {"long": "50", "short": "10", "unknown": None, "negative": "-3"}
+    rows = [(n, f"{source} text", "en", source, size) for source, size in sizes.items() for n in range(40)]
+    docs = documents(spark, rows, "lang", "source", "n_tokens")
+
+    mixed = mix_sources(docs, Mixture(tokens=600, token_column="n_tokens")).collect()
+
+    assert sorted((row.source, row.n_tokens) for row in mixed) == [("long", 50)] * 6 + [("short", 10)] * 30
+    assert_passed_through(mixed)
+
+
+@pytest.mark.parametrize("setting", [{"tokens": -1}, {"corpus_share": float("nan")}, {"max_epochs": float("inf")}])
+def test_a_senseless_budget_is_refused(setting):
+    with pytest.raises(ValueError, match="finite and not negative"):
+        Mixture(**setting)
