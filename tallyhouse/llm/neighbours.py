@@ -56,7 +56,8 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, sample_size
         for batch in batches:
             yield from _nearest(sample, pa.table(batch), k, len(router.weights)).to_batches()
 
-    truth = _best(map_batches(index.rows, brute_force, _MATCHES), k).select("query_id", "partition").collect()
+    matches = map_batches(_contenders(index.rows, k), brute_force, _MATCHES)
+    truth = _best(matches, k).select("query_id", "partition").collect()
     if not truth:
         return [1.0] * router.partitions
     ranked = router.ranked(_matrix(sample["embedding"].combine_chunks(), len(router.weights)))
@@ -84,9 +85,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, block_ro
     router = index.router
     routed = _usable(queries).withColumn("partitions", _routes(router, probes, index.sizes, k + 1))
     routed = stored(routed, "routed-queries").select("vec_id", "embedding", F.explode("partitions").alias("partition"))
+    contenders = stored(_contenders(index.rows, k), "contenders")
     row_blocks, query_blocks = (
-        F.lit([ceil(size / block_rows) for size in sizes])[F.col("partition")]
-        for sizes in (index.sizes, _rows_per_partition(routed, router))
+        F.lit([ceil(size / block_rows) for size in _rows_per_partition(side, router)])[F.col("partition")]
+        for side in (contenders, routed)
     )
 
     def in_blocks(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
@@ -96,7 +98,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, block_ro
 
     prepare_workers(queries.sparkSession)
     asking = in_blocks(routed, "query_block", query_blocks, "row_block", row_blocks)
-    offered = in_blocks(index.rows, "row_block", row_blocks, "query_block", query_blocks)
+    offered = in_blocks(contenders, "row_block", row_blocks, "query_block", query_blocks)
     width = len(router.weights)
     matches = asking.cogroup(offered).applyInArrow(lambda some, rows: _nearest(some, rows, k, width), _MATCHES)
     return _best(matches, k).select("query_id", "rank", "vec_id", "score")
@@ -109,6 +111,16 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The indexed rows that can be among any query's `k` nearest, so that leaving out the rest changes no result.
+
+    Copies of a vector tie, ties go to the smaller id, and a query passes over one row at most. Only
+    the first `k + 1` copies can therefore be found. Spark picks those in each task before it shuffles.
+    """
+    copies = Window.partitionBy("partition", "embedding").orderBy("vec_id")
+    return rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def _rows_per_partition(rows: DataFrame, router: Router) -> list[int]:
     counts = dict(rows.groupBy("partition").count().collect())
     return [counts.get(partition, 0) for partition in range(router.partitions)]

@@ -72,3 +72,17 @@ def test_without_candidates_nothing_is_found(spark, rows):
     table = embeddings(spark, rows)
     index = neighbours.build_index(table)
     assert neighbours.search(index, table, 5, neighbours.probes_for_recall(index, table, 5)).collect() == []
+
+
+def test_a_vector_with_many_copies_is_searched_exactly_through_its_first_ones(spark, written_plans):
+    vectors = clustered(900, 8, 1.0)
+    vectors[::3] = 3 * vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    table = embeddings(spark, rows)
+    index = neighbours.build_index(table, partitions=4)
+
+    found = neighbours.search(index, table.where("vec_id % 20 = 0"), k=5, probes=4, block_rows=64)
+
+    assert sum(index.sizes) == 900
+    assert sorted(rows_of(found)) == brute_force(rows, range(0, 900, 20), 5)
+    assert any("row_number(), 6, Partial" in plan for plan in written_plans)
