@@ -141,7 +141,8 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     shared = stored(fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"), "shared-fields")
     by_place = F.sort_array(F.collect_list(F.struct("place", F.nvl("support", F.lit(1)).alias("support"))))
-    votes = fields.join(shared, "field", "left").groupBy("shape_key").agg(by_place["support"].alias("supports"))
+    supported = join_lookup(fields, shared, ["field"], "left", row_counts="support")
+    votes = supported.groupBy("shape_key").agg(by_place["support"].alias("supports"))
 
     def generalised(stable_support: Column) -> Column:
         def field(token: Column, place: Column) -> Column:

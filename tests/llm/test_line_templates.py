@@ -77,6 +77,17 @@ def test_recurring_lines_go_whatever_varies_in_them(spark):
     assert_passed_through(found)
 
 
+def test_the_fields_of_a_very_common_template_are_not_shuffled_to_one_task(spark, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bodies = [(n, prose(n, 8)) for n in range(1, 2_500)]
+    pages = [(n, f"Posted by {prose(-n, 1)}_user in the community forum\n{body}") for n, body in bodies]
+
+    cleaned = drop_template_lines(documents(spark, pages))
+
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == bodies
+    assert any("BroadcastHashJoin [field" in plan for plan in written_plans)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
 
