@@ -114,8 +114,8 @@ def _runs(window: int, anchor_length: int) -> Column:
 def _runs_with_shared_anchors(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Per document, the `runs` whose anchor occurs more than once in the corpus."""
     runs = stored(texts.select(*KEY, F.inline(_runs(window, anchor_length))), "anchors")
-    shared = runs.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS uses")).where("uses > 1").select("anchor")
-    suspects = runs.join(stored(shared, "shared-anchors"), "anchor", "left_semi")
+    shared = runs.groupBy("anchor").agg(F.expr("sum(1 + int(recurs)) AS uses")).where("uses > 1")
+    suspects = join_lookup(runs, stored(shared, "shared-anchors"), ["anchor"], "left_semi", row_counts="uses")
     return suspects.groupBy(KEY).agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
 
 

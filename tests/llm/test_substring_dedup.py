@@ -105,3 +105,14 @@ def test_an_empty_table_stays_empty(spark):
 def test_a_window_of_no_bytes_is_refused(spark):
     with pytest.raises(ValueError, match="window"):
         remove_repeated_passages(documents(spark, []), window=0)
+
+
+def test_the_anchors_of_a_very_common_passage_are_not_shuffled_to_one_task(spark, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n, f"{prose(n, 3)} {prose(0 if n % 10 else -(n // 20), 25)}") for n in range(20, 2_500)]
+
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+
+    expected = {key: kept for key, (_, kept) in brute_force(rows, 100).items()}
+    assert {(row.doc_id, row.text): row.kept_bytes for row in found} == expected
+    assert any("BroadcastHashJoin [anchor" in plan for plan in written_plans)
