@@ -65,6 +65,10 @@ def learn_rules(
     Features are whole numbers from 0 up. Examples with a null feature or target take no part.
     Without examples of both outcomes there are no rules. The result does not depend on the order or
     partitioning of the rows.
+
+    Args:
+        max_rules: the greatest length of the list, which keeps it short enough to read.
+        max_conditions: the most thresholds that one rule joins.
     """
     held_out = F.pmod(F.xxhash64(*features), F.lit(3)) == 0
     left = stored(examples.select(*features, target.alias("hit"), held_out.alias("held_out")).dropna(), "examples")
