@@ -3,28 +3,39 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. Its result is stored as Parquet in the shared checkpoint folder before the next one
 reads it, so a lost executor never sets the run back by more than a part of one stage.
+
+A stage may also be called alone. It works on whole texts of any length, takes nulls in any column,
+and gives an empty table for an empty one. All but the last return exactly the columns that they
+were given, whatever their names.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, line_templates, mixing, quality, simhash
-from tallyhouse.llm.corpus import read_table, stored
+from tallyhouse.llm.corpus import read_table, stored_alone
 from tallyhouse.llm.queries import MERGE_RANKS, MIXTURE, tokenizer_file
 from tallyhouse.session import start_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules reject, or those learned from `labels`. Null texts go too."""
+    """Drop the documents that the fixed rules reject, or those learned from `labels`.
+
+    Null and empty texts go. A row is judged by its text alone, so repeated rows all stay or all go.
+    """
     return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines with a recurring template out of the texts, and bring `n_chars` up to date. Every row stays."""
+    """Cut lines with a recurring template out of the texts, and bring `n_chars` of those up to date.
+
+    Every row stays, and null and empty texts are unchanged. Equal texts count once towards a template.
+    """
     without_text = F.struct("*").withField("text", F.lit("")).alias("original")
     cleaned = line_templates.drop_template_lines(docs.select("doc_id", "text", without_text))
     n_chars = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
@@ -33,18 +44,27 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of equal or nearly equal texts. Texts without words form one such group."""
+    """Keep one row of each group of equal or nearly equal texts. Null and wordless texts form one such group.
+
+    The smallest id stays, with null after all others. A hash of the row settles ties, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mixture. A document comes once for each epoch that uses it, and never without words."""
+    """Draw the training mixture. A document comes once for each epoch that uses it, and never without words.
+
+    A null language or source is one of its own. Rows that agree in id and text are taken or left together.
+    """
     inputs = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("original"))
     return mixing.mix_sources(inputs, MIXTURE).select("original.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`. A null text has no tokens."""
+    """Each row's `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`, and no other column.
+
+    A null or empty text has no tokens, and repeated rows are all encoded.
+    """
     encoded = bpe.encode_texts(docs, tokenizer_file(MERGE_RANKS), with_offsets=False)
     return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
@@ -59,10 +79,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. An empty table stays empty."""
+    """Apply all stages to the folder's `documents`. A stage's working tables are freed once its result is stored."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
