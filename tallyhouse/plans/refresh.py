@@ -14,12 +14,15 @@ from tallyhouse.plans.audit import audit_warehouse
 from tallyhouse.plans.calendar_links import link_facts_to_calendar
 from tallyhouse.plans.deliveries import merge_sales_updates
 from tallyhouse.plans.publishing import publish_inventory_kpis, publish_sales_reports
-from tallyhouse.plans.snapshot import extend_snapshot, restate_stale_stock
+from tallyhouse.plans.snapshot import INTERVALS, extend_snapshot, restate_stale_stock
 from tallyhouse.plans.star import StoredStar
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import TableSet, Warehouse
 
+# The large tables that merges and restatements patch, with their keys.
+_PATCHED_TABLES = {SALES.name: SALES.key, SNAPSHOT.name: SNAPSHOT.key, INTERVALS: ("product_id", "valid_from")}
+
 
 def refresh_warehouse(
     staged_updates: DataFrame, staging: Staging, warehouse: Warehouse, calendar_end: date = CALENDAR_END
@@ -27,7 +30,8 @@ def refresh_warehouse(
     """Merge the staged deliveries, restate and extend the snapshot, and renew audits, reports and KPIs.
 
     Each step publishes on its own and finds its work in what is stored, so a stopped run leaves
-    readable tables and the next one finishes it.
+    readable tables and the next one finishes it. Patches that have grown heavy are folded in before
+    the reports read the tables.
 
     Args:
         staging: The extracts that the warehouse was built from, which some audits read.
@@ -41,6 +45,7 @@ def refresh_warehouse(
     restate_stale_stock(warehouse)
     star = StoredStar(warehouse.tables())
     extend_snapshot(star.products, star.receipts, star.sales, calendar_span(star.calendar), warehouse)
+    fold_heavy_patches(warehouse)
 
     star = StoredStar(warehouse.tables())
     renewals = [
@@ -52,6 +57,17 @@ def refresh_warehouse(
     return _monthly_totals(star.tables)
 
 
+def fold_heavy_patches(warehouse: Warehouse, share: float = 0.1) -> None:
+    """Compact sales and stock, in key order, where patches cannot be broadcast and exceed `share` of the table.
+
+    No row changes. Waiting for that share keeps the rewriting in proportion to what was delivered.
+    """
+    with warehouse.release() as release:
+        for name, key in _PATCHED_TABLES.items():
+            if name in release and release.is_heavily_patched(name, share):
+                release.compact(name, ordered_by=key)
+
+
 def _monthly_totals(tables: TableSet) -> DataFrame:
     def by_month(rows: DataFrame, date_key: str, *aggregates: str) -> DataFrame:
         return rows.groupBy(F.expr(f"{date_key} DIV 100 AS month")).agg(*map(F.expr, aggregates))

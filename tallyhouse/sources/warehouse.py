@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConcurrentChangeError, MissingTableError
 from tallyhouse.functions.rows import same_key
 from tallyhouse.model import ddl
+from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_path
@@ -79,6 +80,14 @@ class TableSet:
         """What the job that wrote the table recorded about it."""
         return self._version(name).notes
 
+    def is_heavily_patched(self, name: str, share: float) -> bool:
+        """Whether the patches are too large to broadcast, and larger than `share` of the table's other files."""
+        version = self._version(name)
+        if not version.patches:
+            return False
+        rows, patches = (self._scan(version.columns, paths) for paths in (version.paths, version.patches))
+        return not fits_broadcast(patches) and estimated_bytes(patches) > share * estimated_bytes(rows)
+
     def _version(self, name: str) -> TableVersion:
         if name not in self.versions:
             raise MissingTableError(f"{self.root} has no table {name}")
@@ -148,9 +157,14 @@ class Release(TableSet):
             self.compact(name)
         self._add_patch(name, replace(self._widened_for(name, rows), patch_key=list(key)), rows, replaces=True)
 
-    def compact(self, name: str) -> None:
-        """Write a table anew in files of even size and without patches, which makes it quicker to read."""
-        path = self._write(name, self.read(name).hint("rebalance"))
+    def compact(self, name: str, ordered_by: Sequence[str] = ()) -> None:
+        """Write a table anew in files of even size and without patches, which makes it quicker to read.
+
+        Args:
+            ordered_by: a unique key. Each file then holds one range of it, so a filter on it skips the others' rows.
+        """
+        rows = self.read(name)
+        path = self._write(name, rows.orderBy(*ordered_by) if ordered_by else rows.hint("rebalance"))
         self.versions[name] = TableVersion(self.versions[name].columns, [path], self.notes(name))
 
     def note(self, name: str, **notes: Any) -> None:

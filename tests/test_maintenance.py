@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.errors import DataQualityError
 from tallyhouse.model import CUSTOMERS, PRODUCTS, RECEIPTS, SALES, SALES_UPDATES, SNAPSHOT, STAR_TABLES, DateSpan
 from tallyhouse.plans.inspection import audit_stored_snapshot
+from tallyhouse.plans.refresh import fold_heavy_patches
 from tallyhouse.plans.snapshot import restate_stale_stock
 from tallyhouse.queries import audits, audits_sql, inventory, kpis, loading, maintenance
 from tallyhouse.sources.staging import DatedSource
@@ -104,7 +105,7 @@ def test_admitting_quarantines_orphans_and_can_be_repeated(spark, source, built)
     assert quarantined == [(3, "breaks fk_fact_sales_product")]
 
 
-def test_a_refresh_finishes_a_stopped_one_and_equals_a_rebuild(spark, source, built, warehouse, monkeypatch):
+def test_a_refresh_finishes_a_stopped_one_and_equals_a_rebuild(spark, source, built, warehouse, monkeypatch, configure):
     def stop(_):
         raise InterruptedError
 
@@ -124,6 +125,40 @@ def test_a_refresh_finishes_a_stopped_one_and_equals_a_rebuild(spark, source, bu
     assert rows_of(built.read("orphan_sales_products")) == [("ghost",)]
     assert bag_of(built.read("foreign_key_violations")) == bag_of(audits.foreign_key_violations(spark, built.root))
 
+    patched = {table.name: bag_of(built.read(table.name)) for table in (SALES, SNAPSHOT)}
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fold_heavy_patches(built)
+    assert {name: bag_of(built.read(name)) for name in patched} == patched
+    assert all(published[name].patches and not built.tables().versions[name].patches for name in patched)
+
+
+def test_patches_are_folded_in_only_once_they_are_heavy(spark, warehouse, configure):
+    def deliver(step):
+        with warehouse.release() as release:
+            lines = spark.range(0, 20_000, step, 2).selectExpr("id AS row_id", f"xxhash64(id, {step}) AS amount")
+            release.upsert(SALES.name, lines, SALES.key)
+
+    def patches_after_folding():
+        fold_heavy_patches(warehouse)
+        return len(warehouse.tables().versions[SALES.name].patches)
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deliver(step=1)
+    deliver(step=100)
+    assert patches_after_folding() == 1
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    deliver(step=3)
+    assert patches_after_folding() == 2
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    before = bag_of(warehouse.read(SALES.name))
+    assert patches_after_folding() == 0
+    folded = warehouse.read(SALES.name)
+    assert bag_of(folded) == before
+    assert len(bag_of(folded.where("row_id < 100").select("_metadata.file_name"))) == 1 < len(folded.inputFiles())
+
 
 def test_every_check_sees_rows_planted_in_the_stored_snapshot(spark, source, built, warehouse):
     # The faulty rows are made up for the test.
