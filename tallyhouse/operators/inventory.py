@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import within
 from tallyhouse.functions.rows import one_row_each
-from tallyhouse.operators.stock import LENGTH, STOCKED_OUT, Stock, expand
+from tallyhouse.operators.stock import LENGTH, STOCKED_OUT, Stock, expand, expand_evenly
 
 OVERSOLD = "quantity_on_hand < 0"
 _ACTIVE = "cumulative_received_qty != 0 OR cumulative_sold_qty != 0"
@@ -47,7 +47,7 @@ def snapshot_days(stock: Stock) -> DataFrame:
 
 def negative_inventory(stock: Stock) -> DataFrame:
     """The rows on which more had been sold than received, by date and product."""
-    return stock.daily_rows(OVERSOLD).orderBy("snapshot_date", "product_id")
+    return expand_evenly(stock.intervals.where(OVERSOLD), by_product=False).orderBy("snapshot_date", "product_id")
 
 
 def zero_stock_rows(stock: Stock) -> DataFrame:

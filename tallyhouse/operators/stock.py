@@ -122,12 +122,13 @@ def expand(intervals: DataFrame) -> DataFrame:
     return dated.select("snapshot_date", date_key("snapshot_date").alias("date_key"), *others)
 
 
-def expand_evenly(intervals: DataFrame) -> DataFrame:
+def expand_evenly(intervals: DataFrame, *, by_product: bool = True) -> DataFrame:
     """`expand` for many products, in tasks that are sized by the rows they make.
 
     An idle product is one small interval but a row on every day, so a split of intervals that
     Spark thinks modest can hold billions of rows. Each task makes the rows of one year in product
-    order, so that a written table can be read, or replaced, by year and product.
+    order, so that a written table can be read, or replaced, by year and product. A caller that
+    sorts the rows itself saves that order by turning `by_product` off.
     """
     pieces = _cut_at_year_ends(intervals)
     rows_by_year = dict(pieces.groupBy("year").agg(F.expr(f"sum({LENGTH})")).collect())
@@ -138,8 +139,8 @@ def expand_evenly(intervals: DataFrame) -> DataFrame:
     tasks_per_year = ceil(max(rows_by_year.values()) / rows_per_task)
     years = range(min(rows_by_year), max(rows_by_year) + 1)
     task = F.expr(f"(year - {years.start}) * {tasks_per_year} + pmod(hash(product_id), {tasks_per_year})")
-    spread = pieces.repartitionById(len(years) * tasks_per_year, task)
-    return expand(spread.sortWithinPartitions("product_id", "valid_from").drop("year"))
+    spread = pieces.repartitionById(len(years) * tasks_per_year, task).drop("year")
+    return expand(spread.sortWithinPartitions("product_id", "valid_from") if by_product else spread)
 
 
 def movements(receipts: DataFrame, sales: DataFrame, *, trim_ids: bool = True) -> DataFrame:

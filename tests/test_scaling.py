@@ -11,7 +11,7 @@ from tallyhouse.operators.combining import join_lookup
 from tallyhouse.operators.sales import approx_distinct_buyers
 from tallyhouse.plans.loads import LoadCounts, load_table
 from tallyhouse.plans.star import open_star
-from tallyhouse.queries import audits, audits_sql, loading, sales, sales_sql
+from tallyhouse.queries import audits, audits_sql, inventory, loading, sales, sales_sql
 from tests.builders import assert_same_table, bag_of, rows_of, run_sql
 
 
@@ -103,6 +103,10 @@ def test_a_report_that_rereads_sales_cleans_them_once(spark, messy_staging, conf
     assert sum(plan.count("raw_fact_sales") for plan in written_plans) == 1
 
 
+def test_oversold_days_are_sorted_once(spark, messy_staging, capsys):
+    assert plan_of(inventory.negative_inventory(spark, messy_staging), capsys).count(") Sort\n") == 1
+
+
 def test_a_timeline_derives_one_product_on_the_days_of_all(spark, messy_staging):
     star = open_star(spark, messy_staging)
     stock = star.product_stock("Idle")
