@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, line_templates, mixing, quality, simhash
 from tallyhouse.llm.corpus import read_table, stored_alone
-from tallyhouse.llm.queries import MERGE_RANKS, MIXTURE, tokenizer_file
+from tallyhouse.llm.queries import LINE_TREE, MERGE_RANKS, MIXTURE, tokenizer_file
 from tallyhouse.session import start_session
 
 
@@ -34,10 +34,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines with a recurring template out of the texts, and bring `n_chars` of those up to date.
 
-    Every row stays, and null and empty texts are unchanged. Equal texts count once towards a template.
+    A template recurs if two different texts have it, and then only the text of smallest id keeps it.
+    Every row stays, and null and empty texts are unchanged. Equal texts count once, and stay equal.
     """
     without_text = F.struct("*").withField("text", F.lit("")).alias("original")
-    cleaned = line_templates.drop_template_lines(docs.select("doc_id", "text", without_text))
+    cleaned = line_templates.drop_template_lines(docs.select("doc_id", "text", without_text), LINE_TREE)
     n_chars = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
     updated = F.col("original").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(updated.alias("updated")).select("updated.*")

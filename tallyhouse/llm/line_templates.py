@@ -44,12 +44,15 @@ class TemplateTree:
         stable_percent: the least share of a line's other tokens that stay in its template.
         keep_first: whether the document of smallest id keeps its lines of each template. The first
             of a large family of near-copies then stays whole, where otherwise all would lose their text.
+        keep_copies: with `keep_first`, whether exact copies of that document keep those lines too.
+            Equal texts then stay equal, so that document deduplication still finds them.
     """
 
     min_documents: int = 10
     leading_tokens: int = 2
     stable_percent: int = 60
     keep_first: bool = False
+    keep_copies: bool = False
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.stable_percent <= 100:
@@ -89,14 +92,10 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
 
     Lines and templates are told apart by 64-bit hashes.
     """
-    lines = stored(_parsed_lines(docs, tree.leading_tokens), "lines")
-
-    # A leaf with too few lines cannot hold a recurring template, and most leaves of prose are such.
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    lines = stored(join_lookup(lines, stored(leaves, "leaves"), ["leaf"], "left_semi"), "candidate-lines")
+    lines = stored_alone(docs.sparkSession, lambda: _candidate_lines(docs, tree), "candidate-lines")
 
     shapes = stored(lines.select("leaf", "shape_key", "shape").distinct(), "line-shapes")
-    templates = stored(_templates(shapes, tree), "templates")
+    templates = stored_alone(docs.sparkSession, lambda: _templates(shapes, tree), "templates")
     named = templates.select("shape_key", F.xxhash64("template").alias("template_key"))
     uses = stored(join_lookup(lines.select(*KEY, "line_no", "shape_key"), named, ["shape_key"]), "template-uses")
 
@@ -107,10 +106,18 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     found = join_lookup(uses, wording, ["template_key"])
     if tree.keep_first:
         firsts = found.groupBy("template_key").agg(F.min(F.struct(*KEY)).alias("first"))
-        found = join_lookup(found, firsts, ["template_key"]).where(F.struct(*KEY) != F.col("first"))
+        later = F.col("text_key") != F.col("first.text_key") if tree.keep_copies else F.struct(*KEY) != F.col("first")
+        found = join_lookup(found, firsts, ["template_key"]).where(later)
     return found.select(*KEY, "line_no", "template")
 
 
+def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A leaf with too few lines cannot hold a recurring template, and most leaves of prose are such."""
+    lines = stored(_parsed_lines(docs, tree.leading_tokens), "lines")
+    leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
+    return join_lookup(lines, stored(leaves, "leaves"), ["leaf"], "left_semi")
+
+
 def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     """Each line's `shape`, with single spaces and wildcards, and its `leaf`."""
     lines = docs.select(*key_columns(), F.split(whole_text(), "\n").alias("lines"))
@@ -142,7 +149,8 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     shared = stored(fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1"), "shared-fields")
     by_place = F.sort_array(F.collect_list(F.struct("place", F.nvl("support", F.lit(1)).alias("support"))))
     supported = join_lookup(fields, shared, ["field"], "left", row_counts="support")
-    votes = supported.groupBy("shape_key").agg(by_place["support"].alias("supports"))
+    # Storing the votes frees the shuffles of single tokens before the shapes are shuffled.
+    votes = stored(supported.groupBy("shape_key").agg(by_place["support"].alias("supports")), "votes")
 
     def generalised(stable_support: Column) -> Column:
         def field(token: Column, place: Column) -> Column:
@@ -153,4 +161,4 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     may_vary = F.expr(f"int(size(supports) * {100 - tree.stable_percent} DIV 100)")
     template = let(F.get(F.sort_array("supports"), may_vary), generalised)
-    return shapes.join(votes, "shape_key", "left").select("shape_key", template.alias("template"))
+    return shapes.join(never_broadcast(votes), "shape_key", "left").select("shape_key", template.alias("template"))

@@ -26,6 +26,8 @@ from tallyhouse.sources.scratch import scratch_path
 MERGE_RANKS = "byte_bpe_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
 
+LINE_TREE = line_templates.TemplateTree(min_documents=2, keep_first=True, keep_copies=True)
+
 MIXTURE = Mixture(
     source_domains={f"src{number}": "reference" if number < 15 else "books" for number in range(10, 20)},
     domains=Weights({"web": 0.5, "reference": 0.3, "books": 0.2}),
@@ -128,8 +130,8 @@ def shuffled_shards(spark: SparkSession, source: str, target: str | None = None,
 
 
 def boilerplate_removal(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without its lines of recurring templates, and how many lines it had and lost."""
-    return line_templates.drop_template_lines(_texts(spark, source))
+    """Every document without the lines whose template an earlier text has, and how many lines it had and lost."""
+    return line_templates.drop_template_lines(_texts(spark, source), LINE_TREE)
 
 
 def nearest_neighbours(spark: SparkSession, source: str, k: int = 20, query_stride: int = 20) -> DataFrame:

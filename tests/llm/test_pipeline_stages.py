@@ -52,7 +52,7 @@ def test_quality_keeps_every_copy_of_a_sound_text(left_by):
 
 
 def test_line_removal_changes_only_texts_with_boilerplate(left_by):
-    assert left_by(corpus_pipeline.drop_boilerplate_lines) == Counter([*BODIES, BODIES[4], *ODD_ROWS])
+    assert left_by(corpus_pipeline.drop_boilerplate_lines) == Counter([PAGES[0], *BODIES[1:], BODIES[4], *ODD_ROWS])
 
 
 def test_one_of_the_wordless_texts_and_one_of_each_repeated_row_stay(left_by):

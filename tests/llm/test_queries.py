@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
-from tallyhouse.llm.corpus import stored
+from tallyhouse.llm.corpus import read_table, stored
 from tests.builders import rows_of
 from tests.llm import test_bpe, test_neighbours, test_pii, test_quality, test_simhash, test_substring_dedup
 from tests.llm.corpora import ODD_ROWS, assert_passed_through, documents, prose
@@ -93,6 +93,26 @@ def test_shuffled_shards(spark, source, texts):
     assert all(row.grown_shard in (row.shard, 16) for row in rows)
 
 
+@pytest.mark.parametrize("as_stage", [False, True])
+def test_lines_that_few_texts_share_stay_in_the_first_text_only(spark, tmp_path, as_stage):
+    # The notices are made up for the test.
+    notices = [*["Shared under the Example Licence."] * 3, "Printed on day 4", "Printed on day 19", "Said only once."]
+    pages = {n: f"{prose(n, 30)}\n{notice}" for n, notice in enumerate(notices)}
+    pages |= {10: pages[0], 11: pages[1]}
+    table = pa.table({"doc_id": list(pages), "text": list(pages.values()), "n_chars": list(map(len, pages.values()))})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    folder = str(tmp_path)
+
+    if as_stage:
+        cleaned = corpus_pipeline.drop_boilerplate_lines(spark, read_table(spark, folder, "documents"), folder)
+    else:
+        cleaned = queries.boilerplate_removal(spark, folder)
+
+    # Exact copies stay equal, so that document deduplication still finds them.
+    expected = pages | {n: prose(n, 30) for n in (1, 2, 4)} | {11: prose(1, 30)}
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == sorted(expected.items())
+
+
 def test_nearest_neighbours(spark, source):
     rows = [(row["vec_id"], row["embedding"]) for row in pq.read_table(f"{source}/embeddings.parquet").to_pylist()]
     truth = {(query, n, score) for query, _, n, score in test_neighbours.brute_force(rows, range(0, len(rows), 20), 20)}
@@ -128,10 +148,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     judged, trimmed, distinct, mixed, encoded = outputs
     assert len(judged) == len(trimmed) == 33
+    # The first page keeps the shared line. Both near-copies lose every line, and one empty text lasts until mixing.
     assert sorted((row.doc_id, row.text, row.n_chars) for row in distinct) == [
-        (n, text, len(text)) for n, text in clean.items()
+        (n, text, len(text)) for n, text in (clean | dict([pages[0], (70, "")])).items()
     ]
-    assert all(row in distinct for row in mixed)
+    assert all(row in distinct and row.doc_id in clean for row in mixed)
     assert len(mixed) > len({row.doc_id for row in mixed})
     assert_passed_through(mixed)
     assert sorted((row.doc_id, row.token_ids) for row in encoded) == sorted(
