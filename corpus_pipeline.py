@@ -62,12 +62,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`, and no other column.
+    """Each row's `doc_id`, `lang`, `source`, `token_ids`, `n_tokens` and `token_offsets`, and no other column.
 
+    An offset is the byte at which a token begins, in the text that this stage is given.
     A null or empty text has no tokens, and repeated rows are all encoded.
     """
-    encoded = bpe.encode_texts(docs, tokenizer_file(MERGE_RANKS), with_offsets=False)
-    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    encoded = bpe.encode_texts(docs, tokenizer_file(MERGE_RANKS))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, "token_offsets")
 
 
 STAGES = [

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import binary_array, flat_bytes, list_array, map_values, offsets_of
+from tallyhouse.llm.batches import binary_array, flat_bytes, flat_items, list_array, map_values, offsets_of
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.piece_cache import PieceCache
 from tallyhouse.llm.pretokenizer import piece_starts
@@ -99,13 +99,21 @@ class Vocabulary:
         lists = [list_array(ids, id_offsets), list_array(starts.astype(np.int32), id_offsets)]
         return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
+    def decode(self, id_lists: pa.Array, offset_lists: pa.Array | None = None) -> pa.Array:
+        """The bytes of each list of ids. With `offset_lists`, every token must land on the byte that it came from."""
         ids = id_lists.flatten()
         tokens = self._tokens.take(ids)
         if tokens.null_count > ids.null_count:
             raise IndexError("a token id is not in the vocabulary")
         data, token_offsets = flat_bytes(tokens)
-        return binary_array(data, token_offsets[offsets_of(id_lists.value_lengths().to_numpy())])
+        id_offsets = offsets_of(id_lists.value_lengths().to_numpy())
+        text_offsets = token_offsets[id_offsets]
+        if offset_lists is not None:
+            starts, bounds = flat_items(offset_lists)
+            landed = token_offsets[:-1] - np.repeat(text_offsets[:-1], np.diff(id_offsets))
+            if not (np.array_equal(bounds, id_offsets) and np.array_equal(starts, landed)):
+                raise ValueError("a token does not begin at its offset")
+        return binary_array(data, text_offsets)
 
 
 # A worker keeps its vocabulary, and so its cache of pieces, from task to task.

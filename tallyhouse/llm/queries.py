@@ -89,20 +89,20 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    ranks = tokenizer_file(MERGE_RANKS, tokenizer_folder)
-    vocabulary = bpe.shared_vocabulary(spark, ranks)
+    """Each document's number of tokens, and digests of its ids and of the bytes that they decode to at their offsets."""
+    vocabulary = bpe.shared_vocabulary(spark, tokenizer_file(MERGE_RANKS, tokenizer_folder))
 
-    def digests(id_lists: pa.Array) -> pa.Array:
+    def digests(texts: pa.Array) -> pa.Array:
+        id_lists, offset_lists = vocabulary().encode(texts).flatten()
         ids, offsets = flat_items(id_lists)
-        decoded = flat_bytes(vocabulary().decode(id_lists))
+        decoded = flat_bytes(vocabulary().decode(id_lists, offset_lists))
         columns = [np.diff(offsets), _sha256(ids.astype("<u4"), offsets), _sha256(*decoded)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    # With one reader of the ids, Spark runs it in the encoder's worker and they never travel.
-    summary = map_values(F.col("token_ids"), digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    encoded = bpe.encode_texts(_texts(spark, source), ranks, with_offsets=False)
-    return encoded.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
+    # One worker both encodes and decodes, so the ids and their offsets never travel.
+    text = F.make_valid_utf8(whole_text())
+    summary = map_values(text, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _texts(spark, source).select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
 
 
 def training_mixture(spark: SparkSession, source: str) -> DataFrame:

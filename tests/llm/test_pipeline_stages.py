@@ -1,6 +1,7 @@
 """Each stage alone, on odd rows that the stages before it would have dropped. All texts are made up."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,6 +74,13 @@ def test_every_row_is_encoded(spark, docs, source):
     assert all(row.n_tokens == len(row.token_ids) for row in encoded)
 
 
+def test_encoded_rows_keep_the_offset_of_every_token(spark, docs, source):
+    for row in corpus_pipeline.encode_tokens(spark, docs, source).collect():
+        tokens = test_bpe.library().decode_tokens_bytes(row.token_ids)
+        text = b"".join(tokens)
+        assert [text[start:end] for start, end in pairwise([*row.token_offsets, len(text)])] == tokens
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, docs, source, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, docs.limit(0), source).collect() == []

@@ -2,15 +2,17 @@
 
 from hashlib import sha256
 from itertools import accumulate
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 import corpus_pipeline
-from tallyhouse.llm import queries
+from tallyhouse.llm import bpe, queries
 from tallyhouse.llm.corpus import read_table, stored
 from tests.builders import rows_of
 from tests.llm import test_bpe, test_neighbours, test_pii, test_quality, test_simhash, test_substring_dedup
@@ -79,6 +81,19 @@ def test_bpe_round_trip(spark, source, texts, capsys):
     ]
 
 
+def test_bpe_round_trip_fails_on_wrong_offsets(spark, source, monkeypatch):
+    # The faulty encoder is made up for the test: it gives the ids in place of the offsets.
+    class Faulty(bpe.Vocabulary):
+        def encode(self, texts):
+            ids = super().encode(texts).field("ids")
+            return pa.StructArray.from_arrays([ids, ids], ["ids", "offsets"])
+
+    listing = Path(queries.tokenizer_file(queries.MERGE_RANKS)).read_bytes()
+    monkeypatch.setattr(bpe, "shared_vocabulary", lambda *_: lambda: Faulty(listing))
+    with pytest.raises(PythonException, match="does not begin at its offset"):
+        queries.bpe_round_trip(spark, source).collect()
+
+
 def test_training_mixture_has_the_domains_shares(spark, sample_data):
     mixture = queries.training_mixture(spark, str(sample_data / "sf0.1"))
     tokens = dict(rows_of(mixture.groupBy("domain").sum("n_tokens")))
