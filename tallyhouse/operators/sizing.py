@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# About what a key of an id and a date takes in the hash table of a join.
+_BYTES_PER_KEY = 64
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -15,6 +18,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def keys_fit_broadcast(spark: SparkSession, keys: int) -> bool:
+    """`fits_broadcast` by a count of keys, for rows that compress so well that their files say little."""
+    return keys * _BYTES_PER_KEY <= spark._jconf.autoBroadcastJoinThreshold()
+
+
 def gathered(sparse: DataFrame) -> DataFrame:
     """A few rows out of a large scan, regrouped so that writing them does not make a tiny file per task."""
     return sparse.hint("rebalance")

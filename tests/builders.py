@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -88,6 +89,22 @@ def rows_in_new_files(frame, earlier_files):
     return sum(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in new_files)
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of `action` write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    assert stages
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(statement, folder):
     """The result of DuckDB SQL over a folder's Parquet tables."""
     with duckdb.connect() as connection:
