@@ -1,4 +1,4 @@
-"""Unions, and joins in which one key may carry a large share of the rows."""
+"""Unions, and joins in which one key may carry a large share of the rows, or few rows have a match."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rows import same_key
 from tallyhouse.operators.sizing import fits_broadcast
 from tallyhouse.sources.scratch import materialize
 
@@ -15,6 +16,9 @@ from tallyhouse.sources.scratch import materialize
 _BUSY_SHARE = 1_000
 _FEWEST_BUSY_ROWS = 2_000
 
+# A Bloom filter has at most this many rows of 64 bits, so it can be broadcast however many keys it holds.
+_FILTER_WORDS = 2**18
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -48,6 +52,32 @@ def join_lookup(
     return rows.where(~busy).join(lookup, key, how).unionByName(in_place)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi-join on the columns of `keys` that shuffles only the rows which are likely to match."""
+    likely = rows if fits_broadcast(keys) else _sifted(rows, keys, "left_semi")
+    return likely.join(keys, keys.columns, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti-join on the columns of `keys`, null matching null, that shuffles only the rows which are likely to match.
+
+    `rows` are read twice if the keys cannot be broadcast.
+    """
+    matched = same_key(rows, keys, keys.columns)
+    if fits_broadcast(keys):
+        return rows.join(keys, matched, "left_anti")
+    return _sifted(rows, keys, "left_anti").union(_sifted(rows, keys, "left_semi").join(keys, matched, "left_anti"))
+
+
+def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """By a Bloom filter, the rows whose key may be among `keys` (`left_semi`) or surely is not (`left_anti`)."""
+    hashed = f"xxhash64({', '.join(f'TRY_CAST(`{name}` AS {kind})' for name, kind in keys.dtypes)})"
+    word = f"pmod({hashed}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
+
+
 def _busy_key_hashes(rows: DataFrame, key: Sequence[str], weight: str) -> list[int]:
     """Hashes stand for keys of any type and length, null too. Keys that share one just go the same way."""
     weighted = rows.select(F.xxhash64(*key).alias("hash"), F.expr(f"{weight} AS weight"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import CUSTOMERS, FOREIGN_KEYS, PRODUCTS, SALES
 from tallyhouse.operators.audits import orphans
-from tallyhouse.operators.combining import join_lookup, union_all
+from tallyhouse.operators.combining import join_lookup, rows_with_keys, union_all
 
 
 def key_owners(sales: DataFrame, versions: DataFrame) -> DataFrame:
@@ -79,6 +79,6 @@ def effects(sales: DataFrame, versions: DataFrame) -> DataFrame:
 def lines_in(versions: DataFrame, sales: DataFrame) -> DataFrame:
     """The rows of `sales` whose `row_id` is delivered.
 
-    A small delivery can be broadcast to this join, whereas an outer join would shuffle all stored keys.
+    This join leaves the other rows where they are, whereas an outer join would shuffle all stored keys.
     """
-    return sales.join(versions.select("row_id"), "row_id", "left_semi")
+    return rows_with_keys(sales, versions.select("row_id"))

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import CALENDAR, CALENDAR_END, SALES, SNAPSHOT
 from tallyhouse.operators.calendar import calendar_span
+from tallyhouse.operators.sizing import keys_fit_broadcast
 from tallyhouse.operators.stock import STOCKED_OUT
 from tallyhouse.plans.audit import audit_warehouse
 from tallyhouse.plans.calendar_links import link_facts_to_calendar
 from tallyhouse.plans.deliveries import merge_sales_updates
 from tallyhouse.plans.publishing import publish_inventory_kpis, publish_sales_reports
-from tallyhouse.plans.snapshot import INTERVALS, extend_snapshot, restate_stale_stock
+from tallyhouse.plans.snapshot import INTERVALS, compact_snapshot, extend_snapshot, restate_stale_stock
 from tallyhouse.plans.star import StoredStar
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import TableSet, Warehouse
 
-# The large tables that merges and restatements patch, with their keys.
-_PATCHED_TABLES = {SALES.name: SALES.key, SNAPSHOT.name: SNAPSHOT.key, INTERVALS: ("product_id", "valid_from")}
+# The patched tables that are compacted in key order, with their keys.
+_PATCHED_TABLES = {SALES.name: SALES.key, INTERVALS: ("product_id", "valid_from")}
 
 
 def refresh_warehouse(
@@ -31,7 +32,7 @@ def refresh_warehouse(
 
     Each step publishes on its own and finds its work in what is stored, so a stopped run leaves
     readable tables and the next one finishes it. Patches that have grown heavy are folded in before
-    the reports read the tables.
+    the extension and the reports read the tables.
 
     Args:
         staging: The extracts that the warehouse was built from, which some audits read.
@@ -43,6 +44,7 @@ def refresh_warehouse(
     link_facts_to_calendar(warehouse, calendar_end)
     merge_sales_updates(staged_updates, warehouse)
     restate_stale_stock(warehouse)
+    fold_heavy_patches(warehouse)
     star = StoredStar(warehouse.tables())
     extend_snapshot(star.products, star.receipts, star.sales, calendar_span(star.calendar), warehouse)
     fold_heavy_patches(warehouse)
@@ -58,14 +60,19 @@ def refresh_warehouse(
 
 
 def fold_heavy_patches(warehouse: Warehouse, share: float = 0.1) -> None:
-    """Compact sales and stock, in key order, where patches cannot be broadcast and exceed `share` of the table.
+    """Compact sales and stock where their patches cannot be broadcast.
 
-    No row changes. Waiting for that share keeps the rewriting in proportion to what was delivered.
+    Sales and intervals keep their rows and are put in key order, once the patches exceed `share` of the table.
+    Waiting for that share keeps the rewriting in proportion to what was delivered. The daily rows do not wait,
+    since making them anew from the intervals costs less than reading them through such patches.
     """
     with warehouse.release() as release:
         for name, key in _PATCHED_TABLES.items():
             if name in release and release.is_heavily_patched(name, share):
                 release.compact(name, ordered_by=key)
+        patched_days = release.patch_rows(SNAPSHOT.name) if SNAPSHOT.name in release else 0
+        if patched_days and not keys_fit_broadcast(release.spark, patched_days):
+            compact_snapshot(release)
 
 
 def _monthly_totals(tables: TableSet) -> DataFrame:

@@ -142,6 +142,13 @@ def restate_stale_stock(warehouse: Warehouse) -> DataFrame:
     return restated
 
 
+def compact_snapshot(release: Release) -> None:
+    """Write the daily rows anew and without patches. They are made from the intervals, so none is joined or sorted."""
+    notes = release.notes(SNAPSHOT.name)
+    release.reload(SNAPSHOT.name, stored_stock(release).daily_rows())
+    release.note(SNAPSHOT.name, **notes)
+
+
 def _add_new_products(release: Release, products: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
     """Append the stored days of the products that have none, and return their intervals."""
     stored = stored_stock(release)

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConcurrentChangeError, MissingTableError
-from tallyhouse.functions.rows import same_key
 from tallyhouse.model import ddl
+from tallyhouse.operators.combining import rows_without_keys
 from tallyhouse.operators.sizing import estimated_bytes, fits_broadcast
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Folder
@@ -73,13 +73,18 @@ class TableSet:
         if not version.patches:
             return rows
         replaced = self._scan(version.columns | _PATCH_COLUMNS, version.patches).where("_replaces")
-        unchanged = rows.join(replaced, same_key(rows, replaced, version.patch_key), "left_anti")
+        unchanged = rows_without_keys(rows, replaced.select(*version.patch_key))
         return unchanged.unionByName(self._patches_in_force(version).drop(*_PATCH_COLUMNS))
 
     def notes(self, name: str) -> dict[str, Any]:
         """What the job that wrote the table recorded about it."""
         return self._version(name).notes
 
+    def patch_rows(self, name: str) -> int:
+        """How many rows the table's patches hold."""
+        version = self._version(name)
+        return self._scan(version.columns, version.patches).count() if version.patches else 0
+
     def is_heavily_patched(self, name: str, share: float) -> bool:
         """Whether the patches are too large to broadcast, and larger than `share` of the table's other files."""
         version = self._version(name)
@@ -96,6 +101,8 @@ class TableSet:
     def _patches_in_force(self, version: TableVersion) -> DataFrame:
         latest = f"max(IF(_replaces, _patch, 0)) OVER (PARTITION BY {', '.join(version.patch_key)})"
         patches = self._scan(version.columns | _PATCH_COLUMNS, version.patches)
+        if len(version.patches) == 1:
+            return patches
         return patches.withColumn("_latest", F.expr(latest)).where("_patch >= _latest").drop("_latest")
 
     def _scan(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.model import SUPPLIERS
 from tallyhouse.operators import identity
 from tallyhouse.operators.combining import join_lookup
+from tallyhouse.operators.deliveries import lines_in
 from tallyhouse.operators.sales import approx_distinct_buyers
 from tallyhouse.plans.loads import LoadCounts, load_table
 from tallyhouse.plans.star import open_star
 from tallyhouse.queries import audits, audits_sql, inventory, loading, sales, sales_sql
-from tests.builders import assert_same_table, bag_of, rows_of, run_sql
+from tests.builders import assert_same_table, bag_of, rows_of, run_sql, shuffled_rows
 
 
 def plan_of(frame, capsys):
@@ -103,6 +104,27 @@ def test_a_report_that_rereads_sales_cleans_them_once(spark, messy_staging, conf
     assert sum(plan.count("raw_fact_sales") for plan in written_plans) == 1
 
 
+@pytest.mark.parametrize("crowded", [False, True], ids=["sparse filter", "crowded filter"])
+def test_patches_too_large_to_broadcast_leave_other_rows_unshuffled(spark, warehouse, configure, monkeypatch, crowded):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if crowded:
+        monkeypatch.setattr("tallyhouse.operators.combining._FILTER_WORDS", 8)
+    stored = spark.range(10_000).selectExpr("nullif(id, 0) AS row_id", "'old' AS name")
+    delivered = spark.range(0, 10_100, 100).selectExpr("nullif(id, 0) AS row_id", "'new' AS name")
+    with warehouse.release() as release:
+        release.replace("t", stored)
+        release.upsert("t", delivered, ["row_id"])
+
+    def read():
+        assert bag_of(warehouse.read("t"), "name") == {("old",): 9_900, ("new",): 101}
+
+    def find_replaced():
+        assert bag_of(lines_in(delivered, stored), "row_id") == {(row_id,): 1 for row_id in range(100, 10_000, 100)}
+
+    assert shuffled_rows(spark, read) < 2_000
+    assert shuffled_rows(spark, find_replaced) < 2_000
+
+
 def test_oversold_days_are_sorted_once(spark, messy_staging, capsys):
     assert plan_of(inventory.negative_inventory(spark, messy_staging), capsys).count(") Sort\n") == 1
 

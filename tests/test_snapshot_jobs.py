@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.errors import DataQualityError
 from tallyhouse.model import PRODUCTS, RECEIPTS, SALES, SNAPSHOT, DateSpan
 from tallyhouse.operators.stock import derive_stock
+from tallyhouse.plans.refresh import fold_heavy_patches
 from tallyhouse.plans.snapshot import (
     extend_snapshot,
     reload_snapshot,
@@ -16,7 +17,7 @@ from tallyhouse.plans.snapshot import (
     store_snapshot,
     stored_stock,
 )
-from tests.builders import bag_of, rows_in_new_files, rows_of, typed
+from tests.builders import bag_of, rows_in_new_files, rows_of, shuffled_rows, typed
 
 
 def may(day):
@@ -114,6 +115,21 @@ def test_restating_many_products_writes_only_the_rows_that_change(spark, warehou
     assert rows_in_new_files(warehouse.read(SNAPSHOT.name), stored_files) == 38
 
 
+def test_folding_a_restatement_in_shuffles_no_daily_rows(spark, warehouse, products, configure):
+    days = DateSpan(date(2019, 1, 1), may(9))
+    receipts = typed(spark, RECEIPTS, [{"product_id": "1", "receipt_date": days.first, "received_quantity": 10}])
+    store_snapshot(derive_stock(products, receipts, sales(spark, ("1", 8, 1)), days), warehouse)
+    late = derive_stock(products, receipts, sales(spark, ("1", 8, 1), ("2", 1, 3)), days)
+    restate_snapshot(late, warehouse)
+    fold_heavy_patches(warehouse)
+    assert warehouse.tables().versions[SNAPSHOT.name].patches
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert shuffled_rows(spark, lambda: fold_heavy_patches(warehouse)) < 30 * len(days) / 10
+    assert not warehouse.tables().versions[SNAPSHOT.name].patches
+    assert_stored(warehouse, late)
+
+
 def test_only_the_named_products_are_derived_anew(spark, warehouse, products, receipts):
     store_snapshot(derive_stock(products, receipts, sales(spark, ("1", 5, 4)), until(9)), warehouse)
     corrected = sales(spark, (" 2", 5, 4), ("3", 4, 1))
